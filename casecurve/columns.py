@@ -13,3 +13,8 @@ COUNTS = ("confirmed", "deaths", "recovered")
 
 DATE_PARTS = ("year", "month", "day")
 CENSUS_NAME = ("stname", "ctyname")
+
+
+def quoted(*names: str) -> str:
+    """Column names as SQL text, whatever characters they hold."""
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)

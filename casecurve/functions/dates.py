@@ -6,6 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casecurve.columns import quoted
+
 # A report is due the morning after its date.
 LATE_FROM_DAYS = 2
 
@@ -36,25 +38,22 @@ class Period:
 PUBLICATION_PERIOD = Period(date(2020, 4, 1), date(2020, 12, 31))
 
 
-def valid_date(year: Column | str = "year", month: Column | str = "month", day: Column | str = "day") -> Column:
-    """The day named by a four-digit year and a one- or two-digit month and day; otherwise null.
+def valid_date() -> Column:
+    """The day named by the texts ``year`` (four digits), ``month`` and ``day`` (one or two each); else null.
 
     Spark's cast checks digits and calendar, but also takes longer years, outer spaces and a trailing time.
     The length and last-digit checks rule those out at a fraction of the cost of a regular expression.
     """
-    well_formed = (
-        (F.octet_length(year) == 4)
-        & (F.octet_length(month) <= 2)
-        & (F.octet_length(day) <= 2)
-        & F.substring(day, -1, 1).between("0", "9")
-        & ~F.equal_null(year, F.lit("0000"))
-    )
-    return F.when(well_formed, F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date"))
+    return F.expr("""
+        CASE WHEN octet_length(year) = 4 AND octet_length(month) <= 2 AND octet_length(day) <= 2
+            AND right(day, 1) BETWEEN '0' AND '9' AND year <> '0000'
+        THEN try_cast(concat(year, '-', month, '-', day) AS date) END
+    """)
 
 
 def midnight_text(day: str = "report_date") -> Column:
     """A date as dashboards receive it: ``yyyy-MM-dd 00:00:00``."""
-    return F.concat(F.col(day).cast("string"), F.lit(" 00:00:00"))
+    return F.expr(f"concat(string({quoted(day)}), ' 00:00:00')")
 
 
 def month_start(day: Column | str = "report_date") -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casecurve.columns import quoted
+
 PER_MILLION = 1_000_000
 
 # The published types of a whole-number rate and of the moving average of its changes.
@@ -16,21 +18,24 @@ def whole_rate(count: str, population: str = "population", base: int = PER_MILLI
     Null if the population is null or zero, or if the rate has over ten digits. The arithmetic is decimal,
     so that large counts neither overflow nor land on the wrong side of a half.
     """
-    scaled = F.col(count).cast("decimal(19,0)") * base
-    return F.try_divide(scaled, F.col(population)).try_cast(RATE_TYPE)
+    return F.expr(f"try_cast(try_divide({_exact(count)} * {base:d}, {quoted(population)}) AS {RATE_TYPE})")
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """The unrounded quotient; null unless the denominator is positive."""
-    return F.when(denominator > 0, F.try_divide(numerator.cast("double"), denominator))
+def ratio(numerator: str, denominator: str, scale: int = 1) -> Column:
+    """``numerator`` times ``scale`` over ``denominator``, unrounded; null unless the denominator is positive."""
+    divisor = quoted(denominator)
+    return F.expr(f"double({quoted(numerator)}) * {scale:d} / CASE WHEN {divisor} > 0 THEN {divisor} END")
 
 
 def per_million(count: str, population: str = "population") -> Column:
     """``count`` per million residents, unrounded; null unless the population is positive."""
-    return ratio(F.col(count).cast("double") * PER_MILLION, F.col(population))
+    return ratio(count, population, PER_MILLION)
 
 
 def reaches_rate(count: str, level: Column, population: str = "population") -> Column:
     """Whether ``count`` is at least ``level`` per million residents, decided without any rounding."""
-    exact = "decimal(19,0)"
-    return F.col(count).cast(exact) * PER_MILLION >= F.col(population).cast(exact) * level
+    return F.expr(_exact(count)) * PER_MILLION >= F.expr(_exact(population)) * level
+
+
+def _exact(column: str) -> str:
+    return f"CAST({quoted(column)} AS decimal(19,0))"

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTS, REPORT_KEY
+from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
 from casecurve.operators.ranking import greatest_row
-from casecurve.plans.counts import dated_reports
+from casecurve.plans.counts import daily_sums, dated_reports, home_reports, not_null
+from casecurve.plans.metrics import rate_trend
+from casecurve.plans.population import county_populations
 from casecurve.scratch import scratch_path, staged, write_and_read
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNT_FIELDS, SOURCE_FIELDS
@@ -34,6 +36,17 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
         table.exchange(current, REPORT_KEY, current.where(~F.col("withdrawn")).withColumn("revised", F.lit(True)))
 
 
+def corrected_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One row per source and date: its revision in force if it has one, and otherwise its newest version.
+
+    Withdrawn reports are left out. Revisions simply outrank reports in one aggregation, so no join is needed.
+    """
+    sent = dated_reports(reports).withColumn("withdrawn", F.lit(False))
+    versions = sent.unionByName(revisions, allowMissingColumns=True)
+    best = greatest_row(versions, REPORT_KEY, ["revised_at", "revision_id", "last_update", *COUNTS, "withdrawn"])
+    return best.where(~F.col("withdrawn")).select(*REPORT_KEY, *COUNTS)
+
+
 def latest_report_versions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store only the newest version of each source's daily report; returns the stored table."""
     newest = newest_versions(Tables(spark, location).reports)
@@ -47,3 +60,11 @@ def report_revisions_merge(spark: SparkSession, location: str, output: str | Non
     table.append(dated_reports(tables.reports).withColumn("revised", F.lit(False)), change_id="first-load")
     merge_revisions(table, tables.revisions)
     return table.read()
+
+
+def corrected_county_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """County rates, changes and moving averages with resent rows counted once and all revisions applied."""
+    tables = Tables(spark, location)
+    reports = not_null(home_reports(corrected_reports(tables.reports, tables.revisions)), *COUNTY)
+    totals = daily_sums(reports, counts=["confirmed"]).withColumnRenamed("confirmed", "total")
+    return rate_trend(totals, county_populations(tables.census, tables.labels))

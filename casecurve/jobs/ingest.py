@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTS, SOURCE
@@ -31,7 +31,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         F.when(F.col("report_date").isNull(), "no_date_in_name")
         .when(F.zeroifnull(F.octet_length("csv_text")) == 0, "empty_file")
     )
-    files = deliveries.select(*_DELIVERY, _name_date().alias("report_date"), "csv_text")
+    files = _with_name_date(deliveries.select(*_DELIVERY, "csv_text"))
     lines = read_csv_text(files.where(file_problem.isNull()), "csv_text", (*SOURCE, *COUNTS))
     bad_count = reduce(or_, (~F.col(count).rlike(_WHOLE_NUMBER) for count in COUNTS))
     typed = lines.withColumns(
@@ -44,6 +44,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return typed.unionByName(unusable, allowMissingColumns=True)
 
 
+def rate_feeds(deliveries: DataFrame) -> DataFrame:
+    """Per ``feed``, which is the folder in a file's name, the outcome of all its deliveries, superseded ones too."""
+    is_line, is_bad = F.col("line").isNotNull(), F.col("reason").isNotNull()
+    outcomes = {"unusable_files": is_bad & ~is_line, "good_lines": is_line & ~is_bad, "bad_lines": is_line & is_bad}
+    # The bare deliveries add one row each with neither line nor reason, so that header-only files are counted.
+    rows = parse_deliveries(deliveries).unionByName(deliveries.select("file_name"), allowMissingColumns=True)
+    return rows.groupBy(F.regexp_replace("file_name", r"/?[^/]*\z", "").alias("feed")).agg(
+        F.count_if(~is_line & ~is_bad).alias("deliveries"),
+        *(F.count_if(condition).alias(name) for name, condition in outcomes.items()),
+    )
+
+
 class DeliveryStore:
     """The tables under ``path`` that deliveries are loaded into.
 
@@ -71,15 +83,16 @@ class DeliveryStore:
             staged(parse_deliveries(deliveries.join(fresh, "file_id", "semi"))) as parsed,
         ):
             good = F.col("reason").isNull()
-            superseded = fresh.withColumn("report_date", _name_date()).where(F.col("report_date").isNotNull())
+            superseded = _with_name_date(fresh).where(F.col("report_date").isNotNull())
             self.reports.exchange(superseded, ["file_name"], parsed.where(good))
             self.quarantine.exchange(fresh, ["file_id"], parsed.where(~good))
             self.ledger.append(fresh)
 
 
-def _name_date() -> Column:
-    month, day, year = (F.regexp_extract("file_name", _DATED_NAME, group) for group in (1, 2, 3))
-    return valid_date(year, month, day)
+def _with_name_date(deliveries: DataFrame) -> DataFrame:
+    groups = {"month": 1, "day": 2, "year": 3}
+    parts = {part: F.regexp_extract("file_name", _DATED_NAME, group) for part, group in groups.items()}
+    return deliveries.withColumns(parts).withColumn("report_date", valid_date()).drop(*parts)
 
 
 def report_files_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -87,3 +100,8 @@ def report_files_ingest(spark: SparkSession, location: str, output: str | None =
     store = DeliveryStore(spark, output or scratch_path(spark, "deliveries"))
     store.load(Tables(spark, location).deliveries)
     return store.reports.read().drop("file_name")
+
+
+def delivery_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Per feed, how many of its delivered lines were good, and how many lines and files were not."""
+    return rate_feeds(Tables(spark, location).deliveries)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY
@@ -57,17 +57,18 @@ class Publisher:
         log.info("Published %s", table)
         return table
 
-    def read_registered(self, prefix: str) -> DataFrame:
-        """The rows of all registered runs with this prefix, each after its ``date``, ``time`` and ``dbtable``."""
-        run_prefix = F.regexp_replace("dbtable", r"_\d{8}_\d{4}$", "")
-        entries = self.registry.entries().where(run_prefix == prefix).collect()
+    def read_registered(self, prefix: str, *, newest_only: bool = False) -> DataFrame:
+        """The rows of a job's registered tables, each with its registry entry as the struct ``run``."""
+        runs = self.registry.runs_of(prefix)
+        entries = runs.take(1) if newest_only else runs.collect()
         if not entries:
             raise LookupError(f"No run of {prefix} is registered")
-        runs = (
-            self.target.read(entry.dbtable).select(*(F.lit(v).alias(k) for k, v in entry.asDict().items()), "*")
-            for entry in entries
-        )
-        return reduce(DataFrame.unionByName, runs)
+
+        def with_entry(entry: Row) -> DataFrame:
+            run = F.struct(*(F.lit(value).alias(name) for name, value in entry.asDict().items()))
+            return self.target.read(entry.dbtable).withColumn("run", run)
+
+        return reduce(DataFrame.unionByName, map(with_entry, entries))
 
 
 def publish_metro(

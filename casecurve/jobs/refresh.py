@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
     eight before it. A new total therefore changes its own row and the next eight, and only those are
     upserted. After a change to ``populations``, start a new table.
     """
-    if table.has(load_id):
+    if load_id in table.change_ids():
         return
     if not table.partitions():
         table.append(rate_trend(county_totals(reports), populations), load_id)
@@ -50,7 +49,19 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
             .agg(F.sum("total").alias("total"), F.bool_or("arrived").alias("arrived"))
         )
         affected = F.bool_or("arrived").over(COUNTY_SERIES.trailing(AVERAGE_ROWS + 1))
-        table.upsert(rate_trend(totals, populations).withColumn("affected", affected).where("affected"), COUNTY_DAY, load_id)
+        updates = rate_trend(totals, populations).withColumn("affected", affected).where("affected")
+        table.upsert(updates, COUNTY_DAY, load_id)
+
+
+def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
+    """Refresh a stored ``rate_trend`` with the reports that arrived since its last load and before ``until``.
+
+    Each load is named by its end, so the table itself knows where the next begins. No report can fall
+    between two loads or into both.
+    """
+    since = max(map(datetime.fromisoformat, table.change_ids()), default=None)
+    if since is None or since < until:
+        refresh_rate_trend(table, reports.where(arrived_between(since, until)), populations, until.isoformat())
 
 
 def _stored_totals_around(table: DatedTable, arrived: DataFrame) -> DataFrame:
@@ -90,8 +101,8 @@ def metrics_incremental_refresh(
     tables = Tables(spark, location)
     populations = materialize(county_populations(tables.census, tables.labels))
     table = DatedTable(spark, scratch_path(spark, "rate_trend"), RATE_TREND_FIELDS)
-    for number, (start, end) in enumerate(pairwise([None, *load_times, None])):
-        refresh_rate_trend(table, tables.reports.where(arrived_between(start, end)), populations, f"load-{number}")
+    for until in (*load_times, datetime.max):
+        catch_up(table, tables.reports, populations, until)
     return table.read()
 
 

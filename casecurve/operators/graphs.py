@@ -11,8 +11,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.operators.joins import join_hot_keys
-from casecurve.scratch import materialize, materialize_counting
+from casecurve.operators.joins import join_hot_keys, unseen_rows
+from casecurve.scratch import materialize, materialize_counting, scratch_path
+
+# Further joins to a stored table cost less than further passes.
+JUMPS_PER_PASS = 3
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -26,67 +29,61 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``target``; one row per node) to their ends.
 
     Returns ``node``, ``root`` and ``hops``. A root has no link or links to itself. Both results are null for
-    a node whose path runs into a loop. Each pass lets every node jump to its target's target, so a chain of
-    n links takes about log2(n) passes.
+    a node whose path runs into a loop. Each pass strings together paths found by the pass before, so the
+    number of passes grows with the logarithm of the longest chain.
     """
-    at_root = F.col("node") == F.col("target")
-    start = links.select("node", "target", (~at_root).cast("bigint").alias("hops"), at_root.alias("done"))
-    paths, (unresolved,) = materialize_counting(start, ~F.col("done"))
+    start = links.selectExpr("node", "target", "bigint(node <> target) AS hops", "node = target AS done")
+    paths, unresolved = materialize_counting(start, "NOT done")
     unresolved_before = None
     # While any path can still end, the one closest to its root does so in the next pass.
     while unresolved not in (0, unresolved_before):
         onward = paths.toDF("target", "next_target", "next_hops", "next_done")
-        jumped = paths.where(~F.col("done")).join(onward, "target", "left").select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-            F.coalesce("next_done", F.lit(True)).alias("done"),
-        )
+        extended = paths.where("NOT done")
+        for _ in range(JUMPS_PER_PASS):
+            extended = extended.join(onward, "target", "left").selectExpr(
+                "node",
+                "coalesce(next_target, target) AS target",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "coalesce(next_done, true) AS done",
+            )
         unresolved_before = unresolved
-        paths, (unresolved,) = materialize_counting(jumped.unionByName(paths.where("done")), ~F.col("done"))
-    done = F.col("done")
-    return paths.select(
-        "node", F.when(done, F.col("target")).alias("root"), F.when(done, F.col("hops")).alias("hops")
-    )
+        paths, unresolved = materialize_counting(extended.union(paths.where("done")), "NOT done")
+    return paths.selectExpr("node", "if(done, target, NULL) AS root", "if(done, hops, NULL) AS hops")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` their ``component`` (its smallest ``node``) and the ``component_size``.
 
-    ``edges`` are ``undirected`` and connect only the given nodes. The graph is contracted by randomised
-    contraction (Bögeholz, Brand and Todor, 2020): each pass shrinks it by a constant share whatever its
-    shape, so the number of passes grows with the logarithm of the node count, not with the diameter.
+    ``edges`` are ``undirected`` and connect only the given nodes. The method is randomised contraction
+    (Bögeholz, Brand and Todor, 2020). Each pass shrinks the graph by a constant share whatever its shape,
+    so the number of passes grows with the logarithm of the node count, not with the diameter.
     """
-    contractions = []
-    for seed in count():
-        edges, (remaining,) = materialize_counting(edges, F.lit(True))
-        if not remaining:
-            break
-        leaders = materialize(_choose_leaders(edges, seed))
-        contractions.append(leaders)
-        moved = _relabel(_relabel(edges, "node", leaders), "neighbor", leaders)
-        edges = moved.where(F.col("node") != F.col("neighbor")).distinct()
-
-    # Unwinding from the smallest graph to the largest touches each contraction once.
-    levels = [nodes.withColumn("leader", F.col("node")), *contractions]
+    levels = [nodes.withColumn("leader", F.col("node"))]
+    edges, remaining = materialize_counting(edges)
+    while remaining:
+        leaders = _choose_leaders(edges, seed=len(levels))
+        levels.append(leaders)
+        contracted = _relabel(_relabel(edges, "node", leaders), "neighbor", leaders)
+        edges, remaining = materialize_counting(contracted.where("node <> neighbor").distinct())
+
+    # Unwinding from the smallest graph to the largest touches each level once.
     members = materialize(reduce(lambda coarse, fine: _relabel(fine, "leader", coarse), reversed(levels)))
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return join_hot_keys(members, components, ["leader"]).drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a ``leader``: whichever of itself and its neighbours has the lowest seeded hash."""
+    """Give each node a ``leader`` nearby: step to the adjacent node with the lowest seeded hash, a few times over."""
     own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("node", "neighbor"))
-    leaders = edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("leader"))
-    # Moving on to the leader's own leader saves about a third of the passes.
-    return _relabel(leaders, "leader", leaders.hint("rebalance"))
+    leaders = steps = materialize(edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("leader")))
+    for _ in range(JUMPS_PER_PASS):
+        leaders = _relabel(leaders, "leader", steps)
+    return materialize(leaders)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_replacement"))
+    lookup = leaders.selectExpr(f"node AS {column}", "leader AS _replacement")
     relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_replacement", column))
     return relabelled.select(*rows.columns)
 
@@ -97,15 +94,13 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     This is a breadth-first search with one pass per hop. In an undirected graph a step from the frontier
     can only lead back to the last two levels, so earlier levels are not read again until the end.
     """
-    edges = materialize(edges)
-    levels = [materialize(sources.select("node", F.lit(0).alias("hops")).distinct())]
-    while True:
-        stepped = edges.join(levels[-1], "node").select(
-            F.col("neighbor").alias("node"), (F.col("hops") + 1).alias("hops"), F.lit(True).alias("new")
-        )
-        seen = reduce(DataFrame.union, levels[-2:]).withColumn("new", F.lit(False))
-        reached = stepped.union(seen).groupBy("node").agg(F.min("hops").alias("hops"), F.every("new").alias("new"))
-        frontier, (size,) = materialize_counting(reached.where("new").drop("new"), F.lit(True))
+    spark, edges = edges.sparkSession, materialize(edges)
+    folder = scratch_path(spark, "levels")
+    frontier = sources.select("node").distinct()
+    level_before = frontier.limit(0)
+    for hops in count():
+        frontier, size = materialize_counting(frontier, path=f"{folder}/hops={hops}")
         if not size:
-            return reduce(DataFrame.union, levels)
-        levels.append(frontier)
+            return spark.read.parquet(folder)
+        stepped = edges.join(frontier, "node", "semi").selectExpr("neighbor AS node")
+        frontier, level_before = unseen_rows(stepped, frontier.union(level_before)), frontier

@@ -1,8 +1,6 @@
-"""Equi-joins for keys that may be null or hot.
+"""Equi-joins that hold up when keys are null, hot, or have many partners.
 
-No input table is ever forced into a broadcast, because all of them grow with the number of places. Spark
-broadcasts a side whose size it has found to be under ``spark.sql.autoBroadcastJoinThreshold``, and
-shuffles it otherwise.
+Every input table grows with the number of places, so none of these joins forces a broadcast.
 """
 
 from collections.abc import Sequence
@@ -10,13 +8,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+PARTNERS_PER_SALT = 1_000
+
+
+def join_dimension(series: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``series``, with at most one row per key and day, to a ``dimension`` with one row per key.
+
+    Both sides are partitioned by the keys. Windows before or after the join need that shuffle anyway, and the
+    plan is the same at every size. Left to choose, Spark may broadcast a well-compressed series instead, and
+    then run all that follows in the dimension's one task.
+    """
+    return series.join(dimension.hint("shuffle_hash"), list(keys), how)
+
+
+def join_fanning_out(
+    series: DataFrame, partners: DataFrame, keys: Sequence[str], partners_per_salt: int = PARTNERS_PER_SALT
+) -> DataFrame:
+    """Join ``series`` to ``partners``, of which a key may have any number.
+
+    Adaptive execution sees skew in a join's input but not in its output, so crowded keys are salted here:
+    their partners are dealt into groups, and their series is copied once per group. The result keeps the
+    ``SALT`` column. A window that includes it in its keys needs no further shuffle.
+    """
+    crowded = (
+        partners.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / partners_per_salt).cast("int").alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = join_hot_keys(partners, crowded, keys, "left").withColumn(SALT, F.pmod(F.hash(*partners.columns), salts))
+    copied = series.join(crowded, list(keys), "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_dimension(copied.drop("_salts"), dealt.drop("_salts"), [*keys, SALT])
+
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to an aggregated ``lookup``.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle.
-    A lookup that was just grouped by the join keys would skip its shuffle and so pin the hot key to one
-    task. Rebalancing it first restores the split, at the price of moving the smaller side once more.
+    Spark broadcasts the lookup if it finds it small. Otherwise it splits the hot partition, but only if both
+    sides come straight from a shuffle. A lookup that was just grouped by the keys would skip its shuffle and
+    pin the hot key to one task, so it is rebalanced first.
     """
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
@@ -25,3 +56,12 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     """The ``rows`` whose keys do not occur in ``unwanted``. Null equals null; repeats are kept."""
     other = unwanted.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``seen`` ones. Null equals null.
+
+    ``subtract`` would join first and so shuffle every copy of a hot row. Here copies collapse before the shuffle.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casecurve.operators.joins import join_dimension
 from casecurve.scratch import materialize
 
 # A band holds 2 ** BAND_BITS successive integers.
@@ -32,7 +33,8 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     ``above`` it. Exact ranks and quantiles follow from these.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("equal"))
-    banded = counts.withColumn("_piece", F.shiftright(F.col(value).cast("bigint"), BAND_BITS))
+    # A nullable piece would get an inferred filter in one of its two uses, which then could not share a shuffle.
+    banded = counts.withColumn("_piece", F.zeroifnull(F.shiftright(F.col(value).cast("bigint"), BAND_BITS)))
     placed = _count_preceding(banded, group, [value], F.col("equal"))
     above = F.col("_group_size") - F.col("_preceding") - F.col("equal")
     return placed.select(*group, value, F.col("_preceding").alias("below"), "equal", above.alias("above"))
@@ -62,6 +64,6 @@ def _count_preceding(pieces: DataFrame, group: Sequence[str], order: Sequence[st
         )
     )
     within_piece = Window.partitionBy(*group, "_piece").orderBy(*order).rowsBetween(*earlier)
-    return pieces.join(offsets, [*group, "_piece"]).withColumn(
+    return join_dimension(pieces, offsets, [*group, "_piece"]).withColumn(
         "_preceding", F.col("_offset") + F.zeroifnull(F.sum(weight).over(within_piece))
     )

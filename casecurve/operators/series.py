@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casecurve.columns import quoted
+
 # The published "seven-day" average has always covered the current row and the seven before it.
 AVERAGE_ROWS = 8
 
@@ -30,36 +32,43 @@ class Series:
         """The rows of one series, in order."""
         return Window.partitionBy(*self.keys).orderBy(self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The frame of this row and all earlier ones."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def trailing(self, rows: int = AVERAGE_ROWS) -> WindowSpec:
         """The frame of this row and up to ``rows - 1`` earlier ones, however far back they lie."""
-        if rows < 1:
-            raise ValueError(f"A trailing frame needs at least one row, not {rows}")
         return self.window.rowsBetween(1 - rows, Window.currentRow)
 
     def previous(self, column: str) -> Column:
         """The value on the row before; null on the first."""
-        return F.lag(column).over(self.window)
+        return F.expr(f"lag({quoted(column)}) {self._over()}")
 
     def following(self, column: str) -> Column:
         """The value on the row after; null on the last."""
-        return F.lead(column).over(self.window)
+        return F.expr(f"lead({quoted(column)}) {self._over()}")
 
     def change(self, column: str) -> Column:
         """The value minus the previous one. It may be negative, and is 0 if either is missing."""
-        return F.coalesce(F.col(column) - self.previous(column), F.lit(0))
+        return F.expr(f"coalesce({quoted(column)} - lag({quoted(column)}) {self._over()}, 0)")
 
     def moving_average(self, change: str, rows: int = AVERAGE_ROWS) -> Column:
         """The exact trailing mean, as ``decimal(24,4)``, of a column of whole numbers without nulls.
 
-        Spark sums a sliding frame anew for each row. Summing integers and dividing once is about twice as
-        fast as averaging decimals.
+        Spark sums a sliding frame anew for each row. Summing integers and dividing once is much
+        faster than averaging decimals.
         """
-        total = F.sum(F.col(change).cast("bigint")).over(self.trailing(rows))
-        size = F.least(F.row_number().over(self.window), F.lit(rows))
-        return (total.cast("decimal(20,0)") / size).cast("decimal(24,4)")
+        if rows < 1:
+            raise ValueError(f"An average needs at least one row, not {rows}")
+        total = f"sum(bigint({quoted(change)})) {self._over(f'ROWS {rows - 1:d} PRECEDING')}"
+        size = f"least(row_number() {self._over()}, {rows:d})"
+        return F.expr(f"CAST(CAST({total} AS decimal(20,0)) / {size} AS decimal(24,4))")
 
     def number_runs(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``run``, a number shared by the successive rows of a series that are equal in ``column``."""
         differs = ~F.col(column).eqNullSafe(self.previous(column))
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn("run", differs).withColumn("run", F.count_if("run").over(so_far))
+        return rows.withColumn("run", differs).withColumn("run", F.count_if("run").over(self.so_far))
+
+    def _over(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {quoted(*self.keys)} ORDER BY {quoted(self.order)} {frame})"

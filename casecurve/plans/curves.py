@@ -7,8 +7,8 @@ from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.rates import ratio
 from casecurve.operators.ranking import value_positions
 from casecurve.operators.series import Series
-from casecurve.plans.counts import county_reports, county_totals, daily_sums, known_county_totals
-from casecurve.plans.metrics import COUNTY_SERIES
+from casecurve.plans.counts import county_reports, county_totals, daily_sums, known_county_totals, not_null, site_totals
+from casecurve.plans.metrics import COUNTY_SERIES, SITE_SERIES
 from casecurve.sources.tables import Tables
 
 # Ordered by a day number, a frame can be measured in days.
@@ -55,8 +55,7 @@ def fill_gaps(totals: DataFrame) -> DataFrame:
 
 def align_outbreaks(totals: DataFrame, threshold: int = 100) -> DataFrame:
     """Per state and days since a county first had ``threshold`` cases, the range and exact median of totals."""
-    so_far = COUNTY_SERIES.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day_zero = F.min(F.when(F.col("total") >= threshold, F.col("report_date"))).over(so_far)
+    day_zero = F.min(F.when(F.col("total") >= threshold, F.col("report_date"))).over(COUNTY_SERIES.so_far)
     aligned = totals.withColumn("days_since", F.datediff("report_date", day_zero)).where(F.col("days_since") >= 0)
     group = ["province_state", "days_since"]
     # At most half of the counties lie on either side of a middle value. There are one or two such values.
@@ -83,8 +82,8 @@ def fatality_ratios(daily: DataFrame, lag_days: int = 14) -> DataFrame:
     return (
         _with_day_number(daily.select(*COUNTY_DAY, "confirmed", "deaths"))
         .withColumns({"base_date": base("report_date"), "base_confirmed": base("confirmed")})
-        .withColumn("crude_ratio", ratio(F.col("deaths"), F.col("confirmed")))
-        .withColumn("lagged_ratio", ratio(F.col("deaths"), F.col("base_confirmed")))
+        .withColumn("crude_ratio", ratio("deaths", "confirmed"))
+        .withColumn("lagged_ratio", ratio("deaths", "base_confirmed"))
         .drop("day_number")
     )
 
@@ -114,6 +113,29 @@ def repair_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def complete_site_totals(sites: DataFrame) -> DataFrame:
+    """Per county and reported date, the sum of the ``site_totals`` that came, and of every site's latest one.
+
+    The first sum falls whenever a site skips a day; the second does not. Adding up each site's rises gives
+    it without a row for any of the days that a site skipped.
+    """
+    before = SITE_SERIES.previous("confirmed")
+    rises = sites.withColumns({"rise": F.col("confirmed") - F.zeroifnull(before), "first": before.isNull()})
+    county_days = rises.groupBy(*COUNTY_DAY).agg(
+        F.count("*").alias("reporting_sites"),
+        F.sum("confirmed").alias("reported_total"),
+        F.count_if("first").alias("new_sites"),
+        F.sum("rise").alias("rise"),
+    )
+    return county_days.select(
+        *COUNTY_DAY,
+        "reporting_sites",
+        F.sum("new_sites").over(COUNTY_SERIES.so_far).alias("known_sites"),
+        "reported_total",
+        F.sum("rise").over(COUNTY_SERIES.so_far).alias("completed_total"),
+    )
+
+
 def _with_day_number(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day_number", F.unix_date("report_date"))
 
@@ -141,3 +163,8 @@ def lagged_fatality_ratio(spark: SparkSession, location: str) -> DataFrame:
 def monotone_repair(spark: SparkSession, location: str) -> DataFrame:
     """County totals with downward corrections carried back, so that they never fall."""
     return repair_totals(known_county_totals(Tables(spark, location).reports))
+
+
+def site_completed_totals(spark: SparkSession, location: str) -> DataFrame:
+    """County totals in which a site that skipped a day counts with its latest total, and a resend counts once."""
+    return complete_site_totals(site_totals(not_null(Tables(spark, location).reports, "confirmed")))

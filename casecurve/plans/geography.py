@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.rates import per_million, reaches_rate
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
+from casecurve.operators.joins import join_dimension, join_fanning_out
 from casecurve.plans.counts import known_county_totals
 from casecurve.plans.metrics import county_changes
 from casecurve.plans.population import county_populations, inhabited
@@ -42,7 +43,7 @@ def compare_with_neighbors(totals: DataFrame, populations: DataFrame, borders: D
     )
     own = F.col("own")
     gathered = (
-        totals.join(routes, list(COUNTY))
+        join_fanning_out(totals, routes, COUNTY)
         .select("node.*", "report_date", "own", "total", "population")
         .groupBy(*COUNTY_DAY)
         .agg(
@@ -97,8 +98,7 @@ def cluster_hotspots(changes: DataFrame, populations: DataFrame, borders: DataFr
     A node is a county in a month, so all months are solved together as one graph.
     """
     hot = materialize(
-        monthly_cases(changes)
-        .join(inhabited(populations), list(COUNTY))
+        join_dimension(monthly_cases(changes), inhabited(populations), COUNTY)
         .where(reaches_rate("new_confirmed", F.lit(rate)))
         .select("month_start", _county().alias("node"), "new_confirmed")
     )
@@ -133,7 +133,8 @@ def measure_spread(
     edges = border_edges(borders)
     distances = hop_distances(reached.where(F.col("reached_date") < early_before), undirected(edges))
     counties = edges.select(F.explode(F.array("node", "neighbor")).alias("node")).distinct()
-    return counties.join(reached, "node", "left").join(distances, "node", "left").select("node.*", "reached_date", "hops")
+    measured = counties.join(reached, "node", "left").join(distances, "node", "left")
+    return measured.select("node.*", "reached_date", "hops")
 
 
 def _county(state: str = "province_state", name: str = "admin2") -> Column:

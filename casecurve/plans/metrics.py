@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, COUNTY_DAY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
 from casecurve.functions.rates import RATE_AVERAGE_TYPE, whole_rate
+from casecurve.operators.joins import SALT, join_dimension, join_fanning_out
 from casecurve.operators.series import Series
 from casecurve.plans.counts import (
     PUBLISHED_COUNTS,
@@ -43,7 +44,10 @@ def published_metrics(daily: DataFrame, populations: DataFrame, within: Sequence
     ``within`` names further columns of ``populations``, such as ``area``. A county gets a series of its own
     for each of their values, and they lead the result.
     """
-    series = Series((*within, *COUNTY))
+    if within:
+        joined, series = join_fanning_out(daily, populations, COUNTY), Series((SALT, *within, *COUNTY))
+    else:
+        joined, series = join_dimension(daily, populations, COUNTY), COUNTY_SERIES
     rates = {count: f"{PUBLISHED_COUNTS[count]}PerM" for count in COUNTS}
     tracked = _NAME_PARTS | {rates[count]: f"{_NAME_PARTS[count]}PerM" for count in COUNTS}
     steps = {}
@@ -54,10 +58,6 @@ def published_metrics(daily: DataFrame, populations: DataFrame, within: Sequence
         series.moving_average(f"change{tracked[rates[count]]}").cast(RATE_AVERAGE_TYPE).alias(name)
         for count, name in _AVERAGE_NAMES.items()
     )
-    joined = daily.join(populations, list(COUNTY))
-    if within:
-        # Left in the join's partitioning, a county that is in many areas would have all its series in one task.
-        joined = joined.repartition(*series.keys)
     return (
         joined.withColumns({rate: whole_rate(count) for count, rate in rates.items()})
         .withColumns(steps)
@@ -88,7 +88,7 @@ def case_trend(reports: DataFrame) -> DataFrame:
 def rate_trend(totals: DataFrame, populations: DataFrame) -> DataFrame:
     """Add to ``county_totals`` the ``rate`` per million, its ``change`` and that change's ``moving_average``."""
     return (
-        totals.join(populations, list(COUNTY))
+        join_dimension(totals, populations, COUNTY)
         .withColumn("rate", whole_rate("total"))
         .withColumn("change", COUNTY_SERIES.change("rate"))
         .withColumn("moving_average", COUNTY_SERIES.moving_average("change").cast(RATE_AVERAGE_TYPE))
@@ -104,7 +104,7 @@ def long_metrics(daily: DataFrame, populations: DataFrame, counts: Sequence[str]
     rates = {f"{count}_rate": whole_rate(count, base=base) for count in counts}
     changes = {f"{column}_change": COUNTY_SERIES.change(column) for column in (*counts, *rates)}
     averages = {f"{change}_average": COUNTY_SERIES.moving_average(change, rows) for change in changes}
-    wide = daily.join(populations, list(COUNTY)).withColumns(rates).withColumns(changes).withColumns(averages)
+    wide = join_dimension(daily, populations, COUNTY).withColumns(rates).withColumns(changes).withColumns(averages)
     long_rows = (
         F.struct(
             F.lit(count).alias("series"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, PLACE
 from casecurve.functions.dates import month_start, week_start
 from casecurve.functions.rates import per_million, ratio
+from casecurve.operators.joins import join_dimension, join_fanning_out
 from casecurve.operators.series import Series
 from casecurve.plans.counts import known_county_totals
 from casecurve.plans.metrics import county_changes, place_changes
@@ -27,7 +28,7 @@ def roll_up_states(changes: DataFrame, populations: DataFrame) -> DataFrame:
         F.count("*").alias("counties"), F.sum("change").alias("new_confirmed")
     )
     return (
-        state_days.join(populations, "province_state", "left")
+        join_dimension(state_days, populations, ["province_state"], "left")
         .withColumn("average", F.avg("new_confirmed").over(Series(("province_state",)).trailing()))
         .withColumns({"per_million": per_million("new_confirmed"), "average_per_million": per_million("average")})
         .drop("average")
@@ -39,7 +40,7 @@ def combine_area_rates(totals: DataFrame, populations: DataFrame) -> DataFrame:
     members = inhabited(populations)
     whole_areas = members.groupBy("area").agg(F.sum("population").alias("area_population"))
     area_days = (
-        totals.join(members, list(COUNTY))
+        join_fanning_out(totals, members, COUNTY)
         .groupBy("area", "report_date")
         .agg(
             F.sum("total").alias("confirmed"),
@@ -47,10 +48,10 @@ def combine_area_rates(totals: DataFrame, populations: DataFrame) -> DataFrame:
             F.sum("population").alias("population"),
         )
     )
-    return area_days.join(whole_areas, "area").select(
+    return join_dimension(area_days, whole_areas, ["area"]).select(
         *area_days.columns,
         per_million("confirmed").alias("per_million"),
-        ratio(F.col("population"), F.col("area_population")).alias("coverage"),
+        ratio("population", "area_population").alias("coverage"),
     )
 
 
@@ -94,11 +95,10 @@ def weekly_rates(changes: DataFrame, populations: DataFrame) -> DataFrame:
     weeks = Series(COUNTY, "week_start")
     week_before = F.when(F.datediff("week_start", weeks.previous("week_start")) == 7, weeks.previous("new_confirmed"))
     return (
-        weekly_cases(changes)
-        .join(inhabited(populations), list(COUNTY))
-        .withColumn("per_million", per_million("new_confirmed"))
-        .withColumn("growth_ratio", ratio(F.col("new_confirmed"), week_before))
-        .drop("population")
+        join_dimension(weekly_cases(changes), inhabited(populations), COUNTY)
+        .withColumns({"per_million": per_million("new_confirmed"), "week_before": week_before})
+        .withColumn("growth_ratio", ratio("new_confirmed", "week_before"))
+        .drop("population", "week_before")
     )
 
 
@@ -106,7 +106,7 @@ def rate_quantiles(totals: DataFrame, populations: DataFrame) -> DataFrame:
     """Per date, estimated quantiles of the county rates, from a sketch of bounded size."""
     estimates = F.percentile_approx(per_million("total"), list(MAP_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        totals.join(inhabited(populations), list(COUNTY))
+        join_dimension(totals, inhabited(populations), COUNTY)
         .groupBy("report_date")
         .agg(
             F.count("*").alias("counties"),

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.folders import TemporaryFolder
@@ -48,12 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
-def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
-    """``materialize``, and count in the same Spark job the rows that meet each condition."""
+def materialize_counting(rows: DataFrame, condition: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, at ``path`` if given, and count in the same Spark job the rows that meet a SQL condition."""
     observation = Observation()
-    counts = [F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions)]
-    stored = materialize(rows.observe(observation, *counts))
-    return stored, [observation.get[str(index)] for index in range(len(conditions))]
+    counted = rows.observe(observation, F.count_if(F.expr(condition)).alias("rows"))
+    return write_and_read(counted, path or scratch_path(rows.sparkSession, "rows")), observation.get["rows"]
 
 
 @contextmanager

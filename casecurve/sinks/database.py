@@ -1,9 +1,6 @@
 """Tables in a relational database, written over JDBC."""
 
-import atexit
 import re
-import shutil
-import tempfile
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field, replace
@@ -15,6 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.sinks.embedded import runs_in_one_process, start_embedded_database
+
 # Session settings under this prefix are JDBC options: spark.casecurve.jdbc.url, .user, .password and so on.
 SETTINGS_PREFIX = "spark.casecurve.jdbc."
 
@@ -58,14 +57,10 @@ class Database:
     def scratch(cls, spark: SparkSession) -> "Database":
         """An empty place for a trial run: a new schema in the configured database.
 
-        A session that runs in one process needs no configuration; it gets an embedded Derby database.
+        A session that runs in one process needs no configuration; it gets an embedded database.
         """
-        one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-        if one_process and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
-            folder = tempfile.mkdtemp(prefix="casecurve-derby-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-            return cls(spark, f"jdbc:derby:{folder}/database;create=true")
+        if runs_in_one_process(spark) and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+            return cls(spark, start_embedded_database(spark))
         database = replace(cls.configured(spark), schema=f"trial_{uuid4().hex}")
         database._execute(f"CREATE SCHEMA {database.schema}")
         return database

@@ -57,13 +57,13 @@ class DatedTable:
         day = F.col(date_column).cast("date")
         self._partition_start = day if by_day else month_start(day)
 
-    def has(self, change_id: str | None) -> bool:
-        """Whether a change with this id has been applied."""
-        return change_id is not None and change_id in self._snapshot().change_ids
+    def change_ids(self) -> list[str]:
+        """The ids of the changes that have been applied, in order."""
+        return _current_snapshot(self._folder).change_ids
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, earliest first."""
-        return sorted(self._snapshot().writes)
+        return sorted(_current_snapshot(self._folder).writes)
 
     def partition_of(self, day: date) -> str:
         """The partition to which a date belongs."""
@@ -75,12 +75,7 @@ class DatedTable:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up the given partitions, or the whole table."""
-        return [
-            f"{self._folder.path}/{write}/{partition}"
-            for partition, writes in self._snapshot().writes.items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
+        return _current_folders(self._folder, partitions)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The given partitions, or the whole table, as of now. Later changes do not affect the result."""
@@ -96,7 +91,7 @@ class DatedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None) -> None:
         """Drop what the table holds in ``partitions`` and add ``rows``, as one change."""
-        before = self._snapshot()
+        before = _current_snapshot(self._folder)
         if change_id in before.change_ids:
             return
         write = f"data/{uuid4().hex}"
@@ -108,7 +103,7 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys. A key stays in one partition."""
-        if self.has(change_id):
+        if change_id in self.change_ids():
             return
         if not self.partitions():
             self.append(rows, change_id)
@@ -143,6 +138,24 @@ class DatedTable:
         balanced.write.partitionBy(*self._parts).parquet(target.path)
         return target.find("/".join(f"{part}=*" for part in self._parts))
 
-    def _snapshot(self) -> _Snapshot:
-        files = self._folder.find("snapshots/*.json")
-        return _Snapshot(**json.loads(self._folder.read_text(files[-1]))) if files else _Snapshot()
+
+def read_dated_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any ``DatedTable``, for readers that do not know its schema."""
+    folders = _current_folders(Folder(spark, path))
+    if not folders:
+        raise FileNotFoundError(f"No rows are stored in {path}")
+    return spark.read.parquet(*folders)
+
+
+def _current_folders(table: Folder, partitions: Collection[str] | None = None) -> list[str]:
+    return [
+        f"{table.path}/{write}/{partition}"
+        for partition, writes in _current_snapshot(table).writes.items()
+        if partitions is None or partition in partitions
+        for write in writes
+    ]
+
+
+def _current_snapshot(table: Folder) -> _Snapshot:
+    files = table.find("snapshots/*.json")
+    return _Snapshot(**json.loads(table.read_text(files[-1]))) if files else _Snapshot()

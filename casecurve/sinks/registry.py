@@ -30,3 +30,8 @@ class Registry:
     def entries(self) -> DataFrame:
         """All entries."""
         return self._table.read()
+
+    def runs_of(self, prefix: str) -> DataFrame:
+        """The entries of one job's tables, newest first."""
+        run_prefix = F.regexp_replace("dbtable", r"_[0-9]{8}_[0-9]{4}\z", "")
+        return self.entries().where(run_prefix == prefix).orderBy(F.desc("dbtable"))

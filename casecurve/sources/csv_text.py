@@ -6,7 +6,7 @@ opposite on both counts, so their lines are split here with built-in string func
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A field is quoted, with inner quotes doubled, or has neither quotes nor commas (RFC 4180).
@@ -17,6 +17,20 @@ _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty ``*.csv`` files under a folder, in the shape of the ``report_files`` table.
+
+    A file counts as received when it was last modified, so a rewritten file is a new delivery of the same name.
+    """
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "path AS file_name",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS received_at",
+        "string(content) AS csv_text",
+    )
+
+
 def read_csv_text(files: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header, with the file's other columns.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, PLACE
 from casecurve.functions.rates import reaches_rate
 from casecurve.jobs.refresh import RATE_TREND_FIELDS, refresh_rate_trend
+from casecurve.operators.joins import join_dimension
 from casecurve.plans.counts import county_reports, home_reports, not_null
 from casecurve.plans.population import county_populations, inhabited
 from casecurve.scratch import materialize, scratch_path
@@ -24,7 +25,7 @@ ALERT_LEVELS = (1_000, 10_000, 50_000)
 def first_crossings(totals: DataFrame, populations: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Per county and ``alert_level``, the earliest date on which its rate reached it, and that date's total."""
     return (
-        totals.join(inhabited(populations), list(COUNTY))
+        join_dimension(totals, inhabited(populations), COUNTY)
         .withColumn("alert_level", F.explode(F.lit(list(levels))))
         .where(reaches_rate("total", F.col("alert_level")))
         .groupBy(*COUNTY, "alert_level")

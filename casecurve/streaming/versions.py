@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTS, DATE_PARTS, REPORT_KEY
+from casecurve.columns import DATE_PARTS
 from casecurve.functions.dates import valid_date
 from casecurve.jobs.corrections import revisions_in_force
-from casecurve.operators.joins import without_keys
+from casecurve.operators.joins import unseen_rows
 from casecurve.scratch import scratch_path
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNT_FIELDS, SOURCE_FIELDS
@@ -32,12 +32,12 @@ class ReportDedup(StreamJob):
         return rows.withColumn("report_date", valid_date()).withColumnsRenamed(raw_names)
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        dated, identity = F.col("report_date").isNotNull(), self.table.schema.names
+        dated = F.col("report_date").isNotNull()
         self.quarantine.append(batch.where(~dated).withColumn("rejected_on", F.current_date()), change_id)
-        reports = batch.where(dated).select(*identity)
+        reports = batch.where(dated).select(*self.table.schema.names)
         # Copies share their date, so only the batch's own months can hold any.
         landed = self.table.read(self.table.partitions_of(reports))
-        self.table.append(without_keys(reports.distinct(), landed, identity), change_id)
+        self.table.append(unseen_rows(reports, landed), change_id)
 
 
 class CurrentRevisions(StreamJob):
