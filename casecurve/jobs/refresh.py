@@ -56,8 +56,8 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
 def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
     """Refresh a stored ``rate_trend`` with the reports that arrived since its last load and before ``until``.
 
-    Each load is named by its end, so the table itself knows where the next begins. No report can fall
-    between two loads or into both.
+    Each load is named by its end, so the table itself knows where the next begins. Reports without an arrival
+    time belong to the first load. Where more of those keep coming, use the streaming job, which goes by files.
     """
     since = max(map(datetime.fromisoformat, table.change_ids()), default=None)
     if since is None or since < until:
