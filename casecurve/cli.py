@@ -18,7 +18,7 @@ from casecurve.query_index import QUERIES
 from casecurve.session import build_session
 from casecurve.sinks.catalog import load_table
 from casecurve.sinks.database import Database
-from casecurve.sinks.dated_table import DatedTable, read_dated_table
+from casecurve.sinks.dated_table import DatedTable, read_dated_table, unused_folders
 from casecurve.sinks.registry import Registry
 from casecurve.sinks.table_folder import TableFolder
 from casecurve.sources.csv_text import read_deliveries
@@ -101,6 +101,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep a stored table current from the Parquet files that land in a folder"""
     if args.job in _RATE_STREAMS:
+        if not args.input:
+            raise SystemExit(f"casecurve stream {args.job}: --input is required")
         tables = Tables(spark, args.input)
         job = _RATE_STREAMS[args.job](spark, args.state, county_populations(tables.census, tables.labels))
     else:
@@ -113,6 +115,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(read_dated_table(spark, args.table), args.output)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """list the folders that a stored table no longer needs"""
+    for folder in unused_folders(spark, args.table):
+        print(folder)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -171,8 +179,9 @@ def _parser() -> ArgumentParser:
     option("months", nargs="+", type=_month, metavar="YYYY-MM")
     option("--table", required=True, help="the folder of the stored table")
 
-    option = command("stream", _stream)
+    option = command("stream", _stream, reads_input=False)
     option("job", choices=[*_PLAIN_STREAMS, *_RATE_STREAMS])
+    option("--input", help=f"where the census and the labels are; needed by {' and '.join(_RATE_STREAMS)}")
     option("--landing", required=True, help="the folder to watch")
     option("--state", required=True, help="the folder of the job's checkpoint and tables")
     option("--interval", help="keep running, with a batch this often, such as '10 minutes'")
@@ -181,4 +190,7 @@ def _parser() -> ArgumentParser:
     option = command("export", _export, reads_input=False)
     option("--table", required=True, help="the folder of the stored table")
     option("--output", help="a new folder for its rows")
+
+    option = command("unused", _unused, reads_input=False)
+    option("--table", required=True, help="the folder of the stored table")
     return parser

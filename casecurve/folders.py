@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +17,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern such as ``year=*/month=*``."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted(_relative(match, pattern) for match in self._fs.globStatus(self._child(pattern)) or [])
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last of the paths that ``find`` would give, without fetching all the others."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return _relative(matches[len(matches) - 1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -39,7 +43,7 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
@@ -55,3 +59,8 @@ class TemporaryFolder(Folder):
         """Remove the folder now, for applications that run too long to wait."""
         self._fs.cancelDeleteOnExit(self._root)
         self._fs.delete(self._root, True)
+
+
+def _relative(match: JavaObject, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(match.getPath().toString().split("/")[-depth:])

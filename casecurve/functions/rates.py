@@ -1,4 +1,4 @@
-"""Rates and ratios that give null, not an error, where they are undefined."""
+"""Rates, means and ratios that give null, not an error, where they are undefined."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,18 +7,23 @@ from casecurve.columns import quoted
 
 PER_MILLION = 1_000_000
 
-# The published types of a whole-number rate and of the moving average of its changes.
+# The published types of a whole-number rate, and of the moving averages of changes in rates and in counts.
 RATE_TYPE = "decimal(10,0)"
 RATE_AVERAGE_TYPE = "decimal(15,4)"
+COUNT_AVERAGE_TYPE = "decimal(24,4)"
 
 
 def whole_rate(count: str, population: str = "population", base: int = PER_MILLION) -> Column:
     """``count`` per ``base`` residents, rounded to a whole number with halves away from zero.
 
-    Null if the population is null or zero, or if the rate has over ten digits. The arithmetic is decimal,
-    so that large counts neither overflow nor land on the wrong side of a half.
+    Null if the population is null or zero, or if the rate has over ten digits.
     """
-    return F.expr(f"try_cast(try_divide({_exact(count)} * {base:d}, {quoted(population)}) AS {RATE_TYPE})")
+    return F.expr(f"try_cast({_rounded_quotient(count, population, base)} AS {RATE_TYPE})")
+
+
+def exact_mean(total: str, size: str, result_type: str = COUNT_AVERAGE_TYPE) -> Column:
+    """The whole number ``total`` over ``size``, rounded to four decimals with halves away from zero."""
+    return F.expr(f"CAST({_rounded_quotient(total, size, 10_000)} * 0.0001 AS {result_type})")
 
 
 def ratio(numerator: str, denominator: str, scale: int = 1) -> Column:
@@ -37,5 +42,16 @@ def reaches_rate(count: str, level: Column, population: str = "population") -> C
     return F.expr(_exact(count)) * PER_MILLION >= F.expr(_exact(population)) * level
 
 
+def _rounded_quotient(dividend: str, divisor: str, factor: int) -> str:
+    """SQL for ``dividend * factor / divisor`` as a whole number, with no floating point on the way.
+
+    Rounding x is the same as trunc(2x) - trunc(x), which integer division can do. Decimal division is far
+    slower, and takes over only where the integers would overflow.
+    """
+    value, nonzero = f"bigint({quoted(dividend)})", f"nullif({quoted(divisor)}, 0)"
+    doubled, plain = (f"try_multiply({value}, {times:d}) div {nonzero}" for times in (2 * factor, factor))
+    return f"coalesce({doubled} - {plain}, try_cast({_exact(dividend)} * {factor:d} / {nonzero} AS decimal(30,0)))"
+
+
 def _exact(column: str) -> str:
     return f"CAST({quoted(column)} AS decimal(19,0))"

@@ -72,7 +72,7 @@ def catalog_reports_load(spark: SparkSession, location: str, database: str | Non
 
 def report_validation(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Split the raw reports into usable rows and a quarantine; returns the quarantine."""
-    reports = Tables(spark, location).read("daily_reports", declared_schema=False)
+    reports = Tables(spark, location).read_as_stored("daily_reports")
     _, quarantined = validate_reports(reports, output or scratch_path(spark, "validated"))
     return quarantined.select(*DATE_PARTS, *SOURCE, "last_update", *COUNTS, "reason")
 

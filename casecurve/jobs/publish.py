@@ -24,7 +24,7 @@ from casecurve.plans.population import (
 )
 from casecurve.scratch import scratch_path, staged
 from casecurve.sinks.catalog import load_table, scratch_database
-from casecurve.sinks.database import Database
+from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.registry import Registry
 from casecurve.sinks.table_folder import TableFolder
 from casecurve.sources.tables import CATALOG_SCHEME, Tables
@@ -42,9 +42,13 @@ class Publisher:
     registry: Registry
 
     @classmethod
-    def for_trial(cls, spark: SparkSession, target: Database | TableFolder | None = None) -> "Publisher":
-        """A publisher with an empty scratch registry and, unless a target is given, an empty scratch database."""
-        return cls(target or Database.scratch(spark), Registry(spark, scratch_path(spark, "registry")))
+    def for_trial(cls, spark: SparkSession, *, as_parquet: bool = False) -> "Publisher":
+        """A publisher whose target and registry start empty, so that a run touches nothing that readers use."""
+        database = None if as_parquet else Database.scratch(spark)
+        if database is None and not as_parquet:
+            log.warning("%surl is not set on this cluster; the trial publishes Parquet instead", SETTINGS_PREFIX)
+        folder = scratch_path(spark, "trial")
+        return cls(database or TableFolder(spark, f"{folder}/tables"), Registry(spark, f"{folder}/registry"))
 
     def publish(self, rows: DataFrame, prefix: str, clock: datetime) -> str:
         """Append ``rows`` to the table of this minute, then register it. Returns the table's name.
@@ -128,5 +132,5 @@ def county_metrics_publish(spark: SparkSession, location: str, period: Period =
 
 def area_metrics_publish(spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD) -> DataFrame:
     """The main job for all metro areas at once, published as Parquet; returns the published table."""
-    publisher = Publisher.for_trial(spark, TableFolder(spark, scratch_path(spark, "published")))
+    publisher = Publisher.for_trial(spark, as_parquet=True)
     return publisher.target.read(publish_areas(Tables(spark, location), publisher, datetime.now(), period))

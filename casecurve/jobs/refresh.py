@@ -1,9 +1,10 @@
 """Keep stored metrics right when reports come late, without rebuilding their history."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
@@ -27,30 +28,46 @@ BACKFILL_MONTH = date(2020, 7, 1)
 
 
 def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataFrame, load_id: str) -> None:
-    """Add a load of new ``reports`` to a stored ``rate_trend``. A ``load_id`` is counted once only.
+    """Add a load of new ``reports`` to a stored ``rate_trend``. Load ids must rise; a repeated one is skipped.
 
     Totals add up, so earlier reports are never read again. A row's average depends on its own total and the
     eight before it. A new total therefore changes its own row and the next eight, and only those are
     upserted. After a change to ``populations``, start a new table.
     """
-    if load_id in table.change_ids():
+    if table.has_applied(load_id):
         return
-    if not table.partitions():
+    months = table.partitions()
+    if not months:
         table.append(rate_trend(county_totals(reports), populations), load_id)
         return
     with staged(county_totals(reports)) as arrived:
-        stored = _stored_totals_around(table, arrived)
-        totals = (
-            stored.withColumn("arrived", F.lit(False))
-            .unionByName(arrived.withColumn("arrived", F.lit(True)))
-            # Both sides have one row per county and day, so one shuffle by county serves the sum and the windows.
-            .repartition(*COUNTY)
-            .groupBy(*COUNTY_DAY)
-            .agg(F.sum("total").alias("total"), F.bool_or("arrived").alias("arrived"))
-        )
-        affected = F.bool_or("arrived").over(COUNTY_SERIES.trailing(AVERAGE_ROWS + 1))
-        updates = rate_trend(totals, populations).withColumn("affected", affected).where("affected")
-        table.upsert(updates, COUNTY_DAY, load_id)
+        # The month before the first arrived one holds those eight rows for all but new and long silent counties.
+        lead_in = max(bisect_left(months, min(table.partitions_of(arrived), default=months[-1])) - 1, 0)
+        counties = arrived.select(*COUNTY).distinct()
+        with staged(_short_of_rows(counties, table.read([months[lead_in]]))) as sparse:
+            recent = table.read(months[lead_in:]).join(counties, list(COUNTY), "semi")
+            older = table.read(months[:lead_in]).join(sparse, list(COUNTY), "semi")
+            table.upsert(_affected_rows(recent.union(older), arrived, populations), COUNTY_DAY, load_id)
+
+
+def _short_of_rows(counties: DataFrame, month: DataFrame) -> DataFrame:
+    """The ``counties`` that have fewer rows in a stored ``month`` than an average reaches back."""
+    covered = month.groupBy(*COUNTY).count().where(F.col("count") >= AVERAGE_ROWS)
+    return counties.join(covered, list(COUNTY), "left_anti")
+
+
+def _affected_rows(stored: DataFrame, arrived: DataFrame, populations: DataFrame) -> DataFrame:
+    """The rows of a ``rate_trend`` that are new, or may differ, once the ``arrived`` totals are added."""
+    totals = (
+        stored.select(*arrived.columns, F.lit(False).alias("arrived"))
+        .unionByName(arrived.withColumn("arrived", F.lit(True)))
+        # Both sides have one row per county and day, so one shuffle by county serves the sum and the windows.
+        .repartition(*COUNTY)
+        .groupBy(*COUNTY_DAY)
+        .agg(F.sum("total").alias("total"), F.bool_or("arrived").alias("arrived"))
+    )
+    affected = F.bool_or("arrived").over(COUNTY_SERIES.trailing(AVERAGE_ROWS + 1))
+    return rate_trend(totals.withColumn("affected", affected), populations).where("affected")
 
 
 def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
@@ -59,29 +76,9 @@ def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, unti
     Each load is named by its end, so the table itself knows where the next begins. Reports without an arrival
     time belong to the first load. Where more of those keep coming, use the streaming job, which goes by files.
     """
-    since = max(map(datetime.fromisoformat, table.change_ids()), default=None)
-    if since is None or since < until:
-        refresh_rate_trend(table, reports.where(arrived_between(since, until)), populations, until.isoformat())
-
-
-def _stored_totals_around(table: DatedTable, arrived: DataFrame) -> DataFrame:
-    """The stored totals of the arrived counties from the first arrived month on, and their last eight before.
-
-    Those eight can lie any number of months back. Each task keeps only its own last eight per county, so the
-    older months are scanned but not shuffled.
-    """
-    first = min(table.partitions_of(arrived), default="")
-    partitions = table.partitions()
-    newest_first = Window.partitionBy(*COUNTY).orderBy(F.desc("report_date"))
-    lead_in = (
-        table.read([partition for partition in partitions if partition < first])
-        .withColumn("back", F.row_number().over(newest_first))
-        .where(F.col("back") <= AVERAGE_ROWS)
-        .drop("back")
-    )
-    recent = table.read([partition for partition in partitions if partition >= first])
-    counties = arrived.select(*COUNTY).distinct()
-    return lead_in.unionByName(recent).join(counties, list(COUNTY), "semi").select(*COUNTY_DAY, "total")
+    last_load = table.last_change_id()
+    since = datetime.fromisoformat(last_load) if last_load else None
+    refresh_rate_trend(table, reports.where(arrived_between(since, until)), populations, until.isoformat())
 
 
 def backfill_month(table: DatedTable, reports: DataFrame, month: date) -> None:

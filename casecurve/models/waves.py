@@ -20,17 +20,18 @@ def cleaned_new_cases(reports: DataFrame) -> DataFrame:
     This works site by site, so that a site's missing day is no fall in its county. A running median of five
     totals removes jumps of a day or two, and the rise after a gap is spread evenly over the gap.
     """
-    around = F.collect_list("confirmed").over(SITE_SERIES.window.rowsBetween(-2, 2))
+    around = F.array(*(F.lag("confirmed", rows).over(SITE_SERIES.window) for rows in (-2, -1, 1, 2)), "confirmed")
+    known = F.count("*").over(SITE_SERIES.window.rowsBetween(-2, 2))
     span = F.coalesce(F.datediff("report_date", SITE_SERIES.previous("report_date")), F.lit(1))
     return (
         site_totals(not_null(reports, "confirmed"))
-        .withColumn("around", around)
-        .withColumn("total", F.get(F.sort_array("around"), F.shiftright(F.size("around"), 1)))
+        # Near the ends of a series some of the five are null, and sort last.
+        .withColumn("total", F.get(F.sort_array(around, asc=False), F.shiftright(known - 1, 1).cast("int")))
         .select(*COUNTY_DAY, span.alias("span"), (SITE_SERIES.change("total") / span).alias("cases"))
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .groupBy(*COUNTY, F.date_sub("report_date", "back").alias("report_date"))
-        # Summed as decimals, the result is the same in whatever order the sites are added.
-        .agg(F.sum(F.col("cases").cast("decimal(24,4)")).cast("double").alias("cases"))
+        # Summed as whole ten-thousandths, the result is the same in whatever order the sites are added.
+        .agg((F.sum(F.rint(F.col("cases") * 10_000)) / 10_000).alias("cases"))
     )
 
 

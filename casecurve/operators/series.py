@@ -1,11 +1,13 @@
 """Window calculations over many time series at once."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casecurve.columns import quoted
+from casecurve.functions.rates import COUNT_AVERAGE_TYPE, exact_mean
 
 # The published "seven-day" average has always covered the current row and the seven before it.
 AVERAGE_ROWS = 8
@@ -53,17 +55,25 @@ class Series:
         """The value minus the previous one. It may be negative, and is 0 if either is missing."""
         return F.expr(f"coalesce({quoted(column)} - lag({quoted(column)}) {self._over()}, 0)")
 
-    def moving_average(self, change: str, rows: int = AVERAGE_ROWS) -> Column:
-        """The exact trailing mean, as ``decimal(24,4)``, of a column of whole numbers without nulls.
-
-        Spark sums a sliding frame anew for each row. Summing integers and dividing once is much
-        faster than averaging decimals.
+    def with_averages(
+        self,
+        rows: DataFrame,
+        columns: Mapping[str, str],
+        result_type: str = COUNT_AVERAGE_TYPE,
+        length: int = AVERAGE_ROWS,
+    ) -> DataFrame:
+        """Add trailing means over ``length`` rows, to four decimals.
+
+        ``columns`` maps the name of each mean to a column of whole numbers without nulls. Spark sums a sliding
+        frame anew for each row, so summing integers and dividing once is much faster than averaging decimals.
         """
-        if rows < 1:
-            raise ValueError(f"An average needs at least one row, not {rows}")
-        total = f"sum(bigint({quoted(change)})) {self._over(f'ROWS {rows - 1:d} PRECEDING')}"
-        size = f"least(row_number() {self._over()}, {rows:d})"
-        return F.expr(f"CAST(CAST({total} AS decimal(20,0)) / {size} AS decimal(24,4))")
+        if length < 1:
+            raise ValueError(f"An average needs at least one row, not {length}")
+        frame = self._over(f"ROWS {length - 1:d} PRECEDING")
+        sums = {name: F.expr(f"sum(bigint({quoted(column)})) {frame}") for name, column in columns.items()}
+        size = F.expr(f"least(row_number() {self._over()}, {length:d})")
+        means = {name: exact_mean(name, "_size", result_type) for name in columns}
+        return rows.withColumns({**sums, "_size": size}).withColumns(means).drop("_size")
 
     def number_runs(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``run``, a number shared by the successive rows of a series that are equal in ``column``."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
-from casecurve.functions.rates import ratio
+from casecurve.functions.rates import exact_mean, ratio
 from casecurve.operators.ranking import value_positions
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, county_totals, daily_sums, known_county_totals, not_null, site_totals
@@ -18,18 +18,15 @@ _CALENDAR_SERIES = Series(COUNTY, "day_number")
 def compare_averages(totals: DataFrame, days: int = 7) -> DataFrame:
     """The published average over rows beside a true average over ``days`` calendar days."""
     last_days = _CALENDAR_SERIES.window.rangeBetween(1 - days, Window.currentRow)
-    calendar_average = F.sum("change").over(last_days).cast("decimal(20,0)") / days
+    calendar = {"days_reported": F.count("*").over(last_days), "recent_cases": F.sum("change").over(last_days)}
     return (
         _with_day_number(totals)
         .withColumn("change", _CALENDAR_SERIES.change("total"))
-        .select(
-            *COUNTY_DAY,
-            "total",
-            "change",
-            F.count("*").over(last_days).alias("days_reported"),
-            _CALENDAR_SERIES.moving_average("change").alias("row_average"),
-            calendar_average.cast("decimal(24,4)").alias("calendar_average"),
-        )
+        .withColumns(calendar)
+        .transform(_CALENDAR_SERIES.with_averages, {"row_average": "change"})
+        .withColumn("days", F.lit(days))
+        .withColumn("calendar_average", exact_mean("recent_cases", "days"))
+        .select(*COUNTY_DAY, "total", "change", "days_reported", "row_average", "calendar_average")
     )
 
 

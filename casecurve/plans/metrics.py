@@ -54,13 +54,11 @@ def published_metrics(daily: DataFrame, populations: DataFrame, within: Sequence
     for column, name in tracked.items():
         steps[f"dayBefore{name}"] = series.previous(column)
         steps[f"change{name}"] = series.change(column)
-    averages = (
-        series.moving_average(f"change{tracked[rates[count]]}").cast(RATE_AVERAGE_TYPE).alias(name)
-        for count, name in _AVERAGE_NAMES.items()
-    )
+    averages = {name: f"change{_NAME_PARTS[count]}PerM" for count, name in _AVERAGE_NAMES.items()}
     return (
         joined.withColumns({rate: whole_rate(count) for count, rate in rates.items()})
         .withColumns(steps)
+        .transform(series.with_averages, averages, RATE_AVERAGE_TYPE)
         .select(*within, *published_count_columns(), *rates.values(), *steps, *averages)
     )
 
@@ -82,7 +80,7 @@ def county_changes(reports: DataFrame) -> DataFrame:
 
 def case_trend(reports: DataFrame) -> DataFrame:
     """``county_changes`` with the ``moving_average`` of the new cases."""
-    return county_changes(reports).withColumn("moving_average", COUNTY_SERIES.moving_average("change"))
+    return COUNTY_SERIES.with_averages(county_changes(reports), {"moving_average": "change"})
 
 
 def rate_trend(totals: DataFrame, populations: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def rate_trend(totals: DataFrame, populations: DataFrame) -> DataFrame:
         join_dimension(totals, populations, COUNTY)
         .withColumn("rate", whole_rate("total"))
         .withColumn("change", COUNTY_SERIES.change("rate"))
-        .withColumn("moving_average", COUNTY_SERIES.moving_average("change").cast(RATE_AVERAGE_TYPE))
+        .transform(COUNTY_SERIES.with_averages, {"moving_average": "change"}, RATE_AVERAGE_TYPE)
         .drop("population")
     )
 
@@ -103,8 +101,12 @@ def long_metrics(daily: DataFrame, populations: DataFrame, counts: Sequence[str]
     """
     rates = {f"{count}_rate": whole_rate(count, base=base) for count in counts}
     changes = {f"{column}_change": COUNTY_SERIES.change(column) for column in (*counts, *rates)}
-    averages = {f"{change}_average": COUNTY_SERIES.moving_average(change, rows) for change in changes}
-    wide = join_dimension(daily, populations, COUNTY).withColumns(rates).withColumns(changes).withColumns(averages)
+    wide = (
+        join_dimension(daily, populations, COUNTY)
+        .withColumns(rates)
+        .withColumns(changes)
+        .transform(COUNTY_SERIES.with_averages, {f"{change}_average": change for change in changes}, length=rows)
+    )
     long_rows = (
         F.struct(
             F.lit(count).alias("series"),
@@ -125,8 +127,8 @@ def place_changes(reports: DataFrame, place: Sequence[str], counts: Sequence[str
     series = Series(tuple(place))
     previous = {f"previous_{count}": series.previous(count) for count in counts}
     new = {f"new_{count}": series.change(count) for count in counts}
-    averages = {f"average_{count}": series.moving_average(f"new_{count}") for count in counts}
-    return daily_sums(dated_reports(reports), place, counts).withColumns(previous | new).withColumns(averages)
+    changes = daily_sums(dated_reports(reports), place, counts).withColumns(previous | new)
+    return series.with_averages(changes, {f"average_{count}": f"new_{count}" for count in counts})
 
 
 def regional_metrics(spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD) -> DataFrame:

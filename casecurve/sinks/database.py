@@ -54,13 +54,13 @@ class Database:
         return cls(spark, url, options, connections=connections)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Database":
+    def scratch(cls, spark: SparkSession) -> "Database | None":
         """An empty place for a trial run: a new schema in the configured database.
 
-        A session that runs in one process needs no configuration; it gets an embedded database.
+        If none is configured, a session that runs in one process gets an embedded database, and a cluster none.
         """
-        if runs_in_one_process(spark) and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
-            return cls(spark, start_embedded_database(spark))
+        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+            return cls(spark, start_embedded_database(spark)) if runs_in_one_process(spark) else None
         database = replace(cls.configured(spark), schema=f"trial_{uuid4().hex}")
         database._execute(f"CREATE SCHEMA {database.schema}")
         return database
@@ -119,13 +119,13 @@ class Database:
         """
         for _ in range(_LOAD_ATTEMPTS):
             staging, sent = f"staging_{uuid4().hex}", Observation()
-            self._insert(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), staging)
+            self._write(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), staging)
             if self._count(staging) == sent.get["rows"]:
                 return staging
             self._execute(f"DROP TABLE {self._qualified(staging)}")
         raise RuntimeError(f"The database held other rows than were sent, {_LOAD_ATTEMPTS} times in a row")
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
+    def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.format("jdbc").mode("append").option("batchsize", _BATCH_ROWS)
         # Derby would get text as CLOB, which it cannot compare.
         texts = [f"`{name}` VARCHAR(32672)" for name, kind in rows.dtypes if kind == "string"]

@@ -7,6 +7,7 @@ can simply run again. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,23 +23,29 @@ from casecurve.functions.dates import month_start
 from casecurve.operators.joins import without_keys
 from casecurve.scratch import staged
 
+log = logging.getLogger(__name__)
+
 _DIGITS = {"year": 4, "month": 2, "day": 2}
 
 
 @dataclass
 class _Snapshot:
-    """The table after a change: the writes that hold each partition, and the ids of all changes so far."""
+    """The table after a change: the writes that hold each partition, and the id of the last change that had one."""
 
     version: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
-    change_ids: list[str] = field(default_factory=list)
+    last_change_id: str = ""
+
+    def has_applied(self, change_id: str | None) -> bool:
+        return change_id is not None and change_id <= self.last_change_id
 
 
 class DatedTable:
     """A table in ``path``, partitioned by the year and month, or day, of a non-null ``date_column``.
 
     Partitions are known by names such as ``year=2020/month=07``, which sort in calendar order. A change may
-    carry a ``change_id``; it is then applied once only, however often it is repeated.
+    carry a ``change_id``, a text that must sort after all earlier ones, such as a timestamp or a padded batch
+    number. A change whose id does not is taken for a repeat and skipped.
     """
 
     def __init__(
@@ -57,9 +64,13 @@ class DatedTable:
         day = F.col(date_column).cast("date")
         self._partition_start = day if by_day else month_start(day)
 
-    def change_ids(self) -> list[str]:
-        """The ids of the changes that have been applied, in order."""
-        return _current_snapshot(self._folder).change_ids
+    def last_change_id(self) -> str:
+        """The id of the last change that had one; empty if none had."""
+        return _current_snapshot(self._folder).last_change_id
+
+    def has_applied(self, change_id: str | None) -> bool:
+        """Whether a change with this id would be skipped."""
+        return _current_snapshot(self._folder).has_applied(change_id)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, earliest first."""
@@ -92,22 +103,18 @@ class DatedTable:
     def replace(self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None) -> None:
         """Drop what the table holds in ``partitions`` and add ``rows``, as one change."""
         before = _current_snapshot(self._folder)
-        if change_id in before.change_ids:
+        if before.has_applied(change_id):
+            log.info("%s already has change %s", self._folder.path, change_id)
             return
         write = f"data/{uuid4().hex}"
         writes = {partition: held for partition, held in before.writes.items() if partition not in partitions}
         for partition in self._write(rows, write):
             writes[partition] = [*writes.get(partition, []), write]
-        after = _Snapshot(before.version + 1, writes, before.change_ids + ([change_id] if change_id else []))
+        after = _Snapshot(before.version + 1, writes, change_id or before.last_change_id)
         self._folder.create_text(f"snapshots/{after.version:010}.json", json.dumps(asdict(after)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys. A key stays in one partition."""
-        if change_id in self.change_ids():
-            return
-        if not self.partitions():
-            self.append(rows, change_id)
-            return
         with staged(rows) as updates:
             self.exchange(updates, keys, updates, change_id)
 
@@ -147,6 +154,17 @@ def read_dated_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a ``DatedTable`` that were replaced, or whose change never finished.
+
+    The table deletes nothing, since a reader may still be on an older version. These folders are safe to remove
+    while no job is using the table.
+    """
+    table = Folder(spark, path)
+    written = table.find("data/*/year=*/month=*/day=*") or table.find("data/*/year=*/month=*")
+    return sorted({f"{table.path}/{folder}" for folder in written} - set(_current_folders(table)))
+
+
 def _current_folders(table: Folder, partitions: Collection[str] | None = None) -> list[str]:
     return [
         f"{table.path}/{write}/{partition}"
@@ -157,5 +175,5 @@ def _current_folders(table: Folder, partitions: Collection[str] | None = None) -
 
 
 def _current_snapshot(table: Folder) -> _Snapshot:
-    files = table.find("snapshots/*.json")
-    return _Snapshot(**json.loads(table.read_text(files[-1]))) if files else _Snapshot()
+    newest = table.find_last("snapshots/*.json")
+    return _Snapshot(**json.loads(table.read_text(newest))) if newest else _Snapshot()

@@ -21,16 +21,28 @@ class Tables:
         """Whether the location names a catalog database."""
         return self.location.startswith(CATALOG_SCHEME)
 
-    def read(self, name: str, *, declared_schema: bool = True) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table by name.
 
         Files are read with the declared schema, which keeps partition values such as ``04`` as text and
-        widens counts to ``bigint``. Turn that off to see what the files really hold.
+        widens counts to ``bigint``.
         """
         if self.in_catalog:
             return self.spark.table(f"{self.location.removeprefix(CATALOG_SCHEME)}.{name}")
-        reader = self.spark.read.schema(SCHEMAS[name]) if declared_schema else self.spark.read
-        return reader.parquet(f"{self.location}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that it really has. Partition values still stay text."""
+        if self.in_catalog:
+            return self.read(name)
+        schema = self.spark.read.parquet(self._path(name), recursiveFileLookup=True).schema
+        for column in self.spark.read.parquet(self._path(name)).columns:
+            if column not in schema.names:
+                schema.add(column, "string")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.location}/{name}.parquet"
 
     @property
     def reports(self) -> DataFrame:

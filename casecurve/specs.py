@@ -8,6 +8,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def specified_queries() -> list[str]:
+    """The names of the queries that have a specification."""
+    return sorted(statement.stem for statement in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def spec_sql(name: str) -> str:
     """A query's specification, ready to run on views that are named like the input tables."""
     (statement,) = _PACKAGE.glob(f"*/sql/{name}.sql")

@@ -58,7 +58,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(reader.parquet(landing))
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number:012}"))
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()

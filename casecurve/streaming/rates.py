@@ -9,14 +9,13 @@ from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, PLACE
 from casecurve.functions.rates import reaches_rate
 from casecurve.jobs.refresh import RATE_TREND_FIELDS, refresh_rate_trend
 from casecurve.operators.joins import join_dimension
-from casecurve.plans.counts import county_reports, home_reports, not_null
+from casecurve.plans.counts import county_reports, daily_sums, home_reports, not_null
 from casecurve.plans.population import county_populations, inhabited
 from casecurve.scratch import materialize, scratch_path
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNTY_DAY_FIELDS
 from casecurve.sources.tables import Tables
 from casecurve.streaming.job import StreamJob
-from casecurve.streaming.sums import add_to_table
 
 # Confirmed cases per million residents.
 ALERT_LEVELS = (1_000, 10_000, 50_000)
@@ -63,10 +62,11 @@ class ThresholdAlerts(StreamJob):
         return county_reports(not_null(rows, "confirmed")).select(*COUNTY_DAY, F.col("confirmed").alias("total"))
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        add_to_table(self.totals, batch, COUNTY_DAY, change_id)
         touched = self.totals.partitions_of(batch)
         if not touched:
             return
+        totals = daily_sums(self.totals.read(touched).unionByName(batch), counts=["total"])
+        self.totals.replace(touched, totals, change_id)
         # No total before the batch's first month has changed, so the alerts of those months stand.
         months = self.totals.partitions()
         standing = self.table.read([month for month in months if month < touched[0]])
