@@ -4,14 +4,15 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
+from casecurve.jobs import publish
 from casecurve.jobs.corrections import report_revisions_merge
 from casecurve.jobs.ingest import DeliveryStore
 from casecurve.jobs.load import report_validation
-from casecurve.jobs.publish import Publisher, publish_areas, publish_counties, publish_counts, publish_metro
 from casecurve.jobs.refresh import CASE_TREND_FIELDS, RATE_TREND_FIELDS, backfill_month, catch_up
 from casecurve.plans.population import county_populations
 from casecurve.query_index import QUERIES
@@ -28,7 +29,12 @@ from casecurve.streaming.rates import CountyMetrics, ThresholdAlerts
 from casecurve.streaming.sums import ArrivalWindows, DailyCounts
 from casecurve.streaming.versions import CurrentRevisions, ReportDedup
 
-_PUBLICATIONS = {"metro": publish_metro, "counties": publish_counties, "areas": publish_areas, "counts": publish_counts}
+_PUBLICATIONS = {
+    "metro": publish.publish_metro,
+    "counties": publish.publish_counties,
+    "areas": publish.publish_areas,
+    "counts": publish.publish_counts,
+}
 _PLAIN_STREAMS = {
     "daily-counts": DailyCounts,
     "arrival-windows": ArrivalWindows,
@@ -58,9 +64,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """publish a table named for this run, and register it"""
     target = TableFolder(spark, args.folder) if args.folder else Database.configured(spark)
-    publisher = Publisher(target, Registry(spark, args.registry))
-    publish = _PUBLICATIONS[args.what]
-    print(publish(Tables(spark, args.input), publisher, args.clock or datetime.now(), Period(args.first, args.last)))
+    publisher = publish.Publisher(target, Registry(spark, args.registry))
+    job = _PUBLICATIONS[args.what] if args.what else partial(publish.publish_area, area=args.area)
+    print(job(Tables(spark, args.input), publisher, args.clock or datetime.now(), Period(args.first, args.last)))
 
 
 def _load_catalog(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +156,9 @@ def _parser() -> ArgumentParser:
     option("--output", help="a new folder for the result")
 
     option = command("publish", _publish)
-    option("what", choices=_PUBLICATIONS)
+    subject = commands.choices["publish"].add_mutually_exclusive_group(required=True)
+    subject.add_argument("what", nargs="?", choices=_PUBLICATIONS)
+    subject.add_argument("--area", help="publish this one area of the area_rules table")
     option("--registry", required=True, help="the folder of the run registry")
     option("--folder", help="publish as Parquet here, and not to the database in spark.casecurve.jdbc.url")
     option("--first", type=date.fromisoformat, default=PUBLICATION_PERIOD.first, help="first date (%(default)s)")

@@ -13,6 +13,7 @@ COUNTS = ("confirmed", "deaths", "recovered")
 
 DATE_PARTS = ("year", "month", "day")
 CENSUS_NAME = ("stname", "ctyname")
+RULE = ("area", "stname", "fragment")
 
 
 def quoted(*names: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
+from casecurve.functions.dates import month_start
 from casecurve.operators.ranking import greatest_row
 from casecurve.plans.counts import daily_sums, dated_reports, home_reports, not_null
 from casecurve.plans.metrics import rate_trend
@@ -36,6 +37,32 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
         table.exchange(current, REPORT_KEY, current.where(~F.col("withdrawn")).withColumn("revised", F.lit(True)))
 
 
+def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per state and month, what ``merge_revisions`` would do, and by how much the summed cases would move.
+
+    ``idle_withdrawals`` take back reports that never came.
+    """
+    current = revisions_in_force(revisions).select(*REPORT_KEY, "withdrawn", "confirmed")
+    sent = dated_reports(reports).select(*REPORT_KEY, F.zeroifnull("confirmed").alias("sent"))
+    revised = (
+        current.unionByName(sent, allowMissingColumns=True)
+        .groupBy(*REPORT_KEY)
+        .agg(F.max("withdrawn").alias("withdrawn"), F.max("confirmed").alias("confirmed"), F.sum("sent").alias("sent"))
+        .where(F.col("withdrawn").isNotNull())
+    )
+    withdrawn, was_sent = F.col("withdrawn"), F.col("sent").isNotNull()
+    effects = {
+        "replaced_reports": ~withdrawn & was_sent,
+        "inserted_reports": ~withdrawn & ~was_sent,
+        "withdrawn_reports": withdrawn & was_sent,
+        "idle_withdrawals": withdrawn & ~was_sent,
+    }
+    change = F.zeroifnull(F.when(~withdrawn, F.col("confirmed"))) - F.zeroifnull("sent")
+    return revised.groupBy("country_region", "province_state", month_start().alias("month_start")).agg(
+        *(F.count_if(effect).alias(name) for name, effect in effects.items()), F.sum(change).alias("confirmed_change")
+    )
+
+
 def corrected_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per source and date: its revision in force if it has one, and otherwise its newest version.
 
@@ -62,6 +89,12 @@ def report_revisions_merge(spark: SparkSession, location: str, output: str | Non
     return table.read()
 
 
+def revision_impact(spark: SparkSession, location: str) -> DataFrame:
+    """A dry run of the merge: the reports that revisions would replace, add or withdraw, per state and month."""
+    tables = Tables(spark, location)
+    return assess_revisions(tables.reports, tables.revisions)
+
+
 def corrected_county_metrics(spark: SparkSession, location: str) -> DataFrame:
     """County rates, changes and moving averages with resent rows counted once and all revisions applied."""
     tables = Tables(spark, location)

@@ -97,6 +97,18 @@ def publish_counties(tables: Tables, publisher: Publisher, clock: datetime, peri
     return publisher.publish(metrics, "counties" + METRICS_SUFFIX, clock)
 
 
+def publish_area(
+    tables: Tables, publisher: Publisher, clock: datetime, period: Period = PUBLICATION_PERIOD, *, area: str
+) -> str:
+    """Publish the metrics of the counties that the rules of one ``area`` select, in a table named for it."""
+    rules = tables.rules.where(F.col("area") == area)
+    with staged(area_populations(rules, tables.census, tables.labels).drop("area")) as populations:
+        if populations.isEmpty():
+            raise LookupError(f"The rules of {area!r} select no labelled county")
+        reports = county_reports(tables.reports, period).join(populations, list(COUNTY), "semi")
+        return publisher.publish(published_metrics(daily_sums(reports), populations), area + METRICS_SUFFIX, clock)
+
+
 def publish_areas(tables: Tables, publisher: Publisher, clock: datetime, period: Period = PUBLICATION_PERIOD) -> str:
     """Publish the metrics of all metro areas in one table. A county appears in each area that selects it."""
     daily = daily_sums(county_reports(tables.reports, period))

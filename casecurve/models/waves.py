@@ -7,34 +7,12 @@ both sides of it, so that a dip within a wave does not start a new one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTY, COUNTY_DAY
+from casecurve.columns import COUNTY
+from casecurve.models.incidence import cleaned_new_cases
 from casecurve.operators.series import Series
-from casecurve.plans.counts import not_null, site_totals
-from casecurve.plans.metrics import SITE_SERIES
 from casecurve.sources.tables import Tables
 
 
-def cleaned_new_cases(reports: DataFrame) -> DataFrame:
-    """New ``cases`` per county and day, without the artefacts of reporting.
-
-    This works site by site, so that a site's missing day is no fall in its county. A running median of five
-    totals removes jumps of a day or two, and the rise after a gap is spread evenly over the gap.
-    """
-    around = F.array(*(F.lag("confirmed", rows).over(SITE_SERIES.window) for rows in (-2, -1, 1, 2)), "confirmed")
-    known = F.count("*").over(SITE_SERIES.window.rowsBetween(-2, 2))
-    span = F.coalesce(F.datediff("report_date", SITE_SERIES.previous("report_date")), F.lit(1))
-    return (
-        site_totals(not_null(reports, "confirmed"))
-        # Near the ends of a series some of the five are null, and sort last.
-        .withColumn("total", F.get(F.sort_array(around, asc=False), F.shiftright(known - 1, 1).cast("int")))
-        .select(*COUNTY_DAY, span.alias("span"), (SITE_SERIES.change("total") / span).alias("cases"))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .groupBy(*COUNTY, F.date_sub("report_date", "back").alias("report_date"))
-        # Summed as whole ten-thousandths, the result is the same in whatever order the sites are added.
-        .agg((F.sum(F.rint(F.col("cases") * 10_000)) / 10_000).alias("cases"))
-    )
-
-
 def split_waves(new_cases: DataFrame, smoothing_days: int = 21, factor: float = 2.0, margin: float = 1.0) -> DataFrame:
     """One row per county and wave. A county's waves follow each other without gap or overlap.
 

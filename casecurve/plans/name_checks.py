@@ -3,17 +3,20 @@
 Places join by exact name, so a misspelling makes a county vanish from the results without any error.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casecurve.columns import CENSUS_NAME, COUNTY
+from casecurve.columns import CENSUS_NAME, COUNTY, RULE
+from casecurve.functions.rates import ratio
+from casecurve.operators.joins import join_hot_keys
 from casecurve.operators.matching import join_within_two_edits
 from casecurve.plans.counts import home_reports, not_null
-from casecurve.plans.population import county_populations
+from casecurve.plans.population import county_populations, rule_matches
 from casecurve.scratch import materialize
 from casecurve.sources.tables import Tables
 
-# The census summary level of a county; a state's own row has 40 and needs no label.
+# The census summary levels. A state's own row needs no label.
+STATE_LEVEL = 40
 COUNTY_LEVEL = 50
 
 
@@ -25,19 +28,57 @@ def audit_census(census: DataFrame, labels: DataFrame) -> DataFrame:
         (F.min("sumlev") != F.max("sumlev")).alias("mixed_levels"),
         F.bool_or(F.col("sumlev") == COUNTY_LEVEL).alias("is_county"),
     )
-    labelled = labels.select(*CENSUS_NAME).distinct().withColumn("labelled", F.lit(True))
-    flagged = names.join(labelled, list(CENSUS_NAME), "left").select(
+    flagged = _mark_labelled(names, labels).select(
         *CENSUS_NAME,
         "census_rows",
         "population",
         (F.col("census_rows") > 1).alias("several_rows"),
         "mixed_levels",
         (F.zeroifnull("population") <= 0).alias("no_population"),
-        (F.col("is_county") & F.col("labelled").isNull()).alias("unlabelled"),
+        (F.col("is_county") & ~F.col("labelled")).alias("unlabelled"),
     )
     return flagged.where("several_rows OR mixed_levels OR no_population OR unlabelled")
 
 
+def audit_rules(rules: DataFrame, census: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per distinct rule, how many census names it selects, and their population.
+
+    Of those names, ``unlabelled_names`` never reach the published table, and ``shared_names`` are selected by
+    another rule of the same area too.
+    """
+    matches = rule_matches(rules, census).distinct()
+    # A name has no more matching fragments than it has substrings, so this window stays small.
+    shared = F.count("*").over(Window.partitionBy("area", *CENSUS_NAME)) > 1
+    # The bare rules add one row each without a name, so that those that select nothing are listed.
+    rows = _mark_labelled(matches.withColumn("shared", shared), labels).unionByName(rules, allowMissingColumns=True)
+    return rows.groupBy(*RULE).agg(
+        F.count("ctyname").alias("matched_names"),
+        F.count_if(~F.col("labelled")).alias("unlabelled_names"),
+        F.count_if("shared").alias("shared_names"),
+        F.sum("population").alias("population"),
+    )
+
+
+def reconcile_states(census: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per state, its own estimate beside the population by which its rates are divided.
+
+    A ``coverage`` well below 1 means missing or unlabelled counties; above 1, residents who are counted twice.
+    """
+    level, labelled = F.col("sumlev"), F.col("labelled")
+    parts = {
+        "state_estimate": level == STATE_LEVEL,
+        "labelled_population": labelled,
+        "unlabelled_population": (level == COUNTY_LEVEL) & ~labelled,
+    }
+    names = census.groupBy(*CENSUS_NAME, "sumlev").agg(F.sum("popestimate2019").alias("population"))
+    states = (
+        _mark_labelled(names, labels)
+        .groupBy("stname")
+        .agg(*(F.sum(F.when(counted, F.col("population"))).alias(name) for name, counted in parts.items()))
+    )
+    return states.withColumn("coverage", ratio("labelled_population", "state_estimate"))
+
+
 def reported_counties(reports: DataFrame) -> DataFrame:
     """Every county named in a report of any date, with the number of its ``report_rows``."""
     return not_null(home_reports(reports), *COUNTY).groupBy(*COUNTY).agg(F.count("*").alias("report_rows"))
@@ -75,6 +116,12 @@ def suggest_names(reports: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _mark_labelled(names: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``labelled``: whether the row's census name has a label."""
+    labelled = labels.select(*CENSUS_NAME).distinct().withColumn("labelled", F.lit(True))
+    return join_hot_keys(names, labelled, CENSUS_NAME, "left").fillna({"labelled": False})
+
+
 def _folded(name: str) -> Column:
     return F.lower(F.trim(name))
 
@@ -85,6 +132,18 @@ def census_audit(spark: SparkSession, location: str) -> DataFrame:
     return audit_census(tables.census, tables.labels)
 
 
+def area_rule_audit(spark: SparkSession, location: str) -> DataFrame:
+    """What each area rule selects, to find fragments that match nothing, too much, or the same name twice."""
+    tables = Tables(spark, location)
+    return audit_rules(tables.rules, tables.census, tables.labels)
+
+
+def state_census_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each state's own population estimate its labelled counties account for."""
+    tables = Tables(spark, location)
+    return reconcile_states(tables.census, tables.labels)
+
+
 def unmatched_counties(spark: SparkSession, location: str) -> DataFrame:
     """Counties that the name match loses: reports without census rows, and the reverse."""
     tables = Tables(spark, location)

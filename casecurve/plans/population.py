@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import CENSUS_NAME
+from casecurve.columns import CENSUS_NAME, RULE
 from casecurve.operators.matching import join_on_substring
 from casecurve.operators.ranking import number_rows
 from casecurve.sources.tables import Tables
@@ -89,12 +89,15 @@ def ruled_populations(census: DataFrame, counties: Sequence[CountyRule] = METRO_
     return _population_by(matched.where(F.col("admin2").isNotNull()), "admin2")
 
 
+def rule_matches(rules: DataFrame, census: DataFrame) -> DataFrame:
+    """Each distinct rule with the census names that it selects and their ``population``, once per occurrence."""
+    names = census_names(census).select(*CENSUS_NAME, "population")
+    return join_on_substring(names, F.lower("ctyname"), rules.select(*RULE).distinct(), "fragment", ["stname"])
+
+
 def area_names(rules: DataFrame, census: DataFrame) -> DataFrame:
     """The census names that each area's rules select, once each, with their ``population``."""
-    names = census_names(census).select(*CENSUS_NAME, "population")
-    fragments = rules.select("area", "stname", "fragment").distinct()
-    matches = join_on_substring(names, F.lower("ctyname"), fragments, "fragment", ["stname"])
-    return matches.select("area", *CENSUS_NAME, "population").distinct()
+    return rule_matches(rules, census).select("area", *CENSUS_NAME, "population").distinct()
 
 
 def area_populations(rules: DataFrame, census: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from casecurve.jobs import audit, corrections, ingest, load, publish, refresh
-from casecurve.models import death_lag, forecast, growth, shapes, waves
+from casecurve.models import death_lag, forecast, growth, reproduction, shapes, waves
 from casecurve.plans import (
     counts,
     curves,
@@ -39,6 +39,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         ingest.delivery_quality,
         corrections.latest_report_versions,
         corrections.report_revisions_merge,
+        corrections.revision_impact,
         corrections.corrected_county_metrics,
         population.metro_population,
         population.area_population,
@@ -70,6 +71,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         geography.hotspot_clusters,
         geography.spread_distance,
         name_checks.census_audit,
+        name_checks.area_rule_audit,
+        name_checks.state_census_coverage,
         name_checks.unmatched_counties,
         name_checks.county_name_suggestions,
         feed_checks.reporting_gaps,
@@ -80,6 +83,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         feed_checks.approx_reporting_coverage,
         runs.latest_published_run,
         growth.county_growth_fit,
+        reproduction.reproduction_number,
         death_lag.death_lag_fit,
         forecast.weekly_case_forecast,
         shapes.curve_shape_clusters,

@@ -82,7 +82,8 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The whole table. If it has a date column, each connection fetches one range of dates."""
-        name, properties = self._qualified(table), {"fetchsize": str(_BATCH_ROWS), **self.options}
+        name, compares_text = self._qualified(table), self._vendor != "derby"
+        properties = {"fetchsize": str(_BATCH_ROWS), "pushDownPredicate": str(compares_text), **self.options}
         whole = self.spark.read.jdbc(self.url, name, properties=properties)
         column = next((self._quoted(column) for column in _DATE_COLUMNS if column in whole.columns), None)
         if column is None:
@@ -127,10 +128,9 @@ class Database:
 
     def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.format("jdbc").mode("append").option("batchsize", _BATCH_ROWS)
-        # Derby would get text as CLOB, which it cannot compare.
-        texts = [f"`{name}` VARCHAR(32672)" for name, kind in rows.dtypes if kind == "string"]
-        if self._vendor == "derby" and texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        # Derby gets text as CLOB, which it cannot compare; but ``read`` has to compare dates.
+        if self._vendor == "derby" and ("date", "string") in rows.dtypes:
+            writer = writer.option("createTableColumnTypes", "date VARCHAR(32)")
         writer.options(**self.options, url=self.url, dbtable=self._qualified(table)).save()
 
     def _count(self, table: str) -> int:
