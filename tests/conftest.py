@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Thousands of short jobs end before the optimising compiler could pay off.

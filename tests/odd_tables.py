@@ -65,7 +65,7 @@ COUNTIES = [
 
 UNLABELLED_PLACES = [
     *(("US", "Virginia", name) for name in ("Fairfax City", "fairfax ", "Fairfx", "Unassigned", "", " ", None)),
-    ("US", "Ørland", "Doña Éva"),
+    ("US", "Ørland", "Don\N{COMBINING TILDE}a Éva"),
     ("US", None, "Fairfax"),
     ("us", "Virginia", "Fairfax"),
     (None, None, None),
@@ -207,7 +207,7 @@ def _deliveries() -> list[tuple]:
     ]
     files = [
         ("feed_1/04-12-2021.csv", 1, "\n".join([header, *lines])),
-        ("feed_2/04-12-2021.csv", 1, '﻿"SITE",confirmed,Confirmed,Combined_Key\r\nA\rB,1,x,"a, b"\r\n\r\n'),
+        ("feed_2/04-12-2021.csv", 1, '\N{BYTE ORDER MARK}"SITE",confirmed,Confirmed,Key\r\nA\rB,1,x,"a, b"\r\n\r\n'),
         ("feed_1/04-13-2021.csv", 3, f"{header}\nLoudoun,Virginia,US,1,0\n"),
         ("feed_1/04-13-2021.csv", 3, f"{header}\nLoudoun,Virginia,US,2,0\n"),
         ("feed_1/04-13-2021.csv", 2, f"{header}\nLoudoun,Virginia,US,3,0\n"),
