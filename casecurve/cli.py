@@ -20,8 +20,6 @@ from casecurve.session import build_session
 from casecurve.sinks.catalog import load_table
 from casecurve.sinks.database import Database
 from casecurve.sinks.dated_table import DatedTable, read_dated_table, unused_folders
-from casecurve.sinks.registry import Registry
-from casecurve.sinks.table_folder import TableFolder
 from casecurve.sources.csv_text import read_deliveries
 from casecurve.sources.schemas import SCHEMAS
 from casecurve.sources.tables import Tables
@@ -61,10 +59,17 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.input), args.output)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """run a Spark SQL statement over the input tables"""
+    _deliver(Tables(spark, args.input).sql(args.statement), args.output)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """publish a table named for this run, and register it"""
-    target = TableFolder(spark, args.folder) if args.folder else Database.configured(spark)
-    publisher = publish.Publisher(target, Registry(spark, args.registry))
+    if args.folder:
+        publisher = publish.Publisher.to_folder(spark, args.folder)
+    else:
+        publisher = publish.Publisher.to_database(Database.configured(spark))
     job = _PUBLICATIONS[args.what] if args.what else partial(publish.publish_area, area=args.area)
     print(job(Tables(spark, args.input), publisher, args.clock or datetime.now(), Period(args.first, args.last)))
 
@@ -155,11 +160,14 @@ def _parser() -> ArgumentParser:
     option("name", choices=QUERIES, metavar="NAME", help="a name from 'casecurve list'")
     option("--output", help="a new folder for the result")
 
+    option = command("sql", _sql)
+    option("statement", help="with tables in braces: SELECT count(*) FROM {daily_reports}")
+    option("--output", help="a new folder for the result")
+
     option = command("publish", _publish)
     subject = commands.choices["publish"].add_mutually_exclusive_group(required=True)
     subject.add_argument("what", nargs="?", choices=_PUBLICATIONS)
     subject.add_argument("--area", help="publish this one area of the area_rules table")
-    option("--registry", required=True, help="the folder of the run registry")
     option("--folder", help="publish as Parquet here, and not to the database in spark.casecurve.jdbc.url")
     option("--first", type=date.fromisoformat, default=PUBLICATION_PERIOD.first, help="first date (%(default)s)")
     option("--last", type=date.fromisoformat, default=PUBLICATION_PERIOD.last, help="last date (%(default)s)")

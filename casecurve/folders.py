@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def local_path(self) -> str | None:
+        """The folder's path for programs other than Spark, if it is on this machine's file system."""
+        return self._root.toUri().getPath() if self._fs.getUri().getScheme() == "file" else None
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern such as ``year=*/month=*``."""
         return sorted(_relative(match, pattern) for match in self._fs.globStatus(self._child(pattern)) or [])
@@ -26,22 +32,22 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
-        stream = self._fs.create(draft, False)
-        try:
+        draft = f"{name}.{uuid4().hex}.draft"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. An existing one is never replaced."""
+        source, target = self._child(name), self._child(new_name)
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"Could not move {name} to {new_name} in {self.path}")
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

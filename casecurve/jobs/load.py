@@ -82,7 +82,8 @@ def label_rollup(spark: SparkSession, location: str, output: str | None = None)
     tables = Tables(spark, location)
     output = output or scratch_path(spark, "population")
     unlabelled = write_and_read(unlabelled_names(tables.census, tables.labels), f"{output}/unlabelled")
-    log.warning("%d census names have no label; they are listed in %s/unlabelled", unlabelled.count(), output)
+    if missing := unlabelled.count():
+        log.warning("%d census names have no label; they are listed in %s/unlabelled", missing, output)
     return write_and_read(roll_up_labels(tables.census, tables.labels), f"{output}/counties")
 
 

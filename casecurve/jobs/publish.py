@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
-from casecurve.functions.names import METRICS_SUFFIX, run_table_name
+from casecurve.functions.names import METRICS_SUFFIX
 from casecurve.plans.counts import PREVIEW_ROWS, county_reports, daily_sums, preview
 from casecurve.plans.metrics import published_metrics, ruled_daily_sums
 from casecurve.plans.population import (
@@ -25,7 +25,7 @@ from casecurve.plans.population import (
 from casecurve.scratch import scratch_path, staged
 from casecurve.sinks.catalog import load_table, scratch_database
 from casecurve.sinks.database import SETTINGS_PREFIX, Database
-from casecurve.sinks.registry import Registry
+from casecurve.sinks.registry import DatabaseRegistry, FolderRegistry, Registry, Run
 from casecurve.sinks.table_folder import TableFolder
 from casecurve.sources.tables import CATALOG_SCHEME, Tables
 
@@ -42,24 +42,33 @@ class Publisher:
     registry: Registry
 
     @classmethod
-    def for_trial(cls, spark: SparkSession, *, as_parquet: bool = False) -> "Publisher":
-        """A publisher whose target and registry start empty, so that a run touches nothing that readers use."""
-        database = None if as_parquet else Database.scratch(spark)
-        if database is None and not as_parquet:
-            log.warning("%surl is not set on this cluster; the trial publishes Parquet instead", SETTINGS_PREFIX)
-        folder = scratch_path(spark, "trial")
-        return cls(database or TableFolder(spark, f"{folder}/tables"), Registry(spark, f"{folder}/registry"))
+    def to_database(cls, database: Database) -> "Publisher":
+        """A publisher whose tables and registry are in one relational database."""
+        return cls(database, DatabaseRegistry(database))
+
+    @classmethod
+    def to_folder(cls, spark: SparkSession, path: str) -> "Publisher":
+        """A publisher that writes Parquet to ``tables``, and its entries to ``registry``, under one folder."""
+        return cls(TableFolder(spark, f"{path}/tables"), FolderRegistry(spark, f"{path}/registry"))
+
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> "Publisher":
+        """A publisher whose database and registry start empty, so that a run touches nothing that readers use."""
+        if database := Database.scratch(spark):
+            return cls.to_database(database)
+        log.warning("%surl is not set on this cluster; the trial publishes Parquet instead", SETTINGS_PREFIX)
+        return cls.to_folder(spark, scratch_path(spark, "published"))
 
     def publish(self, rows: DataFrame, prefix: str, clock: datetime) -> str:
         """Append ``rows`` to the table of this minute, then register it. Returns the table's name.
 
         If the write fails, nothing is registered. A second run in the same minute appends to the same table.
         """
-        table = run_table_name(prefix, clock)
-        self.target.append(rows, table)
-        self.registry.register(prefix, clock)
-        log.info("Published %s", table)
-        return table
+        run = Run.at(prefix, clock)
+        self.target.append(rows, run.dbtable)
+        self.registry.register(run)
+        log.info("Published %s", run.dbtable)
+        return run.dbtable
 
     def read_registered(self, prefix: str, *, newest_only: bool = False) -> DataFrame:
         """The rows of a job's registered tables, each with its registry entry as the struct ``run``."""
@@ -144,5 +153,5 @@ def county_metrics_publish(spark: SparkSession, location: str, period: Period =
 
 def area_metrics_publish(spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD) -> DataFrame:
     """The main job for all metro areas at once, published as Parquet; returns the published table."""
-    publisher = Publisher.for_trial(spark, as_parquet=True)
+    publisher = Publisher.to_folder(spark, scratch_path(spark, "published"))
     return publisher.target.read(publish_areas(Tables(spark, location), publisher, datetime.now(), period))

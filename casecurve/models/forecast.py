@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY
+from casecurve.functions.arrays import median_of_sorted
 from casecurve.functions.dates import week_start
 from casecurve.operators.series import Series
 from casecurve.plans.metrics import county_changes
@@ -31,14 +32,15 @@ def weekly_examples(changes: DataFrame) -> DataFrame:
 
     The features come from earlier weeks only.
     """
-    change = F.col("change")
     levels = {
-        "actual": F.sum(change),
-        "without_extremes": F.sum(change) - F.max(change) - F.min(change),
-        "from_median_day": 7 * F.median(change),
+        "actual": F.col("cases"),
+        "without_extremes": F.col("cases") - F.array_max("days") - F.array_min("days"),
+        "from_median_day": 7 * median_of_sorted("days"),
     }
-    weeks = changes.groupBy(*COUNTY, week_start().alias("week_start")).agg(
-        *(F.greatest(level, F.lit(0)).alias(name) for name, level in levels.items())
+    weeks = (
+        changes.groupBy(*COUNTY, week_start().alias("week_start"))
+        .agg(F.sum("change").alias("cases"), F.sort_array(F.collect_list("change")).alias("days"))
+        .withColumns({name: F.greatest(level, F.lit(0)) for name, level in levels.items()})
     )
     in_order = Series(COUNTY, "week_start").window
     features = {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, SOURCE
+from casecurve.functions.arrays import median_of_sorted
 from casecurve.functions.dates import LATE_FROM_DAYS, Period, delay_days, month_start, valid_date, week_start
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, dated_reports, home_reports, known_county_totals, not_null
@@ -58,11 +59,12 @@ def find_stale_streaks(totals: DataFrame, min_days: int = 7) -> DataFrame:
 def find_spikes(changes: DataFrame, baseline_rows: int = 14, factor: int = 5, min_change: int = 20) -> DataFrame:
     """The changes, up or down, that exceed ``factor`` times the median of the ``baseline_rows`` before them."""
     recent = F.collect_list("change").over(COUNTY_SERIES.window.rowsBetween(-baseline_rows, -1))
-    ordered, size = F.sort_array("recent"), F.abs("change")
+    size = F.abs("change")
     return (
         changes.withColumn("recent", recent)
         .where((size >= min_change) & (F.size("recent") == baseline_rows))
-        .withColumn("baseline", (F.get(ordered, (baseline_rows - 1) // 2) + F.get(ordered, baseline_rows // 2)) / 2)
+        .withColumn("ordered", F.sort_array("recent"))
+        .withColumn("baseline", median_of_sorted("ordered"))
         .where(size > factor * F.abs("baseline"))
         .select(*COUNTY_DAY, "change", "baseline", F.when(F.col("change") > 0, "spike").otherwise("drop").alias("kind"))
     )

@@ -98,7 +98,7 @@ def suggest_names(reports: DataFrame, labels: DataFrame) -> DataFrame:
 
     Case and outer spaces cost nothing. Of equally near labels the first in code point order wins.
     """
-    known = labels.select(F.col("stname").alias("province_state"), "admin2")
+    known = labels.select(F.col("stname").alias("province_state"), "admin2").distinct()
     unknown = materialize(
         reported_counties(reports).join(known, list(COUNTY), "left_anti").withColumn("spelling", _folded("admin2"))
     )

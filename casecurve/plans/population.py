@@ -64,7 +64,7 @@ def roll_up_labels(census: DataFrame, labels: DataFrame) -> DataFrame:
 
 def unlabelled_names(census: DataFrame, labels: DataFrame) -> DataFrame:
     """The census names that ``roll_up_labels`` has to leave out."""
-    return census_names(census).join(labels, list(CENSUS_NAME), "left_anti")
+    return census_names(census).join(labels.select(*CENSUS_NAME).distinct(), list(CENSUS_NAME), "left_anti")
 
 
 def county_populations(census: DataFrame, labels: DataFrame) -> DataFrame:

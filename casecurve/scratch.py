@@ -22,12 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    local_folder = tempfile.mkdtemp(prefix="casecurve-")
-    atexit.register(shutil.rmtree, local_folder, ignore_errors=True)
-    context.setCheckpointDir(local_folder)
+    context.setCheckpointDir(local_temporary_folder())
     return context.getCheckpointDir()
 
 
+def local_temporary_folder() -> str:
+    """A new folder on this machine that goes when the process ends. Of no use on a cluster."""
+    folder = tempfile.mkdtemp(prefix="casecurve-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the application."""
     return f"{TemporaryFolder(spark, shared_folder(spark), purpose).path}/{purpose}"

@@ -1,8 +1,8 @@
 """Tables in a relational database, written over JDBC."""
 
 import re
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from math import ceil
@@ -23,8 +23,10 @@ _BATCH_ROWS = 5_000
 _LOAD_ATTEMPTS = 3
 _MYSQL_FAMILY = ("mysql", "mariadb")
 
-# The SQLSTATE codes for an unknown table in MySQL, PostgreSQL and Derby.
+# SQLSTATE codes of MySQL, PostgreSQL and Derby.
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
+_TABLE_EXISTS = ("42S01", "42P07", "X0Y32")
+_DUPLICATE_KEY = ("23000", "23505")
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,16 @@ class Database:
         else:
             self._execute(self._rename_statement(staging, table))
 
+    def insert_once(self, row: Mapping[str, str], table: str, key: str) -> None:
+        """Add one ``row`` of short texts to ``table``, which is created if absent, unless its ``key`` is taken."""
+        name, columns = self._qualified(table), [self._quoted(column) for column in row]
+        fields = ", ".join(f"{column} VARCHAR(255) NOT NULL" for column in columns)
+        with _ignoring(_TABLE_EXISTS):
+            self._execute(f"CREATE TABLE {name} ({fields}, PRIMARY KEY ({self._quoted(key)}))")
+        with _ignoring(_DUPLICATE_KEY):
+            markers = ", ".join("?" for _ in columns)
+            self._execute(f"INSERT INTO {name} ({', '.join(columns)}) VALUES ({markers})", *row.values())
+
     def read(self, table: str) -> DataFrame:
         """The whole table. If it has a date column, each connection fetches one range of dates."""
         name, compares_text = self._qualified(table), self._vendor != "derby"
@@ -103,14 +115,10 @@ class Database:
 
     def exists(self, table: str) -> bool:
         """Whether the table is there."""
-        with self._connection() as connection:
-            try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {self._qualified(table)} WHERE 1 = 0").close()
-            except Py4JJavaError as error:
-                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
-                    return False
-                raise
-        return True
+        with _ignoring(_NO_SUCH_TABLE):
+            self._execute(f"SELECT 1 FROM {self._qualified(table)} WHERE 1 = 0")
+            return True
+        return False
 
     def _stage(self, rows: DataFrame) -> str:
         """Fill a new table with exactly ``rows`` and return its name.
@@ -140,9 +148,11 @@ class Database:
                 result.next()
                 return result.getLong(1)
 
-    def _execute(self, statement: str) -> None:
-        with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+    def _execute(self, statement: str, *texts: str) -> None:
+        with self._connection() as connection, closing(connection.prepareStatement(statement)) as prepared:
+            for position, text in enumerate(texts, 1):
+                prepared.setString(position, text)
+            prepared.execute()
 
     def _rename_statement(self, old: str, new: str) -> str:
         if self._vendor == "derby":
@@ -169,3 +179,12 @@ class Database:
     @property
     def _vendor(self) -> str:
         return self.url.split(":")[1]
+
+
+@contextmanager
+def _ignoring(sql_states: Collection[str]) -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() not in sql_states:
+            raise

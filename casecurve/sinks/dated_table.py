@@ -22,6 +22,7 @@ from casecurve.folders import Folder
 from casecurve.functions.dates import month_start
 from casecurve.operators.joins import without_keys
 from casecurve.scratch import staged
+from casecurve.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +92,7 @@ class DatedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The given partitions, or the whole table, as of now. Later changes do not affect the result."""
         folders = self.folders(partitions)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add ``rows``."""
@@ -102,16 +100,7 @@ class DatedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None) -> None:
         """Drop what the table holds in ``partitions`` and add ``rows``, as one change."""
-        before = _current_snapshot(self._folder)
-        if before.has_applied(change_id):
-            log.info("%s already has change %s", self._folder.path, change_id)
-            return
-        write = f"data/{uuid4().hex}"
-        writes = {partition: held for partition, held in before.writes.items() if partition not in partitions}
-        for partition in self._write(rows, write):
-            writes[partition] = [*writes.get(partition, []), write]
-        after = _Snapshot(before.version + 1, writes, change_id or before.last_change_id)
-        self._folder.create_text(f"snapshots/{after.version:010}.json", json.dumps(asdict(after)))
+        self._commit(partitions, self._clustered(rows), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys. A key stays in one partition."""
@@ -121,8 +110,9 @@ class DatedTable:
     def exchange(self, removed: DataFrame, keys: Sequence[str], added: DataFrame, change_id: str | None = None) -> None:
         """Delete the rows whose keys occur in ``removed``, which also has the date column, and add others."""
         touched = self._stored_partitions_of(removed)
-        kept = without_keys(self.read(touched), removed, keys)
-        self.replace(touched, kept.unionByName(added.select(*self.schema.names)), change_id)
+        # Stored rows are already grouped by partition. Where few keys go, the rest is copied without any shuffle.
+        kept = self._with_partition_columns(without_keys(self.read(touched), removed, keys))
+        self._commit(touched, kept.union(self._clustered(added)), change_id)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
         """Aggregate ``rows`` into the table: ``combine`` gets them with the stored rows of their partitions."""
@@ -132,18 +122,31 @@ class DatedTable:
     def _stored_partitions_of(self, rows: DataFrame) -> list[str]:
         return self.partitions_of(rows) if self.partitions() else []
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        """Write ``rows`` to a new folder and return the partitions that they filled."""
-        target = Folder(self.spark, f"{self._folder.path}/{write}")
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         values = (F.col(column.name).cast(column.dataType) for column in self.schema)
         parts = (
             F.lpad(F.extract(F.lit(part), self._partition_start).cast("string"), _DIGITS[part], "0").alias(part)
             for part in self._parts
         )
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.select(*values, *parts).hint("rebalance", *self._parts)
-        balanced.write.partitionBy(*self._parts).parquet(target.path)
-        return target.find("/".join(f"{part}=*" for part in self._parts))
+        return rows.select(*values, *parts)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows ready to write, arranged so that a small partition gets one file and a large one many tasks."""
+        return self._with_partition_columns(rows).hint("rebalance", *self._parts)
+
+    def _commit(self, dropped: Collection[str], rows: DataFrame, change_id: str | None) -> None:
+        before = _current_snapshot(self._folder)
+        if before.has_applied(change_id):
+            log.info("%s already has change %s", self._folder.path, change_id)
+            return
+        write = f"data/{uuid4().hex}"
+        target = Folder(self.spark, f"{self._folder.path}/{write}")
+        rows.write.partitionBy(*self._parts).parquet(target.path)
+        writes = {partition: held for partition, held in before.writes.items() if partition not in dropped}
+        for partition in target.find("/".join(f"{part}=*" for part in self._parts)):
+            writes[partition] = [*writes.get(partition, []), write]
+        after = _Snapshot(before.version + 1, writes, change_id or before.last_change_id)
+        self._folder.create_text(f"snapshots/{after.version:010}.json", json.dumps(asdict(after)))
 
 
 def read_dated_table(spark: SparkSession, path: str) -> DataFrame:

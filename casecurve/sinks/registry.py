@@ -1,37 +1,83 @@
-"""The list of published tables. Readers look here, and so only ever find tables that are complete."""
+"""The list of published tables. Readers look here, and so only ever find tables that are complete.
 
+A registry is keyed by table name. Any number of jobs may register at the same time, even for the same table.
+"""
+
+import json
+from abc import ABC, abstractmethod
+from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.functions.dates import wall_clock
-from casecurve.functions.names import run_stamp
-from casecurve.sinks.dated_table import DatedTable
+from casecurve.folders import Folder
+from casecurve.sinks.database import Database
+from casecurve.sources.schemas import no_rows
+
+RUN_FIELDS = "date string, time string, dbtable string"
 
-ENTRY_FIELDS = "date string, time string, dbtable string"
 
+class Run(NamedTuple):
+    """A registry entry: the ``date`` (yyyy-MM-dd) and ``time`` (HHmm) of a run, and the table that it wrote."""
 
-class Registry:
-    """One entry per ``dbtable``, with the ``date`` and ``time`` of its run. ``fields`` may add columns."""
+    date: str
+    time: str
+    dbtable: str
 
-    def __init__(self, spark: SparkSession, path: str, fields: str = ENTRY_FIELDS):
-        self._table = DatedTable(spark, path, fields, date_column="date")
+    @classmethod
+    def at(cls, prefix: str, clock: datetime) -> "Run":
+        """The run whose table is ``<prefix>_<yyyyMMdd>_<HHmm>``. Runs of the same minute are equal."""
+        return cls(f"{clock:%Y-%m-%d}", f"{clock:%H%M}", f"{prefix}_{clock:%Y%m%d_%H%M}")
 
-    def register(self, prefix: str, clock: datetime) -> None:
-        """Enter the table of one run, in place of any entry of the same minute."""
-        stamp = run_stamp(F.lit(prefix), wall_clock(clock))
-        self.register_all(self._table.spark.range(1, numPartitions=1).withColumns(stamp))
 
-    def register_all(self, entries: DataFrame) -> None:
-        """Enter many tables at once. Entering a table again replaces its entry."""
-        self._table.exchange(entries, ["dbtable"], entries)
+class Registry(ABC):
+    """One entry per published table."""
 
+    @abstractmethod
+    def register(self, run: Run) -> None:
+        """Enter a run. Entering it again adds nothing."""
+
+    @abstractmethod
     def entries(self) -> DataFrame:
-        """All entries."""
-        return self._table.read()
+        """All entries, with the fields of a ``Run``."""
 
     def runs_of(self, prefix: str) -> DataFrame:
         """The entries of one job's tables, newest first."""
         run_prefix = F.regexp_replace("dbtable", r"_[0-9]{8}_[0-9]{4}\z", "")
         return self.entries().where(run_prefix == prefix).orderBy(F.desc("dbtable"))
+
+
+@dataclass(frozen=True)
+class DatabaseRegistry(Registry):
+    """A registry that is a relational ``table``, so that a dashboard needs only one connection."""
+
+    database: Database
+    table: str = "run_registry"
+
+    def register(self, run: Run) -> None:
+        self.database.insert_once(run._asdict(), self.table, key="dbtable")
+
+    def entries(self) -> DataFrame:
+        if not self.database.exists(self.table):
+            return no_rows(self.database.spark, RUN_FIELDS)
+        return self.database.read(self.table)
+
+
+@dataclass(frozen=True)
+class FolderRegistry(Registry):
+    """A registry that is a folder with one JSON file per entry."""
+
+    spark: SparkSession
+    path: str
+
+    def register(self, run: Run) -> None:
+        with suppress(FileExistsError):
+            Folder(self.spark, self.path).create_text(f"{run.dbtable}.json", json.dumps(run._asdict()))
+
+    def entries(self) -> DataFrame:
+        if not Folder(self.spark, self.path).find_last("*.json"):
+            return no_rows(self.spark, RUN_FIELDS)
+        return self.spark.read.json(self.path, RUN_FIELDS, pathGlobFilter="*.json")

@@ -1,6 +1,7 @@
 """The declared schemas of the input tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SOURCE_FIELDS = "country_region string, province_state string, admin2 string, site string"
@@ -30,6 +31,11 @@ class SchemaError(ValueError):
     """A table lacks a needed column or has it in another type."""
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, and so removes from joins and unions."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def require_schema(rows: DataFrame, table: str, optional: tuple[str, ...] = ()) -> None:
     """Raise one ``SchemaError`` that lists every way in which ``rows`` departs from the table's schema.
 

@@ -41,6 +41,11 @@ class Tables:
                 schema.add(column, "string")
         return self.spark.read.schema(schema).parquet(self._path(name))
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL in which ``{daily_reports}`` stands for that table, and ``:name`` for a parameter."""
+        tables = {name: self.read(name) for name in SCHEMAS if f"{{{name}}}" in statement}
+        return self.spark.sql(statement, parameters, **tables)
+
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 

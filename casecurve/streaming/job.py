@@ -6,12 +6,12 @@ state is the stored table, of which a batch rewrites only the months that it tou
 """
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casecurve.folders import Folder
 from casecurve.functions.dates import arrived_between
 from casecurve.scratch import scratch_path
 from casecurve.sinks.dated_table import DatedTable
@@ -69,10 +69,13 @@ class StreamJob(ABC):
 
         Each delivery covers an equal span of time. The stream stops after it and resumes from its checkpoint.
         """
-        first, last = history.agg(F.min(self.arrival_column), F.max(self.arrival_column)).first()
+        arrival = self.arrival_column
+        first, last = history.agg(F.min(arrival), F.max(arrival)).first()
         cuts = [first + (last - first) * step / deliveries for step in range(1, deliveries)] if first else []
-        landing = scratch_path(self.spark, "landing")
-        for start, end in pairwise([None, *cuts, None]):
-            history.where(arrived_between(start, end, self.arrival_column)).write.parquet(landing, mode="append")
-            self.start(landing).awaitTermination()
+        number = sum((F.when(arrived_between(cut, None, arrival), 1).otherwise(0) for cut in cuts), F.lit(0))
+        folder = Folder(self.spark, scratch_path(self.spark, "deliveries"))
+        history.withColumn("held", number).write.parquet(folder.path, partitionBy="held")
+        for held in sorted(int(name.removeprefix("held=")) for name in folder.find("held=*")):
+            folder.move(f"held={held}", f"landed-{held}")
+            self.start(f"{folder.path}/landed-*").awaitTermination()
         return self.result()

@@ -223,8 +223,9 @@ def _deliveries() -> list[tuple]:
 
 
 def _runs(chance: Random) -> list[tuple]:
+    areas = ["dmv", "dmv", "DMV", "north"]
     attempts = [
-        (chance.choice(["dmv", "dmv", "DMV", "north"]), SKIPPED_HOUR + timedelta(seconds=20 * chance.randrange(9)), saved)
+        (chance.choice(areas), SKIPPED_HOUR + timedelta(seconds=20 * chance.randrange(9)), saved)
         for saved in chance.choices([True, False, None], k=40)
     ]
     attempts += [("never", datetime(2021, 4, 1), None), ("never", datetime(2020, 4, 1), False)]

@@ -1,5 +1,7 @@
 """Each subcommand, the way a scheduler would call it."""
 
+import shlex
+
 import pytest
 
 from casecurve.cli import main
@@ -18,10 +20,10 @@ def run(tmp_path):
         daily_reports=[report(day(0), 1), report(day(1), 3), report(day(1), 5, day="31")],
         county_population=[("Fairfax County", "Virginia", 50, None, 1_000)],
         county_labels=[("Fairfax County", "Virginia", "Fairfax")],
-        area_rules=[("nova", "Virginia", "fair")],
+        area_rules=[("north", "Virginia", "fair")],
         report_revisions=[],
     )
-    return lambda command: main([word.replace("~", str(tmp_path)) for word in command.split()])
+    return lambda command: main([word.replace("~", str(tmp_path)) for word in shlex.split(command)])
 
 
 def test_list_describes_every_query(run, capsys):
@@ -35,18 +37,24 @@ def test_query_writes_its_result(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 1_000)])
 
 
-def test_main_job_from_catalog_to_database_and_registry(spark, run, tmp_path):
+def test_sql_runs_over_the_input_tables(spark, run, tmp_path):
+    run("sql 'SELECT sum(confirmed) AS cases FROM {daily_reports}' --input ~/in --output ~/out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(9,)])
+
+
+def test_main_job_from_catalog_to_database_and_registry(spark, run):
     run("load-catalog daily_reports county_population --input ~/in --database cases")
     with settings({f"{SETTINGS_PREFIX}url": start_embedded_database(spark)}):
-        run("publish metro --input catalog:cases --registry ~/registry --clock 2020-04-05T09:07")
-        published = Database.configured(spark).read("dmv_moving_average_20200405_0907")
+        run("publish metro --input catalog:cases --clock 2020-04-05T09:07")
+        database = Database.configured(spark)
+    assert_rows(database.read("run_registry"), [("2020-04-05", "0907", "dmv_moving_average_20200405_0907")])
+    published = database.read("dmv_moving_average_20200405_0907")
     assert_rows(published.select("numConfirmedPerM", "movingAveragePerM"), [(1_000, 0), (3_000, 1_000)])
-    assert_rows(read_dated_table(spark, str(tmp_path / "registry")).select("date", "time"), [("2020-04-05", "0907")])
 
 
 def test_one_area_is_published_to_a_folder(run, capsys):
-    run("publish --area nova --input ~/in --registry ~/registry --folder ~/tables --clock 2020-04-05T09:07")
-    assert capsys.readouterr().out == "nova_moving_average_20200405_0907\n"
+    run("publish --area north --input ~/in --folder ~/tables --clock 2020-04-05T09:07")
+    assert capsys.readouterr().out == "north_moving_average_20200405_0907\n"
 
 
 def test_refresh_export_and_unused_folders(spark, run, tmp_path, capsys):

@@ -32,7 +32,7 @@ def test_rate_quantiles_of_every_date(spark, request, inputs):
 
 
 def test_rate_quantiles_of_more_counties_than_a_sketch_holds(spark):
-    counties = spark.range(60_000).selectExpr("'Virginia' AS province_state", "string(id) AS admin2", "id * id AS total")
+    counties = spark.range(60_000).selectExpr("'Texas' AS province_state", "string(id) AS admin2", "id * id AS total")
     populations = counties.selectExpr("province_state", "admin2", "1000000 AS population")
     (row,) = rate_quantiles(counties.selectExpr("*", "DATE '2020-04-01' AS report_date"), populations).collect()
     assert_within_a_percent_of_rank(row, [number**2 for number in range(60_000)])
@@ -56,7 +56,7 @@ def test_coverage_of_every_period(spark, request, inputs):
 
 
 def test_coverage_of_more_sources_than_a_sketch_holds(spark):
-    constants = {"country_region": "US", "province_state": "Virginia", "admin2": "Fairfax", "year": "2020", "month": "4"}
+    constants = {"country_region": "US", "province_state": "Texas", "admin2": "Harris", "year": "2020", "month": "4"}
     reports = spark.range(400_000).selectExpr(
         *(f"'{value}' AS {name}" for name, value in constants.items()), "string(id % 200000) AS site", "'1' AS day"
     )

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casecurve.functions.dates import Period, arrived_between, is_late, midnight_text, valid_date, week_start
-from casecurve.functions.names import county_label, is_blank, run_stamp, run_table_name
+from casecurve.functions.names import county_label, is_blank, run_stamp
 from casecurve.functions.rates import exact_mean, per_million, reaches_rate, whole_rate
+from casecurve.sinks.registry import Run
 from tests.odd_tables import SKIPPED_HOUR
 from tests.support import assert_rows, day, frame
 
@@ -36,7 +37,8 @@ def test_valid_date_accepts_only_ascii_digits_that_name_a_day():
             return None
 
     years = ["2020", "2021", "0000", "0987", "20", "02020", "+202", "-202", " 202", "2020 ", "２０２０", ""]
-    smaller = ["1", "02", "4", "12", "13", "29", "31", "0", "00", "004", "+4", "-4", "4-", " 4", "4 ", "4T", "4\n", "٤", ""]
+    smaller = ["1", "02", "4", "12", "13", "29", "31", "0", "00", "004"]
+    smaller += ["+4", "-4", "4-", " 4", "4 ", "4T", "4\n", "٤", ""]
     parts = list(product(years, smaller, smaller))
     assert evaluate(valid_date(), "year string, month string, day string", parts) == [expected(*row) for row in parts]
 
@@ -98,9 +100,9 @@ def test_period_knows_its_years_and_months():
 
 
 @pytest.mark.parametrize("clock", [datetime(2020, 4, 5, 9, 7, 59), datetime(2020, 12, 31), SKIPPED_HOUR])
-def test_run_stamp_agrees_with_the_table_name(clock):
+def test_run_stamp_agrees_with_what_a_run_registers(clock):
     stamped = frame("run_at timestamp_ntz", [(clock,)]).withColumns(run_stamp(F.lit("dmv"), F.col("run_at")))
-    assert_rows(stamped.drop("run_at"), [(f"{clock:%Y-%m-%d}", f"{clock:%H%M}", run_table_name("dmv", clock))])
+    assert_rows(stamped.drop("run_at"), [Run.at("dmv", clock)])
 
 
 def test_county_label_and_blank_names():

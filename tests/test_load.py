@@ -26,6 +26,11 @@ def test_catalog_load_replaces_only_the_partitions_that_it_brings(spark):
     assert tuple(column.name for column in columns if column.isPartition) == DATE_PARTS
 
 
+def test_sql_takes_names_with_apostrophes_as_parameters(odd):
+    statement = "SELECT popestimate2019 FROM {county_population} WHERE ctyname = :name"
+    assert_rows(odd.sql(statement, name="Prince George's County"), [(7_001,)])
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(odd, tmp_path):
     accepted, quarantined = validate_reports(odd.reports, str(tmp_path / "out"))
     assert_rows(accepted.select(*odd.reports.columns).union(quarantined.select(*odd.reports.columns)), odd.reports)

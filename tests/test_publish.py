@@ -1,6 +1,6 @@
 """Publishing: a registered table is always complete. The database is embedded in the test's own process."""
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from casecurve.functions.dates import Period
+from casecurve.jobs.audit import run_registry
 from casecurve.jobs.publish import Publisher, publish_area, publish_counties, publish_metro
 from casecurve.scratch import SHARED_FOLDER_SETTING
 from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.embedded import start_embedded_database
-from casecurve.sinks.registry import Registry
-from casecurve.sinks.table_folder import TableFolder
+from casecurve.sinks.registry import Run
 from casecurve.specs import spec_sql
 from tests.support import Outage, assert_matches_sql, assert_rows, day, frame, settings
 
@@ -35,9 +35,9 @@ def database(spark, database_url):
 
 @pytest.fixture(params=["database", "folder"])
 def publisher(spark, request, tmp_path):
-    in_database = request.param == "database"
-    target = request.getfixturevalue("database") if in_database else TableFolder(spark, str(tmp_path / "tables"))
-    return Publisher(target, Registry(spark, str(tmp_path / "registry")))
+    if request.param == "database":
+        return Publisher.to_database(request.getfixturevalue("database"))
+    return Publisher.to_folder(spark, str(tmp_path))
 
 
 def test_rows_come_back_unchanged_over_several_connections(database):
@@ -89,6 +89,18 @@ def test_runs_of_one_minute_share_a_table_and_an_entry(publisher):
     assert_rows(newest.select("run.*", *newest.columns[:-1]), [(*second, *row) for row in ROWS])
 
 
+def test_jobs_that_register_at_the_same_time_lose_and_double_nothing(publisher):
+    runs = [Run.at(f"area{number % 4}", CLOCK) for number in range(12)]
+    with ThreadPoolExecutor(6) as jobs:
+        list(jobs.map(publisher.registry.register, runs))
+    assert_rows(publisher.registry.entries(), set(runs))
+
+
+def test_rebuilding_the_registry_again_adds_no_rows(spark, odd, tmp_path):
+    run_registry(spark, odd.location, str(tmp_path))
+    assert_matches_sql(run_registry(spark, odd.location, str(tmp_path)), spec_sql("run_registry"), odd)
+
+
 def test_stopped_write_is_neither_registered_nor_seen_after_a_restart(publisher, monkeypatch):
     write = type(publisher.target)._write
 
@@ -112,16 +124,16 @@ def test_trial_on_a_cluster_without_a_database_says_that_it_writes_parquet(spark
     assert "Parquet instead" in caplog.text
 
 
-def test_metro_job_shows_a_preview_publishes_and_registers(spark, odd, database, capsys):
-    publisher = replace(Publisher.for_trial(spark, as_parquet=True), target=database)
+def test_metro_job_shows_a_preview_publishes_and_registers(odd, database, capsys):
+    publisher = Publisher.to_database(database)
     table = publish_metro(odd, publisher, CLOCK)
     assert capsys.readouterr().out.count(" 00:00:00") == 20
     assert_rows(publisher.registry.entries(), [("2020-04-05", "0907", "dmv_moving_average_20200405_0907")])
     assert_matches_sql(database.read(table), spec_sql("regional_metrics"), odd)
 
 
-def test_one_area_alone_equals_its_part_of_all_areas(spark, odd):
-    publisher = Publisher.for_trial(spark, as_parquet=True)
+def test_one_area_alone_equals_its_part_of_all_areas(spark, odd, tmp_path):
+    publisher = Publisher.to_folder(spark, str(tmp_path))
     table = publish_area(odd, publisher, CLOCK, area="cities")
     assert table == "cities_moving_average_20200405_0907"
     expected = f"SELECT * EXCLUDE (area) FROM ({spec_sql('area_metrics_publish')}) WHERE area = 'cities'"
@@ -130,7 +142,7 @@ def test_one_area_alone_equals_its_part_of_all_areas(spark, odd):
         publish_area(odd, publisher, CLOCK, area="nothing")
 
 
-def test_period_is_a_parameter(spark, odd):
-    publisher = Publisher.for_trial(spark, as_parquet=True)
+def test_period_is_a_parameter(spark, odd, tmp_path):
+    publisher = Publisher.to_folder(spark, str(tmp_path))
     stored = publisher.target.read(publish_counties(odd, publisher, CLOCK, Period(day(274), day(275))))
     assert_rows(stored.select("date").distinct(), [("2020-12-31 00:00:00",), ("2021-01-01 00:00:00",)])

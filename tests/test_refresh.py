@@ -54,12 +54,9 @@ def test_county_that_seldom_reports_gets_its_history_from_months_back(table, pop
 
 
 def test_loads_may_come_in_any_order_of_dates(table, populations):
-    chance = Random(11)
+    chance, totals, counties = Random(11), [None, -5, 40, 900], ["Fairfax", "Sparse"]
     loads = [
-        [
-            report(day(chance.randrange(*span)), chance.choice([None, -5, 40, 900]), chance.choice(["Fairfax", "Sparse"]))
-            for _ in range(40)
-        ]
+        [report(day(chance.randrange(*span)), chance.choice(totals), chance.choice(counties)) for _ in range(40)]
         for span in ((100, 200), (-40, 20), (150, 330), (-40, 330))
     ]
     for load_id, load in enumerate(loads):
