@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -71,7 +72,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     else:
         publisher = publish.Publisher.to_database(Database.configured(spark))
     job = _PUBLICATIONS[args.what] if args.what else partial(publish.publish_area, area=args.area)
-    print(job(Tables(spark, args.input), publisher, args.clock or datetime.now(), Period(args.first, args.last)))
+    clock, period = args.clock or datetime.now(), Period(args.first, args.last)
+    print(job(Tables(spark, args.input), replace(publisher, once=args.once), clock, period))
 
 
 def _load_catalog(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +174,7 @@ def _parser() -> ArgumentParser:
     option("--first", type=date.fromisoformat, default=PUBLICATION_PERIOD.first, help="first date (%(default)s)")
     option("--last", type=date.fromisoformat, default=PUBLICATION_PERIOD.last, help="last date (%(default)s)")
     option("--clock", type=datetime.fromisoformat, help="the time that names the run (now)")
+    option("--once", action="store_true", help="do not append again if this minute's table is complete")
 
     option = command("load-catalog", _load_catalog)
     option("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")

@@ -51,6 +51,12 @@ def valid_date() -> Column:
     """)
 
 
+def date_parts(day: Column) -> dict[str, Column]:
+    """A date's ``year``, ``month`` and ``day`` as the padded texts that name its partition."""
+    digits = {"year": 4, "month": 2, "day": 2}
+    return {part: F.lpad(F.extract(F.lit(part), day).cast("string"), width, "0") for part, width in digits.items()}
+
+
 def midnight_text(day: str = "report_date") -> Column:
     """A date as dashboards receive it: ``yyyy-MM-dd 00:00:00``."""
     return F.expr(f"concat(string({quoted(day)}), ' 00:00:00')")

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTS, SOURCE
-from casecurve.functions.dates import valid_date
+from casecurve.functions.dates import date_parts, valid_date
 from casecurve.operators.ranking import greatest_row
-from casecurve.scratch import scratch_path, staged
+from casecurve.plans.counts import county_totals
+from casecurve.plans.metrics import rate_trend
+from casecurve.plans.population import county_populations
+from casecurve.scratch import materialize, scratch_path, staged
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.csv_text import read_csv_text
 from casecurve.sources.schemas import COUNT_FIELDS, SOURCE_FIELDS
@@ -44,6 +47,17 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return typed.unionByName(unusable, allowMissingColumns=True)
 
 
+def delivered_reports(deliveries: DataFrame) -> DataFrame:
+    """The good lines of each file name's newest delivery, with the columns of ``daily_reports`` but its notes."""
+    lines = parse_deliveries(deliveries.join(_newest(deliveries), "file_id", "semi"))
+    return lines.where(F.col("reason").isNull()).select(
+        *SOURCE,
+        F.col("received_at").alias("last_update"),
+        *COUNTS,
+        *(text.alias(part) for part, text in date_parts(F.col("report_date")).items()),
+    )
+
+
 def rate_feeds(deliveries: DataFrame) -> DataFrame:
     """Per ``feed``, which is the folder in a file's name, the outcome of all its deliveries, superseded ones too."""
     is_line, is_bad = F.col("line").isNotNull(), F.col("reason").isNotNull()
@@ -76,8 +90,7 @@ class DeliveryStore:
         The ledger is written last and the steps before it replace by key, so a load that stopped can run again.
         """
         loaded = self.ledger.read()
-        known = deliveries.select(*_DELIVERY).unionByName(loaded)
-        newest = greatest_row(known, ["file_name"], ["received_at", "file_id"])
+        newest = _newest(deliveries.select(*_DELIVERY).unionByName(loaded))
         with (
             staged(newest.join(loaded, "file_id", "left_anti")) as fresh,
             staged(parse_deliveries(deliveries.join(fresh, "file_id", "semi"))) as parsed,
@@ -89,6 +102,10 @@ class DeliveryStore:
             self.ledger.append(fresh)
 
 
+def _newest(deliveries: DataFrame) -> DataFrame:
+    return greatest_row(deliveries, ["file_name"], ["received_at", "file_id"])
+
+
 def _with_name_date(deliveries: DataFrame) -> DataFrame:
     groups = {"month": 1, "day": 2, "year": 3}
     parts = {part: F.regexp_extract("file_name", _DATED_NAME, group) for part, group in groups.items()}
@@ -102,6 +119,15 @@ def report_files_ingest(spark: SparkSession, location: str, output: str | None =
     return store.reports.read().drop("file_name")
 
 
+def metrics_with_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """County rates, changes and moving averages as they will be once the delivered files have joined the reports."""
+    tables = Tables(spark, location)
+    # Stored first, or Spark would push each later filter into the parsing and split every line once per filter.
+    delivered = materialize(delivered_reports(tables.deliveries))
+    reports = tables.reports.unionByName(delivered, allowMissingColumns=True)
+    return rate_trend(county_totals(reports), county_populations(tables.census, tables.labels))
+
+
 def delivery_quality(spark: SparkSession, location: str) -> DataFrame:
     """Per feed, how many of its delivered lines were good, and how many lines and files were not."""
     return rate_feeds(Tables(spark, location).deliveries)

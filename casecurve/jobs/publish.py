@@ -36,10 +36,15 @@ COUNTS_PREFIX = "county_counts"
 
 @dataclass(frozen=True)
 class Publisher:
-    """Writes runs to a ``target`` and lists the finished ones in a ``registry``."""
+    """Writes runs to a ``target`` and lists the finished ones in a ``registry``.
+
+    A second run in the same minute appends to the same table, and so doubles its rows. With ``once`` it leaves
+    the table as it is, which makes a retry with the same clock safe wherever the first attempt stopped.
+    """
 
     target: Database | TableFolder
     registry: Registry
+    once: bool = False
 
     @classmethod
     def to_database(cls, database: Database) -> "Publisher":
@@ -60,12 +65,10 @@ class Publisher:
         return cls.to_folder(spark, scratch_path(spark, "published"))
 
     def publish(self, rows: DataFrame, prefix: str, clock: datetime) -> str:
-        """Append ``rows`` to the table of this minute, then register it. Returns the table's name.
-
-        If the write fails, nothing is registered. A second run in the same minute appends to the same table.
-        """
+        """Append ``rows`` to the table of this minute and, only if that succeeds, register it. Returns its name."""
         run = Run.at(prefix, clock)
-        self.target.append(rows, run.dbtable)
+        if not (self.once and self.target.exists(run.dbtable)):
+            self.target.append(rows, run.dbtable)
         self.registry.register(run)
         log.info("Published %s", run.dbtable)
         return run.dbtable

@@ -5,7 +5,8 @@ WITH totals AS (
     SELECT 'backfill', province_state, admin2, report_date, confirmed FROM county_days
 ),
 changes AS (
-    SELECT *, coalesce(total - lag(total) OVER (PARTITION BY run, province_state, admin2 ORDER BY report_date), 0) AS change
+    SELECT *,
+        coalesce(total - lag(total) OVER (PARTITION BY run, province_state, admin2 ORDER BY report_date), 0) AS change
     FROM totals
 ),
 runs AS (

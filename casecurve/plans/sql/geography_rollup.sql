@@ -16,6 +16,7 @@ SELECT date_trunc('month', report_date)::DATE AS month_start,
     CASE WHEN depth >= 1 THEN place[1] END AS country_region,
     CASE WHEN depth >= 2 THEN place[2] END AS province_state,
     CASE WHEN depth >= 3 THEN place[3] END AS admin2,
-    sum(more_confirmed)::BIGINT AS new_confirmed, sum(more_deaths)::BIGINT AS new_deaths, count(DISTINCT place) AS places
+    sum(more_confirmed)::BIGINT AS new_confirmed, sum(more_deaths)::BIGINT AS new_deaths,
+    count(DISTINCT place) AS places
 FROM levelled
 GROUP BY 1, 2, 3, 4, 5

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, count_if(moving_average < 250) OVER (PARTITION BY province_state, admin2 ORDER BY report_date) AS calm_rows,
+    SELECT *,
+        count_if(moving_average < 250) OVER (PARTITION BY province_state, admin2 ORDER BY report_date) AS calm_rows,
         report_date = max(report_date) OVER (PARTITION BY province_state, admin2) AS is_last
     FROM rate_trend
 )

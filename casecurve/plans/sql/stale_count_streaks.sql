@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, lead(total) OVER dates - total AS step,
-        row_number() OVER dates - row_number() OVER (PARTITION BY province_state, admin2, total ORDER BY report_date) AS run
+        row_number() OVER dates
+            - row_number() OVER (PARTITION BY province_state, admin2, total ORDER BY report_date) AS run
     FROM known_totals
     WINDOW dates AS (PARTITION BY province_state, admin2 ORDER BY report_date)
 )

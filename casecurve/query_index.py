@@ -36,6 +36,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         load.label_rollup,
         load.area_report_extract,
         ingest.report_files_ingest,
+        ingest.metrics_with_deliveries,
         ingest.delivery_quality,
         corrections.latest_report_versions,
         corrections.report_revisions_merge,

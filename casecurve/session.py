@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With a class loader per session, generated code is slower to compile. An application here has one session.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Each batch of a stream generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

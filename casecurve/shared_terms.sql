@@ -31,7 +31,8 @@ known_totals AS (
 ),
 county_changes AS (
     SELECT province_state, admin2, report_date, confirmed AS total,
-        coalesce(confirmed - lag(confirmed) OVER (PARTITION BY province_state, admin2 ORDER BY report_date), 0) AS change
+        coalesce(confirmed - lag(confirmed) OVER (PARTITION BY province_state, admin2 ORDER BY report_date), 0)
+            AS change
     FROM county_days
 ),
 labelled_census AS (

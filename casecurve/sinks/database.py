@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from math import ceil
@@ -24,7 +24,7 @@ _LOAD_ATTEMPTS = 3
 _MYSQL_FAMILY = ("mysql", "mariadb")
 
 # SQLSTATE codes of MySQL, PostgreSQL and Derby.
-_NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
+_NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42Y55")
 _TABLE_EXISTS = ("42S01", "42P07", "X0Y32")
 _DUPLICATE_KEY = ("23000", "23505")
 
@@ -78,7 +78,7 @@ class Database:
         if self.exists(table):
             columns = ", ".join(map(self._quoted, rows.columns))
             self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {self._qualified(staging)}")
-            self._execute(f"DROP TABLE {self._qualified(staging)}")
+            self._drop(staging)
         else:
             self._execute(self._rename_statement(staging, table))
 
@@ -128,10 +128,12 @@ class Database:
         """
         for _ in range(_LOAD_ATTEMPTS):
             staging, sent = f"staging_{uuid4().hex}", Observation()
-            self._write(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), staging)
-            if self._count(staging) == sent.get["rows"]:
-                return staging
-            self._execute(f"DROP TABLE {self._qualified(staging)}")
+            with ExitStack() as unless_kept:
+                unless_kept.callback(self._drop, staging)
+                self._write(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), staging)
+                if self._count(staging) == sent.get["rows"]:
+                    unless_kept.pop_all()
+                    return staging
         raise RuntimeError(f"The database held other rows than were sent, {_LOAD_ATTEMPTS} times in a row")
 
     def _write(self, rows: DataFrame, table: str) -> None:
@@ -141,6 +143,10 @@ class Database:
             writer = writer.option("createTableColumnTypes", "date VARCHAR(32)")
         writer.options(**self.options, url=self.url, dbtable=self._qualified(table)).save()
 
+    def _drop(self, staging: str) -> None:
+        with _ignoring(_NO_SUCH_TABLE):
+            self._execute(f"DROP TABLE {self._qualified(staging)}")
+
     def _count(self, table: str) -> int:
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self._qualified(table)}")

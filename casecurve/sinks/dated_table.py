@@ -19,15 +19,13 @@ from pyspark.sql.types import StructType
 
 from casecurve.columns import DATE_PARTS
 from casecurve.folders import Folder
-from casecurve.functions.dates import month_start
+from casecurve.functions.dates import date_parts, month_start
 from casecurve.operators.joins import without_keys
 from casecurve.scratch import staged
 from casecurve.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
 
-_DIGITS = {"year": 4, "month": 2, "day": 2}
-
 
 @dataclass
 class _Snapshot:
@@ -79,7 +77,7 @@ class DatedTable:
 
     def partition_of(self, day: date) -> str:
         """The partition to which a date belongs."""
-        return "/".join(f"{part}={getattr(day, part):0{_DIGITS[part]}}" for part in self._parts)
+        return "/".join(f"{part}={text}" for part, text in zip(self._parts, day.isoformat().split("-"), strict=False))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong, earliest first. The calendar bounds their number."""
@@ -124,11 +122,8 @@ class DatedTable:
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         values = (F.col(column.name).cast(column.dataType) for column in self.schema)
-        parts = (
-            F.lpad(F.extract(F.lit(part), self._partition_start).cast("string"), _DIGITS[part], "0").alias(part)
-            for part in self._parts
-        )
-        return rows.select(*values, *parts)
+        texts = date_parts(self._partition_start)
+        return rows.select(*values, *(texts[part].alias(part) for part in self._parts))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write, arranged so that a small partition gets one file and a large one many tasks."""

@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
 from casecurve.columns import COUNTS, SOURCE
-from casecurve.jobs.ingest import DeliveryStore, delivery_quality, report_files_ingest
-from tests.support import Outage, assert_rows, fail, frame, run_sql
+from casecurve.jobs.ingest import DeliveryStore, delivery_quality, metrics_with_deliveries, report_files_ingest
+from casecurve.specs import spec_sql
+from tests.odd_tables import odd_tables
+from tests.support import Outage, assert_matches_sql, assert_rows, fail, frame, report, run_sql, write_tables
 
 
 def split_fields(line: str) -> list[str] | None:
@@ -57,6 +59,11 @@ def deliveries_of(tables):
     return run_sql("SELECT file_id, file_name, csv_text FROM report_files ORDER BY received_at, 1", tables).fetchall()
 
 
+def newest_good_lines(tables):
+    newest = {name: (file_id, read_file(name, text)) for file_id, name, text in deliveries_of(tables)}
+    return [(file_id, *row) for file_id, rows in newest.values() for row in rows or [] if row]
+
+
 def delivery(file_id, *lines, name="feed/04-12-2021.csv"):
     """A made-up file. The greater its id, the later it arrived."""
     return file_id, name, datetime(2021, 5, file_id), "\n".join(["admin2,confirmed", *lines])
@@ -65,12 +72,19 @@ def delivery(file_id, *lines, name="feed/04-12-2021.csv"):
 @pytest.mark.parametrize("inputs", ["odd", "larger_sample"])
 def test_stored_rows_are_the_good_lines_of_the_newest_deliveries(spark, request, inputs):
     tables = request.getfixturevalue(inputs)
-    newest = {name: (file_id, read_file(name, text)) for file_id, name, text in deliveries_of(tables)}
-    expected = [(file_id, *row) for file_id, rows in newest.values() for row in rows or [] if row]
+    expected = newest_good_lines(tables)
     assert expected
     assert_rows(report_files_ingest(spark, tables.location), expected)
 
 
+def test_delivered_lines_continue_the_series_as_if_they_were_reports(spark, odd, tmp_path):
+    rows, columns = odd_tables(), (*SOURCE, *COUNTS)
+    for _, on, *values in newest_good_lines(odd):
+        rows["daily_reports"].append(report(on, **dict(zip(columns, values, strict=True))))
+    metrics = metrics_with_deliveries(spark, odd.location)
+    assert_matches_sql(metrics, spec_sql("metrics_incremental_refresh"), write_tables(tmp_path, **rows))
+
+
 @pytest.mark.parametrize("inputs", ["odd", "larger_sample"])
 def test_feed_quality_counts_every_delivery_and_line(spark, request, inputs):
     tables, feeds = request.getfixturevalue(inputs), {}

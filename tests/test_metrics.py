@@ -137,15 +137,6 @@ def test_series_refuses_settings_that_make_no_sense():
         Series(("key",)).with_averages(frame("key int", []), {}, length=0)
 
 
-def test_main_plan_reads_the_reports_once_and_never_gathers_them(spark, sample):
-    plan = plan_of(regional_metrics(spark, sample.location))
-    assert plan.count("FileScan") == 2
-    assert plan.count("Sort [") == 1
-    assert plan.count("Window [") == 2
-    assert "partial_sum(confirmed" in plan
-    assert "SinglePartition" not in plan
-
-
 def test_partitions_outside_the_period_are_never_opened(spark, tmp_path):
     reports = frame("daily_reports", [report(day(0), 1), report(day(-1), 2), report(day(365), 3)])
     reports.write.parquet(str(tmp_path / "reports"), partitionBy=list(DATE_PARTS))

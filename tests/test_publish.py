@@ -1,10 +1,12 @@
 """Publishing: a registered table is always complete. The database is embedded in the test's own process."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from casecurve.functions.dates import Period
@@ -15,7 +17,7 @@ from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.embedded import start_embedded_database
 from casecurve.sinks.registry import Run
 from casecurve.specs import spec_sql
-from tests.support import Outage, assert_matches_sql, assert_rows, day, frame, settings
+from tests.support import Outage, assert_matches_sql, assert_rows, day, fail, frame, settings
 
 FIELDS = "report_date date, name string, rate decimal(15,4)"
 ROWS = [(day(number), f"Doña O'Neil {number}", Decimal(number) / 8) for number in range(20)] + [(None, None, None)]
@@ -62,6 +64,13 @@ def test_rows_that_a_lost_executor_committed_are_not_doubled(database, monkeypat
     assert_rows(database.read("figures"), ROWS)
 
 
+def test_failed_write_leaves_no_table_behind(spark, database):
+    with pytest.raises(SparkRuntimeException, match="no rate"):
+        database.append(frame(FIELDS, ROWS).repartition(2).where("rate >= 0 OR raise_error('no rate')"), "figures")
+    tables = spark.read.jdbc(database.url, "(SELECT schemaname FROM sys.systables NATURAL JOIN sys.sysschemas) t")
+    assert (database.schema.upper(),) not in tables.collect()
+
+
 def test_table_names_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="table name"):
         database.append(frame(FIELDS, ROWS), "figures; DROP TABLE others")
@@ -118,6 +127,15 @@ def test_stopped_write_is_neither_registered_nor_seen_after_a_restart(publisher,
     assert_rows(publisher.read_registered("job").drop("run"), ROWS)
 
 
+def test_retry_after_a_stop_before_registering_need_not_double_the_rows(publisher, monkeypatch):
+    careful = replace(publisher, once=True)
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(type(careful.registry), "register", fail)
+        careful.publish(frame(FIELDS, ROWS), "job", CLOCK)
+    careful.publish(frame(FIELDS, ROWS), "job", CLOCK)
+    assert_rows(careful.read_registered("job").drop("run"), ROWS)
+
+
 def test_trial_on_a_cluster_without_a_database_says_that_it_writes_parquet(spark, monkeypatch, caplog):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert Publisher.for_trial(spark).target.path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
