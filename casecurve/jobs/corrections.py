@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
 from casecurve.functions.dates import month_start
+from casecurve.operators.day_blocks import daily_series
 from casecurve.operators.ranking import greatest_row
-from casecurve.plans.counts import daily_sums, dated_reports, home_reports, not_null
+from casecurve.plans.counts import dated_reports, home_reports, not_null
 from casecurve.plans.metrics import rate_trend
 from casecurve.plans.population import county_populations
 from casecurve.scratch import scratch_path, staged, write_and_read
@@ -99,5 +100,5 @@ def corrected_county_metrics(spark: SparkSession, location: str) -> DataFrame:
     """County rates, changes and moving averages with resent rows counted once and all revisions applied."""
     tables = Tables(spark, location)
     reports = not_null(home_reports(corrected_reports(tables.reports, tables.revisions)), *COUNTY)
-    totals = daily_sums(reports, counts=["confirmed"]).withColumnRenamed("confirmed", "total")
+    totals = daily_series(reports, COUNTY, ["confirmed"]).withColumnRenamed("confirmed", "total")
     return rate_trend(totals, county_populations(tables.census, tables.labels))

@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTY
+from casecurve.columns import COUNTS, COUNTY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
 from casecurve.functions.names import METRICS_SUFFIX
+from casecurve.operators.day_blocks import daily_series
 from casecurve.plans.counts import PREVIEW_ROWS, county_reports, daily_sums, preview
 from casecurve.plans.metrics import published_metrics, ruled_daily_sums
 from casecurve.plans.population import (
@@ -104,7 +105,7 @@ def publish_metro(
 
 def publish_counties(tables: Tables, publisher: Publisher, clock: datetime, period: Period = PUBLICATION_PERIOD) -> str:
     """Publish the metrics of every labelled county."""
-    daily = daily_sums(county_reports(tables.reports, period))
+    daily = daily_series(county_reports(tables.reports, period), COUNTY, COUNTS)
     metrics = published_metrics(daily, county_populations(tables.census, tables.labels))
     return publisher.publish(metrics, "counties" + METRICS_SUFFIX, clock)
 

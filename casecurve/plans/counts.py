@@ -11,9 +11,10 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTS, COUNTY, COUNTY_DAY
+from casecurve.columns import COUNTS, COUNTY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period, midnight_text, valid_date
 from casecurve.functions.names import county_label
+from casecurve.operators.day_blocks import daily_series
 from casecurve.plans.population import METRO_COUNTIES
 from casecurve.sources.tables import Tables
 
@@ -50,14 +51,17 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def daily_sums(dated: DataFrame, place: Sequence[str] = COUNTY, counts: Sequence[str] = COUNTS) -> DataFrame:
-    """Sum ``counts`` per place and date, repeats included. A sum of nothing but nulls is null."""
-    return dated.groupBy(*place, "report_date").agg(*(F.sum(count).alias(count) for count in counts))
+def daily_sums(dated: DataFrame, counts: Sequence[str] = COUNTS) -> DataFrame:
+    """Sum ``counts`` per county and date, repeats included. A sum of nothing but nulls is null.
+
+    Where windows over many counties follow, ``daily_series`` gives the same rows at less cost.
+    """
+    return dated.groupBy(*COUNTY, "report_date").agg(*(F.sum(count).alias(count) for count in counts))
 
 
 def county_totals(reports: DataFrame) -> DataFrame:
     """Confirmed cases as ``total`` per county and reported date; null where no report gave a number."""
-    return county_reports(reports).groupBy(*COUNTY_DAY).agg(F.sum("confirmed").alias("total"))
+    return daily_series(county_reports(reports), COUNTY, ["confirmed"]).withColumnRenamed("confirmed", "total")
 
 
 def known_county_totals(reports: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def known_county_totals(reports: DataFrame) -> DataFrame:
 
 def site_totals(reports: DataFrame) -> DataFrame:
     """The greatest counts per county, ``site`` and date. Unlike in a sum, a report sent twice counts once."""
-    return county_reports(reports).groupBy(*COUNTY_DAY, "site").agg(*(F.max(count).alias(count) for count in COUNTS))
+    return daily_series(county_reports(reports), (*COUNTY, "site"), COUNTS, "max")
 
 
 def published_count_columns() -> list[Column]:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casecurve.columns import COUNTY, COUNTY_DAY
+from casecurve.columns import COUNTS, COUNTY, COUNTY_DAY
 from casecurve.functions.rates import exact_mean, ratio
+from casecurve.operators.day_blocks import daily_series
 from casecurve.operators.ranking import value_positions
 from casecurve.operators.series import Series
-from casecurve.plans.counts import county_reports, county_totals, daily_sums, known_county_totals, not_null, site_totals
+from casecurve.plans.counts import county_reports, county_totals, known_county_totals, not_null, site_totals
 from casecurve.plans.metrics import COUNTY_SERIES, SITE_SERIES
 from casecurve.sources.tables import Tables
 
@@ -154,7 +155,7 @@ def outbreak_aligned_curves(spark: SparkSession, location: str) -> DataFrame:
 
 def lagged_fatality_ratio(spark: SparkSession, location: str) -> DataFrame:
     """Each county's deaths relative to the cases known two weeks earlier."""
-    return fatality_ratios(daily_sums(county_reports(Tables(spark, location).reports)))
+    return fatality_ratios(daily_series(county_reports(Tables(spark, location).reports), COUNTY, COUNTS))
 
 
 def monotone_repair(spark: SparkSession, location: str) -> DataFrame:

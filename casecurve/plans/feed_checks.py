@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, SOURCE
 from casecurve.functions.arrays import median_of_sorted
 from casecurve.functions.dates import LATE_FROM_DAYS, Period, delay_days, month_start, valid_date, week_start
+from casecurve.operators.day_blocks import daily_series
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, dated_reports, home_reports, known_county_totals, not_null
 from casecurve.plans.metrics import COUNTY_SERIES, county_changes
@@ -23,7 +24,7 @@ SKETCH_BITS = 14
 def find_gaps(reports: DataFrame) -> DataFrame:
     """The runs of days without a report, from each source's first date to the newest date of any source."""
     newest = reports.select(*DATE_PARTS).distinct().agg(F.max(valid_date())).scalar()
-    days = dated_reports(reports).select(*SOURCE, "report_date").distinct()
+    days = daily_series(dated_reports(reports), SOURCE, columns=())
     following = Series(SOURCE).following("report_date")
     gaps = days.withColumn("following", following).select(
         *SOURCE,

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.rates import per_million, reaches_rate
+from casecurve.operators.day_blocks import BLOCK_DAYS, pack_days
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
 from casecurve.operators.joins import join_dimension, join_fanning_out
-from casecurve.plans.counts import known_county_totals
+from casecurve.plans.counts import county_reports, known_county_totals
 from casecurve.plans.metrics import county_changes
 from casecurve.plans.population import county_populations, inhabited
 from casecurve.plans.rollups import monthly_cases
@@ -31,26 +32,35 @@ def border_edges(borders: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_neighbors(totals: DataFrame, populations: DataFrame, borders: DataFrame) -> DataFrame:
+def compare_with_neighbors(reports: DataFrame, populations: DataFrame, borders: DataFrame) -> DataFrame:
     """Per county and date, its own rate and the pooled rate of the bordering counties that reported.
 
-    Every county sends its figures to its neighbours and to itself, so one sum gathers both rates.
+    Every county sends its totals, in blocks of days, to its neighbours and to itself. One sum gathers both rates.
     """
     counties = inhabited(populations).select(_county().alias("neighbor"), "population")
     links = undirected(border_edges(borders)).union(counties.select("neighbor", "neighbor"))
     routes = links.join(counties, "neighbor").select(
         "neighbor.*", "population", "node", (F.col("node") == F.col("neighbor")).alias("own")
     )
-    own = F.col("own")
-    gathered = (
-        join_fanning_out(totals, routes, COUNTY)
-        .select("node.*", "report_date", "own", "total", "population")
-        .groupBy(*COUNTY_DAY)
-        .agg(
-            F.count_if(~own).alias("neighbors"),
-            *(F.sum(F.when(own, F.col(name))).alias(name) for name in ("total", "population")),
-            *(F.sum(F.when(~own, F.col(name))).alias(f"neighbor_{name}") for name in ("total", "population")),
+    own, population = F.col("own"), F.col("population")
+
+    def figures(day: int) -> Column:
+        total = F.col("confirmed")[day]
+        from_neighbor = ~own & total.isNotNull()
+        return F.struct(
+            F.date_add("block_start", day).alias("report_date"),
+            F.sum(F.when(own, total)).alias("total"),
+            F.count_if(from_neighbor).alias("neighbors"),
+            F.sum(F.when(from_neighbor, total)).alias("neighbor_total"),
+            F.sum(F.when(from_neighbor, population)).alias("neighbor_population"),
         )
+
+    gathered = (
+        join_fanning_out(pack_days(county_reports(reports), COUNTY, ["confirmed"]), routes, COUNTY)
+        .select("node.*", "block_start", "own", "confirmed", "population")
+        .groupBy(*COUNTY, "block_start")
+        .agg(F.max(F.when(own, population)).alias("population"), F.array(*map(figures, BLOCK_DAYS)).alias("days"))
+        .select(*COUNTY, "population", F.inline("days"))
     )
     return gathered.where(F.col("total").isNotNull()).select(
         *COUNTY_DAY,
@@ -145,7 +155,7 @@ def neighbor_rates(spark: SparkSession, location: str) -> DataFrame:
     """Each county's daily rate beside the pooled rate of the counties that border it."""
     tables = Tables(spark, location)
     populations = county_populations(tables.census, tables.labels)
-    return compare_with_neighbors(known_county_totals(tables.reports), populations, tables.borders)
+    return compare_with_neighbors(tables.reports, populations, tables.borders)
 
 
 def county_merge_resolution(spark: SparkSession, location: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, COUNTY_DAY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
 from casecurve.functions.rates import RATE_AVERAGE_TYPE, whole_rate
+from casecurve.operators.day_blocks import daily_series
 from casecurve.operators.joins import SALT, join_dimension, join_fanning_out
 from casecurve.operators.series import Series
 from casecurve.plans.counts import (
@@ -127,7 +128,7 @@ def place_changes(reports: DataFrame, place: Sequence[str], counts: Sequence[str
     series = Series(tuple(place))
     previous = {f"previous_{count}": series.previous(count) for count in counts}
     new = {f"new_{count}": series.change(count) for count in counts}
-    changes = daily_sums(dated_reports(reports), place, counts).withColumns(previous | new)
+    changes = daily_series(dated_reports(reports), place, counts).withColumns(previous | new)
     return series.with_averages(changes, {f"average_{count}": f"new_{count}" for count in counts})
 
 
@@ -142,7 +143,7 @@ def series_metrics_long(
 ) -> DataFrame:
     """County metrics in long form, with the counts, rate base and window length as parameters."""
     tables = Tables(spark, location)
-    daily = daily_sums(county_reports(tables.reports), counts=counts)
+    daily = daily_series(county_reports(tables.reports), COUNTY, counts)
     return long_metrics(daily, county_populations(tables.census, tables.labels), counts, base, rows)
 
 

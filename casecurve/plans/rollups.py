@@ -3,15 +3,16 @@
 Rollups add changes, not totals. The sum of totals would fall whenever a county skips a day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, PLACE
 from casecurve.functions.dates import month_start, week_start
 from casecurve.functions.rates import per_million, ratio
+from casecurve.operators.day_blocks import BLOCK_DAYS, pack_days
 from casecurve.operators.joins import join_dimension, join_fanning_out
 from casecurve.operators.series import Series
-from casecurve.plans.counts import known_county_totals
+from casecurve.plans.counts import county_reports, known_county_totals
 from casecurve.plans.metrics import county_changes, place_changes
 from casecurve.plans.population import area_populations, county_populations, inhabited, state_populations
 from casecurve.sources.tables import Tables
@@ -35,23 +36,31 @@ def roll_up_states(changes: DataFrame, populations: DataFrame) -> DataFrame:
     )
 
 
-def combine_area_rates(totals: DataFrame, populations: DataFrame) -> DataFrame:
+def combine_area_rates(reports: DataFrame, populations: DataFrame) -> DataFrame:
     """Per area and date, the rate among the counties that reported, and their share of the area's residents."""
     members = inhabited(populations)
     whole_areas = members.groupBy("area").agg(F.sum("population").alias("area_population"))
-    area_days = (
-        join_fanning_out(totals, members, COUNTY)
-        .groupBy("area", "report_date")
-        .agg(
-            F.sum("total").alias("confirmed"),
-            F.count("*").alias("counties"),
-            F.sum("population").alias("population"),
+
+    def figures(day: int) -> Column:
+        total = F.col("confirmed")[day]
+        return F.struct(
+            F.date_add("block_start", day).alias("report_date"),
+            F.sum(total).alias("confirmed"),
+            F.count(total).alias("counties"),
+            F.sum(F.when(total.isNotNull(), F.col("population"))).alias("population"),
         )
+
+    area_blocks = (
+        join_fanning_out(pack_days(county_reports(reports), COUNTY, ["confirmed"]), members, COUNTY)
+        .groupBy("area", "block_start")
+        .agg(F.array(*map(figures, BLOCK_DAYS)).alias("days"))
     )
-    return join_dimension(area_days, whole_areas, ["area"]).select(
-        *area_days.columns,
-        per_million("confirmed").alias("per_million"),
-        ratio("population", "area_population").alias("coverage"),
+    return (
+        join_dimension(area_blocks, whole_areas, ["area"])
+        .select("area", F.inline("days"), "area_population")
+        .where(F.col("counties") > 0)
+        .withColumns({"per_million": per_million("confirmed"), "coverage": ratio("population", "area_population")})
+        .drop("area_population")
     )
 
 
@@ -125,7 +134,7 @@ def area_combined_rates(spark: SparkSession, location: str) -> DataFrame:
     """One daily rate per metro area, over only the population whose counties reported."""
     tables = Tables(spark, location)
     populations = area_populations(tables.rules, tables.census, tables.labels)
-    return combine_area_rates(known_county_totals(tables.reports), populations)
+    return combine_area_rates(tables.reports, populations)
 
 
 def geography_rollup(spark: SparkSession, location: str) -> DataFrame:

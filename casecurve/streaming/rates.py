@@ -65,7 +65,7 @@ class ThresholdAlerts(StreamJob):
         touched = self.totals.partitions_of(batch)
         if not touched:
             return
-        totals = daily_sums(self.totals.read(touched).unionByName(batch), counts=["total"])
+        totals = daily_sums(self.totals.read(touched).unionByName(batch), ["total"])
         self.totals.replace(touched, totals, change_id)
         # No total before the batch's first month has changed, so the alerts of those months stand.
         months = self.totals.partitions()

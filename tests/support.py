@@ -90,8 +90,8 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 def assert_matches_sql(actual: DataFrame, statement: str, tables: Tables) -> None:
     """Require the columns and the rows that DuckDB gives for a statement."""
     expected = run_sql(statement, tables)
-    assert sorted(actual.columns) == sorted(expected.columns), f"{actual.columns} against {expected.columns}"
-    assert_rows(actual.select(*expected.columns), expected.fetchall())
+    assert actual.columns == expected.columns, f"found {actual.columns} where {expected.columns} were expected"
+    assert_rows(actual, expected.fetchall())
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
