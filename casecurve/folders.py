@@ -16,6 +16,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for a catalog, which would take a relative one to lie in its warehouse."""
+        return self._fs.makeQualified(self._root).toString()
+
     @property
     def local_path(self) -> str | None:
         """The folder's path for programs other than Spark, if it is on this machine's file system."""

@@ -49,7 +49,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def delivered_reports(deliveries: DataFrame) -> DataFrame:
     """The good lines of each file name's newest delivery, with the columns of ``daily_reports`` but its notes."""
-    lines = parse_deliveries(deliveries.join(_newest(deliveries), "file_id", "semi"))
+    # Stored first, or Spark would push later filters into the parsing and split every line once for each.
+    lines = materialize(parse_deliveries(deliveries.join(_newest(deliveries), "file_id", "semi")))
     return lines.where(F.col("reason").isNull()).select(
         *SOURCE,
         F.col("received_at").alias("last_update"),
@@ -122,9 +123,7 @@ def report_files_ingest(spark: SparkSession, location: str, output: str | None =
 def metrics_with_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """County rates, changes and moving averages as they will be once the delivered files have joined the reports."""
     tables = Tables(spark, location)
-    # Stored first, or Spark would push each later filter into the parsing and split every line once per filter.
-    delivered = materialize(delivered_reports(tables.deliveries))
-    reports = tables.reports.unionByName(delivered, allowMissingColumns=True)
+    reports = tables.reports.unionByName(delivered_reports(tables.deliveries), allowMissingColumns=True)
     return rate_trend(county_totals(reports), county_populations(tables.census, tables.labels))
 
 

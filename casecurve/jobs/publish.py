@@ -24,11 +24,11 @@ from casecurve.plans.population import (
     ruled_populations,
 )
 from casecurve.scratch import scratch_path, staged
-from casecurve.sinks.catalog import load_table, scratch_database
+from casecurve.sinks.catalog import in_catalog
 from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.registry import DatabaseRegistry, FolderRegistry, Registry, Run
 from casecurve.sinks.table_folder import TableFolder
-from casecurve.sources.tables import CATALOG_SCHEME, Tables
+from casecurve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -135,16 +135,8 @@ def publish_counts(tables: Tables, publisher: Publisher, clock: datetime, period
 
 
 def metro_metrics_publish(spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD) -> DataFrame:
-    """The main job from catalog to registry, for the six metro counties; returns the published table.
-
-    Tables that are given as a folder are first loaded into a scratch catalog database.
-    """
-    tables = Tables(spark, location)
-    if not tables.in_catalog:
-        database = scratch_database(spark)
-        for name in ("county_population", "daily_reports"):
-            load_table(tables.read(name), database, name)
-        tables = Tables(spark, CATALOG_SCHEME + database)
+    """The main job from catalog to registry, for the six metro counties; returns the published table."""
+    tables = in_catalog(Tables(spark, location), "county_population", "daily_reports")
     publisher = Publisher.for_trial(spark)
     return publisher.target.read(publish_metro(tables, publisher, datetime.now(), period))
 

@@ -33,12 +33,8 @@ def pack_days(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggr
     )
 
 
-def daily_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: str = "sum") -> DataFrame:
-    """Aggregate ``columns`` per ``keys`` and non-null ``report_date``, and bring each key's rows together in order.
-
-    Windows, joins and groupings by the keys then need no further shuffle, and their sort finds nothing to move.
-    """
-    blocks = pack_days(rows, keys, columns, aggregate).repartition(*keys).sortWithinPartitions(*keys, "block_start")
+def unpack_days(blocks: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` and reported ``report_date`` of the blocks, with that day's value in each of ``columns``."""
     return (
         blocks.withColumn("_day", F.expr(f"explode(sequence(0, {BLOCK_DAYS[-1]}))"))
         .where("getbit(reported, _day) = 1")
@@ -48,3 +44,12 @@ def daily_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], a
             *(F.get(column, "_day").alias(column) for column in columns),
         )
     )
+
+
+def daily_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: str = "sum") -> DataFrame:
+    """Aggregate ``columns`` per ``keys`` and non-null ``report_date``, and bring each key's rows together in order.
+
+    Windows, joins and groupings by the keys then need no further shuffle, and their sort finds nothing to move.
+    """
+    blocks = pack_days(rows, keys, columns, aggregate).repartition(*keys).sortWithinPartitions(*keys, "block_start")
+    return unpack_days(blocks, keys, columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, SOURCE
 from casecurve.functions.arrays import median_of_sorted
 from casecurve.functions.dates import LATE_FROM_DAYS, Period, delay_days, month_start, valid_date, week_start
-from casecurve.operators.day_blocks import daily_series
+from casecurve.operators.day_blocks import daily_series, pack_days, unpack_days
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, dated_reports, home_reports, known_county_totals, not_null
 from casecurve.plans.metrics import COUNTY_SERIES, county_changes
@@ -108,22 +108,14 @@ def reconstruct_as_of(reports: DataFrame, cutoffs: Sequence[date] = MONTHLY_CUTO
     """
     arrival = F.greatest("report_date", F.col("last_update").cast("date"))
     first_cutoff = F.coalesce(*(F.when(F.col("arrival") < day, F.lit(day)) for day in sorted(cutoffs)))
-    same_date = Window.partitionBy(*COUNTY_DAY).orderBy(F.asc_nulls_last("known_from"))
-    figures = (
-        county_reports(not_null(reports, "confirmed"))
-        .withColumn("arrival", arrival)
-        .groupBy(*COUNTY_DAY, first_cutoff.alias("known_from"))
-        .agg(F.sum("confirmed").alias("confirmed"))
-        # One shuffle by county serves the window and both groupings below.
-        .repartition(*COUNTY)
-        .withColumns(
-            {
-                "known_total": F.sum("confirmed").over(same_date),
-                "final_total": F.sum("confirmed").over(
-                    same_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-            }
-        )
+    tagged = county_reports(not_null(reports, "confirmed")).withColumn("arrival", arrival)
+    keys = [*COUNTY, "known_from"]
+    # One shuffle by county serves the window and both groupings below.
+    blocks = pack_days(tagged.withColumn("known_from", first_cutoff), keys, ["confirmed"]).repartition(*COUNTY)
+    by_then = Window.partitionBy(*COUNTY_DAY).orderBy(F.asc_nulls_last("known_from"))
+    ever = by_then.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = unpack_days(blocks, keys, ["confirmed"]).withColumns(
+        {"known_total": F.sum("confirmed").over(by_then), "final_total": F.sum("confirmed").over(ever)}
     )
     return (
         figures.groupBy(*COUNTY, "known_from")

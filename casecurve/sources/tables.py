@@ -29,24 +29,25 @@ class Tables:
         """
         if self.in_catalog:
             return self.spark.table(f"{self.location.removeprefix(CATALOG_SCHEME)}.{name}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it really has. Partition values still stay text."""
         if self.in_catalog:
             return self.read(name)
-        schema = self.spark.read.parquet(self._path(name), recursiveFileLookup=True).schema
-        for column in self.spark.read.parquet(self._path(name)).columns:
+        schema = self.spark.read.parquet(self.path(name), recursiveFileLookup=True).schema
+        for column in self.spark.read.parquet(self.path(name)).columns:
             if column not in schema.names:
                 schema.add(column, "string")
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL in which ``{daily_reports}`` stands for that table, and ``:name`` for a parameter."""
         tables = {name: self.read(name) for name in SCHEMAS if f"{{{name}}}" in statement}
         return self.spark.sql(statement, parameters, **tables)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table's files are, if the location is a folder."""
         return f"{self.location}/{name}.parquet"
 
     @property

@@ -67,12 +67,12 @@ class StreamJob(ABC):
     def replay(self, history: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Feed a whole table to a new job in the order in which it arrived, and return the result.
 
-        Each delivery covers an equal span of time. The stream stops after it and resumes from its checkpoint.
+        The ``deliveries`` are about equally large. The stream stops after each and resumes from its checkpoint.
         """
         arrival = self.arrival_column
-        first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-        cuts = [first + (last - first) * step / deliveries for step in range(1, deliveries)] if first else []
-        number = sum((F.when(arrived_between(cut, None, arrival), 1).otherwise(0) for cut in cuts), F.lit(0))
+        shares = [step / deliveries for step in range(1, deliveries)]
+        (cuts,) = history.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()
+        number = sum((F.when(arrived_between(cut, None, arrival), 1).otherwise(0) for cut in cuts or []), F.lit(0))
         folder = Folder(self.spark, scratch_path(self.spark, "deliveries"))
         history.withColumn("held", number).write.parquet(folder.path, partitionBy="held")
         for held in sorted(int(name.removeprefix("held=")) for name in folder.find("held=*")):

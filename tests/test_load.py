@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import DATE_PARTS
 from casecurve.jobs.load import label_rollup, report_validation, validate_reports
-from casecurve.sinks.catalog import load_table, scratch_database
+from casecurve.sinks.catalog import in_catalog, load_table, scratch_database
 from casecurve.sources.schemas import SchemaError
 from casecurve.sources.tables import CATALOG_SCHEME, Tables
 from tests.support import assert_rows, day, frame, report
@@ -26,6 +26,15 @@ def test_catalog_load_replaces_only_the_partitions_that_it_brings(spark):
     assert tuple(column.name for column in columns if column.isPartition) == DATE_PARTS
 
 
+def test_partitioned_folder_joins_the_catalog_without_being_copied(spark, tmp_path):
+    reports = frame("daily_reports", [report(day(0), 1), report(day(0), 2, month="4"), report(day(0), 3, year="n/a")])
+    reports.write.parquet(str(tmp_path / "daily_reports.parquet"), partitionBy=list(DATE_PARTS))
+    attached = in_catalog(Tables(spark, str(tmp_path)), "daily_reports")
+    assert attached.in_catalog
+    assert_rows(attached.reports, reports)
+    assert all(str(tmp_path) in file for file in attached.reports.inputFiles())
+
+
 def test_sql_takes_names_with_apostrophes_as_parameters(odd):
     statement = "SELECT popestimate2019 FROM {county_population} WHERE ctyname = :name"
     assert_rows(odd.sql(statement, name="Prince George's County"), [(7_001,)])

@@ -38,11 +38,20 @@ def test_reports_are_read_once_and_summed_before_their_first_shuffle(spark, samp
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("name", ["regional_metrics", "series_metrics_long", "county_peaks", "high_incidence_episodes"])
-def test_all_windows_of_a_rate_series_share_one_sort(spark, sample, name):
+@pytest.mark.parametrize(
+    ("name", "sorts"),
+    [
+        ("regional_metrics", ["report_date"]),
+        ("series_metrics_long", ["report_date", "block_start"]),
+        ("county_peaks", ["report_date", "block_start"]),
+        ("high_incidence_episodes", ["report_date", "block_start"]),
+    ],
+)
+def test_all_windows_of_a_rate_series_share_one_sort_by_date(spark, sample, name, sorts):
     plan = plan_of(QUERIES[name](spark, sample.location))
     assert len(report_scans(plan)) == 1
-    assert plan.count("Sort [") == 1
+    assert re.findall(r"Sort \[.*, (\w+)#", plan) == sorts
+    assert plan.count("Sort [") == len(sorts)
     assert "SinglePartition" not in plan
 
 
