@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
 from casecurve.functions.dates import month_start
 from casecurve.operators.day_blocks import daily_series
+from casecurve.operators.joins import sift_raw_rows
 from casecurve.operators.ranking import greatest_row
 from casecurve.plans.counts import dated_reports, home_reports, not_null
 from casecurve.plans.metrics import rate_trend
@@ -35,7 +36,10 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
     takes their place, even if there were none. Merging the same revisions again changes nothing.
     """
     with staged(revisions_in_force(revisions)) as current:
-        table.exchange(current, REPORT_KEY, current.where(~F.col("withdrawn")).withColumn("revised", F.lit(True)))
+        touched = table.partitions_of(current)
+        kept = sift_raw_rows(table.read(touched), current, REPORT_KEY, "anti")
+        revised = current.where(~F.col("withdrawn")).withColumn("revised", F.lit(True))
+        table.replace(touched, kept.union(revised.select(*kept.columns)), regroup=False)
 
 
 def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -85,7 +89,8 @@ def report_revisions_merge(spark: SparkSession, location: str, output: str | Non
     """Merge corrections and withdrawals into the stored reports, which the first run loads."""
     tables = Tables(spark, location)
     table = DatedTable(spark, output or scratch_path(spark, "revised_reports"), REVISED_REPORT_FIELDS)
-    table.append(dated_reports(tables.reports).withColumn("revised", F.lit(False)), change_id="first-load")
+    unrevised = dated_reports(tables.reports).withColumn("revised", F.lit(False))
+    table.append(unrevised, change_id="first-load", regroup=False)
     merge_revisions(table, tables.revisions)
     return table.read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, DATE_PARTS, SOURCE
 from casecurve.functions.dates import valid_date
 from casecurve.functions.names import is_blank
+from casecurve.operators.joins import sift_raw_rows
 from casecurve.plans.counts import HOME_COUNTRY, home_reports
 from casecurve.plans.population import area_populations, roll_up_labels, unlabelled_names
 from casecurve.scratch import materialize, scratch_path, write_and_read
@@ -26,7 +27,7 @@ def account_for_partitions(reports: DataFrame) -> DataFrame:
     return sums.select(*DATE_PARTS, valid_date().alias("report_date"), "row_count", *COUNTS)
 
 
-def judge_reports(reports: DataFrame) -> DataFrame:
+def screen_reports(reports: DataFrame) -> DataFrame:
     """Add ``report_date`` and the first ``reason`` to reject each report; null for a usable one."""
     in_home_country = F.col("country_region") == HOME_COUNTRY
     reason = (
@@ -40,15 +41,15 @@ def judge_reports(reports: DataFrame) -> DataFrame:
 
 
 def validate_reports(reports: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write the reports, in one pass, to ``verdict=accepted`` and ``verdict=quarantined`` under a new folder.
+    """Write the reports, in one pass, to ``outcome=accepted`` and ``outcome=quarantined`` under a new folder.
 
     Returns both parts as stored. A missing or mistyped column raises ``SchemaError`` before anything is written.
     """
     require_schema(reports, "daily_reports", optional=("notes",))
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    stored = write_and_read(judge_reports(reports).withColumn("verdict", verdict), output, partition_by=["verdict"])
-    accepted = F.col("verdict") == "accepted"
-    return stored.where(accepted).drop("verdict", "reason"), stored.where(~accepted).drop("verdict", "report_date")
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    stored = write_and_read(screen_reports(reports).withColumn("outcome", outcome), output, partition_by=["outcome"])
+    accepted = F.col("outcome") == "accepted"
+    return stored.where(accepted).drop("outcome", "reason"), stored.where(~accepted).drop("outcome", "report_date")
 
 
 def extract_reports(reports: DataFrame, counties: DataFrame, year: str = "2020", after_month: int = 3) -> DataFrame:
@@ -58,9 +59,8 @@ def extract_reports(reports: DataFrame, counties: DataFrame, year: str = "2020",
     """
     month = F.when(F.col("month").rlike(r"\A[0-9]{1,2}\z"), F.col("month").try_cast("int"))
     in_period = home_reports(reports).where((F.col("year") == year) & (month > after_month))
-    return in_period.join(counties, list(COUNTY), "semi").select(
-        *DATE_PARTS, *COUNTY, "site", "last_update", *COUNTS, "notes"
-    )
+    extract = in_period.select(*DATE_PARTS, *COUNTY, "site", "last_update", *COUNTS, "notes")
+    return sift_raw_rows(extract, counties, COUNTY, "semi")
 
 
 def catalog_reports_load(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
@@ -90,7 +90,5 @@ def label_rollup(spark: SparkSession, location: str, output: str | None = None)
 def area_report_extract(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write out the raw reports of the publication period for all counties that any area selects."""
     tables = Tables(spark, location)
-    # Once stored, the list has a measured size: if it is small the raw reports are not shuffled at all,
-    # and if it is not, both sides are shuffled afresh and Spark can split a hot county.
     counties = materialize(area_populations(tables.rules, tables.census, tables.labels).select(*COUNTY).distinct())
     return write_and_read(extract_reports(tables.reports, counties), output or scratch_path(spark, "extract"))

@@ -13,6 +13,7 @@ from casecurve.columns import COUNTS, COUNTY
 from casecurve.functions.dates import PUBLICATION_PERIOD, Period
 from casecurve.functions.names import METRICS_SUFFIX
 from casecurve.operators.day_blocks import daily_series
+from casecurve.operators.joins import sift_raw_rows
 from casecurve.plans.counts import PREVIEW_ROWS, county_reports, daily_sums, preview
 from casecurve.plans.metrics import published_metrics, ruled_daily_sums
 from casecurve.plans.population import (
@@ -118,7 +119,7 @@ def publish_area(
     with staged(area_populations(rules, tables.census, tables.labels).drop("area")) as populations:
         if populations.isEmpty():
             raise LookupError(f"The rules of {area!r} select no labelled county")
-        reports = county_reports(tables.reports, period).join(populations, list(COUNTY), "semi")
+        reports = sift_raw_rows(county_reports(tables.reports, period), populations, COUNTY, "semi")
         return publisher.publish(published_metrics(daily_sums(reports), populations), area + METRICS_SUFFIX, clock)
 
 

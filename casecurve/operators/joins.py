@@ -1,6 +1,6 @@
 """Equi-joins that hold up when keys are null, hot, or have many partners.
 
-Every input table grows with the number of places, so none of these joins forces a broadcast.
+Every input table grows with the number of places, so none of these joins broadcasts a side of unknown size.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 PARTNERS_PER_SALT = 1_000
+RAW_ROW_SALTS = 16
+BROADCAST_BYTES = 64 * 2**20
 
 
 def join_dimension(series: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,8 +56,23 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys do not occur in ``unwanted``. Null equals null; repeats are kept."""
-    other = unwanted.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+    return _join_null_safe(rows, unwanted, keys, "anti")
+
+
+def sift_raw_rows(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The ``rows``, straight from files, whose keys are ``listed`` (``semi``) or are not (``anti``). Null equals null.
+
+    The list is measured first, so it should be stored. If it is small, the rows are not shuffled at all. Otherwise
+    they are dealt over several salts: adaptive execution finds skew by compressed size, and so overlooks a row that
+    was sent millions of times.
+    """
+    listed = listed.select(*keys)
+    (size,) = listed.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*keys)))))).first()
+    if size <= BROADCAST_BYTES:
+        return _join_null_safe(rows, F.broadcast(listed), keys, how)
+    dealt = rows.withColumn(SALT, (F.monotonically_increasing_id() % RAW_ROW_SALTS).cast("int"))
+    copied = listed.withColumn(SALT, F.explode(F.lit(list(range(RAW_ROW_SALTS)))))
+    return _join_null_safe(dealt, copied.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -65,3 +82,8 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
+def _join_null_safe(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    other = listed.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

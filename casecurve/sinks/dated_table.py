@@ -92,13 +92,18 @@ class DatedTable:
         folders = self.folders(partitions)
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:
         """Add ``rows``."""
-        self.replace((), rows, change_id)
+        self.replace((), rows, change_id, regroup=regroup)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None) -> None:
-        """Drop what the table holds in ``partitions`` and add ``rows``, as one change."""
-        self._commit(partitions, self._clustered(rows), change_id)
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None, *, regroup: bool = True
+    ) -> None:
+        """Drop what the table holds in ``partitions`` and add ``rows``, as one change.
+
+        ``regroup`` costs a shuffle and avoids small files. Rows from files that are divided by date can do without.
+        """
+        self._commit(partitions, self._regrouped(rows) if regroup else self._with_partition_columns(rows), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys. A key stays in one partition."""
@@ -110,7 +115,7 @@ class DatedTable:
         touched = self._stored_partitions_of(removed)
         # Stored rows are already grouped by partition. Where few keys go, the rest is copied without any shuffle.
         kept = self._with_partition_columns(without_keys(self.read(touched), removed, keys))
-        self._commit(touched, kept.union(self._clustered(added)), change_id)
+        self._commit(touched, kept.union(self._regrouped(added)), change_id)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
         """Aggregate ``rows`` into the table: ``combine`` gets them with the stored rows of their partitions."""
@@ -125,7 +130,7 @@ class DatedTable:
         texts = date_parts(self._partition_start)
         return rows.select(*values, *(texts[part].alias(part) for part in self._parts))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write, arranged so that a small partition gets one file and a large one many tasks."""
         return self._with_partition_columns(rows).hint("rebalance", *self._parts)
 

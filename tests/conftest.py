@@ -47,7 +47,7 @@ def sample(spark: SparkSession, data_folder: Path) -> Tables:
 
 @pytest.fixture(scope="session")
 def larger_sample(spark: SparkSession, data_folder: Path) -> Tables:
-    """A few hundred counties, enough to judge an estimate or a model."""
+    """A few hundred counties, enough to test an estimate or a model."""
     return Tables(spark, str(data_folder / "sf0.01"))
 
 

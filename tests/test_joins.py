@@ -4,9 +4,11 @@ from bisect import bisect_left, bisect_right
 from itertools import product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from casecurve.operators.joins import SALT, join_fanning_out, join_hot_keys, unseen_rows, without_keys
+from casecurve.operators import joins
+from casecurve.operators.joins import SALT, join_fanning_out, join_hot_keys, sift_raw_rows, unseen_rows, without_keys
 from casecurve.operators.ranking import BAND_BITS, greatest_row, number_rows, value_positions
 from tests.support import assert_rows, frame, plan_of, settings
 
@@ -42,6 +44,25 @@ def test_removing_by_key_treats_null_as_a_value_and_keeps_repeats():
     assert_rows(without_keys(rows, unwanted, ["a", "b"]), [("x", "", 2), ("x", "", 2), (None, None, 3)])
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(1_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_sifting_gives_the_same_rows_on_both_sides_of_the_size_limit(monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    matching, other = [("x", None)] * 40, [("x", ""), ("x", ""), (None, None)]
+    rows, listed = frame("a string, b string", matching + other), frame("a string, b string", [("x", None), ("y", "")])
+    for how, expected in (("semi", matching), ("anti", other)):
+        sifted = sift_raw_rows(rows, listed, ["a", "b"], how)
+        assert strategy in plan_of(sifted)
+        assert_rows(sifted, expected)
+
+
+def test_copies_of_one_row_are_spread_when_the_list_is_too_large_to_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    sifted = sift_raw_rows(frame("key int", [(1,)] * 1_600), frame("key int", [(1,)]), ["key"], "semi")
+    with settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = sifted.groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) <= 400
+
+
 def test_unseen_rows_equal_a_set_difference():
     rows, seen = [(1, None), (1, None), (2, None), (None, None), (3, 3), (3, 3)], [(2, None), (None, None), (9, 9)]
     assert_rows(unseen_rows(frame("a int, b int", rows), frame("a int, b int", seen)), set(rows) - set(seen))
