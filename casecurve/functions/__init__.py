@@ -1,4 +1,4 @@
-"""Column expressions for dates, rates and names. All of them stay inside the JVM.
+"""Column expressions for dates, rates, names and arrays. All of them stay inside the JVM.
 
 Those that nearly every plan repeats are written in SQL, which Spark receives in one call and not in one per operator.
 """

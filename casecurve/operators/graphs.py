@@ -101,6 +101,6 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     for hops in count():
         frontier, size = materialize_counting(frontier, path=f"{folder}/hops={hops}")
         if not size:
-            return spark.read.parquet(folder)
+            return spark.read.parquet(folder).withColumn("hops", F.col("hops").cast("int"))
         stepped = edges.join(frontier, "node", "semi").selectExpr("neighbor AS node")
         frontier, level_before = unseen_rows(stepped, frontier.union(level_before)), frontier

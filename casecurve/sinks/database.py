@@ -75,12 +75,12 @@ class Database:
         """
         target = self._qualified(table)
         staging = self._stage(rows)
-        if self.exists(table):
-            columns = ", ".join(map(self._quoted, rows.columns))
-            self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {self._qualified(staging)}")
-            self._drop(staging)
-        else:
+        with _ignoring(_TABLE_EXISTS):
             self._execute(self._rename_statement(staging, table))
+            return
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {self._qualified(staging)}")
+        self._drop(staging)
 
     def insert_once(self, row: Mapping[str, str], table: str, key: str) -> None:
         """Add one ``row`` of short texts to ``table``, which is created if absent, unless its ``key`` is taken."""

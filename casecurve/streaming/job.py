@@ -69,6 +69,8 @@ class StreamJob(ABC):
 
         The ``deliveries`` are about equally large. The stream stops after each and resumes from its checkpoint.
         """
+        if deliveries < 2:
+            raise ValueError(f"A replay needs at least two deliveries, not {deliveries}")
         arrival = self.arrival_column
         shares = [step / deliveries for step in range(1, deliveries)]
         (cuts,) = history.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()

@@ -5,7 +5,7 @@ from itertools import pairwise
 from random import Random
 
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def distances_from(sources, edges):
@@ -63,5 +63,6 @@ def test_components_of_a_long_path_a_star_and_scattered_edges():
 def test_hop_distances_take_the_nearest_source():
     edges = [*pairwise(range(30)), (3, 9), (12, 10), (40, 41), *((20, leaf) for leaf in range(100, 200))]
     sources = [0, 0, 14, 77]
-    found = hop_distances(frame("node int", zip(sources)), edge_frame(edges))
+    with settings({"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        found = hop_distances(frame("node int", zip(sources)), edge_frame(edges))
     assert_rows(found, distances_from(sources, edges).items())
