@@ -41,10 +41,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create`` a UTF-8 file."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         draft = f"{name}.{uuid4().hex}.draft"
         with closing(self._fs.create(self._child(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.operators.joins import join_hot_keys, unseen_rows
+from casecurve.operators.joins import Lookup, unseen_rows
 from casecurve.scratch import materialize, materialize_counting, scratch_path
 
 # Further joins to a stored table cost less than further passes.
@@ -37,10 +37,10 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     unresolved_before = None
     # While any path can still end, the one closest to its root does so in the next pass.
     while unresolved not in (0, unresolved_before):
-        onward = paths.toDF("target", "next_target", "next_hops", "next_done")
+        onward = Lookup.measure(paths).renamed("target", "next_target", "next_hops", "next_done")
         extended = paths.where("NOT done")
         for _ in range(JUMPS_PER_PASS):
-            extended = extended.join(onward, "target", "left").selectExpr(
+            extended = onward.join(extended, ["target"], spread_by=["node"]).selectExpr(
                 "node",
                 "coalesce(next_target, target) AS target",
                 "hops + coalesce(next_hops, 0) AS hops",
@@ -54,38 +54,47 @@ def resolve_chains(links: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` their ``component`` (its smallest ``node``) and the ``component_size``.
 
-    ``edges`` are ``undirected`` and connect only the given nodes. The method is randomised contraction
-    (Bögeholz, Brand and Todor, 2020). Each pass shrinks the graph by a constant share whatever its shape,
-    so the number of passes grows with the logarithm of the node count, not with the diameter.
+    ``edges`` are ``undirected`` and connect only the given nodes.
     """
-    levels = [nodes.withColumn("leader", F.col("node"))]
+    members = materialize(relabel(nodes.withColumn("leader", F.col("node")), "leader", component_leaders(edges)))
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return Lookup.store(components).join(members, ["leader"], spread_by=["node"]).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> Lookup:
+    """For each ``node`` of ``undirected`` edges, a ``leader``: some node of its component, the same for all of them.
+
+    The method is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass shrinks the graph by a
+    constant share whatever its shape, so the number of passes grows with the logarithm of the node count, not
+    with the diameter.
+    """
+    levels = []
     edges, remaining = materialize_counting(edges)
     while remaining:
         leaders = _choose_leaders(edges, seed=len(levels))
         levels.append(leaders)
-        contracted = _relabel(_relabel(edges, "node", leaders), "neighbor", leaders)
+        contracted = relabel(relabel(edges, "node", leaders), "neighbor", leaders)
         edges, remaining = materialize_counting(contracted.where("node <> neighbor").distinct())
-
+    if not levels:
+        return Lookup(edges.toDF("node", "leader"), 0, 0)
     # Unwinding from the smallest graph to the largest touches each level once.
-    members = materialize(reduce(lambda coarse, fine: _relabel(fine, "leader", coarse), reversed(levels)))
-    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return join_hot_keys(members, components, ["leader"]).drop("leader")
+    return reduce(lambda coarse, fine: Lookup.store(relabel(fine.rows, "leader", coarse)), reversed(levels))
+
+
+def relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Replace the nodes in ``column`` of distinct ``rows`` by their leaders, where they have one."""
+    joined = leaders.renamed(column, "_replacement").join(rows, [column], spread_by=rows.columns)
+    return joined.withColumn(column, F.coalesce("_replacement", column)).select(*rows.columns)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
     """Give each node a ``leader`` nearby: step to the adjacent node with the lowest seeded hash, a few times over."""
     own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("node", "neighbor"))
-    leaders = steps = materialize(edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("leader")))
+    steps = Lookup.store(edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("leader")))
+    leaders = steps.rows
     for _ in range(JUMPS_PER_PASS):
-        leaders = _relabel(leaders, "leader", steps)
-    return materialize(leaders)
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.selectExpr(f"node AS {column}", "leader AS _replacement")
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_replacement", column))
-    return relabelled.select(*rows.columns)
+        leaders = relabel(leaders, "leader", steps)
+    return Lookup.store(leaders)
 
 
 def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,15 +4,109 @@ Every input table grows with the number of places, so none of these joins broadc
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from casecurve.scratch import materialize_counting, materialize_measuring
+from casecurve.session import shuffle_partitions
 
 SALT = "_salt"
 PARTNERS_PER_SALT = 1_000
-RAW_ROW_SALTS = 16
 BROADCAST_BYTES = 64 * 2**20
 
+# What a row and each of its fields take in a join's hash table, beyond the bytes of texts and nested values.
+_ROW_BYTES, _FIELD_BYTES = 32, 24
+_SLOTS_PER_TASK = 16
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table of measured size, with few rows per key, to which rows with hot keys can be joined."""
+
+    rows: DataFrame
+    count: int
+    n_bytes: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Self:
+        """For ``rows`` that are cheap to compute again, such as stored ones."""
+        return cls(rows, *rows.agg(*_size_of(rows)).first())
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> Self:
+        """Compute ``rows`` once, and measure them on the way to the shared folder."""
+        stored, size = materialize_measuring(rows, *_size_of(rows))
+        return cls(stored, *size)
+
+    def renamed(self, *names: str) -> "Lookup":
+        """The same table with other column names."""
+        return Lookup(self.rows.toDF(*names), self.count, self.n_bytes)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
+        """``join_splitting_hot_keys``, but if this table is small it is broadcast and the rows are not shuffled."""
+        if self.is_small:
+            return _join_null_safe(rows, F.broadcast(self.rows), keys, how)
+        return join_splitting_hot_keys(rows, self.rows, keys, how, spread_by)
+
+
+def join_splitting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)``, where null equals null and ``how`` is left, inner, semi or anti.
+
+    The rows' keys are counted first, and each hot one is dealt over as many tasks as its size calls for. Adaptive
+    execution would go by compressed size, and so overlook a row that was sent millions of times.
+
+    A hot key's rows are told apart by the columns ``spread_by``, or else by their position. Only rows that come
+    straight from files have the same position in every attempt of a task.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks)).alias("_slot")
+    hot_slots, n_hot = materialize_counting(_hot_slots(rows, slot, shares=2 * tasks))
+    if not n_hot:
+        return _join_null_safe(rows, lookup.hint("merge"), keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = side.select("*", slot).join(F.broadcast(hot_slots), "_slot", "left").fillna({"_salts": 1})
+        return with_salts.withColumn(SALT, salt).drop("_slot", "_salts")
+
+    ticket = F.xxhash64(*spread_by) if spread_by else F.xxhash64(F.monotonically_increasing_id())
+    dealt = salted(rows, F.pmod(ticket, "_salts"))
+    # Equal keys of different types would hash to different slots.
+    same_types = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
+    copied = salted(same_types, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return _join_null_safe(dealt, copied.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def _size_of(rows: DataFrame) -> tuple[Column, Column]:
+    """Aggregates for the number of ``rows`` and for the memory that they would take if broadcast."""
+    lengths = (
+        F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
+        for column in rows.schema
+        if not isinstance(column.dataType, NumericType)
+    )
+    overhead = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
+    return F.count("*"), F.zeroifnull(F.sum(sum(lengths, overhead)))
+
+
+def _hot_slots(rows: DataFrame, slot: Column, shares: int) -> DataFrame:
+    """The hash slots that hold more than one of ``shares`` equal parts of the rows, with the number of parts.
+
+    There are fewer such slots than shares, whatever the size of the data.
+    """
+    sizes = rows.groupBy(slot).count()
+    total = sizes.select(F.sum("count")).scalar()
+    return sizes.select("_slot", F.ceil(F.col("count") / total * shares).alias("_salts")).where("_salts > 1")
+
 
 def join_dimension(series: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``series``, with at most one row per key and day, to a ``dimension`` with one row per key.
@@ -56,23 +150,15 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys do not occur in ``unwanted``. Null equals null; repeats are kept."""
-    return _join_null_safe(rows, unwanted, keys, "anti")
+    return _join_null_safe(rows, unwanted.select(*keys), keys, "anti")
 
 
 def sift_raw_rows(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """The ``rows``, straight from files, whose keys are ``listed`` (``semi``) or are not (``anti``). Null equals null.
 
-    The list is measured first, so it should be stored. If it is small, the rows are not shuffled at all. Otherwise
-    they are dealt over several salts: adaptive execution finds skew by compressed size, and so overlooks a row that
-    was sent millions of times.
+    The list is measured first, so it should be stored.
     """
-    listed = listed.select(*keys)
-    (size,) = listed.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*keys)))))).first()
-    if size <= BROADCAST_BYTES:
-        return _join_null_safe(rows, F.broadcast(listed), keys, how)
-    dealt = rows.withColumn(SALT, (F.monotonically_increasing_id() % RAW_ROW_SALTS).cast("int"))
-    copied = listed.withColumn(SALT, F.explode(F.lit(list(range(RAW_ROW_SALTS)))))
-    return _join_null_safe(dealt, copied.hint("merge"), [*keys, SALT], how).drop(SALT)
+    return Lookup.measure(listed.select(*keys)).join(rows, keys, how)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -84,6 +170,7 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
-def _join_null_safe(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other = listed.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+def _join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    names = {key: f"_other_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(other.withColumnsRenamed(names), equal, how).drop(*names.values())

@@ -41,13 +41,17 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, which must not tie. Group keys must not be null."""
-    # Range boundaries come from a sample, so the pieces are stored before they are used twice.
-    pieces = materialize(rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()))
-    placed = _count_preceding(pieces, group, order, F.lit(1))
+    """Number each group's rows from 1 by ``order``, with ties in any order. Group keys must not be null."""
+    placed = _count_preceding(ordered_pieces(rows, [*group, *order]), group, order, F.lit(1))
     return placed.select(*rows.columns, (F.col("_preceding") + 1).alias(name))
 
 
+def ordered_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_piece``, which rises with ``order`` and cuts the rows into parts of about one task's size."""
+    # Range boundaries come from a sample, so the pieces are stored before they are used twice.
+    return materialize(rows.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id()))
+
+
 def _count_preceding(pieces: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add the summed weight of a group's earlier rows and of all its rows. ``_piece`` rises with ``order``."""
     earlier = (Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.folders import TemporaryFolder
@@ -53,11 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column, path: str | None = None) -> tuple[DataFrame, list]:
+    """``materialize``, at ``path`` if given, and take ``aggregates`` over all rows in the same Spark job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(f"total_{i}") for i, total in enumerate(aggregates)))
+    stored = write_and_read(observed, path or scratch_path(rows.sparkSession, "rows"))
+    return stored, list(observation.get.values())
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
     """``materialize``, at ``path`` if given, and count in the same Spark job the rows that meet a SQL condition."""
-    observation = Observation()
-    counted = rows.observe(observation, F.count_if(F.expr(condition)).alias("rows"))
-    return write_and_read(counted, path or scratch_path(rows.sparkSession, "rows")), observation.get["rows"]
+    stored, (count,) = materialize_measuring(rows, F.count_if(F.expr(condition)), path=path)
+    return stored, count
 
 
 @contextmanager

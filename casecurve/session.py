@@ -35,3 +35,8 @@ def build_session(
     if hive:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,9 @@ from collections import defaultdict, deque
 from itertools import pairwise
 from random import Random
 
+import pytest
+
+from casecurve.operators import joins
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
 from tests.support import assert_rows, frame, settings
 
@@ -47,7 +50,9 @@ def test_chains_of_any_length_reach_their_root_and_loops_none():
     assert_rows(resolved, [(node, *follow(node)) for node in links])
 
 
-def test_components_of_a_long_path_a_star_and_scattered_edges():
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 20_000])
+def test_components_of_a_long_path_a_star_and_scattered_edges(monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chance = Random(5)
     nodes = chance.sample(range(1_000), 1_000)
     edges = [*pairwise(nodes[:400]), *((nodes[400], leaf) for leaf in nodes[401:750])]

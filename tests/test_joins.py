@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from casecurve.operators import joins
-from casecurve.operators.joins import SALT, join_fanning_out, join_hot_keys, sift_raw_rows, unseen_rows, without_keys
+from casecurve.operators.joins import (
+    SALT,
+    Lookup,
+    join_fanning_out,
+    join_hot_keys,
+    sift_raw_rows,
+    unseen_rows,
+    without_keys,
+)
 from casecurve.operators.ranking import BAND_BITS, greatest_row, number_rows, value_positions
 from tests.support import assert_rows, frame, plan_of, settings
 
@@ -63,6 +71,28 @@ def test_copies_of_one_row_are_spread_when_the_list_is_too_large_to_broadcast(mo
     assert max(rows for _, rows in tasks) <= 400
 
 
+@pytest.mark.parametrize("n_tasks", [16, 64, 256])
+def test_largest_task_keeps_shrinking_although_one_key_has_a_third_of_the_rows(spark, monkeypatch, n_tasks):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with settings({"spark.sql.shuffle.partitions": str(n_tasks), "spark.sql.adaptive.enabled": "false"}):
+        sifted = sift_raw_rows(rows, spark.range(90_000).selectExpr("int(id) AS key"), ["key"], "semi")
+        sizes = [size for _, size in sifted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) <= 3.5 * 90_000 / n_tasks
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_lookup_adds_its_columns_to_hot_null_and_unknown_keys(monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows = list(enumerate(["hot"] * 50 + [None] * 30 + ["cold", "unknown"]))
+    values = {"hot": 1, None: 2, "cold": 3, "unused": 4}
+    lookup = Lookup.store(frame("key string, value int", values.items()))
+    joined = lookup.join(frame("id int, key string", rows), ["key"], spread_by=["id"])
+    assert (lookup.count, lookup.is_small) == (4, limit > 0)
+    assert_rows(joined, [(number, key, values.get(key)) for number, key in rows])
+
+
 def test_unseen_rows_equal_a_set_difference():
     rows, seen = [(1, None), (1, None), (2, None), (None, None), (3, 3), (3, 3)], [(2, None), (None, None), (9, 9)]
     assert_rows(unseen_rows(frame("a int, b int", rows), frame("a int, b int", seen)), set(rows) - set(seen))
