@@ -112,11 +112,14 @@ def spanning_links(rows: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     return buckets.mapInArrow(partial(_link_buckets, radius=settings.max_distance), "node bigint, neighbor bigint")
 
 
-def _deal(rows: DataFrame, masks: Iterable[int], n_parts: int) -> DataFrame:
+def _deal(rows: DataFrame, masks: Sequence[int], n_parts: int) -> DataFrame:
     """Put each fingerprint into one bucket per part of the bits that its ``mask`` leaves open."""
     table = json.dumps({mask: _finer_masks(mask, n_parts) for mask in masks})
     finer = F.from_json(F.lit(table), "map<string, array<bigint>>")
     dealt = rows.select("fingerprint", F.explode(finer[F.col("mask").cast("string")]).alias("mask"))
+    if len(masks) > 1:
+        # Different masks can be refined into the same one, and no split would ever separate the repeats.
+        dealt = dealt.distinct()
     return dealt.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
