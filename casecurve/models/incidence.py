@@ -1,29 +1,56 @@
 """New cases as they probably happened, as opposed to how they were reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.plans.counts import not_null, site_totals
 from casecurve.plans.metrics import SITE_SERIES
 
+# A rise catches up on a standstill if it exceeds the pace of the reports after it by this factor and margin.
+CATCH_UP_FACTOR = 1.5
+CATCH_UP_MARGIN = 5
+PACE_ROWS = 7
+
 
 def cleaned_new_cases(reports: DataFrame) -> DataFrame:
     """New ``cases`` per county and day, without the artefacts of reporting.
 
     This works site by site, so that a site's missing day is no fall in its county. A running median of five
-    totals removes jumps of a day or two, and the rise after a gap is spread evenly over the gap.
+    totals removes jumps of a day or two. The rise after a gap is spread evenly over the gap, and a total that
+    froze and then caught up counts as a gap.
     """
     around = F.array(*(F.lag("confirmed", rows).over(SITE_SERIES.window) for rows in (-2, -1, 1, 2)), "confirmed")
     known = F.count("*").over(SITE_SERIES.window.rowsBetween(-2, 2))
-    span = F.coalesce(F.datediff("report_date", SITE_SERIES.previous("report_date")), F.lit(1))
     return (
         site_totals(not_null(reports, "confirmed"))
         # Near the ends of a series some of the five are null, and sort last.
         .withColumn("total", F.get(F.sort_array(around, asc=False), F.shiftright(known - 1, 1).cast("int")))
-        .select(*COUNTY_DAY, span.alias("span"), (SITE_SERIES.change("total") / span).alias("cases"))
+        .transform(_without_frozen_days)
+        .transform(_with_rises)
+        .select(*COUNTY_DAY, "span", (F.col("rise") / F.col("span")).alias("cases"))
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .groupBy(*COUNTY, F.date_sub("report_date", "back").alias("report_date"))
         # Summed as whole ten-thousandths, the result is the same in whatever order the sites are added.
         .agg((F.sum(F.rint(F.col("cases") * 10_000)) / 10_000).alias("cases"))
     )
+
+
+def _with_rises(totals: DataFrame) -> DataFrame:
+    """Add each total's ``rise`` over the one before, and the ``span`` of days between them."""
+    span = F.coalesce(F.datediff("report_date", SITE_SERIES.previous("report_date")), F.lit(1))
+    return totals.withColumns({"rise": SITE_SERIES.change("total"), "span": span})
+
+
+def _without_frozen_days(totals: DataFrame) -> DataFrame:
+    """Drop the days on which a total stood still only to catch up later. A true lull ends at an ordinary pace."""
+    daily = F.col("rise") / F.col("span")
+    pace = F.greatest(F.avg(daily).over(SITE_SERIES.window.rowsBetween(1, PACE_ROWS)), F.lit(0))
+    catches_up = F.when(F.col("rise") != 0, daily > CATCH_UP_FACTOR * pace + CATCH_UP_MARGIN)
+    backwards = Window.partitionBy(*SITE_SERIES.keys).orderBy(F.desc("report_date"))
+    return (
+        _with_rises(totals)
+        .withColumns({"standing": F.col("total") == SITE_SERIES.previous("total"), "catches_up": catches_up})
+        .withColumn("frozen", F.col("standing") & F.last("catches_up", ignorenulls=True).over(backwards))
+        .where("frozen IS NOT TRUE")
+    )

@@ -32,8 +32,10 @@ def serial_interval(mean: float = 4.7, deviation: float = 2.9, days: int = 14) -
 def estimate_reproduction(new_cases: DataFrame, interval: Sequence[float], min_cases: int = MIN_CASES) -> DataFrame:
     """Per county and week, the posterior mean of the ``reproduction_number`` and its standard ``deviation``.
 
-    A week needs ``min_cases``, and a figure for each of its days and of the ``interval`` days before. Days on
-    which corrections outweigh new cases count as 0.
+    Every week has a row. Where no estimate can be trusted both are null, and the ``reason`` says why:
+    ``short_history`` without a figure for each of its days and of the ``interval`` days before, ``few_cases``
+    under ``min_cases``, and ``few_sources`` if under ``min_cases`` could have caused them, as when an outbreak is
+    brought in from elsewhere. Days on which corrections outweigh new cases count as 0.
     """
     days = COUNTY_SERIES.window
     expected = sum(weight * F.lag("cases", back).over(days) for back, weight in enumerate(interval, 1))
@@ -45,12 +47,18 @@ def estimate_reproduction(new_cases: DataFrame, interval: Sequence[float], min_c
         .agg(F.count("expected").alias("days"), F.sum("cases").alias("new_cases"), F.sum("expected").alias("expected"))
     )
     shape, rate = PRIOR_SHAPE + F.col("new_cases"), 1 / PRIOR_SCALE + F.col("expected")
-    return weeks.where((F.col("days") == 7) & (F.col("new_cases") >= min_cases)).select(
+    reason = (
+        F.when(F.col("days") < 7, "short_history")
+        .when(F.col("new_cases") < min_cases, "few_cases")
+        .when(F.col("expected") < min_cases, "few_sources")
+    )
+    return weeks.select(
         *COUNTY,
         "week_start",
         "new_cases",
-        (shape / rate).alias("reproduction_number"),
-        (F.sqrt(shape) / rate).alias("deviation"),
+        F.when(reason.isNull(), shape / rate).alias("reproduction_number"),
+        F.when(reason.isNull(), F.sqrt(shape) / rate).alias("deviation"),
+        reason.alias("reason"),
     )
 
 

@@ -14,7 +14,8 @@ from casecurve.plans.rollups import monthly_cases
 from casecurve.scratch import materialize
 from casecurve.sources.tables import Tables
 
-MAX_ITERATIONS = 100
+# Far more than convergence takes. A fit that uses them all is an error, not a result.
+MAX_ITERATIONS = 1_000
 
 # Clustering ends once no centre moves by more than this share of a county's cases.
 TOLERANCE = 0.002
@@ -50,7 +51,10 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     else:
         vectors = VectorAssembler(inputCols=shares, outputCol="features").transform(shapes)
         k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
-        assigned = k_means.fit(vectors).transform(vectors)
+        model = k_means.fit(vectors)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"The clusters were still moving after {MAX_ITERATIONS} passes")
+        assigned = model.transform(vectors)
     # The model's centres are one step behind the final assignment. There is one mean per cluster to broadcast.
     means = assigned.groupBy("cluster_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in shares))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
