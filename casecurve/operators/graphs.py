@@ -8,14 +8,19 @@ short and a lost executor costs only the pass that was under way.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.operators.joins import Lookup, unseen_rows
+from casecurve.operators.joins import SALT, Lookup
 from casecurve.scratch import materialize, materialize_counting, scratch_path
+from casecurve.session import shuffle_partitions
 
 # Further joins to a stored table cost less than further passes.
 JUMPS_PER_PASS = 3
+HOPS_PER_PASS = 8
+
+EDGES_PER_SALT = 100_000
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -100,16 +105,51 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
 def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``hops`` for every node that ``undirected`` edges connect to one of the ``sources``.
 
-    This is a breadth-first search with one pass per hop. In an undirected graph a step from the frontier
-    can only lead back to the last two levels, so earlier levels are not read again until the end.
+    This is a breadth-first search that takes several hops for each write. The edges are shuffled and sorted once,
+    and stay on the executors' disks; a lost part is rebuilt from their stored copy. In an undirected graph a pass
+    can only lead back into the two passes before it, so earlier ones are not read again until the end.
     """
     spark, edges = edges.sparkSession, materialize(edges)
+    degrees = edges.groupBy("node").agg(F.ceil(F.count("*") / EDGES_PER_SALT).alias("_salts"))
+    hubs = Lookup.store(degrees.where("_salts > 1"))
+    links = (
+        _salted(edges, hubs, F.pmod(F.xxhash64("neighbor"), "_salts"))
+        .repartition(shuffle_partitions(spark), "node", SALT)
+        .sortWithinPartitions("node", SALT)
+        .persist(StorageLevel.DISK_ONLY)
+    )
     folder = scratch_path(spark, "levels")
-    frontier = sources.select("node").distinct()
-    level_before = frontier.limit(0)
-    for hops in count():
-        frontier, size = materialize_counting(frontier, path=f"{folder}/hops={hops}")
-        if not size:
-            return spark.read.parquet(folder).withColumn("hops", F.col("hops").cast("int"))
-        stepped = edges.join(frontier, "node", "semi").selectExpr("neighbor AS node")
-        frontier, level_before = unseen_rows(stepped, frontier.union(level_before)), frontier
+    reached, recent = sources.select("node", F.lit(0).alias("hops")).distinct(), []
+    try:
+        for depth in count(0, HOPS_PER_PASS):
+            reached, n_outermost = materialize_counting(reached, f"hops = {depth}", path=f"{folder}/{depth}")
+            if not n_outermost:
+                return spark.read.parquet(f"{folder}/*")
+            recent = [*recent[-1:], reached]
+            reached = reached.where(F.col("hops") == depth)
+            for hops in range(depth + 1, depth + HOPS_PER_PASS + 1):
+                reached = _widen(reached, hops, links, hubs)
+            reached = _nearest(reduce(DataFrame.union, recent, reached)).where(F.col("hops") > depth)
+    finally:
+        links.unpersist()
+
+
+def _widen(reached: DataFrame, hops: int, links: DataFrame, hubs: Lookup) -> DataFrame:
+    """Add at ``hops`` the new neighbours of the nodes ``reached``. These are used once, so plans grow only linearly."""
+    probes = _salted(reached, hubs, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    onward = F.struct(F.when(F.col("hops") == hops - 1, F.col("neighbor")).alias("node"), F.lit(hops).alias("hops"))
+    joined = probes.join(links.hint("merge"), ["node", SALT], "left")
+    return _nearest(joined.select(F.inline(F.array(F.struct("node", "hops"), onward))).where("node IS NOT NULL"))
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _salted(rows: DataFrame, hubs: Lookup, salt: Column) -> DataFrame:
+    """Add the ``salt``, an expression in the number of ``_salts`` over which the edges of a row's node are dealt."""
+    if hubs.count:
+        rows = hubs.join(rows, ["node"], spread_by=rows.columns).fillna({"_salts": 1})
+    else:
+        rows = rows.withColumn("_salts", F.lit(1).cast("bigint"))
+    return rows.withColumn(SALT, salt).drop("_salts")

@@ -6,16 +6,21 @@ a match.
 """
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.operators.joins import join_hot_keys
+from casecurve.operators.joins import Lookup, join_hot_keys
+from casecurve.scratch import materialize
 
 MAX_EDITS = 2
 _CHUNKS = 8
 
+# A bucket with more texts than this on both sides is split again. Otherwise its pairs are linear in its size.
+CROWDED_FROM = 16
+
 
 def join_on_substring(
     texts: DataFrame, text: Column, fragments: DataFrame, fragment: str, keys: Sequence[str]
@@ -46,39 +51,89 @@ def join_within_two_edits(
     pair of chunks, and of the name under each such move, gives a fixed number of keys per text of any
     length. Only texts that agree in about three quarters of their characters are ever compared.
     """
-    probes = _chunk_signatures(names, name, keys, list(product((-1, 0, 1), repeat=MAX_EDITS)))
-    index = _chunk_signatures(candidates, candidate, keys, [(0, 0)])
-    # Spark's size estimates ignore that both sides were exploded, so they must not decide on a broadcast.
-    pairs = probes.join(index.hint("merge"), [*keys, "_signature"]).select(*keys, name, candidate).distinct()
-    return pairs.withColumn("distance", F.levenshtein(name, candidate)).where(F.col("distance") <= MAX_EDITS)
+    pairs = candidate_pairs(names, name, candidates, candidate, keys)
+    return pairs.withColumn("distance", F.levenshtein(name, candidate, MAX_EDITS)).where("distance >= 0").distinct()
 
 
-def _chunk_signatures(
-    rows: DataFrame, text: str, keys: Sequence[str], growths: Sequence[tuple[int, int]]
+def candidate_pairs(
+    names: DataFrame, name: str, candidates: DataFrame, candidate: str, keys: Sequence[str]
 ) -> DataFrame:
-    """One hash per text, pair of left-out chunks, and guess at how much each of the two has grown."""
-    guesses = F.array(*(F.struct(F.lit(a).alias("_growth_a"), F.lit(b).alias("_growth_b")) for a, b in growths))
+    """The pairs that ``join_within_two_edits`` compares, some of them several times.
+
+    Texts that share a long beginning or ending crowd into the same buckets. All edits between two texts of a bucket
+    lie in the chunks that it left out, so a crowded one is dealt again by those chunks alone, until none is crowded.
+    """
+    sides = (
+        rows.select(*keys, F.col(text).alias("_text"), F.lit(is_name).alias("_is_name"))
+        for rows, text, is_name in ((names, name, True), (candidates, candidate, False))
+    )
+    texts = reduce(DataFrame.union, sides).dropna()
+    pending, pairs = texts.withColumns({"_bucket": F.xxhash64(*keys), "_open": F.col("_text")}), []
+    while pending is not None:
+        dealt = _deal_by_chunks(materialize(pending.distinct()))
+        crowded = Lookup.store(_crowded_buckets(dealt))
+        settled = crowded.join(dealt, ["_bucket"], "anti", spread_by=["_text"])
+        probes, index = (
+            settled.where(F.col("_is_name") == is_name).select(*keys, "_bucket", F.col("_text").alias(text))
+            for text, is_name in ((name, True), (candidate, False))
+        )
+        # Spark's size estimates ignore that both sides were exploded, so they must not decide on a broadcast.
+        pairs.append(probes.join(index.hint("merge"), [*keys, "_bucket"]).select(*keys, name, candidate))
+        pending = _reopened(crowded.join(dealt, ["_bucket"], "inner", spread_by=["_text"])) if crowded.count else None
+    return reduce(DataFrame.union, pairs)
+
+
+def _deal_by_chunks(texts: DataFrame) -> DataFrame:
+    """One row per text, pair of left-out chunks of its ``_open`` part, and guess at how much each has grown.
+
+    ``_bucket`` then covers the other six chunks too, and the two that were left out are what is still ``_open``.
+    """
+
+    def guesses(*growths: tuple[int, int]) -> Column:
+        return F.array(*(F.struct(F.lit(a).alias("_growth_a"), F.lit(b).alias("_growth_b")) for a, b in growths))
+
     chunk_a, chunk_b = F.col("_chunk_a"), F.col("_chunk_b")
     middle_shift, tail_shift = F.col("_growth_a"), F.col("_growth_a") + F.col("_growth_b")
-    original_length = F.length(text) - tail_shift
-
-    def chunks(first: Column | int, end: Column | int, shift: Column | int) -> Column:
-        start, stop = (F.floor(original_length * chunk / _CHUNKS).cast("int") for chunk in (first, end))
-        return F.substr(text, start + shift + 1, stop - start)
-
-    signature = F.xxhash64(
-        original_length,
-        chunk_a,
-        chunk_b,
-        chunks(0, chunk_a, 0),
-        chunks(chunk_a + 1, chunk_b, middle_shift),
-        chunks(chunk_b + 1, _CHUNKS, tail_shift),
-    )
+    original_length = F.length("_open") - tail_shift
+    bounds = [(0, 0), (chunk_a, 0), (chunk_a + 1, middle_shift), (chunk_b, middle_shift), (chunk_b + 1, tail_shift)]
+    cuts = [F.floor(original_length * chunk / _CHUNKS).cast("int") + shift for chunk, shift in bounds]
+    spans = pairwise([*cuts, F.length("_open")])
+    head, left_out_a, middle, left_out_b, tail = (F.substr("_open", start + 1, end - start) for start, end in spans)
+    growths = F.when(F.col("_is_name"), guesses(*product((-1, 0, 1), repeat=MAX_EDITS))).otherwise(guesses((0, 0)))
+    bucket = F.xxhash64("_bucket", original_length, chunk_a, chunk_b, head, middle, tail)
     return (
-        rows.select(*keys, text)
-        .distinct()
-        .select("*", F.inline(guesses))
+        texts.select("*", F.inline(growths))
         .withColumn("_chunk_b", F.explode(F.sequence(F.lit(1), F.lit(_CHUNKS - 1))))
         .withColumn("_chunk_a", F.explode(F.sequence(F.lit(0), chunk_b - 1)))
-        .select(*keys, text, signature.alias("_signature"))
+        .withColumns({"_bucket": bucket, "_open": F.concat(left_out_a, left_out_b)})
+        .select(*texts.columns)
+    )
+
+
+def _crowded_buckets(dealt: DataFrame) -> DataFrame:
+    """The buckets to split, each with the numbers of leading and final characters that all its open parts share.
+
+    Where the candidates have no more characters open than edits are allowed, a split could rule nothing out.
+    """
+    is_name, forwards, backwards = F.col("_is_name"), F.col("_open"), F.reverse("_open")
+    crowded = (
+        (F.count_if(is_name) > CROWDED_FROM * 3**MAX_EDITS)
+        & (F.count_if(~is_name) > CROWDED_FROM)
+        & (F.max(F.when(~is_name, F.length("_open"))) > MAX_EDITS)
     )
+    buckets = Lookup.store(dealt.groupBy("_bucket").agg(crowded.alias("crowded")).where("crowded").drop("crowded"))
+    members = buckets.join(dealt, ["_bucket"], "semi", spread_by=["_text"]) if buckets.count else dealt.limit(0)
+    shared_ends = (_shared_length(forwards).alias("_head"), _shared_length(backwards).alias("_tail"))
+    return members.groupBy("_bucket").agg(*shared_ends)
+
+
+def _shared_length(text: Column) -> Column:
+    """An aggregate for the length of the beginning that all texts share: that of the first and the last in order."""
+    same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b) & (a != ""))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
+def _reopened(members: DataFrame) -> DataFrame:
+    """Cut from open parts what a whole bucket shares at either end, which changes no edit distance within it."""
+    inner = F.substr("_open", F.col("_head") + 1, F.length("_open") - F.col("_head") - F.col("_tail"))
+    return members.withColumn("_open", inner).drop("_head", "_tail")

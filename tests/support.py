@@ -1,5 +1,7 @@
 """Helpers for building small inputs and for comparing results."""
 
+import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
@@ -11,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casecurve.sources.schemas import SCHEMAS
@@ -88,10 +90,37 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, tables: Tables) -> None:
-    """Require the columns and the rows that DuckDB gives for a statement."""
+    """Require the columns, types and rows that DuckDB gives for a statement, which must give some rows."""
     expected = run_sql(statement, tables)
-    assert actual.columns == expected.columns, f"found {actual.columns} where {expected.columns} were expected"
-    assert_rows(actual, expected.fetchall())
+    schema = from_arrow_schema(pa.table(expected.limit(0)).schema, prefer_timestamp_ntz=True)
+    columns = [(column.name, column.dataType.simpleString()) for column in schema]
+    assert actual.dtypes == columns, f"found {actual.dtypes} where {columns} were expected"
+    rows = expected.fetchall()
+    assert rows, "the statement gives no rows to compare with"
+    assert_rows(actual, rows)
+
+
+@contextmanager
+def measured_work(folder: Path) -> Iterator[Counter]:
+    """Count the ``shuffled_rows`` of the Spark jobs in a ``with`` block, from an event log written to ``folder``."""
+    spark, work = SparkSession.active(), Counter()
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), options, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            work["shuffled_rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:

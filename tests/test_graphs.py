@@ -6,9 +6,9 @@ from random import Random
 
 import pytest
 
-from casecurve.operators import joins
+from casecurve.operators import graphs, joins
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, measured_work, settings
 
 
 def distances_from(sources, edges):
@@ -65,9 +65,20 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(monkeypatch, broad
     assert_rows(connected_components(frame("node int", zip(nodes)), edge_frame(edges)), expected.values())
 
 
-def test_hop_distances_take_the_nearest_source():
+def test_hop_distances_take_the_nearest_source_and_pass_through_a_split_hub(monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_SALT", 10)
     edges = [*pairwise(range(30)), (3, 9), (12, 10), (40, 41), *((20, leaf) for leaf in range(100, 200))]
     sources = [0, 0, 14, 77]
     with settings({"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         found = hop_distances(frame("node int", zip(sources)), edge_frame(edges))
     assert_rows(found, distances_from(sources, edges).items())
+
+
+def test_a_long_path_takes_few_writes_and_shuffles_the_edges_once(tmp_path):
+    elsewhere = [(node, other) for node in range(1_000, 1_200) for other in range(1_000, 1_200) if node != other]
+    path = [*pairwise(range(301)), *pairwise(range(300, -1, -1))]
+    with measured_work(tmp_path) as work:
+        found = hop_distances(frame("node int", [(0,)]), frame("node int, neighbor int", path + elsewhere))
+    assert_rows(found, [(node, node) for node in range(301)])
+    assert len({file.rsplit("/", 1)[0] for file in found.inputFiles()}) <= 40
+    assert len(elsewhere) <= work["shuffled_rows"] < 1.5 * len(elsewhere)
