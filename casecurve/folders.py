@@ -35,6 +35,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return _relative(matches[len(matches) - 1], pattern) if matches else None
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes in each file that matches a glob pattern."""
+        return [match.getLen() for match in self._fs.globStatus(self._child(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._child(name))) as stream:
@@ -62,12 +66,23 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A newly made, uniquely named folder under ``parent`` that goes when the application ends."""
+class NewFolder(Folder):
+    """A uniquely named folder that this run makes under ``parent``. Only from such a folder is anything removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}")
         self._fs.mkdirs(self._root)
+
+    def remove_part(self, name: str) -> None:
+        """Remove one of the folder's files or subfolders."""
+        self._fs.delete(self._child(name), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A ``NewFolder`` that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent, purpose)
         self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
 from casecurve.functions.dates import month_start
 from casecurve.operators.day_blocks import daily_series
-from casecurve.operators.joins import sift_raw_rows
+from casecurve.operators.joins import Lookup
 from casecurve.operators.ranking import greatest_row
 from casecurve.plans.counts import dated_reports, home_reports, not_null
 from casecurve.plans.metrics import rate_trend
@@ -29,6 +29,15 @@ def revisions_in_force(revisions: DataFrame) -> DataFrame:
     return greatest_row(revisions, REPORT_KEY, ["revised_at", "revision_id", "withdrawn", *COUNTS])
 
 
+def revisions_table(spark: SparkSession, path: str) -> DatedTable:
+    """The stored ``revisions_in_force`` in ``path``, which need not exist yet."""
+    fields = (
+        f"report_date date, {SOURCE_FIELDS}, revision_id bigint, revised_at timestamp_ntz, "
+        f"{COUNT_FIELDS}, withdrawn boolean"
+    )
+    return DatedTable(spark, path, fields, key=REPORT_KEY)
+
+
 def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
     """Apply the revisions in force to a table of reports, as one change to the months that they touch.
 
@@ -37,9 +46,29 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
     """
     with staged(revisions_in_force(revisions)) as current:
         touched = table.partitions_of(current)
-        kept = sift_raw_rows(table.read(touched), current, REPORT_KEY, "anti")
-        revised = current.where(~F.col("withdrawn")).withColumn("revised", F.lit(True))
-        table.replace(touched, kept.union(revised.select(*kept.columns)), regroup=False)
+        revised_keys = Lookup.measure(current.select(*REPORT_KEY))
+        kept = revised_keys.join(table.read(touched), REPORT_KEY, "anti")
+        revised = current.where(~F.col("withdrawn")).withColumns({"revised": F.lit(True), "month": month_start()})
+        merged = kept.union(revised.hint("rebalance", "month").select(*kept.columns))
+        # Rows that were not shuffled for the join are still grouped by month, as their files were.
+        table.replace(touched, merged, regroup=not revised_keys.is_small)
+
+
+def load_changed_months(table: DatedTable, reports: DataFrame) -> None:
+    """Make a table hold the dated ``reports``, unrevised, in each month whose reports differ from the last load's.
+
+    A month is known by the number of its rows and the sum of their hashes, which takes a scan but no shuffle of rows.
+    Added, rewritten and removed reports are all noticed, whatever files they are in and whenever they say they came.
+    """
+    rows = dated_reports(reports).select(*REPORT_KEY, *COUNTS)
+    # A hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    months = rows.groupBy(month_start()).agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).collect()
+    marks, loaded = {table.partition_of(month): f"{count}:{total}" for month, count, total in months}, table.marks()
+    changed = {month for month in {*marks, *loaded, *table.partitions()} if marks.get(month) != loaded.get(month)}
+    if changed:
+        wanted = month_start().isin([month for month, _, _ in months if table.partition_of(month) in changed])
+        table.replace(changed, rows.where(wanted).withColumn("revised", F.lit(False)), marks=marks)
 
 
 def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -68,12 +97,12 @@ def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def corrected_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One row per source and date: its revision in force if it has one, and otherwise its newest version.
+def corrected_reports(dated: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One row per source and date: its revision in force if it has one, and otherwise its newest ``dated`` report.
 
     Withdrawn reports are left out. Revisions simply outrank reports in one aggregation, so no join is needed.
     """
-    sent = dated_reports(reports).withColumn("withdrawn", F.lit(False))
+    sent = dated.withColumn("withdrawn", F.lit(False))
     versions = sent.unionByName(revisions, allowMissingColumns=True)
     best = greatest_row(versions, REPORT_KEY, ["revised_at", "revision_id", "last_update", *COUNTS, "withdrawn"])
     return best.where(~F.col("withdrawn")).select(*REPORT_KEY, *COUNTS)
@@ -86,11 +115,10 @@ def latest_report_versions(spark: SparkSession, location: str, output: str | Non
 
 
 def report_revisions_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge corrections and withdrawals into the stored reports, which the first run loads."""
+    """Merge corrections and withdrawals into the stored reports, after loading the months that have changed."""
     tables = Tables(spark, location)
     table = DatedTable(spark, output or scratch_path(spark, "revised_reports"), REVISED_REPORT_FIELDS)
-    unrevised = dated_reports(tables.reports).withColumn("revised", F.lit(False))
-    table.append(unrevised, change_id="first-load", regroup=False)
+    load_changed_months(table, tables.reports)
     merge_revisions(table, tables.revisions)
     return table.read()
 
@@ -104,6 +132,6 @@ def revision_impact(spark: SparkSession, location: str) -> DataFrame:
 def corrected_county_metrics(spark: SparkSession, location: str) -> DataFrame:
     """County rates, changes and moving averages with resent rows counted once and all revisions applied."""
     tables = Tables(spark, location)
-    reports = not_null(home_reports(corrected_reports(tables.reports, tables.revisions)), *COUNTY)
+    reports = not_null(home_reports(corrected_reports(dated_reports(tables.reports), tables.revisions)), *COUNTY)
     totals = daily_series(reports, COUNTY, ["confirmed"]).withColumnRenamed("confirmed", "total")
     return rate_trend(totals, county_populations(tables.census, tables.labels))

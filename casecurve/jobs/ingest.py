@@ -79,7 +79,10 @@ class DeliveryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        report_fields = f"file_id bigint, file_name string, report_date date, {SOURCE_FIELDS}, {COUNT_FIELDS}"
+        report_fields = (
+            f"file_id bigint, file_name string, report_date date, {SOURCE_FIELDS}, {COUNT_FIELDS}, "
+            "last_update timestamp_ntz"
+        )
         quarantine_fields = f"{_DELIVERY_FIELDS}, line_number int, line string, reason string"
         self.reports = DatedTable(spark, f"{path}/reports", report_fields, by_day=True)
         self.quarantine = DatedTable(spark, f"{path}/quarantine", quarantine_fields, date_column="received_at")
@@ -98,7 +101,8 @@ class DeliveryStore:
         ):
             good = F.col("reason").isNull()
             superseded = _with_name_date(fresh).where(F.col("report_date").isNotNull())
-            self.reports.exchange(superseded, ["file_name"], parsed.where(good))
+            reports = parsed.where(good).withColumn("last_update", F.col("received_at"))
+            self.reports.exchange(superseded, ["file_name"], reports)
             self.quarantine.exchange(fresh, ["file_id"], parsed.where(~good))
             self.ledger.append(fresh)
 
@@ -117,7 +121,7 @@ def report_files_ingest(spark: SparkSession, location: str, output: str | None =
     """Load the delivered CSV files; returns the stored report rows."""
     store = DeliveryStore(spark, output or scratch_path(spark, "deliveries"))
     store.load(Tables(spark, location).deliveries)
-    return store.reports.read().drop("file_name")
+    return store.reports.read().drop("file_name", "last_update")
 
 
 def metrics_with_deliveries(spark: SparkSession, location: str) -> DataFrame:

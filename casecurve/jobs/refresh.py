@@ -1,16 +1,16 @@
 """Keep stored metrics right when reports come late, without rebuilding their history."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
-from casecurve.functions.dates import arrived_between, is_late, month_start
+from casecurve.functions.dates import Period, arrived_between, is_late, month_start
+from casecurve.operators.joins import Lookup, sift_raw_rows, unseen_rows
 from casecurve.operators.series import AVERAGE_ROWS
-from casecurve.plans.counts import county_totals, dated_reports
+from casecurve.plans.counts import county_reports, county_totals, daily_sums, dated_reports
 from casecurve.plans.metrics import COUNTY_SERIES, case_trend, rate_trend
 from casecurve.plans.population import county_populations
 from casecurve.scratch import materialize, scratch_path, staged
@@ -26,61 +26,99 @@ CASE_TREND_FIELDS = f"{COUNTY_DAY_FIELDS}, total bigint, change bigint, moving_a
 WEEKLY_LOADS = (datetime(2021, 4, 1), datetime(2021, 4, 8))
 BACKFILL_MONTH = date(2020, 7, 1)
 
+# For all but new and long silent counties, the rows that an average reaches back to lie within this many days.
+LEAD_IN_DAYS = 12
+
+
+def rate_trend_table(spark: SparkSession, path: str) -> DatedTable:
+    """The stored ``rate_trend`` in ``path``, which need not exist yet."""
+    return DatedTable(spark, path, RATE_TREND_FIELDS, key=COUNTY_DAY)
+
 
 def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataFrame, load_id: str) -> None:
-    """Add a load of new ``reports`` to a stored ``rate_trend``. Load ids must rise; a repeated one is skipped.
+    """Add a load of new ``reports`` to a ``rate_trend_table``. Load ids must rise; a repeated one is skipped.
 
-    Totals add up, so earlier reports are never read again. A row's average depends on its own total and the
-    eight before it. A new total therefore changes its own row and the next eight, and only those are
-    upserted. After a change to ``populations``, start a new table.
+    Totals add up, so earlier reports are never read again. After a change to ``populations``, start a new table.
     """
     if table.has_applied(load_id):
         return
-    months = table.partitions()
-    if not months:
+    if not table.partitions():
+        table.append(rate_trend(county_totals(reports), populations), load_id)
+        return
+    with staged(county_totals(reports).join(populations, list(COUNTY), "semi")) as arrived:
+        stored = table.read_matching(arrived, COUNTY_DAY).select(*arrived.columns)
+        _restate(table, daily_sums(stored.union(arrived), ["total"]), populations, load_id)
+
+
+def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
+    """Bring a ``rate_trend_table`` up to date with all ``reports`` that arrived before ``until``.
+
+    Each load is named by its end, so the table itself knows where the next begins. A load sums anew every
+    county-day with a report from after that, or with a report that has no arrival time and so may be new. Only
+    totals that differ from the stored ones have any effect, so repeating a load counts nothing twice.
+    """
+    since = datetime.fromisoformat(table.last_change_id() or datetime.min.isoformat())
+    # A load that reaches no further than the last one has no id of its own, but may still bring unstamped reports.
+    load_id = until.isoformat() if until > since else None
+    reports = reports.where(arrived_between(None, max(since, until)))
+    if not table.partitions():
         table.append(rate_trend(county_totals(reports), populations), load_id)
         return
-    with staged(county_totals(reports)) as arrived:
-        # The month before the first arrived one holds those eight rows for all but new and long silent counties.
-        lead_in = max(bisect_left(months, min(table.partitions_of(arrived), default=months[-1])) - 1, 0)
-        counties = arrived.select(*COUNTY).distinct()
-        with staged(_short_of_rows(counties, table.read([months[lead_in]]))) as sparse:
-            recent = table.read(months[lead_in:]).join(counties, list(COUNTY), "semi")
-            older = table.read(months[:lead_in]).join(sparse, list(COUNTY), "semi")
-            table.upsert(_affected_rows(recent.union(older), arrived, populations), COUNTY_DAY, load_id)
+    known = county_reports(reports).withColumnRenamed("confirmed", "total")
+    maybe_new = known.where(F.isnull("last_update") | arrived_between(since, None)).select(*COUNTY_DAY).distinct()
+    with staged(maybe_new.join(populations, list(COUNTY), "semi")) as days:
+        totals = daily_sums(sift_raw_rows(known, days, COUNTY_DAY, "semi"), ["total"])
+        stored = table.read_matching(days, COUNTY_DAY).select(*totals.columns)
+        _restate(table, unseen_rows(totals, stored), populations, load_id)
+
+
+def first_dates(changed: DataFrame) -> DataFrame:
+    """Per county, the ``first_date`` among the ``changed`` county-days."""
+    return changed.groupBy(*COUNTY).agg(F.min("report_date").alias("first_date"))
 
 
-def _short_of_rows(counties: DataFrame, month: DataFrame) -> DataFrame:
-    """The ``counties`` that have fewer rows in a stored ``month`` than an average reaches back."""
-    covered = month.groupBy(*COUNTY).count().where(F.col("count") >= AVERAGE_ROWS)
-    return counties.join(covered, list(COUNTY), "left_anti")
+def county_rows_from(table: DatedTable, firsts: DataFrame, days_before: int = 0) -> DataFrame:
+    """Of each county in the stored ``first_dates``, the rows from ``days_before`` its own first date on."""
+    (earliest,) = firsts.agg(F.min("first_date")).first()
+    months = table.partitions_in(Period(earliest - timedelta(days_before), date.max)) if earliest else []
+    return _county_rows(table, months, firsts, F.datediff("first_date", "report_date") <= days_before)
 
 
-def _affected_rows(stored: DataFrame, arrived: DataFrame, populations: DataFrame) -> DataFrame:
-    """The rows of a ``rate_trend`` that are new, or may differ, once the ``arrived`` totals are added."""
+def _county_rows(table: DatedTable, months: Sequence[str], firsts: DataFrame, condition: Column) -> DataFrame:
+    counties = Lookup.measure(firsts)
+    wanted = months if counties.count else []
+    return table.read(wanted, lambda rows: counties.join(rows, COUNTY, "inner").where(condition))
+
+
+def _restate(table: DatedTable, totals: DataFrame, populations: DataFrame, load_id: str | None) -> None:
+    """Store new ``totals`` of some county-days, with all that depends on them.
+
+    A row's average depends on its own total and the eight before it. A new total therefore changes its own row and
+    the next eight, and only those are upserted. Each county is read only as far back as its own changes require.
+    """
+    with staged(totals) as changed, staged(first_dates(changed)) as firsts:
+        with staged(county_rows_from(table, firsts, LEAD_IN_DAYS).select(*changed.columns)) as recent:
+            lead_in = recent.join(firsts, list(COUNTY)).where("report_date < first_date").groupBy(*COUNTY).count()
+            with staged(firsts.join(lead_in.where(F.col("count") >= AVERAGE_ROWS), list(COUNTY), "anti")) as sparse:
+                further_back = F.datediff("first_date", "report_date") > LEAD_IN_DAYS
+                older = _county_rows(table, table.partitions(), sparse, further_back).select(*changed.columns)
+                table.upsert(_affected_rows(recent.union(older), changed, populations), load_id)
+
+
+def _affected_rows(stored: DataFrame, changed: DataFrame, populations: DataFrame) -> DataFrame:
+    """The rows of a ``rate_trend`` that are new, or may differ, once the ``changed`` totals replace stored ones."""
     totals = (
-        stored.select(*arrived.columns, F.lit(False).alias("arrived"))
-        .unionByName(arrived.withColumn("arrived", F.lit(True)))
-        # Both sides have one row per county and day, so one shuffle by county serves the sum and the windows.
+        stored.withColumn("changed", F.lit(False))
+        .unionByName(changed.withColumn("changed", F.lit(True)))
+        # Both sides have one row per county and day, so one shuffle by county serves the choice and the windows.
         .repartition(*COUNTY)
         .groupBy(*COUNTY_DAY)
-        .agg(F.sum("total").alias("total"), F.bool_or("arrived").alias("arrived"))
+        .agg(F.max_by("total", "changed").alias("total"), F.max("changed").alias("changed"))
     )
-    affected = F.bool_or("arrived").over(COUNTY_SERIES.trailing(AVERAGE_ROWS + 1))
+    affected = F.bool_or("changed").over(COUNTY_SERIES.trailing(AVERAGE_ROWS + 1))
     return rate_trend(totals.withColumn("affected", affected), populations).where("affected")
 
 
-def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
-    """Refresh a stored ``rate_trend`` with the reports that arrived since its last load and before ``until``.
-
-    Each load is named by its end, so the table itself knows where the next begins. Reports without an arrival
-    time belong to the first load. Where more of those keep coming, use the streaming job, which goes by files.
-    """
-    last_load = table.last_change_id()
-    since = datetime.fromisoformat(last_load) if last_load else None
-    refresh_rate_trend(table, reports.where(arrived_between(since, until)), populations, until.isoformat())
-
-
 def backfill_month(table: DatedTable, reports: DataFrame, month: date) -> None:
     """Recompute one month of a stored ``case_trend`` from ``reports``. The other months' files stay as they are.
 
@@ -97,7 +135,7 @@ def metrics_incremental_refresh(
     """Build the stored county metrics load by load, as the reports arrived; returns the final table."""
     tables = Tables(spark, location)
     populations = materialize(county_populations(tables.census, tables.labels))
-    table = DatedTable(spark, scratch_path(spark, "rate_trend"), RATE_TREND_FIELDS)
+    table = rate_trend_table(spark, scratch_path(spark, "rate_trend"))
     for until in (*load_times, datetime.max):
         catch_up(table, tables.reports, populations, until)
     return table.read()

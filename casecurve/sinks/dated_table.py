@@ -1,31 +1,42 @@
 """A Parquet table, divided by month or day, whose changes happen entirely or not at all.
 
 Overwriting partitions in place loses data if a job stops between deleting and writing. Here a change
-writes the partitions that it touches to a new folder, and then adds one small JSON file that says which
-folders make up the table. Nothing is overwritten, readers never see half a change, and a job that stopped
-can simply run again. A table has one writer at a time.
+writes its rows to a new folder, and then adds one small JSON file that says which folders make up the
+table. Nothing is overwritten, readers never see half a change, and a job that stopped can simply run
+again. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from uuid import uuid4
+from functools import reduce
+from math import ceil
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casecurve.columns import DATE_PARTS
-from casecurve.folders import Folder
-from casecurve.functions.dates import date_parts, month_start
-from casecurve.operators.joins import without_keys
+from casecurve.folders import Folder, NewFolder
+from casecurve.functions.dates import Period, date_parts, month_start
+from casecurve.operators.joins import Lookup, unseen_rows, without_keys
+from casecurve.operators.ranking import greatest_row
 from casecurve.scratch import staged
 from casecurve.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 * 2**20
+
+# A partition that has taken this many upserts is rewritten as one, which bounds the work of its readers.
+MAX_UPSERTS = 32
+
+_UNDATED = "none"
+_VERSION = "_version"
+
 
 @dataclass
 class _Snapshot:
@@ -34,17 +45,21 @@ class _Snapshot:
     version: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     last_change_id: str = ""
+    marks: dict[str, str] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
 
     def has_applied(self, change_id: str | None) -> bool:
         return change_id is not None and change_id <= self.last_change_id
 
 
 class DatedTable:
-    """A table in ``path``, partitioned by the year and month, or day, of a non-null ``date_column``.
+    """A table in ``path``, partitioned by the year and month, or day, of ``date_column``.
 
-    Partitions are known by names such as ``year=2020/month=07``, which sort in calendar order. A change may
-    carry a ``change_id``, a text that must sort after all earlier ones, such as a timestamp or a padded batch
-    number. A change whose id does not is taken for a repeat and skipped.
+    Partitions are known by names such as ``year=2020/month=07``, which sort in calendar order; rows without a date
+    have one of their own. A change may carry a ``change_id``, a text that must sort after all earlier ones, such as
+    a timestamp or a padded batch number. A change whose id does not is taken for a repeat and skipped.
+
+    Of a table with a ``key``, which must decide the date, readers see only the last written row of each key.
     """
 
     def __init__(
@@ -55,13 +70,26 @@ class DatedTable:
         *,
         date_column: str = "report_date",
         by_day: bool = False,
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = list(key)
+        self._layout = {"schema": self.schema.toDDL(), "date_column": date_column, "by_day": by_day, "key": self.key}
         self._folder = Folder(spark, path)
+        self._own_writes: list[NewFolder] = []
         self._parts = DATE_PARTS if by_day else DATE_PARTS[:2]
-        day = F.col(date_column).cast("date")
-        self._partition_start = day if by_day else month_start(day)
+        self._any_partition = "/".join(f"{part}=*" for part in self._parts)
+        self._day = F.col(date_column).cast("date")
+        self._partition_start = self._day if by_day else month_start(self._day)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that some job keeps in ``path``, for readers that do not know its layout."""
+        layout = _current_snapshot(Folder(spark, path)).layout
+        if not layout:
+            raise FileNotFoundError(f"No table is stored in {path}")
+        return cls(spark, path, **layout)
 
     def last_change_id(self) -> str:
         """The id of the last change that had one; empty if none had."""
@@ -71,110 +99,193 @@ class DatedTable:
         """Whether a change with this id would be skipped."""
         return _current_snapshot(self._folder).has_applied(change_id)
 
+    def marks(self) -> dict[str, str]:
+        """What the last ``replace`` that had any noted about each partition."""
+        return _current_snapshot(self._folder).marks
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows, earliest first."""
         return sorted(_current_snapshot(self._folder).writes)
 
-    def partition_of(self, day: date) -> str:
+    def partition_of(self, day: date | None) -> str:
         """The partition to which a date belongs."""
-        return "/".join(f"{part}={text}" for part, text in zip(self._parts, day.isoformat().split("-"), strict=False))
+        texts = day.isoformat().split("-") if day else [_UNDATED] * len(self._parts)
+        return "/".join(f"{part}={text}" for part, text in zip(self._parts, texts, strict=False))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong, earliest first. The calendar bounds their number."""
         return sorted(self.partition_of(day) for (day,) in rows.select(self._partition_start).distinct().collect())
 
+    def partitions_in(self, period: Period) -> list[str]:
+        """The stored partitions that overlap a period."""
+        first, last = self.partition_of(period.first), self.partition_of(period.last)
+        return [partition for partition in self.partitions() if first <= partition <= last]
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up the given partitions, or the whole table."""
-        return _current_folders(self._folder, partitions)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The given partitions, or the whole table, as of now. Later changes do not affect the result."""
-        folders = self.folders(partitions)
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+        return [folder for folders in self._folders_of(partitions).values() for folder in folders]
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """Per partition, the bytes in each of its data files."""
+        return {
+            partition: [size for folder in folders for size in Folder(self.spark, folder).sizes("*.parquet")]
+            for partition, folders in self._folders_of(None).items()
+        }
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced, or whose change never finished. They can go while no job uses the table."""
+        written = {f"{self._folder.path}/{folder}" for folder in self._folder.find(f"data/*/{self._any_partition}")}
+        return sorted(written - set(self.folders()))
+
+    def read(
+        self, partitions: Collection[str] | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The given partitions, or the whole table, as of now. Later changes do not affect the result.
+
+        ``narrow`` drops rows before anything is shuffled. It must go by key columns alone.
+        """
+        folders = self._folders_of(partitions).values()
+        first, later = [held[0] for held in folders], [folder for held in folders for folder in held[1:]]
+        rows = narrow(self._scan(first + later)) if narrow else self._scan(first + later)
+        if not (self.key and later):
+            return rows.select(*self.schema.names)
+        if narrow:
+            return self._last_written(rows)
+        # A partition's first write is most of it, and need not be shuffled to leave out what came later.
+        upserts = self._scan(later)
+        standing = Lookup.measure(upserts.select(*self.key)).join(self._scan(first), self.key, "anti")
+        return standing.select(*self.schema.names).union(self._last_written(upserts))
+
+    def read_period(self, period: Period | None) -> DataFrame:
+        """The rows of a period, or all. Only the folders of that period are opened."""
+        if period is None:
+            return self.read()
+        first, last = (F.lit(day.isoformat()).cast("date") for day in (period.first, period.last))
+        return self.read(self.partitions_in(period)).where(self._day.between(first, last))
+
+    def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that agree with any stored ``wanted`` row in the ``columns``, of which the date must be one."""
+        lookup = Lookup.measure(wanted.select(*columns))
+        return self.read(self.partitions_of(wanted), lambda rows: lookup.join(rows, columns, "semi"))
 
     def append(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:
         """Add ``rows``."""
         self.replace((), rows, change_id, regroup=regroup)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None, *, regroup: bool = True
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        change_id: str | None = None,
+        *,
+        regroup: bool = True,
+        marks: Mapping[str, str] | None = None,
     ) -> None:
-        """Drop what the table holds in ``partitions`` and add ``rows``, as one change.
+        """Drop what the table holds in ``partitions``, add ``rows`` and note the ``marks``, as one change.
 
         ``regroup`` costs a shuffle and avoids small files. Rows from files that are divided by date can do without.
         """
-        self._commit(partitions, self._regrouped(rows) if regroup else self._with_partition_columns(rows), change_id)
+        arranged = self._regrouped(rows) if regroup else self._with_partition_columns(rows)
+        self._commit(partitions, arranged, change_id, marks)
+
+    def upsert(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Put ``rows``, one per key, in the place of those with the same key. Only these rows are written."""
+        if not self.key:
+            raise ValueError(f"{self._folder.path} has no key to upsert by")
+        self.append(rows, change_id)
+        if crowded := [name for name, folders in self._folders_of(None).items() if len(folders) > MAX_UPSERTS]:
+            self.replace(crowded, self.read(crowded))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows with the same keys. A key stays in one partition."""
-        with staged(rows) as updates:
-            self.exchange(updates, keys, updates, change_id)
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
+        """Aggregate ``rows`` into the table, and upsert the keys whose result changes.
+
+        ``combine`` leaves one row per key. It is applied to the new rows, and then to its result together with the
+        stored rows of those keys.
+        """
+        if not self.partitions():
+            self.upsert(combine(rows), change_id)
+            return
+        with staged(combine(rows)) as arrived, staged(self.read_matching(arrived, self.key)) as stored:
+            self.upsert(unseen_rows(combine(stored.unionByName(arrived)), stored), change_id)
 
     def exchange(self, removed: DataFrame, keys: Sequence[str], added: DataFrame, change_id: str | None = None) -> None:
         """Delete the rows whose keys occur in ``removed``, which also has the date column, and add others."""
-        touched = self._stored_partitions_of(removed)
+        touched = self.partitions_of(removed) if self.partitions() else []
         # Stored rows are already grouped by partition. Where few keys go, the rest is copied without any shuffle.
         kept = self._with_partition_columns(without_keys(self.read(touched), removed, keys))
         self._commit(touched, kept.union(self._regrouped(added)), change_id)
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Aggregate ``rows`` into the table: ``combine`` gets them with the stored rows of their partitions."""
-        touched = self._stored_partitions_of(rows)
-        self.replace(touched, combine(self.read(touched).unionByName(rows)), change_id)
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the partitions whose files average under half of ``target_bytes``, and no others.
 
-    def _stored_partitions_of(self, rows: DataFrame) -> list[str]:
-        return self.partitions_of(rows) if self.partitions() else []
+        Small files are mostly overhead, so merging them may leave files that are small again and take another pass.
+        """
+        while wasteful := {
+            partition: ceil(sum(sizes) / target_bytes)
+            for partition, sizes in self.file_sizes().items()
+            if len(sizes) > ceil(2 * sum(sizes) / target_bytes)
+        }:
+            merged = (self.read([partition]).coalesce(n_files) for partition, n_files in wasteful.items())
+            self.replace(wasteful, reduce(DataFrame.union, merged), regroup=False)
+
+    def release(self) -> None:
+        """Remove the unused folders that this very object wrote. Call it when nobody reads an older version.
+
+        What earlier runs wrote is never removed; ``unused_folders`` lists it for whoever owns the storage.
+        """
+        current = set(self.folders())
+        for write in self._own_writes:
+            for partition in write.find(self._any_partition):
+                if f"{write.path}/{partition}" not in current:
+                    write.remove_part(partition)
+        self._own_writes = [write for write in self._own_writes if write.find_last(self._any_partition)]
+
+    def _folders_of(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
+        return {
+            partition: [f"{self._folder.path}/{write}/{partition}" for write in writes]
+            for partition, writes in _current_snapshot(self._folder).writes.items()
+            if partitions is None or partition in partitions
+        }
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _last_written(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.key]
+        return greatest_row(rows, self.key, [_VERSION, *values]).select(*self.schema.names)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         values = (F.col(column.name).cast(column.dataType) for column in self.schema)
         texts = date_parts(self._partition_start)
-        return rows.select(*values, *(texts[part].alias(part) for part in self._parts))
+        return rows.select(*values, *(F.coalesce(texts[part], F.lit(_UNDATED)).alias(part) for part in self._parts))
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write, arranged so that a small partition gets one file and a large one many tasks."""
         return self._with_partition_columns(rows).hint("rebalance", *self._parts)
 
-    def _commit(self, dropped: Collection[str], rows: DataFrame, change_id: str | None) -> None:
+    def _commit(
+        self, dropped: Collection[str], rows: DataFrame, change_id: str | None, marks: Mapping[str, str] | None = None
+    ) -> None:
         before = _current_snapshot(self._folder)
         if before.has_applied(change_id):
             log.info("%s already has change %s", self._folder.path, change_id)
             return
-        write = f"data/{uuid4().hex}"
-        target = Folder(self.spark, f"{self._folder.path}/{write}")
-        rows.write.partitionBy(*self._parts).parquet(target.path)
+        version, target = before.version + 1, NewFolder(self.spark, f"{self._folder.path}/data", "write")
+        self._own_writes.append(target)
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint")) if self.key else rows
+        stamped.write.mode("append").partitionBy(*self._parts).parquet(target.path)
         writes = {partition: held for partition, held in before.writes.items() if partition not in dropped}
-        for partition in target.find("/".join(f"{part}=*" for part in self._parts)):
-            writes[partition] = [*writes.get(partition, []), write]
-        after = _Snapshot(before.version + 1, writes, change_id or before.last_change_id)
-        self._folder.create_text(f"snapshots/{after.version:010}.json", json.dumps(asdict(after)))
-
-
-def read_dated_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any ``DatedTable``, for readers that do not know its schema."""
-    folders = _current_folders(Folder(spark, path))
-    if not folders:
-        raise FileNotFoundError(f"No rows are stored in {path}")
-    return spark.read.parquet(*folders)
+        for partition in target.find(self._any_partition):
+            writes[partition] = [*writes.get(partition, []), target.path.removeprefix(f"{self._folder.path}/")]
+        marks = before.marks if marks is None else dict(marks)
+        after = _Snapshot(version, writes, change_id or before.last_change_id, marks, self._layout)
+        self._folder.create_text(f"snapshots/{version:010}.json", json.dumps(asdict(after)))
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a ``DatedTable`` that were replaced, or whose change never finished.
-
-    The table deletes nothing, since a reader may still be on an older version. These folders are safe to remove
-    while no job is using the table.
-    """
-    table = Folder(spark, path)
-    written = table.find("data/*/year=*/month=*/day=*") or table.find("data/*/year=*/month=*")
-    return sorted({f"{table.path}/{folder}" for folder in written} - set(_current_folders(table)))
-
-
-def _current_folders(table: Folder, partitions: Collection[str] | None = None) -> list[str]:
-    return [
-        f"{table.path}/{write}/{partition}"
-        for partition, writes in _current_snapshot(table).writes.items()
-        if partitions is None or partition in partitions
-        for write in writes
-    ]
+def read_dated_table(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
+    """The current rows of any ``DatedTable``, or those of a ``period``."""
+    return DatedTable.open(spark, path).read_period(period)
 
 
 def _current_snapshot(table: Folder) -> _Snapshot:

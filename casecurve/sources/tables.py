@@ -3,7 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from casecurve.functions.dates import Period, date_parts
+from casecurve.sinks.dated_table import read_dated_table
 from casecurve.sources.schemas import SCHEMAS
 
 CATALOG_SCHEME = "catalog:"
@@ -41,10 +45,15 @@ class Tables:
                 schema.add(column, "string")
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run Spark SQL in which ``{daily_reports}`` stands for that table, and ``:name`` for a parameter."""
+    def sql(self, statement: str, **named: object) -> DataFrame:
+        """Run Spark SQL in which ``{daily_reports}`` stands for that table.
+
+        Of the ``named`` arguments a DataFrame is a further table, and any other value the parameter ``:name``.
+        """
+        frames = {name: value for name, value in named.items() if isinstance(value, DataFrame)}
+        parameters = {name: value for name, value in named.items() if name not in frames}
         tables = {name: self.read(name) for name in SCHEMAS if f"{{{name}}}" in statement}
-        return self.spark.sql(statement, parameters, **tables)
+        return self.spark.sql(statement, parameters, **(tables | frames))
 
     def path(self, name: str) -> str:
         """Where a table's files are, if the location is a folder."""
@@ -94,3 +103,20 @@ class Tables:
     def runs(self) -> DataFrame:
         """The scheduler's record of attempts to publish."""
         return self.read("job_runs")
+
+
+@dataclass(frozen=True)
+class TablesWithStoredReports(Tables):
+    """``Tables`` whose daily reports are those that a job keeps in ``stored_reports``: ingested, merged or landed.
+
+    Given a ``period``, only its folders are opened. Columns that the stored table lacks read as null.
+    """
+
+    stored_reports: str
+    period: Period | None = None
+
+    def read(self, name: str) -> DataFrame:
+        if name != "daily_reports":
+            return super().read(name)
+        stored = read_dated_table(self.spark, self.stored_reports, self.period)
+        return stored.withColumns(date_parts(F.col("report_date"))).to(StructType.fromDDL(SCHEMAS[name]))

@@ -2,9 +2,10 @@
 
 Reports can be months late and none may be dropped, so there is no watermark after which Spark could
 forget anything. The jobs therefore keep nothing in Spark's state store, where it would grow for ever. Their
-state is the stored table, of which a batch rewrites only the months that it touches.
+state is the stored table, of which a batch shuffles and writes only the rows that it affects.
 """
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ REPLAY_DELIVERIES = 3
 _ANY_FILE_AGE = "36500d"
 
 
+class CheckpointError(RuntimeError):
+    """A job's checkpoint does not belong to its tables, so it cannot tell which files they already hold."""
+
+
 class StreamJob(ABC):
     """A job that follows Parquet files of one input table. ``path`` holds its checkpoint and its tables."""
 
@@ -42,6 +47,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, change_id: str) -> None:
         """Store a prepared batch. After a stop, the same batch may come again with the same ``change_id``."""
 
+    def tables(self) -> list[DatedTable]:
+        """All tables that ``apply`` changes."""
+        return [self.table]
+
     def result(self) -> DataFrame:
         """What readers see now."""
         return self.table.read()
@@ -50,15 +59,17 @@ class StreamJob(ABC):
         """Resume from the checkpoint and follow the ``landing`` folder, ``max_files`` files per batch.
 
         With an ``interval`` such as ``"10 minutes"`` the query runs until it is stopped. Without one it ends
-        when it has read the files that are there now.
+        when it has read the files that are there now. A job whose checkpoint was lost, replaced or set back
+        refuses to go on, since it would skip or recount files; start it in a new folder to rebuild its tables.
         """
+        self._require_own_checkpoint()
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).option("maxFileAge", _ANY_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(reader.parquet(landing))
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number:012}"))
+            .writeStream.foreachBatch(self._store)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -81,3 +92,21 @@ class StreamJob(ABC):
             folder.move(f"held={held}", f"landed-{held}")
             self.start(f"{folder.path}/landed-*").awaitTermination()
         return self.result()
+
+    def _store(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, f"{self._stream_id()}/{number:012}")
+
+    def _stream_id(self) -> str | None:
+        """The identity that Spark gave the stream when it made the checkpoint. Batch numbers count within it."""
+        checkpoint = Folder(self.spark, f"{self.path}/checkpoint")
+        return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.find_last("metadata") else None
+
+    def _require_own_checkpoint(self) -> None:
+        checkpoint = Folder(self.spark, f"{self.path}/checkpoint")
+        for last in filter(None, (table.last_change_id() for table in self.tables())):
+            stream, _, number = last.rpartition("/")
+            if stream != self._stream_id() or not checkpoint.find_last(f"offsets/{int(number)}"):
+                raise CheckpointError(
+                    f"The tables in {self.path} hold batch {last}, which the checkpoint there does not know. "
+                    "Restore the checkpoint, or start the job in a new folder to rebuild the tables."
+                )

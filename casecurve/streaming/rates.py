@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY, DATE_PARTS, PLACE
 from casecurve.functions.rates import reaches_rate
-from casecurve.jobs.refresh import RATE_TREND_FIELDS, refresh_rate_trend
-from casecurve.plans.counts import county_reports, daily_sums, home_reports, not_null
+from casecurve.jobs.refresh import county_rows_from, first_dates, rate_trend_table, refresh_rate_trend
+from casecurve.operators.joins import sift_raw_rows, unseen_rows
+from casecurve.plans.counts import county_reports, home_reports, not_null
 from casecurve.plans.population import county_populations, inhabited
-from casecurve.scratch import materialize, scratch_path
+from casecurve.scratch import materialize, scratch_path, staged
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNTY_DAY_FIELDS
 from casecurve.sources.tables import Tables
 from casecurve.streaming.job import StreamJob
+from casecurve.streaming.sums import add_to_table
 
 # Confirmed cases per million residents.
 ALERT_LEVELS = (1_000, 10_000, 50_000)
 
+_ALERT = [*COUNTY, "alert_level"]
+
 
 def first_crossings(totals: DataFrame, populations: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Per county and ``alert_level``, the earliest date on which its rate reached it, and that date's total."""
@@ -37,7 +41,7 @@ class CountyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, path: str, populations: DataFrame):
         super().__init__(spark, path)
         self.populations = materialize(populations)
-        self.table = DatedTable(spark, f"{path}/metrics", RATE_TREND_FIELDS)
+        self.table = rate_trend_table(spark, f"{path}/metrics")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return home_reports(rows).select(*PLACE, *DATE_PARTS, "confirmed")
@@ -54,24 +58,24 @@ class ThresholdAlerts(StreamJob):
         self.populations = materialize(populations)
         self.levels = levels
         alert_fields = "province_state string, admin2 string, alert_level int, report_date date, total bigint"
-        self.totals = DatedTable(spark, f"{path}/totals", f"{COUNTY_DAY_FIELDS}, total bigint")
+        self.totals = DatedTable(spark, f"{path}/totals", f"{COUNTY_DAY_FIELDS}, total bigint", key=COUNTY_DAY)
         self.table = DatedTable(spark, f"{path}/alerts", alert_fields)
 
+    def tables(self) -> list[DatedTable]:
+        return [self.table, self.totals]
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         return county_reports(not_null(rows, "confirmed")).select(*COUNTY_DAY, F.col("confirmed").alias("total"))
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        touched = self.totals.partitions_of(batch)
-        if not touched:
-            return
-        totals = daily_sums(self.totals.read(touched).unionByName(batch), ["total"])
-        self.totals.replace(touched, totals, change_id)
-        # No total before the batch's first month has changed, so the alerts of those months stand.
-        months = self.totals.partitions()
-        standing = self.table.read([month for month in months if month < touched[0]])
-        reopened = [month for month in months if month >= touched[0]]
-        crossings = first_crossings(self.totals.read(reopened), self.populations, self.levels)
-        self.table.replace(reopened, crossings.join(standing, [*COUNTY, "alert_level"], "left_anti"), change_id)
+        add_to_table(self.totals, batch, change_id)
+        with staged(first_dates(batch)) as firsts:
+            alerts = sift_raw_rows(self.table.read(), firsts, COUNTY, "semi")
+            # No total of a county before its first date in the batch has changed, so its alerts up to then stand.
+            standing = alerts.join(firsts, list(COUNTY)).where("report_date < first_date").select(*alerts.columns)
+            crossings = first_crossings(county_rows_from(self.totals, firsts), self.populations, self.levels)
+            with staged(standing.union(crossings.join(standing, _ALERT, "anti"))) as current:
+                self.table.exchange(unseen_rows(alerts, current), _ALERT, unseen_rows(current, alerts), change_id)
 
 
 def stream_county_metrics(spark: SparkSession, location: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Streams whose results are sums, so that a batch can simply be added to what is stored."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTS, COUNTY_DAY
 from casecurve.functions.dates import is_late, valid_date
 from casecurve.plans.counts import county_reports, home_reports, not_null
-from casecurve.scratch import scratch_path, staged
+from casecurve.scratch import scratch_path
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNT_FIELDS, COUNTY_DAY_FIELDS
 from casecurve.sources.tables import Tables
@@ -18,10 +16,10 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 
 
-def add_to_table(table: DatedTable, rows: DataFrame, keys: Sequence[str], change_id: str) -> None:
-    """Add ``rows`` to the sums that ``table`` holds in all its columns but the ``keys``."""
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
-    table.fold(rows, lambda both: both.groupBy(*keys).agg(*sums), change_id)
+def add_to_table(table: DatedTable, rows: DataFrame, change_id: str) -> None:
+    """Add ``rows`` to the sums that ``table`` holds in all its columns but its key."""
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
+    table.fold(rows, lambda both: both.groupBy(*table.key).agg(*sums), change_id)
 
 
 class DailyCounts(StreamJob):
@@ -29,13 +27,14 @@ class DailyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = DatedTable(spark, f"{path}/counts", f"{COUNTY_DAY_FIELDS}, {COUNT_FIELDS}, report_rows bigint")
+        fields = f"{COUNTY_DAY_FIELDS}, {COUNT_FIELDS}, report_rows bigint"
+        self.table = DatedTable(spark, f"{path}/counts", fields, key=COUNTY_DAY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return county_reports(rows).select(*COUNTY_DAY, *COUNTS, F.lit(1).alias("report_rows"))
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        add_to_table(self.table, batch, COUNTY_DAY, change_id)
+        add_to_table(self.table, batch, change_id)
 
 
 class ArrivalWindows(StreamJob):
@@ -47,7 +46,8 @@ class ArrivalWindows(StreamJob):
             "window_start timestamp_ntz, window_end timestamp_ntz, province_state string, "
             "report_rows bigint, late_rows bigint, empty_rows bigint"
         )
-        self.table = DatedTable(spark, f"{path}/windows", fields, date_column="window_start")
+        key = ["window_start", "window_end", "province_state"]
+        self.table = DatedTable(spark, f"{path}/windows", fields, date_column="window_start", key=key)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         stamped = not_null(home_reports(rows), "last_update").withColumn("report_date", valid_date())
@@ -66,8 +66,7 @@ class ArrivalWindows(StreamJob):
             "province_state",
             *counts,
         )
-        with staged(windows) as arrived:
-            add_to_table(self.table, arrived, ["window_start", "window_end", "province_state"], change_id)
+        add_to_table(self.table, windows, change_id)
 
 
 def stream_daily_counts(spark: SparkSession, location: str) -> DataFrame:

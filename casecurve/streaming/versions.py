@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import DATE_PARTS
 from casecurve.functions.dates import valid_date
-from casecurve.jobs.corrections import revisions_in_force
+from casecurve.jobs.corrections import revisions_in_force, revisions_table
 from casecurve.operators.joins import unseen_rows
-from casecurve.scratch import scratch_path
+from casecurve.scratch import scratch_path, staged
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sources.schemas import COUNT_FIELDS, SOURCE_FIELDS
 from casecurve.sources.tables import Tables
@@ -27,6 +27,9 @@ class ReportDedup(StreamJob):
         self.table = DatedTable(spark, f"{path}/reports", f"report_date date, {fields}")
         self.quarantine = DatedTable(spark, f"{path}/quarantine", rejected_fields, date_column="rejected_on")
 
+    def tables(self) -> list[DatedTable]:
+        return [self.table, self.quarantine]
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         raw_names = {part: f"raw_{part}" for part in DATE_PARTS}
         return rows.withColumn("report_date", valid_date()).withColumnsRenamed(raw_names)
@@ -34,10 +37,8 @@ class ReportDedup(StreamJob):
     def apply(self, batch: DataFrame, change_id: str) -> None:
         dated = F.col("report_date").isNotNull()
         self.quarantine.append(batch.where(~dated).withColumn("rejected_on", F.current_date()), change_id)
-        reports = batch.where(dated).select(*self.table.schema.names)
-        # Copies share their date, so only the batch's own months can hold any.
-        landed = self.table.read(self.table.partitions_of(reports))
-        self.table.append(unseen_rows(reports, landed), change_id)
+        with staged(batch.where(dated).select(*self.table.schema.names).distinct()) as reports:
+            self.table.append(unseen_rows(reports, self.table.read_matching(reports, reports.columns)), change_id)
 
 
 class CurrentRevisions(StreamJob):
@@ -52,11 +53,7 @@ class CurrentRevisions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        fields = (
-            f"report_date date, {SOURCE_FIELDS}, revision_id bigint, revised_at timestamp_ntz, "
-            f"{COUNT_FIELDS}, withdrawn boolean"
-        )
-        self.table = DatedTable(spark, f"{path}/revisions", fields)
+        self.table = revisions_table(spark, f"{path}/revisions")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.table.schema.names)

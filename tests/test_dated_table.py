@@ -8,7 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from casecurve.folders import Folder
-from casecurve.sinks.dated_table import DatedTable, read_dated_table, unused_folders
+from casecurve.functions.dates import Period
+from casecurve.sinks import dated_table
+from casecurve.sinks.dated_table import DatedTable, read_dated_table
 from tests.support import Outage, assert_rows, day, fail, frame
 
 FIELDS = "report_date date, name string, n bigint"
@@ -24,6 +26,13 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), FIELDS, key=KEY)
+    table.upsert(frame(FIELDS, STORED))
+    return table
+
+
 def test_new_table_is_empty(spark, tmp_path):
     rows = DatedTable(spark, str(tmp_path / "new"), FIELDS).read()
     assert rows.dtypes == frame(FIELDS, []).dtypes
@@ -32,15 +41,40 @@ def test_new_table_is_empty(spark, tmp_path):
         read_dated_table(spark, str(tmp_path / "new"))
 
 
-def test_upsert_rewrites_only_its_months_and_spares_earlier_readers(table):
-    earlier_reader, may_folders = table.read(), table.folders([MAY])
+def test_upsert_writes_only_its_rows_and_spares_earlier_readers(spark, keyed, tmp_path):
+    earlier_reader, folders = keyed.read(), keyed.folders()
     updates = [(day(0), None, 20), (day(1), "b", 4)]
-    table.upsert(frame(FIELDS, updates), KEY)
-    assert_rows(table.read(), [STORED[0], STORED[2], *updates])
-    assert table.folders([MAY]) == may_folders
+    keyed.upsert(frame(FIELDS, updates))
+    assert_rows(read_dated_table(spark, str(tmp_path)), [STORED[0], STORED[2], *updates])
+    assert set(folders) < set(keyed.folders())
+    assert spark.read.parquet(*set(keyed.folders()) - set(folders)).count() == len(updates)
     assert_rows(earlier_reader, STORED)
 
 
+def test_a_month_is_rewritten_once_it_has_taken_many_upserts(keyed, monkeypatch):
+    monkeypatch.setattr(dated_table, "MAX_UPSERTS", 3)
+    for n, n_folders in ((9, 2), (None, 3), (7, 1), (6, 2)):
+        keyed.upsert(frame(FIELDS, [(day(0), "a", n)]))
+        assert len(keyed.folders([APRIL])) == n_folders
+        assert_rows(keyed.read(), [(day(0), "a", n), *STORED[1:]])
+
+
+def test_reading_a_period_opens_only_its_folders(spark, table, tmp_path):
+    table.append(frame(FIELDS, [(day(31), "b", 4), (day(70), "c", 5), (None, "undated", 6)]))
+    rows = read_dated_table(spark, str(tmp_path), Period(day(31), day(40)))
+    assert_rows(rows, [(day(31), "b", 4)])
+    assert all(MAY in file for file in rows.inputFiles())
+
+
+def test_only_the_replaced_folders_of_this_run_are_released(spark, table, tmp_path):
+    later_run, of_earlier_run = DatedTable.open(spark, str(tmp_path)), table.folders([APRIL])
+    later_run.append(frame(FIELDS, STORED[:1]))
+    later_run.compact()
+    later_run.release()
+    assert later_run.unused_folders() == of_earlier_run
+    assert_rows(later_run.read(), [*STORED, STORED[0]])
+
+
 def test_month_whose_rows_all_go_is_dropped(table):
     table.exchange(frame(FIELDS, STORED[2:]), KEY, frame(FIELDS, []))
     assert table.partitions() == [APRIL]
@@ -62,7 +96,7 @@ def test_stopped_change_is_invisible_and_its_files_are_listed_as_unused(spark, t
     assert_rows(table.read(), STORED)
 
     table.replace([APRIL], rows, "load-2")
-    unused = unused_folders(spark, str(tmp_path))
+    unused = table.unused_folders()
     assert len(unused) == 2
     for folder in unused:
         assert Path(folder).is_relative_to(tmp_path)

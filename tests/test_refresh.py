@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from casecurve.folders import Folder
 from casecurve.jobs.corrections import REVISED_REPORT_FIELDS, merge_revisions, report_revisions_merge
-from casecurve.jobs.refresh import CASE_TREND_FIELDS, RATE_TREND_FIELDS, backfill_month, catch_up, refresh_rate_trend
+from casecurve.jobs.refresh import CASE_TREND_FIELDS, backfill_month, catch_up, rate_trend_table, refresh_rate_trend
 from casecurve.plans.counts import county_totals, dated_reports
 from casecurve.plans.metrics import case_trend, rate_trend
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.specs import spec_sql
-from tests.support import Outage, assert_matches_sql, assert_rows, day, fail, frame, report
+from tests.support import Outage, assert_matches_sql, assert_rows, day, fail, frame, report, write_tables
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def populations():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return DatedTable(spark, str(tmp_path), RATE_TREND_FIELDS)
+    return rate_trend_table(spark, str(tmp_path))
 
 
 def assert_current(table, reports, populations):
@@ -78,6 +78,14 @@ def test_catching_up_resumes_where_the_last_finished_load_ended(table, populatio
     assert_current(table, rows, populations)
 
 
+def test_later_loads_take_in_reports_without_an_arrival_time_once(table, populations):
+    rows = [report(day(0), 1, last_update=None), report(day(1), 5)]
+    for until, unstamped in ((10, []), (20, [(day(2), 9), (day(0), 1)]), (20, [(day(1), 2)]), (30, [])):
+        rows += [report(on, total, last_update=None) for on, total in unstamped]
+        catch_up(table, frame("daily_reports", rows), populations, datetime(2020, 4, until))
+        assert_current(table, rows, populations)
+
+
 def test_backfill_replaces_one_month_and_can_be_repeated(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), CASE_TREND_FIELDS)
     punctual = [report(date(2020, month, 15), 10 * month) for month in (6, 7, 8)]
@@ -109,3 +117,24 @@ def test_merging_again_changes_nothing(spark, odd, tmp_path):
     report_revisions_merge(spark, odd.location, str(tmp_path))
     merged_twice = report_revisions_merge(spark, odd.location, str(tmp_path))
     assert_matches_sql(merged_twice, spec_sql("report_revisions_merge"), odd)
+
+
+def test_a_later_merge_takes_in_new_reports_and_leaves_other_months_alone(spark, tmp_path):
+    def merge(reports):
+        inputs = write_tables(tmp_path / "in", daily_reports=reports, report_revisions=[revision])
+        return report_revisions_merge(spark, inputs.location, path).select("report_date", "confirmed")
+
+    path, first = str(tmp_path / "table"), [report(day(0), 1), report(day(40), 2)]
+    revision = report(day(0), 7, report_date=day(0), revision_id=1, revised_at=datetime(2020, 6, 1), withdrawn=False)
+    assert_rows(merge(first), [(day(0), 7), (day(40), 2)])
+    may = DatedTable.open(spark, path).folders(["year=2020/month=05"])
+    later = [report(day(1), 3, last_update=None), report(day(70), 4), report(day(70), 4)]
+    assert_rows(merge(first + later), [(day(0), 7), (day(1), 3), (day(40), 2), (day(70), 4), (day(70), 4)])
+    assert DatedTable.open(spark, path).folders(["year=2020/month=05"]) == may
+
+
+def test_merge_of_unsorted_input_leaves_few_files(spark, sample, tmp_path):
+    sample.reports.repartition(16).write.parquet(f"{tmp_path}/daily_reports.parquet")
+    sample.revisions.repartition(16).write.parquet(f"{tmp_path}/report_revisions.parquet")
+    report_revisions_merge(spark, str(tmp_path), f"{tmp_path}/table")
+    assert max(map(len, DatedTable.open(spark, f"{tmp_path}/table").file_sizes().values())) <= 2

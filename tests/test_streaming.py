@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of their input, and wherever they stop."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -10,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from casecurve.plans.population import county_populations
 from casecurve.specs import spec_sql
-from casecurve.streaming.job import StreamJob
+from casecurve.streaming.job import CheckpointError, StreamJob
 from casecurve.streaming.rates import CountyMetrics, ThresholdAlerts
 from casecurve.streaming.sums import ArrivalWindows, DailyCounts
 from casecurve.streaming.versions import CurrentRevisions, ReportDedup
 from tests.odd_tables import odd_tables
-from tests.support import Outage, arrow_table, assert_matches_sql, assert_rows, day, fail, frame, report
+from tests.support import Outage, arrow_table, assert_matches_sql, assert_rows, day, fail, frame, measured_work, report
 
 JOBS = {
     "stream_daily_counts": DailyCounts,
@@ -30,7 +31,7 @@ JOBS = {
 def land(job: StreamJob, rows: list) -> str:
     """Put one more file into the job's landing folder, and return the folder."""
     landing = Path(job.path, "landing")
-    landing.mkdir(exist_ok=True)
+    landing.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(job.input_table, rows), landing / f"{uuid4().hex}.parquet")
     return str(landing)
 
@@ -64,6 +65,49 @@ def test_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd, tmp_
     assert_matches_sql(restarted.result(), spec_sql(name), odd)
 
 
+@pytest.mark.parametrize("replacement", [None, "foreign", "older"])
+def test_stream_refuses_a_checkpoint_that_does_not_know_its_tables(spark, tmp_path, replacement):
+    job, foreign = (DailyCounts(spark, str(tmp_path / name)) for name in ("job", "foreign"))
+    deliver(foreign, [report(day(0), 1)])
+    deliver(job, [report(day(0), 1)])
+    shutil.copytree(tmp_path / "job/checkpoint", tmp_path / "older/checkpoint")
+    deliver(job, [report(day(1), 2)])
+    (tmp_path / "job/checkpoint").rename(tmp_path / "lost")
+    if replacement:
+        shutil.copytree(tmp_path / replacement / "checkpoint", tmp_path / "job/checkpoint")
+
+    landing = land(job, [report(day(2), 3)])
+    with pytest.raises(CheckpointError, match="new folder"):
+        job.start(landing)
+    rebuilt = DailyCounts(spark, str(tmp_path / "rebuilt"))
+    rebuilt.start(landing).awaitTermination()
+    assert_rows(rebuilt.result().select("confirmed"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "shuffled_per_row"),
+    [(DailyCounts, 8), (ReportDedup, 4), (CurrentRevisions, 8), (ThresholdAlerts, 25), (CountyMetrics, 40)],
+)
+def test_a_days_batch_costs_what_it_holds_however_long_the_history(spark, tmp_path, kind, shuffled_per_row):
+    def rows_of(days):
+        revised = {"revision_id": 1, "revised_at": datetime(2021, 1, 1), "withdrawn": False}
+        return [report(day(n), n, county, report_date=day(n), **revised) for n in days for county in counties]
+
+    counties = [f"County {number}" for number in range(100)]
+    residents = [("Virginia", county, 9_000) for county in counties]
+    populations = frame("province_state string, admin2 string, population bigint", residents)
+    job = kind(spark, str(tmp_path), *([populations] if kind in (CountyMetrics, ThresholdAlerts) else []))
+    deliver(job, rows_of(range(300)))
+    before = {folder for table in job.tables() for folder in table.folders()}
+
+    batch = [*rows_of([300]), {**rows_of([100])[0], "confirmed": 5, "revision_id": 2}]
+    with measured_work(tmp_path) as work:
+        deliver(job, batch)
+    added = {folder for table in job.tables() for folder in table.folders()} - before
+    assert len(batch) <= sum(spark.read.parquet(folder).count() for folder in added) <= len(batch) + 8
+    assert len(batch) <= work["shuffled_rows"] <= shuffled_per_row * len(batch)
+
+
 def test_running_stream_takes_files_one_batch_at_a_time(spark, tmp_path):
     job = DailyCounts(spark, str(tmp_path))
     land(job, [report(day(0), 1)])
@@ -88,7 +132,7 @@ def test_late_reports_move_and_withdraw_alerts(spark, tmp_path, monkeypatch):
 
     # The stream stops between storing the totals and storing the alerts.
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Outage"):
-        patch.setattr(job.table, "replace", fail)
+        patch.setattr(job.table, "exchange", fail)
         deliver(job, [report(day(35), 10)])
     deliver(job, [report(day(70), -1)])
     assert_rows(alerts(), [(1_000, day(0), 1), (10_000, day(35), 10)])
