@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 
 COUNTS_PREFIX = "county_counts"
 
+# Set this to "folder" to let trials publish Parquet in the place of a relational table.
+TRIAL_TARGET_SETTING = "spark.casecurve.trial.target"
+
 
 @dataclass(frozen=True)
 class Publisher:
@@ -61,10 +64,13 @@ class Publisher:
     @classmethod
     def for_trial(cls, spark: SparkSession) -> "Publisher":
         """A publisher whose database and registry start empty, so that a run touches nothing that readers use."""
+        if spark.conf.get(TRIAL_TARGET_SETTING, None) == "folder":
+            return cls.to_folder(spark, scratch_path(spark, "published"))
         if database := Database.scratch(spark):
             return cls.to_database(database)
-        log.warning("%surl is not set on this cluster; the trial publishes Parquet instead", SETTINGS_PREFIX)
-        return cls.to_folder(spark, scratch_path(spark, "published"))
+        raise RuntimeError(
+            f"Set {SETTINGS_PREFIX}url to a database that every executor can reach, or {TRIAL_TARGET_SETTING} to folder"
+        )
 
     def publish(self, rows: DataFrame, prefix: str, clock: datetime) -> str:
         """Append ``rows`` to the table of this minute and, only if that succeeds, register it. Returns its name."""
@@ -75,10 +81,9 @@ class Publisher:
         log.info("Published %s", run.dbtable)
         return run.dbtable
 
-    def read_registered(self, prefix: str, *, newest_only: bool = False) -> DataFrame:
-        """The rows of a job's registered tables, each with its registry entry as the struct ``run``."""
-        runs = self.registry.runs_of(prefix)
-        entries = runs.take(1) if newest_only else runs.collect()
+    def read_registered(self, prefix: str, *, newest: int = 1) -> DataFrame:
+        """The rows of a job's ``newest`` few registered tables, each with its registry entry as the struct ``run``."""
+        entries = self.registry.runs_of(prefix).take(newest)
         if not entries:
             raise LookupError(f"No run of {prefix} is registered")
 
@@ -135,9 +140,14 @@ def publish_counts(tables: Tables, publisher: Publisher, clock: datetime, period
     return publisher.publish(daily_sums(county_reports(tables.reports, period)), COUNTS_PREFIX, clock)
 
 
-def metro_metrics_publish(spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD) -> DataFrame:
-    """The main job from catalog to registry, for the six metro counties; returns the published table."""
-    tables = in_catalog(Tables(spark, location), "county_population", "daily_reports")
+def metro_metrics_publish(
+    spark: SparkSession, location: str, period: Period = PUBLICATION_PERIOD, database: str | None = None
+) -> DataFrame:
+    """The main job from catalog to registry, for the six metro counties; returns the published table.
+
+    Tables that a named catalog ``database`` already has are used as they are, so that one load serves many runs.
+    """
+    tables = in_catalog(Tables(spark, location), "county_population", "daily_reports", database=database)
     publisher = Publisher.for_trial(spark)
     return publisher.target.read(publish_metro(tables, publisher, datetime.now(), period))
 

@@ -4,14 +4,16 @@ import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import date
 from itertools import pairwise
-from math import ceil
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.columns import quoted
+from casecurve.scratch import staged
 from casecurve.sinks.embedded import runs_in_one_process, start_embedded_database
 
 # Session settings under this prefix are JDBC options: spark.casecurve.jdbc.url, .user, .password and so on.
@@ -21,6 +23,7 @@ _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _DATE_COLUMNS = ("report_date", "date")
 _BATCH_ROWS = 5_000
 _LOAD_ATTEMPTS = 3
+_MIN_TEXT_WIDTH, _MAX_TEXT_WIDTH = 255, 4_000
 _MYSQL_FAMILY = ("mysql", "mariadb")
 
 # SQLSTATE codes of MySQL, PostgreSQL and Derby.
@@ -74,7 +77,8 @@ class Database:
         then renames it, or copies it into the table that is already there.
         """
         target = self._qualified(table)
-        staging = self._stage(rows)
+        with staged(rows) as stored:
+            staging = self._stage(stored)
         with _ignoring(_TABLE_EXISTS):
             self._execute(self._rename_statement(staging, table))
             return
@@ -93,17 +97,15 @@ class Database:
             self._execute(f"INSERT INTO {name} ({', '.join(columns)}) VALUES ({markers})", *row.values())
 
     def read(self, table: str) -> DataFrame:
-        """The whole table. If it has a date column, each connection fetches one range of dates."""
+        """The whole table. If it has a date column, each connection fetches one range of dates by its index."""
         name, compares_text = self._qualified(table), self._vendor != "derby"
         properties = {"fetchsize": str(_BATCH_ROWS), "pushDownPredicate": str(compares_text), **self.options}
         whole = self.spark.read.jdbc(self.url, name, properties=properties)
         column = next((self._quoted(column) for column in _DATE_COLUMNS if column in whole.columns), None)
         if column is None:
             return whole
-        distinct = f"(SELECT DISTINCT {column} FROM {name} WHERE {column} IS NOT NULL) dates"
-        dates = sorted(day for (day,) in self.spark.read.jdbc(self.url, distinct, properties=properties).collect())
-        dates_per_range = ceil(len(dates) / self.connections) or 1
-        cuts = dates[dates_per_range::dates_per_range]
+        first, last = (self._value(f"SELECT {end}({column}) FROM {name}") for end in ("MIN", "MAX"))
+        cuts = _cuts_between(first, last, self.connections) if first else []
         if not cuts:
             return whole
         ranges = [
@@ -124,35 +126,52 @@ class Database:
         """Fill a new table with exactly ``rows`` and return its name.
 
         An executor that is lost between its commit and its report has its task run again, which doubles
-        those rows. The database then holds more rows than the successful tasks sent, and the load starts over.
+        those rows. The database then holds too many, and the load starts over from the stored ``rows``.
         """
+        n_rows = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            staging, sent = f"staging_{uuid4().hex}", Observation()
+            staging = f"staging_{uuid4().hex}"
             with ExitStack() as unless_kept:
                 unless_kept.callback(self._drop, staging)
-                self._write(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), staging)
-                if self._count(staging) == sent.get["rows"]:
+                self._write(rows, staging)
+                if int(self._value(f"SELECT COUNT(*) FROM {self._qualified(staging)}")) == n_rows:
+                    self._index_dates(staging, rows.columns)
                     unless_kept.pop_all()
                     return staging
         raise RuntimeError(f"The database held other rows than were sent, {_LOAD_ATTEMPTS} times in a row")
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.format("jdbc").mode("append").option("batchsize", _BATCH_ROWS)
-        # Derby gets text as CLOB, which it cannot compare; but ``read`` has to compare dates.
-        if self._vendor == "derby" and ("date", "string") in rows.dtypes:
-            writer = writer.option("createTableColumnTypes", "date VARCHAR(32)")
+        writer = rows.write.format("jdbc").mode("append").options(batchsize=_BATCH_ROWS, numPartitions=self.connections)
+        if declared := self._text_types(rows):
+            writer = writer.option("createTableColumnTypes", declared)
         writer.options(**self.options, url=self.url, dbtable=self._qualified(table)).save()
 
+    def _text_types(self, rows: DataFrame) -> str:
+        """A ``VARCHAR`` for each text column, twice as wide as its longest value, which leaves room for appends.
+
+        Very long texts keep the database's unbounded type. So do all but the date in Derby, where Spark can write a
+        null text to no other type.
+        """
+        texts = [name for name, kind in rows.dtypes if kind == "string" and (self._vendor != "derby" or name == "date")]
+        longest = rows.agg(*(F.zeroifnull(F.max(F.length(name))) for name in texts)).first() if texts else []
+        return ", ".join(
+            f"{quoted(name)} VARCHAR({max(2 * length, _MIN_TEXT_WIDTH)})"
+            for name, length in zip(texts, longest, strict=True)
+            if 2 * length <= _MAX_TEXT_WIDTH
+        )
+
+    def _index_dates(self, table: str, columns: Collection[str]) -> None:
+        if column := next((column for column in _DATE_COLUMNS if column in columns), None):
+            self._execute(f"CREATE INDEX {table}_dates ON {self._qualified(table)} ({self._quoted(column)})")
+
     def _drop(self, staging: str) -> None:
         with _ignoring(_NO_SUCH_TABLE):
             self._execute(f"DROP TABLE {self._qualified(staging)}")
 
-    def _count(self, table: str) -> int:
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self._qualified(table)}")
-            with closing(result):
-                result.next()
-                return result.getLong(1)
+    def _value(self, query: str) -> str | None:
+        with self._connection() as connection, closing(connection.createStatement().executeQuery(query)) as result:
+            result.next()
+            return result.getString(1)
 
     def _execute(self, statement: str, *texts: str) -> None:
         with self._connection() as connection, closing(connection.prepareStatement(statement)) as prepared:
@@ -187,6 +206,12 @@ class Database:
         return self.url.split(":")[1]
 
 
+def _cuts_between(first: str, last: str, n_ranges: int) -> list[date]:
+    """The dates that cut a span, given as texts that begin with a date, into equally long ranges."""
+    start, end = date.fromisoformat(first[:10]), date.fromisoformat(last[:10])
+    return sorted({start + (end - start) * step // n_ranges for step in range(1, n_ranges)} - {start})
+
+
 @contextmanager
 def _ignoring(sql_states: Collection[str]) -> Iterator[None]:
     try:

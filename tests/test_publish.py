@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 
 from casecurve.functions.dates import Period
 from casecurve.jobs.audit import run_registry
-from casecurve.jobs.publish import Publisher, publish_area, publish_counties, publish_metro
+from casecurve.jobs.publish import (
+    TRIAL_TARGET_SETTING,
+    Publisher,
+    metro_metrics_publish,
+    publish_area,
+    publish_counties,
+    publish_metro,
+)
 from casecurve.scratch import SHARED_FOLDER_SETTING
+from casecurve.sinks import catalog
 from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.embedded import start_embedded_database
 from casecurve.sinks.registry import Run
@@ -94,7 +102,7 @@ def test_runs_of_one_minute_share_a_table_and_an_entry(publisher):
     first, second = ("2020-04-05", "0907", "job_20200405_0907"), ("2020-05-01", "1320", "job_20200501_1320")
     assert publisher.registry.runs_of("job").collect() == [second, first]
     assert_rows(publisher.target.read("job_20200405_0907"), ROWS * 2)
-    newest = publisher.read_registered("job", newest_only=True)
+    newest = publisher.read_registered("job")
     assert_rows(newest.select("run.*", *newest.columns[:-1]), [(*second, *row) for row in ROWS])
 
 
@@ -136,10 +144,19 @@ def test_retry_after_a_stop_before_registering_need_not_double_the_rows(publishe
     assert_rows(careful.read_registered("job").drop("run"), ROWS)
 
 
-def test_trial_on_a_cluster_without_a_database_says_that_it_writes_parquet(spark, monkeypatch, caplog):
+def test_trial_on_a_cluster_without_a_database_writes_parquet_only_if_asked(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    assert Publisher.for_trial(spark).target.path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert "Parquet instead" in caplog.text
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Publisher.for_trial(spark)
+    with settings({TRIAL_TARGET_SETTING: "folder"}):
+        assert Publisher.for_trial(spark).target.path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+
+
+def test_one_load_of_the_catalog_serves_many_runs(spark, odd, monkeypatch):
+    with settings({TRIAL_TARGET_SETTING: "folder"}):
+        first = metro_metrics_publish(spark, odd.location, database="loaded_once")
+        monkeypatch.setattr(catalog, "load_table", fail)
+        assert_rows(metro_metrics_publish(spark, odd.location, database="loaded_once"), first)
 
 
 def test_metro_job_shows_a_preview_publishes_and_registers(odd, database, capsys):
