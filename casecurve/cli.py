@@ -14,16 +14,21 @@ from casecurve.jobs import publish
 from casecurve.jobs.corrections import report_revisions_merge
 from casecurve.jobs.ingest import DeliveryStore
 from casecurve.jobs.load import report_validation
-from casecurve.jobs.refresh import CASE_TREND_FIELDS, RATE_TREND_FIELDS, backfill_month, catch_up
+from casecurve.jobs.name_repair import report_name_repair
+from casecurve.jobs.nightly import OPEN_PERIOD, ReportStore, run_nightly
+from casecurve.jobs.refresh import CASE_TREND_FIELDS, backfill_month, catch_up, rate_trend_table
+from casecurve.jobs.upkeep import published_table_retention
 from casecurve.plans.population import county_populations
+from casecurve.plans.runs import KEEP_DAYS
 from casecurve.query_index import QUERIES
 from casecurve.session import build_session
 from casecurve.sinks.catalog import load_table
 from casecurve.sinks.database import Database
-from casecurve.sinks.dated_table import DatedTable, read_dated_table, unused_folders
+from casecurve.sinks.dated_table import TARGET_FILE_BYTES, DatedTable, read_dated_table
+from casecurve.sinks.registry import FolderRegistry
 from casecurve.sources.csv_text import read_deliveries
 from casecurve.sources.schemas import SCHEMAS
-from casecurve.sources.tables import Tables
+from casecurve.sources.tables import Tables, TablesWithStoredReports
 from casecurve.streaming.rates import CountyMetrics, ThresholdAlerts
 from casecurve.streaming.sums import ArrivalWindows, DailyCounts
 from casecurve.streaming.versions import CurrentRevisions, ReportDedup
@@ -45,7 +50,7 @@ _RATE_STREAMS = {"county-metrics": CountyMetrics, "threshold-alerts": ThresholdA
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    args = _parser().parse_args(arguments)
+    args = build_parser().parse_args(arguments)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
@@ -67,13 +72,37 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """publish a table named for this run, and register it"""
+    job = _PUBLICATIONS[args.what] if args.what else partial(publish.publish_area, area=args.area)
+    period = Period(args.first, args.last)
+    tables = Tables(spark, args.input)
+    if args.reports:
+        tables = TablesWithStoredReports(spark, args.input, args.reports, period)
+    print(job(tables, _publisher(spark, args), args.clock or datetime.now(), period))
+
+
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """load reports, delivered files and revisions into a store, and publish the county metrics from it"""
+    inputs, store, period = Tables(spark, args.input), ReportStore(spark, args.store), Period(args.first, args.last)
+    print(run_nightly(inputs, store, period, _publisher(spark, args), args.clock or datetime.now()))
+
+
+def _publisher(spark: SparkSession, args: Namespace) -> publish.Publisher:
     if args.folder:
         publisher = publish.Publisher.to_folder(spark, args.folder)
     else:
         publisher = publish.Publisher.to_database(Database.configured(spark))
-    job = _PUBLICATIONS[args.what] if args.what else partial(publish.publish_area, area=args.area)
-    clock, period = args.clock or datetime.now(), Period(args.first, args.last)
-    print(job(Tables(spark, args.input), replace(publisher, once=args.once), clock, period))
+    registry = FolderRegistry(spark, args.registry) if args.registry else publisher.registry
+    return replace(publisher, registry=registry, once=args.once)
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """store the registry without its expired entries, and the list of published tables to drop"""
+    published_table_retention(spark, args.input, args.keep_days, args.output).groupBy("status").count().show()
+
+
+def _repair_names(spark: SparkSession, args: Namespace) -> None:
+    """write the reports with place names in their standard spelling"""
+    report_name_repair(spark, args.input, args.output).groupBy("repaired").count().show()
 
 
 def _load_catalog(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +129,7 @@ def _merge_revisions(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """add the reports that have arrived since the last refresh to the stored county metrics"""
-    tables, table = Tables(spark, args.input), DatedTable(spark, args.table, RATE_TREND_FIELDS)
+    tables, table = Tables(spark, args.input), rate_trend_table(spark, args.table)
     catch_up(table, tables.reports, county_populations(tables.census, tables.labels), args.until)
 
 
@@ -125,12 +154,19 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """show a stored table, or write it out as plain Parquet"""
-    _deliver(read_dated_table(spark, args.table), args.output)
+    period = Period(args.first or date.min, args.last or date.max) if args.first or args.last else None
+    _deliver(read_dated_table(spark, args.table, period), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """merge the small files of a stored table, and list the folders that it then no longer needs"""
+    DatedTable.open(spark, args.table).compact(args.target_bytes)
+    _unused(spark, args)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """list the folders that a stored table no longer needs"""
-    for folder in unused_folders(spark, args.table):
+    for folder in DatedTable.open(spark, args.table).unused_folders():
         print(folder)
 
 
@@ -145,7 +181,8 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
-def _parser() -> ArgumentParser:
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands."""
     parser = ArgumentParser(prog="casecurve", description="Epidemic case curves on Spark.")
     parser.add_argument("--hive", action="store_true", help="use a Hive-compatible metastore as the catalog")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -170,11 +207,19 @@ def _parser() -> ArgumentParser:
     subject = commands.choices["publish"].add_mutually_exclusive_group(required=True)
     subject.add_argument("what", nargs="?", choices=_PUBLICATIONS)
     subject.add_argument("--area", help="publish this one area of the area_rules table")
-    option("--folder", help="publish as Parquet here, and not to the database in spark.casecurve.jdbc.url")
-    option("--first", type=date.fromisoformat, default=PUBLICATION_PERIOD.first, help="first date (%(default)s)")
-    option("--last", type=date.fromisoformat, default=PUBLICATION_PERIOD.last, help="last date (%(default)s)")
-    option("--clock", type=datetime.fromisoformat, help="the time that names the run (now)")
-    option("--once", action="store_true", help="do not append again if this minute's table is complete")
+    option("--reports", help="take the reports from this stored table, and not from the input")
+    _add_publishing_options(option, PUBLICATION_PERIOD)
+
+    option = command("nightly", _nightly)
+    option("--store", required=True, help="the folder of the stored reports, deliveries and revisions")
+    _add_publishing_options(option, OPEN_PERIOD)
+
+    option = command("retire", _retire)
+    option("--output", required=True, help="the folder of the stored tables registry and to_drop")
+    option("--keep-days", type=int, default=KEEP_DAYS, help="how long a replaced table stays (%(default)s)")
+
+    option = command("repair-names", _repair_names)
+    option("--output", required=True, help="a folder without a daily_reports.parquet")
 
     option = command("load-catalog", _load_catalog)
     option("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
@@ -209,7 +254,22 @@ def _parser() -> ArgumentParser:
     option = command("export", _export, reads_input=False)
     option("--table", required=True, help="the folder of the stored table")
     option("--output", help="a new folder for its rows")
+    option("--first", type=date.fromisoformat, help="first date to read")
+    option("--last", type=date.fromisoformat, help="last date to read")
+
+    option = command("compact", _compact, reads_input=False)
+    option("--table", required=True, help="the folder of the stored table")
+    option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim for (%(default)s)")
 
     option = command("unused", _unused, reads_input=False)
     option("--table", required=True, help="the folder of the stored table")
     return parser
+
+
+def _add_publishing_options(option: Callable, period: Period) -> None:
+    option("--folder", help="publish as Parquet here, and not to the database in spark.casecurve.jdbc.url")
+    option("--registry", help="register the run in this folder, and not beside the published tables")
+    option("--first", type=date.fromisoformat, default=period.first, help="first date (%(default)s)")
+    option("--last", type=date.fromisoformat, default=period.last, help="last date (%(default)s)")
+    option("--clock", type=datetime.fromisoformat, help="the time that names the run (now)")
+    option("--once", action="store_true", help="do not append again if this minute's table is complete")

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.functions.names import METRICS_SUFFIX, run_stamp
-from casecurve.operators.joins import join_hot_keys
+from casecurve.operators.joins import Lookup, join_hot_keys
 from casecurve.operators.ranking import greatest_row
 from casecurve.sources.tables import Tables
 
+KEEP_DAYS = 30
+
 
 def registry_entries(runs: DataFrame) -> DataFrame:
     """One row per table that some run finished. More than one of ``saved_runs`` means doubled rows."""
@@ -40,6 +42,26 @@ def current_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def table_statuses(runs: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Every table that a run may have left, whether it was ``registered``, its ``age_days`` and its ``status``.
+
+    An area's latest registered table is ``current``, however old. Others are ``recent`` for ``keep_days``, counted
+    to the day of the latest run of all. After that they are ``expired`` if registered, and else an ``orphan``.
+    """
+    stamped = runs.withColumns(_stamp())
+    tables = stamped.groupBy("dbtable", "area", "date", "time").agg((F.count_if("saved") > 0).alias("registered"))
+    latest = Lookup.store(stamped.where("saved").groupBy("area").agg(F.max_by("dbtable", "run_at").alias("latest")))
+    age = F.datediff(runs.agg(F.max("run_at").cast("date")).scalar(), F.col("date").cast("date"))
+    status = (
+        F.when(F.col("dbtable") == F.col("latest"), "current")
+        .when(F.col("age_days") <= keep_days, "recent")
+        .when(F.col("registered"), "expired")
+        .otherwise("orphan")
+    )
+    aged = latest.join(tables, ["area"], spread_by=["dbtable"]).withColumn("age_days", age)
+    return aged.withColumn("status", status).drop("latest")
+
+
 def _stamp() -> dict[str, Column]:
     return run_stamp(F.concat("area", F.lit(METRICS_SUFFIX)), F.col("run_at"))
 

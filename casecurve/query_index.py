@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecurve.jobs import audit, corrections, ingest, load, publish, refresh
+from casecurve.jobs import audit, corrections, ingest, load, name_repair, nightly, publish, refresh, upkeep
 from casecurve.models import death_lag, forecast, growth, reproduction, shapes, waves
 from casecurve.plans import (
+    allocation,
     counts,
     curves,
     feed_checks,
@@ -17,6 +18,7 @@ from casecurve.plans import (
     rankings,
     rollups,
     runs,
+    statements,
 )
 from casecurve.streaming import rates, sums, versions
 
@@ -42,6 +44,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         corrections.report_revisions_merge,
         corrections.revision_impact,
         corrections.corrected_county_metrics,
+        nightly.delivered_reports_publish,
+        upkeep.report_store_compaction,
+        upkeep.published_table_retention,
+        name_repair.report_name_repair,
+        statements.sql_area_counts,
+        allocation.unassigned_case_allocation,
         population.metro_population,
         population.area_population,
         population.name_contains_total,

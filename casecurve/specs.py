@@ -16,5 +16,9 @@ def specified_queries() -> list[str]:
 def spec_sql(name: str) -> str:
     """A query's specification, ready to run on views that are named like the input tables."""
     (statement,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    shared = (_PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_shared_terms(statement.read_text(encoding="utf-8"))
+
+
+def with_shared_terms(statement: str) -> str:
+    """A statement, preceded by the terms that all specifications may use."""
+    return f"{(_PACKAGE / 'shared_terms.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

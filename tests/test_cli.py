@@ -1,14 +1,17 @@
 """Each subcommand, the way a scheduler would call it."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
-from casecurve.cli import main
+from casecurve.cli import build_parser, main
 from casecurve.query_index import QUERIES
 from casecurve.sinks.database import SETTINGS_PREFIX, Database
 from casecurve.sinks.dated_table import read_dated_table
 from casecurve.sinks.embedded import start_embedded_database
+from casecurve.sinks.registry import FolderRegistry
 from tests.support import assert_rows, day, report, settings, write_tables
 
 
@@ -26,6 +29,14 @@ def run(tmp_path):
     return lambda command: main([word.replace("~", str(tmp_path)) for word in shlex.split(command)])
 
 
+def test_every_command_in_the_readme_parses():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8").replace("\\\n", "")
+    commands = re.findall(r"^(?:python -m casecurve|spark-submit .* casecurve/__main__.py) (.*)", readme, re.MULTILINE)
+    parsed = [build_parser().parse_args(shlex.split(command, comments=True)) for command in commands]
+    assert len(parsed) >= 4
+    assert any(arguments.hive and arguments.registry for arguments in parsed)
+
+
 def test_list_describes_every_query(run, capsys):
     run("list")
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -62,8 +73,11 @@ def test_refresh_export_and_unused_folders(spark, run, tmp_path, capsys):
         run(f"refresh --input ~/in --table ~/metrics --until {until}")
     run("export --table ~/metrics --output ~/out")
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("total", "change"), [(1, 0), (3, 2_000)])
-    run("unused --table ~/metrics")
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    for command, n_unused in (("unused", 0), ("compact", 2), ("unused", 2)):
+        run(f"{command} --table ~/metrics")
+        assert len(capsys.readouterr().out.splitlines()) == n_unused
+    run("export --table ~/metrics --output ~/later --first 2020-04-02")
+    assert_rows(spark.read.parquet(str(tmp_path / "later")).select("total", "change"), [(3, 2_000)])
 
 
 @pytest.mark.parametrize("command", ["backfill 2020-04", "merge-revisions"])
@@ -85,6 +99,34 @@ def test_ingest_takes_a_folder_of_files(spark, run, tmp_path):
     assert_rows(stored.select("admin2", "confirmed"), [("Doña Ana", 7)])
 
 
+def test_csv_files_reach_a_database_table_and_a_registry_apart_from_it(spark, run, tmp_path):
+    for name, total in (("04-01-2020", 7), ("04-02-2020", 9), ("01-01-2021", 99)):
+        content = f"Country_Region,Province_State,Admin2,Confirmed\nUS,Virginia,Fairfax,{total}"
+        (tmp_path / "in" / f"{name}.csv").write_text(content)
+    run("ingest --loose-files --input ~/in --store ~/store")
+    with settings({f"{SETTINGS_PREFIX}url": start_embedded_database(spark)}):
+        run("publish counties --input ~/in --reports ~/store/reports --registry ~/runs")
+        database = Database.configured(spark)
+    (entry,) = FolderRegistry(spark, str(tmp_path / "runs")).entries().collect()
+    assert_rows(database.read(entry.dbtable).select("numConfirmed", "change"), [(7, 0), (9, 2)])
+    assert not database.exists("run_registry")
+
+
+def test_merged_reports_can_be_published(spark, run, tmp_path):
+    run("merge-revisions --input ~/in --table ~/merged")
+    run("publish counts --input ~/in --reports ~/merged --folder ~/published")
+    assert_rows(spark.read.parquet(f"{tmp_path}/published/tables/*/*").select("confirmed"), [(1,), (3,)])
+
+
+def test_nightly_repair_and_retire_run(run, tmp_path, capsys):
+    write_tables(tmp_path / "in", report_files=[], job_runs=[])
+    run("nightly --input ~/in --store ~/store --folder ~/published --clock 2020-04-05T09:07")
+    assert capsys.readouterr().out == "county_moving_average_20200405_0907\n"
+    run("repair-names --input ~/in --output ~/repaired")
+    run("retire --input ~/in --output ~/retention")
+    assert (tmp_path / "repaired/daily_reports.parquet").exists() and (tmp_path / "retention/to_drop").exists()
+
+
 def test_stream_follows_a_landing_folder(spark, run, tmp_path):
     write_tables(tmp_path / "landing", daily_reports=[report(day(0), 2)])
     with pytest.raises(SystemExit, match="--input is required"):

@@ -55,6 +55,12 @@ def test_all_windows_of_a_rate_series_share_one_sort_by_date(spark, sample, name
     assert "SinglePartition" not in plan
 
 
+def test_the_main_job_shuffles_its_reports_twice_and_the_census_once(spark, sample):
+    plan = plan_of(QUERIES["regional_metrics"](spark, sample.location))
+    of_reports, of_census = re.split(r"FileScan parquet \[.*year#.*", plan)
+    assert (of_reports.count("Exchange"), of_census.count("Exchange")) == (2, 1)
+
+
 def test_top_counties_are_limited_in_each_task_before_the_shuffle_by_date(spark, sample):
     plan = plan_of(QUERIES["daily_top_counties"](spark, sample.location))
     assert re.search(r"Exchange hashpartitioning\(report_date.*\n.*WindowGroupLimit .* 10, Partial", plan)
