@@ -27,7 +27,8 @@ class Chunking:
     """How texts are cut and chunks are hashed. No setting changes which texts count as equal.
 
     A chunk ends at the first boundary after ``min_bytes``, or else at ``max_bytes``. A boundary follows four bytes
-    that each lie in a fixed pseudo-random quarter of all byte values, so about one place in 256 is one.
+    that each lie in a fixed pseudo-random quarter of all byte values, so about one place in 256 is one. The first
+    byte of a longer character is passed over, since it is nearly the same throughout a script.
     """
 
     min_bytes: int = 512
@@ -41,7 +42,7 @@ class Chunking:
     def cut(self, text: Column) -> Column:
         """The chunks of a text's UTF-8 bytes, each as a string of one character per byte."""
         body = f".{{{self.min_bytes - _BOUNDARY_BYTES},{self.max_bytes - _BOUNDARY_BYTES}}}?"
-        boundary = "".join(_quarter_of_bytes(seed) for seed in range(_BOUNDARY_BYTES))
+        boundary = r"[\xc0-\xff]?+".join(_quarter_of_bytes(seed) for seed in range(_BOUNDARY_BYTES))
         pattern = f"(?s){body}{boundary}|.{{1,{self.max_bytes}}}"
         return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)
 
@@ -118,5 +119,5 @@ def _colliding_chunks(chunks: DataFrame) -> DataFrame:
 
 def _quarter_of_bytes(seed: int) -> str:
     """A character class with one of every four successive byte values, so that no script is short of boundaries."""
-    chosen = (first + sha256(bytes([seed, first])).digest()[0] % 4 for first in range(0, 256, 4))
+    chosen = (first + sha256(bytes([seed, first])).digest()[0] % 4 for first in range(0, 0xC0, 4))
     return "[" + "".join(f"\\x{byte:02x}" for byte in chosen) + "]"

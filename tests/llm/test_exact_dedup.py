@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def test_colliding_digests_do_not_merge_different_texts(either_join):
     assert_rows(verdicts(documents(rows), Chunking(4, 4, digest_bits=1)), brute_force(rows))
 
 
-@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщыэюя", "的一是不了人我在有他这中大来上国"])
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, "абвгдежзиклмнопрстуфхцчшщыэюя", "的一是不了人我在有他这中大来上国"])
 def test_chunks_rebuild_the_text_and_survive_an_insertion(alphabet):
     text = "".join(Random(2).choices(alphabet, k=60_000))
     before, after = chunks_of(text), chunks_of("inserted" + text)
