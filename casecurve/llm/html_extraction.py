@@ -33,6 +33,9 @@ NEIGHBOURS_EACH_WAY = 2
 # The container of the first text after the headline counts this many times over in the choice of the article's body.
 _LEAD_BONUS = 4
 
+# What is left of the weight of a line that the page declares part of an article, even if all neighbours share it.
+_LEAST_ARTICLE_WEIGHT = 0.25
+
 _RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(["n_neighbours", "n_shared_lines", "n_marginal_lines"], pa.int32())
@@ -77,11 +80,13 @@ def extract_main_text(pages: DataFrame, neighbours_each_way: int = NEIGHBOURS_EA
 def difference(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> tuple[str, int, int, int]:
     """A page's main text, the number of neighbours that counted, and the numbers of shared and marginal lines dropped.
 
-    A neighbour that shares no line has another template, and one that shares every line is a copy; neither counts.
+    A neighbour that shares no line has another template, and one that leaves only links and furniture is a copy.
+    Neither counts.
     """
     texts = [line.text for line in lines]
+    prose = {position for position, line in enumerate(lines) if line.plain_length and not line.element.furniture}
     alignments = (aligned_positions(texts, [line.text for line in neighbour]) for neighbour in neighbours)
-    templates = [positions for positions in alignments if 0 < len(positions) < len(lines)]
+    templates = [aligned for aligned in alignments if aligned and set(prose or range(len(lines))).difference(aligned)]
     votes = Counter(chain.from_iterable(templates))
     kept = _article_lines(lines, [votes[position] / max(len(templates), 1) for position in range(len(lines))])
     n_shared = len(votes.keys() - kept)
@@ -94,7 +99,7 @@ def _article_lines(lines: Sequence[Line], shared: Sequence[float]) -> list[int]:
     Shared lines go. The exception is a paragraph among the article's own, since two articles may well have a
     sentence in common: it stays if some neighbour lacks it, or if the page itself declares it part of the article.
     """
-    weights = [(line.plain_length + 0.01) * (1 - share) ** 2 for line, share in zip(lines, shared, strict=True)]
+    weights = list(map(_weight, lines, shared))
     headline = _headline(lines, shared)
     candidates = _without_furniture(lines, weights, headline)
     body = _body(lines, [position for position in candidates if weights[position]], weights, headline)
@@ -113,6 +118,11 @@ def _article_lines(lines: Sequence[Line], shared: Sequence[float]) -> list[int]:
     return list(filter(belongs, inside))
 
 
+def _weight(line: Line, share: float) -> float:
+    """How much a line speaks for its container: its length without links, less the more neighbours have it too."""
+    return (line.plain_length + 0.01) * max((1 - share) ** 2, _LEAST_ARTICLE_WEIGHT if line.element.article else 0)
+
+
 def _headline(lines: Sequence[Line], shared: Sequence[float]) -> int | None:
     """The first top heading of the page's own; a site's name is shared, or stands in the furniture of a lone page."""
     compared = any(shared)

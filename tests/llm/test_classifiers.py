@@ -114,7 +114,9 @@ def test_samples_keep_their_bounds_however_the_rows_are_partitioned():
     assert_rows(_sample(docs.repartition(5), ids(range(0, 2_000, 2)), bounds), sample)
 
 
-@pytest.mark.parametrize(("query", "label", "bound"), [(toxicity_scores, "toxic", 0.92), (quality_scores, "quality", 0.98)])
+@pytest.mark.parametrize(
+    ("query", "label", "bound"), [(toxicity_scores, "toxic", 0.92), (quality_scores, "quality", 0.98)]
+)
 def test_balanced_accuracy_on_held_out_documents(spark, data_folder, query, label, bound):
     location = str(data_folder / "sf0.1")
     tested = query(spark, location).where("held_out").join(read_table(spark, location, "labels"), "doc_id")
@@ -126,5 +128,6 @@ def test_balanced_accuracy_on_held_out_documents(spark, data_folder, query, labe
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     read_table(spark, sample.location, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_table(spark, sample.location, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_table(spark, sample.location, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(toxicity_scores(spark, str(tmp_path)), toxicity_scores(spark, sample.location))

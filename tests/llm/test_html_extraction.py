@@ -19,15 +19,17 @@ LAYOUTS = {
     "bare": f"<p>Home</p><p>News and views</p>{{article}}<p>{LEGAL}</p>",
     "semantic": (
         "<header><h1>The Site</h1></header><nav><a href=/>Home</a></nav><main><article>{article}</article>"
-        "<section id=comments><article><p>{other}</article></section></main><aside>{other}</aside><footer>Legal</footer>"
+        "<section id=comments><article><p>{other}</article></section></main>"
+        "<aside>{other}</aside><footer>Legal</footer>"
     ),
     "named": (
         "<div class=cookieBanner>We use cookies</div><div class='page with-sidebar'><div class=post>{article}"
         "<div class=ad-slot>{other}</div></div><div class=sidebar>Popular</div></div><form><p>Sign up</form>"
     ),
     "unnamed": (
-        f"<div class=x1><div class=x2><h1>The Site</h1>{LEGAL}</div><div class=x3>{{article}}<div class=x4>Tell a friend"
-        "</div></div><div class=x5><div class=x6><b>A reader</b><p>{other}</div><div class=x6><p>{other}!</div></div></div>"
+        f"<div class=x1><div class=x2><h1>The Site</h1>{LEGAL}</div>"
+        "<div class=x3>{article}<div class=x4>Tell a friend</div></div>"
+        "<div class=x5><div class=x6><b>A reader</b><p>{other}</div><div class=x6><p>{other}!</div></div></div>"
     ),
     "table": (
         "<table><tr><td colspan=2>Welcome<tr><td><a href=/a>Home</a><br><a href=/b>{other}</a><td>{article}"
@@ -103,10 +105,17 @@ def test_copies_and_a_sentence_in_common_do_not_erase_the_article(layout):
     assert main_text(page(layout, article, 0), neighbours).split("\n") == article
 
 
+@pytest.mark.parametrize("layout", ["<nav>{0}</nav><div>{1}</div>", "<div>{0}</div><article>{1}</article>"])
+def test_the_same_article_under_another_menu_is_no_template(layout):
+    own, copy = (layout.format(menu, "<h1>Title</h1><p>The text that both pages have.") for menu in ("Home", "Start"))
+    assert main_text(own, [copy]) == "Title\nThe text that both pages have."
+
+
 def test_lists_tables_and_sections_of_an_article_are_kept():
     html = (
         "<nav>Menu</nav><article><header><h1>Title</h1></header><section><h2>Part</h2><ul><li><a href=/>Link</a></ul>"
-        "</section><div class=note><blockquote>Quote</blockquote></div><table><tr><td>Cell</table><footer>Tags</article>"
+        "</section><div class=note><blockquote>Quote</blockquote></div><table><tr><td>Cell</table>"
+        "<footer>Tags</article>"
     )
     assert main_text(html) == "Title\nPart\nLink\nQuote\nCell"
 

@@ -43,7 +43,12 @@ def test_the_run_packs_exactly_the_clean_documents(spark, location):
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("toxicity", []), ("exact_dedup", [0, 1, 5, 6, 9, 11]), ("near_dedup", [1, 2, 5, 6, 9, 11]), ("decontamination", [])],
+    [
+        ("toxicity", []),
+        ("exact_dedup", [0, 1, 5, 6, 9, 11]),
+        ("near_dedup", [1, 2, 5, 6, 9, 11]),
+        ("decontamination", []),
+    ],
 )
 def test_odd_rows_keep_all_their_columns(spark, location, either_join, name, dropped):
     kept = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(documents(ODD_ROWS)), location)

@@ -59,7 +59,8 @@ def test_bit_sliced_counters_find_exactly_the_close_pairs_of_each_bucket(radius)
     prints, ends = clouds(Random(radius), sum(sizes)), np.repeat(np.cumsum(sizes), sizes)
     left, right = close_pairs(np.array(prints, np.uint64), ends, radius)
     pairs = [(i, j) for i in range(len(prints)) for j in range(i + 1, ends[i])]
-    assert list(zip(left, right, strict=True)) == [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    assert list(zip(left, right, strict=True)) == close
 
 
 @pytest.mark.parametrize("settings", [SimHash(max_bucket=12), SimHash(max_distance=3, max_bucket=60)])

@@ -43,7 +43,8 @@ def test_ids_equal_the_librarys_on_awkward_texts_while_words_are_forgotten(monke
     chance, vocabulary = Random(1), Vocabulary.load(name)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(8_000)]
     assert vocabulary.works_word_by_word == (name != PIECES)
-    assert [ids.tolist() for ids in vocabulary.encode(map(str.encode, texts))] == list(map(library_encoder(name), texts))
+    encoded = vocabulary.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == list(map(library_encoder(name), texts))
 
 
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
