@@ -9,10 +9,10 @@ holds only a few pages at a time.
 """
 
 from bisect import bisect_right
-from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, chain, islice, repeat
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casecurve.llm.alignment import aligned_positions
 from casecurve.llm.corpus import pick
 from casecurve.llm.html_lines import Line, page_lines
+from casecurve.llm.page_differencing import difference
 from casecurve.llm.urls import url_host, url_path
 from casecurve.llm.workers import ship_library
 from casecurve.operators.ranking import number_rows
@@ -30,12 +30,6 @@ from casecurve.session import shuffle_partitions
 
 NEIGHBOURS_EACH_WAY = 2
 
-# The container of the first text after the headline counts this many times over in the choice of the article's body.
-_LEAD_BONUS = 4
-
-# What is left of the weight of a line that the page declares part of an article, even if all neighbours share it.
-_LEAST_ARTICLE_WEIGHT = 0.25
-
 _RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(["n_neighbours", "n_shared_lines", "n_marginal_lines"], pa.int32())
@@ -77,92 +71,6 @@ def extract_main_text(pages: DataFrame, neighbours_each_way: int = NEIGHBOURS_EA
     return readable.mapInArrow(partial(_extract_run, reach=neighbours_each_way), from_arrow_schema(_RESULT))
 
 
-def difference(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> tuple[str, int, int, int]:
-    """A page's main text, the number of neighbours that counted, and the numbers of shared and marginal lines dropped.
-
-    A neighbour that shares no line has another template, and one that leaves only links and furniture is a copy.
-    Neither counts.
-    """
-    texts = [line.text for line in lines]
-    prose = {position for position, line in enumerate(lines) if line.plain_length and not line.element.furniture}
-    alignments = (aligned_positions(texts, [line.text for line in neighbour]) for neighbour in neighbours)
-    templates = [aligned for aligned in alignments if aligned and set(prose or range(len(lines))).difference(aligned)]
-    votes = Counter(chain.from_iterable(templates))
-    kept = _article_lines(lines, [votes[position] / max(len(templates), 1) for position in range(len(lines))])
-    n_shared = len(votes.keys() - kept)
-    return "\n".join(texts[position] for position in kept), len(templates), n_shared, len(lines) - len(kept) - n_shared
-
-
-def _article_lines(lines: Sequence[Line], shared: Sequence[float]) -> list[int]:
-    """The positions of the lines to keep, given for each the share of neighbours that have it too.
-
-    Shared lines go. The exception is a paragraph among the article's own, since two articles may well have a
-    sentence in common: it stays if some neighbour lacks it, or if the page itself declares it part of the article.
-    """
-    weights = list(map(_weight, lines, shared))
-    headline = _headline(lines, shared)
-    candidates = _without_furniture(lines, weights, headline)
-    body = _body(lines, [position for position in candidates if weights[position]], weights, headline)
-    inside = [position for position in candidates if position in body]
-    least_shared = min((shared[position] for position in inside), default=0)
-    own_styles = {lines[position].element.style for position in inside if shared[position] == least_shared}
-
-    def belongs(position: int) -> bool:
-        element = lines[position].element
-        if position == headline:
-            return True
-        if not element.article and (shared[position] == 1 or not lines[position].plain_length):
-            return False
-        return element.style in own_styles
-
-    return list(filter(belongs, inside))
-
-
-def _weight(line: Line, share: float) -> float:
-    """How much a line speaks for its container: its length without links, less the more neighbours have it too."""
-    return (line.plain_length + 0.01) * max((1 - share) ** 2, _LEAST_ARTICLE_WEIGHT if line.element.article else 0)
-
-
-def _headline(lines: Sequence[Line], shared: Sequence[float]) -> int | None:
-    """The first top heading of the page's own; a site's name is shared, or stands in the furniture of a lone page."""
-    compared = any(shared)
-    for position, (_, element, _) in enumerate(lines):
-        if element.block.tag == "h1" and shared[position] < 1:
-            if element.article or not element.furniture or compared and not shared[position]:
-                return position
-    return None
-
-
-def _without_furniture(lines: Sequence[Line], weights: Sequence[float], headline: int | None) -> list[int]:
-    """The lines outside marked furniture. A mark on what holds the article, such as ``with-sidebar``, is void."""
-    before = [0, *accumulate(weights)]
-    landmarks = (n for n, (_, element, _) in enumerate(lines) if element.block.tag == "h1" or element.article)
-    anchor = next(landmarks, -1) if headline is None else headline
-
-    def is_furniture(line: Line) -> bool:
-        if not (mark := line.element.furniture):
-            return False
-        return not (mark.first <= anchor < mark.end and 2 * (before[mark.end] - before[mark.first]) > before[-1])
-
-    return [position for position, line in enumerate(lines) if position == headline or not is_furniture(line)]
-
-
-def _body(lines: Sequence[Line], own: Sequence[int], weights: Sequence[float], headline: int | None) -> range:
-    """The lines from the headline to the end of the container with the most ``own`` text, and of those like it."""
-    if not own:
-        return range(0)
-    weight_of = Counter()
-    for position in own:
-        weight_of[lines[position].element.article or lines[position].element.container] += weights[position]
-    if headline is not None:
-        lead = lines[next((position for position in own if position > headline), headline)].element
-        weight_of[lines[headline].element.article or lead.article or lead.container] *= _LEAD_BONUS
-    body = max(weight_of, key=weight_of.get)
-    parts = [body] if body.article else [part for part in weight_of if part.style == body.style]
-    first = min(part.first for part in parts)
-    return range(first if headline is None else min(first, headline), max(part.end for part in parts))
-
-
 def _runs_of(places: DataFrame, n_runs: int, reach: int) -> Column:
     """For a row's ``place``, the ``run`` in which it is ``at_home``, and any other that needs it as a neighbour.
 

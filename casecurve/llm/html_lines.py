@@ -8,10 +8,10 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements of HTML by how they are laid out.
-_CONTAINERS = set("article aside body center details dialog div footer form header html main nav section".split())
+_CONTAINERS = set("article aside body center details dialog div footer form header html main nav section td".split())
 _BLOCKS = _CONTAINERS | set(
     "address blockquote br caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li menu ol "
-    "p pre summary table td th tr ul".split()
+    "p pre summary table th tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_SHOWN_AS_TEXT = set(
@@ -52,6 +52,8 @@ class Element:
     style: int = 0
     hidden: bool = False
     linked: bool = False
+    has_class: bool = False
+    parent: "Element | None" = None
     block: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
@@ -118,7 +120,8 @@ class _LineReader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         parent = self._open[-1]
-        element = Element(tag, first=len(self.lines), linked=parent.linked or tag == "a" and "href" in attributes)
+        element = Element(tag, first=len(self.lines), parent=parent, has_class="class" in attributes)
+        element.linked = parent.linked or tag == "a" and "href" in attributes
         invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         element.hidden = parent.hidden or tag in _NOT_SHOWN_AS_TEXT or bool(invisible) and tag not in ("html", "body")
         look = attributes.get("class", "")

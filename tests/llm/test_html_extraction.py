@@ -8,8 +8,9 @@ from random import Random
 import pytest
 
 from casecurve.llm.alignment import aligned_positions
-from casecurve.llm.html_extraction import difference, extract_main_text
+from casecurve.llm.html_extraction import extract_main_text
 from casecurve.llm.html_lines import page_lines
+from casecurve.llm.page_differencing import difference
 from casecurve.llm.queries import page_texts, read_table
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -33,13 +34,18 @@ LAYOUTS = {
     ),
     "table": (
         "<table><tr><td colspan=2>Welcome<tr><td><a href=/a>Home</a><br><a href=/b>{other}</a><td>{article}"
-        f"<tr><td>{LEGAL}</table>"
+        f"<tr><td><b>A reader:</b> {{other}}<tr><td>{LEGAL}</table>"
+    ),
+    "classless": "<div>Menu</div><div>{article}</div><div><h3>Popular</h3>{other}</div><div><div>{other}</div></div>",
+    "nested": (
+        "<form><div class=a>{article}<div class=b><p>Advertisement<p>{other}</div>"
+        "<div class=c><h3>Your views</h3><div class=d>{other}</div></div></div></form>"
     ),
 }
 
 
 def blocks(seed):
-    return [" ".join(prose(seed * 10 + n, 6 if n == 0 else 40).split()) for n in range(4)]
+    return [" ".join(prose(seed * 10 + n, 6 if n == 0 else 20 * n).split()) for n in range(4)]
 
 
 def page(layout, article, seed):
