@@ -1,19 +1,17 @@
 """Public tokenizers on executors.
 
-Running text repeats its words. Where a tokenizer never looks across a space, a text's ids are those of its words
-laid end to end, and each worker asks the tokenizer only for words that it has not met lately.
+Running text repeats its words. Where a tokenizer never looks across the end of a word, a text's ids are those of its
+words laid end to end, and each worker asks the tokenizer only for words that it has not met lately.
 """
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from hashlib import sha256
 from importlib.metadata import version
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -21,17 +19,19 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from casecurve.llm.words import bytes_at, mix
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
 
-# Together these keep a worker's memory of words near 150 MB on prose.
-REMEMBERED_WORDS = 2**20
-_LONGEST_REMEMBERED = 24
+# A worker remembers 2 ** MEMORY_BITS words, in at most 65 bytes each, but no longer ones nor any with more ids.
+MEMORY_BITS = 21
+_KEY_BYTES, _MOST_IDS = 24, 10
 
-# A space that follows anything but white space.
-_WORD_GAP = re.compile(r" (?<=\S )")
+# A word ends before a blank that follows a visible character, and before a stop that follows a letter.
+_BLANKS, _STOPS = b" \n", b".,"
 
-# Splitting patterns, as tokenizer files state them, of which no match reaches across such a space.
+# Splitting patterns, as tokenizer files state them, of which no match reaches across such an end.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORDWISE_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, _COLLAPSE_WHITE_SPACE)
@@ -65,7 +65,7 @@ class Vocabulary:
 
     @cached_property
     def works_word_by_word(self) -> bool:
-        """Whether the tokenizer's settings show that it treats each word, with the space before it, on its own."""
+        """Whether the tokenizer's settings show that it treats each word, with the blank before it, on its own."""
         if self.library != "tokenizers":
             return False
         setup = json.loads(self.content)
@@ -73,9 +73,9 @@ class Vocabulary:
         return (
             all(step in _WORDWISE_NORMALIZERS for step in _steps(setup["normalizer"], "normalizers"))
             and bool(splitters)
-            and _cuts_at_word_gaps(splitters[0])
+            and _cuts_at_word_ends(splitters[0])
             and all(step["type"] == "ByteLevel" for step in splitters[1:])
-            and not any(_depends_on_spacing(token) for token in setup["added_tokens"])
+            and not any(_spans_words(token) for token in setup["added_tokens"])
             and not setup["model"].get("dropout")
         )
 
@@ -86,60 +86,93 @@ class Vocabulary:
             json.loads(self.content)["normalizer"], "normalizers"
         )
 
-    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each whole UTF-8 text, without added special tokens. Broken bytes read as U+FFFD."""
-        encode = _encoder(self)
-        return (np.frombuffer(encode(text.decode(errors="replace")), np.uint32) for text in texts)
-
-
-class _WordMemory(dict[str, bytes]):
-    """The packed ids of words that follow a space. Frequent words come early, so it forgets its newer half if full."""
-
-    def __init__(self, encode_afresh: Callable[[str], bytes]):
-        super().__init__()
-        self._encode_afresh = encode_afresh
-
-    def encode(self, text: str) -> bytes:
-        words = iter(_WORD_GAP.split(text))
-        return self._encode_afresh(next(words)) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_afresh(" " + word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                older = dict(islice(self.items(), REMEMBERED_WORDS // 2))
-                self.clear()
-                self.update(older)
-            self[word] = ids
-        return ids
+        return [np.asarray(ids, np.int32) for ids in _encoder(self)(texts)]
+
+
+Encoder = Callable[[Sequence[bytes]], Sequence[Sequence[int]]]
+
+
+class _WordMemory:
+    """A table of fixed size with the ids of words. A word has one slot, which holds its bytes to compare with."""
+
+    def __init__(self, encode_afresh: Encoder, greatest_id: int):
+        self._encode_afresh, self._spare_bits = encode_afresh, np.uint64(64 - MEMORY_BITS)
+        self._keys = np.zeros((2**MEMORY_BITS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**MEMORY_BITS, _MOST_IDS), np.min_scalar_type(greatest_id))
+        self._counts = np.zeros(2**MEMORY_BITS, np.int8)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        data, bounds = b"".join([*texts, bytes(_KEY_BYTES)]), np.cumsum([0, *map(len, texts)])
+        cuts = _word_cuts(data, bounds)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        keys = np.stack([bytes_at(data, starts + first, lengths - first) for first in range(0, _KEY_BYTES, 8)], axis=1)
+        keys[:, -1] |= np.minimum(lengths, _KEY_BYTES).astype(np.uint64) << np.uint64(56)
+        slots = (mix(*keys.T) >> self._spare_bits).view(np.int64)
+        known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+
+        new = np.flatnonzero(~known)
+        words = [data[start:end] for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist(), strict=True)]
+        ids_of = dict(zip(distinct := list(set(words)), self._encode_afresh(distinct), strict=True))
+        counts = self._counts[slots].astype(np.int64)
+        counts[new] = [len(ids_of[word]) for word in words]
+        ends, is_known = np.append(0, np.cumsum(counts)), np.repeat(known, counts)
+        places = np.repeat(slots * _MOST_IDS - ends[:-1], counts) + np.arange(ends[-1])
+        ids = self._ids.take(places, mode="clip")
+        ids[~is_known] = np.fromiter(chain.from_iterable(map(ids_of.get, words)), np.int32)
+
+        fitting = new[(lengths[new] < _KEY_BYTES) & (counts[new] <= _MOST_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        self._keys[taken], self._counts[taken] = keys[fitting[first]], counts[fitting[first]]
+        self._ids[taken] = np.pad(ids, (0, _MOST_IDS))[ends[fitting[first], None] + np.arange(_MOST_IDS)]
+        return np.split(ids, ends[np.searchsorted(cuts, bounds[1:])])[:-1]
+
+
+def _word_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The ``bounds`` of the texts in ``data``, and between them the ends of words. To miss one only costs time."""
+    codes = np.frombuffer(data, np.uint8)
+    last, last_but_one = np.roll(codes, 1), np.roll(codes, 2)
+    # No character from U+00C0 to U+07FF is white space.
+    after_visible = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (last_but_one >= 0xC3) & (last_but_one < 0xE0)
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_blank, is_stop = (np.any([codes == mark for mark in marks], axis=0) for marks in (_BLANKS, _STOPS))
+    is_cut = is_blank & after_visible | is_stop & after_letter
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """A function from a text to its packed 32-bit ids, kept from one task of a worker to the next."""
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """The tokenizer, kept with its memory from one task of a worker to the next. Spark supplies the parallelism."""
     if vocabulary.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=vocabulary.content)
-        return lambda text: array("I", processor.encode(text)).tobytes()
+        return lambda texts: [processor.encode(text.decode(errors="replace")) for text in texts]
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode(texts: Sequence[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
-    return _WordMemory(encode).encode if vocabulary.works_word_by_word else encode
+    if not vocabulary.works_word_by_word:
+        return encode
+    return _WordMemory(encode, max(tokenizer.get_vocab().values())).encode
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
-def _cuts_at_word_gaps(splitter: dict) -> bool:
+def _cuts_at_word_ends(splitter: dict) -> bool:
     if splitter["type"] == "ByteLevel":
         return splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     keeps_only_matches = splitter["type"] == "Split" and splitter["behavior"] == "Removed" and splitter["invert"]
     return keeps_only_matches and splitter["pattern"].get("Regex") in _WORD_PATTERNS
 
 
-def _depends_on_spacing(token: dict) -> bool:
-    return token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+def _spans_words(token: dict) -> bool:
+    has_an_end_inside = any(mark in token["content"].encode() for mark in _BLANKS + _STOPS)
+    return has_an_end_inside or token["lstrip"] or token["rstrip"] or token["single_word"]

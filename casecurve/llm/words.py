@@ -21,6 +21,11 @@ def mix(*parts: np.ndarray | np.uint64) -> np.ndarray:
     return state
 
 
+def bytes_at(data: bytes, positions: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """From each position on, its count of bytes, but at most eight, as one number. Eight bytes must follow each."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[positions] & _LOW_BYTES[np.clip(counts, 0, 8)]
+
+
 class Words:
     """The lower-cased words of several UTF-8 texts, numbered through from 0.
 
@@ -45,13 +50,13 @@ class Words:
 
     def beginnings(self, n_bytes: int) -> np.ndarray:
         """Up to eight leading bytes of each word, as a number."""
-        return self._eight_bytes_at(self._starts) & _LOW_BYTES[np.minimum(self.lengths, n_bytes)]
+        return bytes_at(self._data, self._starts, np.minimum(self.lengths, n_bytes))
 
     def hashes(self) -> np.ndarray:
         """A hash of each word's length and its first and last eight bytes. Unequal words may share one."""
         hashes = self.beginnings(8)
         long = np.flatnonzero(self.lengths > 8)
-        endings = self._eight_bytes_at(self._starts[long] + self.lengths[long] - 8)
+        endings = bytes_at(self._data, self._starts[long] + self.lengths[long] - 8, 8)
         hashes[long] = mix(hashes[long], endings, self.lengths[long].astype(np.uint64))
         return hashes
 
@@ -59,6 +64,3 @@ class Words:
         """Successive words, joined by single spaces."""
         last = first + n_words - 1
         return b" ".join(self._data[self._starts[first] : self._starts[last] + self.lengths[last]].split())
-
-    def _eight_bytes_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))[positions]

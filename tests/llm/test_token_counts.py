@@ -21,6 +21,7 @@ BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piec
 FRAGMENTS = [" "] * 8 + [
     *"\n\t\r\x0b\x1c\x1f\x85\xa0 ᠎ ​ 　﻿́",
     *"word Word 's 'll ' ! ?! 12 é İ ΟΔΟΣ 漢字 😀 <|endoftext|> <|ENDOFTEXT|> <|startoftext|> <s>".split(),
+    *". , × \x00 abcdefghijk abcdefghijklmnopqrstuv".split(),
 ]
 
 
@@ -39,11 +40,13 @@ def expected_counts(rows, name=WORD_LEVEL):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, PIECES])
 def test_ids_equal_the_librarys_on_awkward_texts_while_words_are_forgotten(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MEMORY_BITS", 9)
+    tokenizing._encoder.cache_clear()
     chance, vocabulary = Random(1), Vocabulary.load(name)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(8_000)]
     assert vocabulary.works_word_by_word == (name != PIECES)
-    encoded = vocabulary.encode([text.encode() for text in texts])
+    portions = ([text.encode() for text in texts[first : first + 4]] for first in range(0, len(texts), 4))
+    encoded = [ids for portion in portions for ids in vocabulary.encode(portion)]
     assert [ids.tolist() for ids in encoded] == list(map(library_encoder(name), texts))
 
 
@@ -51,7 +54,7 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     setup = json.loads(Vocabulary.load(BYTE_LEVEL).content)
     setup["normalizer"] = {"type": "Replace", "pattern": {"String": "New York"}, "content": "city"}
     vocabulary = Vocabulary("tokenizers", json.dumps(setup).encode())
-    assert next(vocabulary.encode([b"in New York"])).tolist() == library_encoder(BYTE_LEVEL)("in city")
+    assert vocabulary.encode([b"in New York"])[0].tolist() == library_encoder(BYTE_LEVEL)("in city")
 
 
 def test_odd_rows_with_a_cold_and_then_a_partly_warm_cache(tmp_path, either_join):
