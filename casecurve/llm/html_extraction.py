@@ -24,7 +24,7 @@ from casecurve.llm.corpus import pick
 from casecurve.llm.html_lines import Line, page_lines
 from casecurve.llm.page_differencing import difference
 from casecurve.llm.urls import url_host, url_path
-from casecurve.llm.workers import ship_library
+from casecurve.llm.workers import prepare_workers
 from casecurve.operators.ranking import number_rows
 from casecurve.session import shuffle_partitions
 
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, neighbours_each_way: int = NEIGHBOURS_EA
     """
     if neighbours_each_way < 1:
         raise ValueError(f"A page needs at least one neighbour each way, not {neighbours_each_way}")
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pick(pages, page_id="bigint", url="string", html="string").withColumn("host", url_host(F.col("url")))
     place = F.concat_ws("\x00", "host", url_path(F.col("url")), F.lpad(F.hex("page_id"), 16, "0"), "url")
     rows = rows.withColumn("place", F.make_valid_utf8(place))

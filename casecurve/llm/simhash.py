@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from casecurve.llm.bit_planes import BITS, bits_of, close_pairs
 from casecurve.llm.corpus import DOCUMENT_KEY, as_documents, elect_keepers, kept_documents
-from casecurve.llm.workers import map_texts, ship_library
+from casecurve.llm.workers import map_texts, prepare_workers
 from casecurve.operators.graphs import component_leaders, relabel, undirected
 from casecurve.operators.joins import Lookup
 from casecurve.scratch import materialize
@@ -95,7 +95,7 @@ def spanning_links(rows: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
 
     Tasks reduce the pairs they find to a forest, so a dense cluster costs one edge per member and bucket.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     pending = materialize(rows.select("fingerprint").distinct()).withColumn("mask", F.lit(0).cast("bigint"))
     masks, settled = [0], []
     while True:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.llm.corpus import pick
-from casecurve.llm.workers import ship_library
+from casecurve.llm.workers import prepare_workers
 
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
@@ -25,7 +25,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A task holds one file as it is stored, and unpacks it record by record. Where a file is damaged, the records
     before the damage are returned, and then one row with the ``error`` and no record.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_files, "path string, number bigint, record binary, error string")
 

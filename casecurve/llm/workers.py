@@ -22,12 +22,20 @@ from casecurve.scratch import scratch_path
 # Small enough for a portion's working arrays to stay in the processor's cache.
 PORTION_BYTES = 2**19
 
+# A task holds several batches at once, outside the JVM's heap and in Python. At Spark's own 64 MB they add up.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _ARCHIVE = "casecurve-for-workers.zip"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all present and future executors, by way of the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all present and future executors, by way of the shared folder.
+
+    Unless the session has chosen a size for the batches that go to Python, they become small.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     if spark.sparkContext in _supplied:
         return
     content = BytesIO()
@@ -45,7 +53,7 @@ def map_texts(function: Callable[[list[bytes]], Sequence], result_type: str, tex
 
     Only the text travels to Python; null arrives as empty.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_portions(texts: pa.Array) -> pa.Array:
