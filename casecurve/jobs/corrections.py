@@ -54,21 +54,23 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
         table.replace(touched, merged, regroup=not revised_keys.is_small)
 
 
-def load_changed_months(table: DatedTable, reports: DataFrame) -> None:
-    """Make a table hold the dated ``reports``, unrevised, in each month whose reports differ from the last load's.
+def load_changed_dates(table: DatedTable, reports: DataFrame) -> None:
+    """Store, unrevised, the ``reports`` of each date on which they differ from the last load's. Other dates stay.
 
-    A month is known by the number of its rows and the sum of their hashes, which takes a scan but no shuffle of rows.
-    Added, rewritten and removed reports are all noticed, whatever files they are in and whenever they say they came.
+    A date is known by the number of its rows and the sum of their hashes, which takes a scan but no shuffle of rows.
+    Added and rewritten reports are noticed whatever files they are in, and whenever they say that they came.
     """
     rows = dated_reports(reports).select(*REPORT_KEY, *COUNTS)
     # A hash passes over nulls, so it is told where they are.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    months = rows.groupBy(month_start()).agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).collect()
-    marks, loaded = {table.partition_of(month): f"{count}:{total}" for month, count, total in months}, table.marks()
-    changed = {month for month in {*marks, *loaded, *table.partitions()} if marks.get(month) != loaded.get(month)}
+    found = rows.groupBy("report_date").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))))
+    loaded = table.marks()
+    changed = {day: mark for day, mark in found.collect() if loaded.get(day.isoformat()) != mark}
     if changed:
-        wanted = month_start().isin([month for month, _, _ in months if table.partition_of(month) in changed])
-        table.replace(changed, rows.where(wanted).withColumn("revised", F.lit(False)), marks=marks)
+        touched, is_changed = set(map(table.partition_of, changed)), F.col("report_date").isin(list(changed))
+        unrevised = rows.where(is_changed).withColumn("revised", F.lit(False))
+        marks = loaded | {day.isoformat(): mark for day, mark in changed.items()}
+        table.replace(touched, table.read(touched).where(~is_changed).union(unrevised), marks=marks)
 
 
 def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -115,10 +117,10 @@ def latest_report_versions(spark: SparkSession, location: str, output: str | Non
 
 
 def report_revisions_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge corrections and withdrawals into the stored reports, after loading the months that have changed."""
+    """Merge corrections and withdrawals into the stored reports, after loading the dates that have changed."""
     tables = Tables(spark, location)
     table = DatedTable(spark, output or scratch_path(spark, "revised_reports"), REVISED_REPORT_FIELDS)
-    load_changed_months(table, tables.reports)
+    load_changed_dates(table, tables.reports)
     merge_revisions(table, tables.revisions)
     return table.read()
 

@@ -51,7 +51,7 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
 
 
 def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
-    """Bring a ``rate_trend_table`` up to date with all ``reports`` that arrived before ``until``.
+    """Bring a ``rate_trend_table`` up to ``until``, given the whole table of ``reports``.
 
     Each load is named by its end, so the table itself knows where the next begins. A load sums anew every
     county-day with a report from after that, or with a report that has no arrival time and so may be new. Only

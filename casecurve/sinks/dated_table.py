@@ -100,7 +100,7 @@ class DatedTable:
         return _current_snapshot(self._folder).has_applied(change_id)
 
     def marks(self) -> dict[str, str]:
-        """What the last ``replace`` that had any noted about each partition."""
+        """The short notes that the last ``replace`` with any stored together with its rows."""
         return _current_snapshot(self._folder).marks
 
     def partitions(self) -> list[str]:

@@ -131,6 +131,7 @@ def test_a_later_merge_takes_in_new_reports_and_leaves_other_months_alone(spark,
     later = [report(day(1), 3, last_update=None), report(day(70), 4), report(day(70), 4)]
     assert_rows(merge(first + later), [(day(0), 7), (day(1), 3), (day(40), 2), (day(70), 4), (day(70), 4)])
     assert DatedTable.open(spark, path).folders(["year=2020/month=05"]) == may
+    assert merge([report(day(2), 5)]).count() == 6
 
 
 def test_merge_of_unsorted_input_leaves_few_files(spark, sample, tmp_path):
