@@ -9,7 +9,7 @@ from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.rates import per_million, reaches_rate
 from casecurve.operators.day_blocks import BLOCK_DAYS, pack_days
 from casecurve.operators.graphs import connected_components, hop_distances, resolve_chains, undirected
-from casecurve.operators.joins import join_dimension, join_fanning_out
+from casecurve.operators.joins import Lookup, join_dimension, join_fanning_out
 from casecurve.plans.counts import county_reports, known_county_totals
 from casecurve.plans.metrics import county_changes
 from casecurve.plans.population import county_populations, inhabited
@@ -37,9 +37,9 @@ def compare_with_neighbors(reports: DataFrame, populations: DataFrame, borders:
 
     Every county sends its totals, in blocks of days, to its neighbours and to itself. One sum gathers both rates.
     """
-    counties = inhabited(populations).select(_county().alias("neighbor"), "population")
-    links = undirected(border_edges(borders)).union(counties.select("neighbor", "neighbor"))
-    routes = links.join(counties, "neighbor").select(
+    counties = Lookup.store(inhabited(populations).select(_county().alias("neighbor"), "population"))
+    links = undirected(border_edges(borders)).union(counties.rows.select("neighbor", "neighbor"))
+    routes = counties.join(links, ["neighbor"], "inner", spread_by=["node"]).select(
         "neighbor.*", "population", "node", (F.col("node") == F.col("neighbor")).alias("own")
     )
     own, population = F.col("own"), F.col("population")
@@ -116,12 +116,11 @@ def cluster_hotspots(changes: DataFrame, populations: DataFrame, borders: DataFr
     def in_month(end: str) -> Column:
         return F.struct("month_start", *(F.col(end)[name].alias(name) for name in COUNTY)).alias(end)
 
-    hot_edges = (
-        undirected(border_edges(borders))
-        .join(hot.select("month_start", "node"), "node")
-        .join(hot.select("month_start", F.col("node").alias("neighbor")), ["month_start", "neighbor"])
-        .select(in_month("node"), in_month("neighbor"))
-    )
+    hot_months = Lookup.measure(hot.select("month_start", "node"))
+    from_hot = hot_months.join(undirected(border_edges(borders)), ["node"], "inner", spread_by=["neighbor"])
+    far_end = ["month_start", "neighbor"]
+    between_hot = hot_months.renamed(*far_end).join(from_hot, far_end, "semi", spread_by=["node"])
+    hot_edges = between_hot.select(in_month("node"), in_month("neighbor"))
     return connected_components(hot.select(in_month("node"), "new_confirmed"), hot_edges).select(
         "node.*",
         "new_confirmed",
