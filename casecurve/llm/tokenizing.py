@@ -104,29 +104,40 @@ class _WordMemory:
         self._counts = np.zeros(2**MEMORY_BITS, np.int8)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text, from the table where it has a word and else from the tokenizer."""
         data, bounds = b"".join([*texts, bytes(_KEY_BYTES)]), np.cumsum([0, *map(len, texts)])
         cuts = _word_cuts(data, bounds)
-        starts, lengths = cuts[:-1], np.diff(cuts)
-        keys = np.stack([bytes_at(data, starts + first, lengths - first) for first in range(0, _KEY_BYTES, 8)], axis=1)
-        keys[:, -1] |= np.minimum(lengths, _KEY_BYTES).astype(np.uint64) << np.uint64(56)
+        keys = _word_keys(data, cuts)
         slots = (mix(*keys.T) >> self._spare_bits).view(np.int64)
-        known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        is_new = (self._keys.take(slots, axis=0) != keys).any(axis=1)
+        fresh = self._ask([data[start:end] for start, end in np.stack([cuts[:-1], cuts[1:]], axis=1)[is_new].tolist()])
 
-        new = np.flatnonzero(~known)
-        words = [data[start:end] for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist(), strict=True)]
-        ids_of = dict(zip(distinct := list(set(words)), self._encode_afresh(distinct), strict=True))
         counts = self._counts[slots].astype(np.int64)
-        counts[new] = [len(ids_of[word]) for word in words]
-        ends, is_known = np.append(0, np.cumsum(counts)), np.repeat(known, counts)
-        places = np.repeat(slots * _MOST_IDS - ends[:-1], counts) + np.arange(ends[-1])
-        ids = self._ids.take(places, mode="clip")
-        ids[~is_known] = np.fromiter(chain.from_iterable(map(ids_of.get, words)), np.int32)
-
-        fitting = new[(lengths[new] < _KEY_BYTES) & (counts[new] <= _MOST_IDS)]
-        taken, first = np.unique(slots[fitting], return_index=True)
-        self._keys[taken], self._counts[taken] = keys[fitting[first]], counts[fitting[first]]
-        self._ids[taken] = np.pad(ids, (0, _MOST_IDS))[ends[fitting[first], None] + np.arange(_MOST_IDS)]
-        return np.split(ids, ends[np.searchsorted(cuts, bounds[1:])])[:-1]
+        counts[is_new] = list(map(len, fresh))
+        firsts = np.append(0, np.cumsum(counts))
+        # Every word reads its count of ids from its slot. What the new ones find there is then overwritten.
+        ids = self._ids.take(np.repeat(slots * _MOST_IDS - firsts[:-1], counts) + np.arange(firsts[-1]), mode="clip")
+        ids[np.repeat(is_new, counts)] = np.fromiter(chain.from_iterable(fresh), np.int32)
+
+        fitting = np.flatnonzero(is_new & (np.diff(cuts) < _KEY_BYTES) & (counts <= _MOST_IDS))
+        taken, winners = np.unique(slots[fitting], return_index=True)
+        stored = fitting[winners]
+        self._keys[taken], self._counts[taken] = keys[stored], counts[stored]
+        self._ids[taken] = np.pad(ids, (0, _MOST_IDS))[firsts[stored, None] + np.arange(_MOST_IDS)]
+        return np.split(ids, firsts[np.searchsorted(cuts, bounds[1:])])[:-1]
+
+    def _ask(self, words: Sequence[bytes]) -> list[Sequence[int]]:
+        distinct = list(set(words))
+        ids_of = dict(zip(distinct, self._encode_afresh(distinct), strict=True))
+        return [ids_of[word] for word in words]
+
+
+def _word_keys(data: bytes, cuts: np.ndarray) -> np.ndarray:
+    """Each word as a row of numbers: its bytes, and in the last byte its length. No stored key equals a long word's."""
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _KEY_BYTES)
+    keys = np.stack([bytes_at(data, starts + first, lengths - first) for first in range(0, _KEY_BYTES, 8)], axis=1)
+    keys[:, -1] |= lengths.astype(np.uint64) << np.uint64(56)
+    return keys
 
 
 def _word_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
