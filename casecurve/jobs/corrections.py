@@ -1,5 +1,7 @@
 """Settle which version of a report counts, among resent rows and among formal revisions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,12 @@ def load_changed_dates(table: DatedTable, reports: DataFrame) -> None:
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     found = rows.groupBy("report_date").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))))
     loaded = table.marks()
-    changed = {day: mark for day, mark in found.collect() if loaded.get(day.isoformat()) != mark}
+    changed = {day.isoformat(): mark for day, mark in found.collect() if loaded.get(day.isoformat()) != mark}
     if changed:
-        touched, is_changed = set(map(table.partition_of, changed)), F.col("report_date").isin(list(changed))
+        touched = {table.partition_of(date.fromisoformat(day)) for day in changed}
+        is_changed = F.col("report_date").cast("string").isin(list(changed))
         unrevised = rows.where(is_changed).withColumn("revised", F.lit(False))
-        marks = loaded | {day.isoformat(): mark for day, mark in changed.items()}
-        table.replace(touched, table.read(touched).where(~is_changed).union(unrevised), marks=marks)
+        table.replace(touched, table.read(touched).where(~is_changed).union(unrevised), marks=loaded | changed)
 
 
 def assess_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keep stored metrics right when reports come late, without rebuilding their history."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def first_dates(changed: DataFrame) -> DataFrame:
 def county_rows_from(table: DatedTable, firsts: DataFrame, days_before: int = 0) -> DataFrame:
     """Of each county in the stored ``first_dates``, the rows from ``days_before`` its own first date on."""
     (earliest,) = firsts.agg(F.min("first_date")).first()
-    months = table.partitions_in(Period(earliest - timedelta(days_before), date.max)) if earliest else []
+    start = date.fromordinal(max((earliest or date.max).toordinal() - days_before, 1))
+    months = table.partitions_in(Period(start, date.max))
     return _county_rows(table, months, firsts, F.datediff("first_date", "report_date") <= days_before)
 
 

@@ -86,6 +86,13 @@ def test_later_loads_take_in_reports_without_an_arrival_time_once(table, populat
         assert_current(table, rows, populations)
 
 
+def test_a_report_dated_at_the_start_of_the_calendar_is_taken_in(table, populations):
+    loads = [[report(day(0), 5)], [report(day(0), 1, year="0001", month="1")]]
+    for load_id, load in enumerate(loads):
+        refresh_rate_trend(table, frame("daily_reports", load), populations, str(load_id))
+    assert_current(table, loads[0] + loads[1], populations)
+
+
 def test_backfill_replaces_one_month_and_can_be_repeated(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), CASE_TREND_FIELDS)
     punctual = [report(date(2020, month, 15), 10 * month) for month in (6, 7, 8)]

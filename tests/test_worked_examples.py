@@ -1,7 +1,6 @@
 """Queries on tables so small that their results were worked out by hand. Day 0 is a Wednesday."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 
