@@ -26,6 +26,9 @@ from casecurve.scratch import materialize_counting, materialize_measuring
 MIN_CONTRAST = 1.5
 MIN_EVIDENCE = 16.0
 
+# So that no single text decides, a term must occur in this many.
+MIN_TEXTS = 3
+
 _FILTER_BITS = 20
 
 
@@ -34,12 +37,13 @@ class Reading:
     """What a classifier sees of a text: its words, their beginnings of ``stem_bytes``, and any ``measures``.
 
     ``measures`` gives a row of numbers for each text. The terms that matter are those typical of positives, or
-    with ``by_absence`` those that positives avoid.
+    with ``by_absence`` those that positives avoid. A term counts up to ``max_count`` times in a text.
     """
 
     stem_bytes: tuple[int, ...] = ()
     measures: Callable[[Sequence[bytes], Words], np.ndarray] | None = None
     by_absence: bool = False
+    max_count: int = 1
 
     def terms(self, words: Words) -> np.ndarray:
         """Hashes of 32 bits, one row per kind of term and one column per word."""
@@ -54,22 +58,30 @@ class Reading:
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what a classifier is fitted to, its L1 ``penalty``, and the class ``prior`` if it is known."""
+    """The bounds on what a classifier is fitted to, its L1 ``penalty``, and the class ``prior`` if it is known.
+
+    Samples that cannot be told apart suggest that all text is positive, so an estimated prior is held to
+    ``max_prior``. A missed positive costs ``miss_cost`` times as much as a false alarm.
+    """
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
     max_terms: int = 8_192
     penalty: float = 1e-4
     prior: float | None = None
+    max_prior: float = 1.0
+    miss_cost: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.penalty <= 0 or not (self.prior is None or 0 < self.prior < 1):
-            raise ValueError("The penalty must be above 0, and a prior between 0 and 1")
+        if self.penalty <= 0 or self.miss_cost <= 0:
+            raise ValueError("The penalty and the cost of a miss must be above 0")
+        if not (self.prior is None or 0 < self.prior < 1) or not 0 < self.max_prior <= 1:
+            raise ValueError("A prior and its bound must lie between 0 and 1")
 
 
 @dataclass(frozen=True)
 class FeatureMap:
-    """A ``reading`` narrowed to the sorted ``terms`` that were kept. A term counts 1 if seen once, and under 2 ever."""
+    """A ``reading`` narrowed to the sorted ``terms`` that were kept."""
 
     reading: Reading
     terms: np.ndarray
@@ -81,8 +93,8 @@ class FeatureMap:
         column = np.searchsorted(self.terms[:-1], hashes[kind, word])
         kept = self.terms[column] == hashes[kind, word]
         entries, counts = np.unique(words.text_of[word[kept]] << 32 | column[kept], return_counts=True)
-        dense = self.reading.dense(texts, words)
-        return Features(dense, len(self.terms), entries >> 32, entries & 0xFFFFFFFF, 2 - 1 / counts)
+        dense, counts = self.reading.dense(texts, words), np.minimum(counts, self.reading.max_count)
+        return Features(dense, len(self.terms), entries >> 32, entries & 0xFFFFFFFF, counts)
 
     @cached_property
     def _may_be_kept(self) -> np.ndarray:
@@ -114,19 +126,25 @@ def train_classifier(docs: DataFrame, positives: DataFrame, reading: Reading, tr
     rows. Rows without an id are not sampled, and rows that share one count once. Without any positive example,
     the model scores every text 0.
     """
-    counts = (F.count_if("positive"), F.count_if(~F.col("positive")))
-    sample, (n_positive, n_other) = materialize_measuring(_sample(docs, positives, training), *counts)
-    terms = _telling_terms(sample, reading, n_positive, n_other, training.max_terms) if n_positive and n_other else []
+    sample, n_positive = materialize_counting(_sample(docs, positives, training), "positive")
+    terms = _telling_terms(sample, reading, training.max_terms) if n_positive else []
     feature_map = FeatureMap(reading, np.array(sorted(terms), np.int64))
     if not n_positive:
         return Classifier(feature_map, np.append(-np.inf, np.zeros(feature_map([b""]).dense.shape[1])), 0.0)
 
-    row_type = "struct<dense: array<float>, terms: array<int>, values: array<double>>"
+    row_type = "struct<dense: array<float>, terms: array<int>, values: array<bigint>>"
     described = sample.withColumn("features", map_texts(lambda texts: _as_rows(feature_map(texts)), row_type))
     table = described.select("doc_id", "positive", "unlabelled", "features.*").toArrow().sort_by("doc_id")
-    positive, unlabelled = (table[name].to_numpy() for name in ("positive", "unlabelled"))
-    fit = fit_weights(_from_rows(table, len(terms)), positive, unlabelled, training.penalty, training.prior)
-    return Classifier(feature_map, *fit)
+    weights, prior = fit_weights(
+        _from_rows(table, len(terms)),
+        table["positive"].to_numpy(),
+        table["unlabelled"].to_numpy(),
+        penalty=training.penalty,
+        prior=training.prior,
+        max_prior=training.max_prior,
+        miss_cost=training.miss_cost,
+    )
+    return Classifier(feature_map, weights, prior)
 
 
 def _sample(docs: DataFrame, positives: DataFrame, training: Training) -> DataFrame:
@@ -147,13 +165,30 @@ def _draw(ids: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return ids.where(ticket * n_ids <= 2 * size + 100).orderBy(ticket, "doc_id").limit(size)
 
 
-def _telling_terms(sample: DataFrame, reading: Reading, n_positive: int, n_other: int, limit: int) -> list[int]:
-    """Up to ``limit`` terms that occur in clearly different shares of examples and other texts, the clearest first."""
-    terms = map_texts(partial(_distinct_terms, reading=reading), "array<bigint>")
-    occurrences = sample.withColumn("terms", terms).select("positive", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count_if("positive").alias("examples"), F.count("*").alias("texts"))
-    examples, others = F.col("examples"), F.col("texts") - F.col("examples")
-    in_examples, in_others, in_all = examples / n_positive, others / n_other, F.col("texts") / (n_positive + n_other)
+def _telling_terms(sample: DataFrame, reading: Reading, limit: int) -> list[int]:
+    """Up to ``limit`` terms with clearly different frequencies in examples and other texts, the clearest first.
+
+    A frequency is a share of all occurrences, not of all texts, or else a few long examples would make every rare
+    word look telling.
+    """
+    terms = map_texts(partial(_term_counts, reading=reading), "struct<term: array<bigint>, times: array<bigint>>")
+    occurrences = sample.withColumn("terms", terms).select("positive", "terms.*")
+    counts = (
+        occurrences.select("positive", F.inline(F.arrays_zip("term", "times")))
+        .groupBy("term")
+        .agg(
+            F.expr("sum(if(positive, times, 0))").alias("examples"),
+            F.expr("sum(if(positive, 0, times))").alias("others"),
+            F.count("*").alias("texts"),
+        )
+        .where(F.col("texts") >= MIN_TEXTS)
+    )
+    examples, others = F.col("examples"), F.col("others")
+    counts, (n_examples, n_others) = materialize_measuring(counts, F.sum(examples), F.sum(others))
+    if not n_examples or not n_others:
+        return []
+    in_examples, in_others = examples / n_examples, others / n_others
+    in_all = (examples + others) / (n_examples + n_others)
     evidence = 2 * (
         examples * F.zeroifnull(F.log(in_examples / in_all)) + others * F.zeroifnull(F.log(in_others / in_all))
     )
@@ -162,11 +197,13 @@ def _telling_terms(sample: DataFrame, reading: Reading, n_positive: int, n_other
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()]
 
 
-def _distinct_terms(texts: Sequence[bytes], reading: Reading) -> list[np.ndarray]:
+def _term_counts(texts: Sequence[bytes], reading: Reading) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its distinct terms and how often each counts."""
     words = Words(texts)
-    entries = np.sort(words.text_of << 32 | reading.terms(words), axis=None)
-    entries = entries[np.diff(entries, prepend=-1) > 0]
-    return np.split(entries & 0xFFFFFFFF, np.searchsorted(entries >> 32, np.arange(1, len(texts))))
+    entries, counts = np.unique(words.text_of << 32 | reading.terms(words), return_counts=True)
+    cuts = np.searchsorted(entries >> 32, np.arange(1, len(texts)))
+    terms, counts = entries & 0xFFFFFFFF, np.minimum(counts, reading.max_count)
+    return list(zip(np.split(terms, cuts), np.split(counts, cuts), strict=True))
 
 
 def _as_rows(features: Features) -> list[tuple]:

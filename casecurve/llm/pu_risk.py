@@ -49,23 +49,31 @@ class Features:
 
 
 def non_negative_risk(
-    scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, miss_cost: float = 1.0
 ) -> tuple[float, np.ndarray]:
     """The risk under the sigmoid loss, and for each score the slope along which training descends.
 
-    While the estimated risk on negatives is below zero, the slope is the one that raises it again.
+    A missed positive costs ``miss_cost`` times as much as a false alarm. While the estimated risk on negatives is
+    below zero, the slope is the one that raises it again.
     """
     of_positive, of_unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
-    on_positives, on_negatives = of_positive @ (1 - scores), (of_unlabelled - of_positive) @ scores
+    on_positives, on_negatives = miss_cost * of_positive @ (1 - scores), (of_unlabelled - of_positive) @ scores
     if on_negatives < 0:
         return on_positives, of_positive - of_unlabelled
-    return on_positives + on_negatives, of_unlabelled - 2 * of_positive
+    return on_positives + on_negatives, of_unlabelled - (1 + miss_cost) * of_positive
 
 
 def fit_weights(
-    features: Features, positive: np.ndarray, unlabelled: np.ndarray, penalty: float, prior: float | None = None
+    features: Features,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    *,
+    penalty: float,
+    prior: float | None = None,
+    max_prior: float = 1.0,
+    miss_cost: float = 1.0,
 ) -> tuple[np.ndarray, float]:
-    """The weights that minimise the ``non_negative_risk``, and the prior, which is estimated unless given.
+    """The weights that minimise the ``non_negative_risk``, and the prior: as given, or estimated up to ``max_prior``.
 
     A first scorer merely tells the two samples apart, which needs no prior. It is fitted in folds, so that its
     scores of rows it has not seen can estimate the prior, and it is where the minimisation starts.
@@ -76,10 +84,10 @@ def fit_weights(
     starts = [_contrast(features, positive & (fold != k), unlabelled & (fold != k), penalty) for k in range(FOLDS)]
     if prior is None:
         unseen_scores = np.choose(fold, [features.scores(weights) for weights in starts])
-        prior = estimate_prior(unseen_scores[positive], unseen_scores[unlabelled])
+        prior = min(estimate_prior(unseen_scores[positive], unseen_scores[unlabelled]), max_prior)
 
     def slopes(scores: np.ndarray) -> np.ndarray:
-        return non_negative_risk(scores, positive, unlabelled, prior)[1] * scores * (1 - scores) / prior
+        return non_negative_risk(scores, positive, unlabelled, prior, miss_cost)[1] * scores * (1 - scores) / prior
 
     weights = _descend(features, np.mean(starts, axis=0), slopes, penalty)
     weights[0] -= centre @ weights[1 : 1 + len(centre)]

@@ -11,12 +11,17 @@ from casecurve.llm.pu_learning import Classifier, Reading, Training, train_class
 
 TOXIC_FROM = 0.5
 
+# Few examples give a low prior, and the cost of a miss keeps the rarer kinds of abuse from being given up for that.
+# With (1 + miss_cost) * max_prior below 1, it never pays to reject text that is no more like the examples than the
+# corpus is, however little they teach.
+TOXICITY_TRAINING = Training(max_prior=0.25, miss_cost=2.0)
+
 # Beginnings carry over to forms of a word that no example had. Only what is present counts, so that no amount of
-# harmless text around a toxic passage hides it.
-_READING = Reading(stem_bytes=(4, 6))
+# harmless text around a toxic passage hides it. A stem that recurs says more than one that may be there by chance.
+_READING = Reading(stem_bytes=(4, 6), max_count=4)
 
 
-def train_toxicity(docs: DataFrame, confirmed: DataFrame, training: Training = Training()) -> Classifier:
+def train_toxicity(docs: DataFrame, confirmed: DataFrame, training: Training = TOXICITY_TRAINING) -> Classifier:
     """Learn from ``docs`` (``doc_id``, ``text``), of which those with a ``confirmed`` ``doc_id`` are toxic."""
     return train_classifier(docs, confirmed, _READING, training)
 

@@ -10,7 +10,7 @@ from casecurve.llm.pu_learning import Training, _sample
 from casecurve.llm.pu_risk import estimate_prior, non_negative_risk
 from casecurve.llm.quality import drop_low_quality, score_quality, train_quality
 from casecurve.llm.queries import is_held_out, quality_scores, read_table, toxicity_scores
-from casecurve.llm.toxicity import score_toxicity, train_toxicity
+from casecurve.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
@@ -52,6 +52,14 @@ def test_the_risk_equals_the_one_that_true_labels_would_give():
     assert risk == pytest.approx(np.where(truth, 1 - scores, scores).mean())
 
 
+def test_the_cost_of_a_miss_weighs_only_the_positives():
+    truth = np.arange(1_000) < 300
+    scores = np.random.default_rng(1).random(1_000)
+    risk, slopes = non_negative_risk(scores, truth, np.ones(1_000, bool), prior=0.3, miss_cost=2)
+    assert risk == pytest.approx(np.where(truth, 2 * (1 - scores), scores).mean())
+    assert slopes == pytest.approx(np.where(truth, -2, 1) / 1_000)
+
+
 def test_memorised_examples_cannot_make_the_risk_negative():
     example = np.arange(100) < 10
     risk, slopes = non_negative_risk(example.astype(float), example, ~example, prior=0.3)
@@ -74,6 +82,22 @@ def test_toxicity_is_found_although_most_of_it_was_never_reported(toxicity_model
     assert_rows(scores.drop("score"), [(n, 1 - n % 2) for n, _ in unseen])
 
 
+@pytest.mark.parametrize("n_insulting", [0, 12])
+def test_examples_that_teach_little_do_not_condemn_the_corpus(n_insulting):
+    clean = [(n, prose(n)) for n in range(n_insulting, 300)]
+    docs = documents([*((n, prose(n) + " grumbix" * 3) for n in range(n_insulting)), *clean])
+    assert_rows(drop_toxic(docs, train_toxicity(docs, ids(range(30)))), clean)
+
+
+def test_a_few_examples_are_enough_where_their_insults_share_a_stem():
+    def inflected(seed):
+        return prose(seed) + "".join(f" grumbix{seed}{ending}" for ending in "abcd")
+
+    docs = documents((n, prose(n) if n % 10 else inflected(n)) for n in range(200))
+    unseen = [(n, prose(n) if n % 2 else inflected(n)) for n in range(5_000, 5_040)]
+    assert_rows(drop_toxic(documents(unseen), train_toxicity(docs, ids(range(0, 200, 40)))), unseen[1::2])
+
+
 def test_a_toxic_passage_is_found_at_the_end_of_a_very_long_text(toxicity_model):
     scores = score_toxicity(documents([(1, LONG_TEXT), (2, LONG_TEXT + insulting(1)), (3, None)]), toxicity_model)
     assert_rows(scores.drop("score"), [(1, 0), (2, 1), (3, 0)])
@@ -115,7 +139,7 @@ def test_samples_keep_their_bounds_however_the_rows_are_partitioned():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "bound"), [(toxicity_scores, "toxic", 0.92), (quality_scores, "quality", 0.98)]
+    ("query", "label", "bound"), [(toxicity_scores, "toxic", 0.95), (quality_scores, "quality", 0.98)]
 )
 def test_balanced_accuracy_on_held_out_documents(spark, data_folder, query, label, bound):
     location = str(data_folder / "sf0.1")
