@@ -4,9 +4,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from casecurve.llm.html_tokens import tokens
+
 # Elements of HTML by how they are laid out.
 _CONTAINERS = set("article aside body center details dialog div footer form header html main nav section td".split())
 _BLOCKS = _CONTAINERS | set(
@@ -71,8 +72,13 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The non-blank lines of a page, in order, with references decoded and white space collapsed."""
     reader = _LineReader()
-    # Some versions of the parser reject marked sections that they do not know; browsers read those as comments.
-    reader.feed(html.replace("<![", "<!-["))
+    for token in tokens(html):
+        if isinstance(token, str):
+            reader.text(token)
+        elif token.attributes is None:
+            reader.end_tag(token.name)
+        else:
+            reader.start_tag(*token)
     reader.close()
     return reader.lines
 
@@ -82,39 +88,37 @@ def _names_furniture(names: str) -> bool:
     return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     """Keeps a stack of open elements, and forgives missing and stray end tags."""
 
     def __init__(self) -> None:
-        super().__init__()
         root = Element("")
         root.block = root.container = root
         self.lines: list[Line] = []
         self._open, self._open_tags = [root], Counter()
         self._pieces: list[tuple[int, Element, str]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_line()
             while (inner := self._open[-1].block.tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+                self.end_tag(inner)
         if tag not in _VOID:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._element(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
         if self._open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if not self._open[-1].hidden:
             self._pieces.append((len(self._open), self._open[-1], data))
 
     def close(self) -> None:
-        super().close()
         while self._open:
             self._close_innermost()
 

@@ -83,13 +83,21 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<p hidden>a<p style='display: none'>b<p title='>'>c<select><option>d</select>", ["c"]),
         ("</div></p>1 < 2<![odd]><div/>end", ["1 < 2", "end"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"<p title='&#{'9' * 5_000};'>&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"]),
+        ("<script src='x'/>a<svg/>b<A HREF=/>c</A><SCRIPT>1</scripts></ScRiPt >d<!-->e", ["abcde"]),
+        ("<div><textarea></div>draft</textarea>shown<script>never closed<p>", ["shown"]),
     ],
-    ids=["references", "blocks", "scripts", "hidden", "broken", "deep"],
+    ids=["references", "blocks", "scripts", "hidden", "broken", "deep", "long numbers", "closing", "raw text"],
 )
 def test_lines_are_what_a_browser_shows(html, lines):
     assert [line.text for line in page_lines(html)] == lines
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", '<a b="c" ', "</a ", "<!--", "<![", "<?"])
+def test_markup_that_is_never_closed_is_read_only_once(opening):
+    assert [line.text for line in page_lines("<p>shown" + opening * 200_000)] == ["shown"]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("n_neighbours", [1, 4])
 def test_only_the_article_is_left(layout, n_neighbours):
