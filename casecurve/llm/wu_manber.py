@@ -12,6 +12,9 @@ MAX_BLOCK_WORDS = 3
 _STRETCH_WORDS = 256
 _SLOTS_PER_PATTERN = 16
 
+# A window that this many passages have, such as a benchmark's instructions, is compared with them once per worker.
+_COMMON_FROM = 16
+
 
 class ShiftTable:
     """The tables for patterns of one ``length``, which begin at ``starts`` in a sequence of word hashes.
@@ -72,6 +75,7 @@ class WindowMatcher:
 
     def __init__(self, names: Sequence[str], passages: Sequence[bytes], window: int):
         self._names, self._words = names, Words(passages)
+        self._common: dict[bytes, set[str]] = {}
         passage_of = self._words.text_of
         lengths = np.minimum(self._words.counts, window)[passage_of]
         fits = np.arange(len(self._words)) + lengths <= self._words.firsts[passage_of + 1]
@@ -97,13 +101,18 @@ class WindowMatcher:
                     sources[phrase] = self._confirm(phrase, patterns, table.length)
                 if sources[phrase]:
                     hit[start:end] = True
-                    found[text] |= sources[phrase]
+                    found[text].add(phrase)
         return [
-            (count, np.flatnonzero(hit[first : first + count]), sorted(names))
-            for first, count, names in zip(words.firsts[:-1].tolist(), words.counts.tolist(), found, strict=True)
+            (count, np.flatnonzero(hit[first : first + count]), sorted(set().union(*map(sources.get, phrases))))
+            for first, count, phrases in zip(words.firsts[:-1].tolist(), words.counts.tolist(), found, strict=True)
         ]
 
     def _confirm(self, phrase: bytes, patterns: np.ndarray, length: int) -> set[str]:
         """The names of those of the ``patterns`` that equal the ``phrase`` byte for byte."""
-        equal = (start for start in patterns if self._words.phrase(start, length) == phrase)
-        return {self._names[self._words.text_of[start]] for start in equal}
+        if phrase in self._common:
+            return self._common[phrase]
+        equal = [start for start in patterns if self._words.phrase(start, length) == phrase]
+        names = {self._names[self._words.text_of[start]] for start in equal}
+        if len(equal) >= _COMMON_FROM:
+            self._common[phrase] = names
+        return names

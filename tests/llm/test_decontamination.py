@@ -77,6 +77,16 @@ def test_a_window_does_not_run_from_one_document_into_the_next():
     assert [names for _, _, names in WindowMatcher(["x"], [b"red fox"], 13).search([b"red", b"fox"])] == [[], []]
 
 
+def test_instructions_that_all_items_share_are_compared_only_once(monkeypatch):
+    instructions, names = prose(1, 15).encode(), sorted(map(str, range(500)))
+    matcher = WindowMatcher(names, [instructions + name.encode() for name in names], 13)
+    matcher.search([instructions])
+    read, phrase = [], Words.phrase
+    monkeypatch.setattr(Words, "phrase", lambda *arguments: read.append(arguments) or phrase(*arguments))
+    assert [found for _, _, found in matcher.search([instructions * 4, b"other"])] == [names, []]
+    assert len(read) == 4 * 3
+
+
 def test_a_twentieth_of_the_words_makes_a_document_contaminated():
     item = prose(1, 13)
     rows = [(1, item.upper().replace("É", "é") + " x" * 247), (2, item + " x" * 248), (3, item[4:])]
