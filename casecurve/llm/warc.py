@@ -5,6 +5,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from io import BytesIO
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _FILE_ROWS = pa.schema({"path": pa.string(), "number": pa.int64(), "record": pa.binary(), "error": pa.string()})
 _BATCH_BYTES = 16 * 2**20
+_MAX_RECORD_BYTES = 2**31 - 2 * _BATCH_BYTES
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -112,10 +114,12 @@ def _records_of(content: bytes) -> Iterator[tuple[bytes | None, str | None]]:
     stream = gzip.open(BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content)
     try:
         for head in filter(bytes.strip, stream):
-            while head.startswith(b"WARC/") and (line := stream.readline()).strip():
-                head += line
+            if head.startswith(b"WARC/"):
+                head += b"".join(takewhile(bytes.strip, stream))
             if not (length := _CONTENT_LENGTH.search(head)):
                 raise EOFError("No WARC header with a Content-Length where a record should begin")
+            if int(length[1]) > _MAX_RECORD_BYTES:
+                raise EOFError("A record claims more bytes than a row can hold")
             block = stream.read(int(length[1]))
             if len(block) < int(length[1]):
                 raise EOFError("The file ends within a record")
