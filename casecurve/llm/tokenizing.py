@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from hashlib import sha256
 from importlib.metadata import version
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -28,6 +28,9 @@ MAX_FILE_BYTES = 64 * 2**20
 MEMORY_BITS = 21
 _KEY_BYTES, _MOST_IDS = 24, 10
 
+# Words are looked up in stretches of about this size, since the working arrays take many times as much.
+STRETCH_BYTES = 2**20
+
 # A word ends before a blank that follows a visible character, and before a stop that follows a letter.
 _BLANKS, _STOPS = b" \n", b".,"
 
@@ -107,6 +110,13 @@ class _WordMemory:
         """The ids of each text, from the table where it has a word and else from the tokenizer."""
         data, bounds = b"".join([*texts, bytes(_KEY_BYTES)]), np.cumsum([0, *map(len, texts)])
         cuts = _word_cuts(data, bounds)
+        breaks = np.searchsorted(cuts, np.arange(STRETCH_BYTES, bounds[-1], STRETCH_BYTES))
+        stretches = [self._look_up(data, cuts[first : last + 1]) for first, last in pairwise([0, *breaks, len(cuts)])]
+        ids, counts = map(np.concatenate, zip(*stretches, strict=True))
+        return np.split(ids, np.append(0, np.cumsum(counts))[np.searchsorted(cuts, bounds[1:])])[:-1]
+
+    def _look_up(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the ``cuts``, end to end, and how many each has. New words are remembered."""
         keys = _word_keys(data, cuts)
         slots = (mix(*keys.T) >> self._spare_bits).view(np.int64)
         is_new = (self._keys.take(slots, axis=0) != keys).any(axis=1)
@@ -124,7 +134,7 @@ class _WordMemory:
         stored = fitting[winners]
         self._keys[taken], self._counts[taken] = keys[stored], counts[stored]
         self._ids[taken] = np.pad(ids, (0, _MOST_IDS))[firsts[stored, None] + np.arange(_MOST_IDS)]
-        return np.split(ids, firsts[np.searchsorted(cuts, bounds[1:])])[:-1]
+        return ids, counts
 
     def _ask(self, words: Sequence[bytes]) -> list[Sequence[int]]:
         distinct = list(set(words))
@@ -143,16 +153,25 @@ def _word_keys(data: bytes, cuts: np.ndarray) -> np.ndarray:
 def _word_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """The ``bounds`` of the texts in ``data``, and between them the ends of words. To miss one only costs time."""
     codes = np.frombuffer(data, np.uint8)
-    last, last_but_one = np.roll(codes, 1), np.roll(codes, 2)
-    # No character from U+00C0 to U+07FF is white space.
-    after_visible = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (last_but_one >= 0xC3) & (last_but_one < 0xE0)
+    last = np.roll(codes, 1)
     after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     is_blank, is_stop = (np.any([codes == mark for mark in marks], axis=0) for marks in (_BLANKS, _STOPS))
-    is_cut = is_blank & after_visible | is_stop & after_letter
+    is_cut = is_stop & after_letter
+    blanks = np.flatnonzero(is_blank)
+    is_cut[blanks] = _ends_visible_character(*(codes[blanks - back] for back in (3, 2, 1)))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _ends_visible_character(first: np.ndarray, second: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether three bytes end in visible ASCII, in U+00C0 to U+07FF or in U+3001 to U+FFFF. None is white space."""
+    of_one_byte = (last > 0x20) & (last < 0x7F)
+    of_two_bytes = (second >= 0xC3) & (second < 0xE0) & (last >= 0x80)
+    of_three_bytes = (first >= 0xE3) & (first < 0xF0) & (second >= 0x80) & (second < 0xC0) & (last >= 0x80)
+    ideographic_space = (first == 0xE3) & (second == 0x80) & (last == 0x80)
+    return of_one_byte | of_two_bytes | of_three_bytes & ~ideographic_space
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
     """The tokenizer, kept with its memory from one task of a worker to the next. Spark supplies the parallelism."""

@@ -21,7 +21,7 @@ BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piec
 FRAGMENTS = [" "] * 8 + [
     *"\n\t\r\x0b\x1c\x1f\x85\xa0 ᠎ ​ 　﻿́",
     *"word Word 's 'll ' ! ?! 12 é İ ΟΔΟΣ 漢字 😀 <|endoftext|> <|ENDOFTEXT|> <|startoftext|> <s>".split(),
-    *". , × \x00 abcdefghijk abcdefghijklmnopqrstuv".split(),
+    *". , 。 か 한 ﬁ × \x00 abcdefghijk abcdefghijklmnopqrstuv".split(),
 ]
 
 
@@ -41,6 +41,7 @@ def expected_counts(rows, name=WORD_LEVEL):
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, PIECES])
 def test_ids_equal_the_librarys_on_awkward_texts_while_words_are_forgotten(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MEMORY_BITS", 9)
+    monkeypatch.setattr(tokenizing, "STRETCH_BYTES", 64)
     tokenizing._encoder.cache_clear()
     chance, vocabulary = Random(1), Vocabulary.load(name)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(8_000)]
