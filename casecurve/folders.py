@@ -91,6 +91,12 @@ class TemporaryFolder(NewFolder):
         self._fs.delete(self._root, True)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 def _relative(match: JavaObject, pattern: str) -> str:
     depth = pattern.count("/") + 1
     return "/".join(match.getPath().toString().split("/")[-depth:])

@@ -15,6 +15,7 @@ from casecurve.plans.metrics import COUNTY_SERIES, case_trend, rate_trend
 from casecurve.plans.population import county_populations
 from casecurve.scratch import materialize, scratch_path, staged
 from casecurve.sinks.dated_table import DatedTable
+from casecurve.sizing import repartition_by_size
 from casecurve.sources.schemas import COUNTY_DAY_FIELDS
 from casecurve.sources.tables import Tables
 
@@ -62,7 +63,7 @@ def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, unti
     load_id = until.isoformat() if until > since else None
     reports = reports.where(arrived_between(None, max(since, until)))
     if not table.partitions():
-        table.append(rate_trend(county_totals(reports), populations), load_id)
+        table.append(rate_trend(county_totals(reports), populations), load_id, regroup=False)
         return
     known = county_reports(reports).withColumnRenamed("confirmed", "total")
     maybe_new = known.where(F.isnull("last_update") | arrived_between(since, None)).select(*COUNTY_DAY).distinct()
@@ -108,11 +109,10 @@ def _restate(table: DatedTable, totals: DataFrame, populations: DataFrame, load_
 
 def _affected_rows(stored: DataFrame, changed: DataFrame, populations: DataFrame) -> DataFrame:
     """The rows of a ``rate_trend`` that are new, or may differ, once the ``changed`` totals replace stored ones."""
+    both = stored.withColumn("changed", F.lit(False)).unionByName(changed.withColumn("changed", F.lit(True)))
+    # Both sides have one row per county and day, so one shuffle by county serves the choice and the windows.
     totals = (
-        stored.withColumn("changed", F.lit(False))
-        .unionByName(changed.withColumn("changed", F.lit(True)))
-        # Both sides have one row per county and day, so one shuffle by county serves the choice and the windows.
-        .repartition(*COUNTY)
+        repartition_by_size(both, COUNTY)
         .groupBy(*COUNTY_DAY)
         .agg(F.max_by("total", "changed").alias("total"), F.max("changed").alias("changed"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecurve.columns import quoted
+from casecurve.sizing import repartition_by_size
 
 # The positions of the days within a block.
 BLOCK_DAYS = range(8)
@@ -51,5 +52,5 @@ def daily_series(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], a
 
     Windows, joins and groupings by the keys then need no further shuffle, and their sort finds nothing to move.
     """
-    blocks = pack_days(rows, keys, columns, aggregate).repartition(*keys).sortWithinPartitions(*keys, "block_start")
-    return unpack_days(blocks, keys, columns)
+    blocks = repartition_by_size(pack_days(rows, keys, columns, aggregate), keys)
+    return unpack_days(blocks.sortWithinPartitions(*keys, "block_start"), keys, columns)

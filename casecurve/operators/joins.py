@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from casecurve.operators.key_filter import KeyFilter, key_digest
 from casecurve.scratch import materialize_counting, materialize_measuring
 from casecurve.session import shuffle_partitions
 
@@ -57,6 +58,15 @@ class Lookup:
             return _join_null_safe(rows, F.broadcast(self.rows), keys, how)
         return join_splitting_hot_keys(rows, self.rows, keys, how, spread_by)
 
+    def sift(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """A semi or anti ``join`` of ``rows`` from files, which shuffles only those that are likely to match."""
+        if self.is_small:
+            return self.join(rows, keys, how)
+        digests = self.rows.select(key_digest([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]))
+        likely, unmatched = KeyFilter.of(digests, self.count).stored().split(rows, keys)
+        checked = self.join(likely, keys, how)
+        return unmatched.union(checked) if how == "anti" else checked
+
 
 def join_splitting_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
@@ -158,7 +168,7 @@ def sift_raw_rows(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how:
 
     The list is measured first, so it should be stored.
     """
-    return Lookup.measure(listed.select(*keys)).join(rows, keys, how)
+    return Lookup.measure(listed.select(*keys)).sift(rows, keys, how)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -145,16 +145,13 @@ class DatedTable:
         ``narrow`` drops rows before anything is shuffled. It must go by key columns alone.
         """
         folders = self._folders_of(partitions).values()
-        first, later = [held[0] for held in folders], [folder for held in folders for folder in held[1:]]
-        rows = narrow(self._scan(first + later)) if narrow else self._scan(first + later)
-        if not (self.key and later):
-            return rows.select(*self.schema.names)
-        if narrow:
-            return self._last_written(rows)
-        # A partition's first write is most of it, and need not be shuffled to leave out what came later.
-        upserts = self._scan(later)
-        standing = Lookup.measure(upserts.select(*self.key)).join(self._scan(first), self.key, "anti")
-        return standing.select(*self.schema.names).union(self._last_written(upserts))
+        upserted = [held for held in folders if self.key and len(held) > 1]
+        plain = [folder for held in folders if held not in upserted for folder in held]
+        parts = [self._read_upserted(upserted, narrow)] if upserted else []
+        if plain or not upserted:
+            rows = narrow(self._scan(plain)) if narrow else self._scan(plain)
+            parts.append(rows.select(*self.schema.names))
+        return reduce(DataFrame.union, parts)
 
     def read_period(self, period: Period | None) -> DataFrame:
         """The rows of a period, or all. Only the folders of that period are opened."""
@@ -166,7 +163,7 @@ class DatedTable:
     def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that agree with any stored ``wanted`` row in the ``columns``, of which the date must be one."""
         lookup = Lookup.measure(wanted.select(*columns))
-        return self.read(self.partitions_of(wanted), lambda rows: lookup.join(rows, columns, "semi"))
+        return self.read(self.partitions_of(wanted), lambda rows: lookup.sift(rows, columns, "semi"))
 
     def append(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:
         """Add ``rows``."""
@@ -251,6 +248,18 @@ class DatedTable:
         schema = StructType(list(self.schema)).add(_VERSION, "long")
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
+    def _read_upserted(
+        self, folders: Sequence[Sequence[str]], narrow: Callable[[DataFrame], DataFrame] | None
+    ) -> DataFrame:
+        """The last written row of each key, given the ``folders`` of each partition that has several."""
+        first, later = [held[0] for held in folders], [folder for held in folders for folder in held[1:]]
+        if narrow:
+            return self._last_written(narrow(self._scan(first + later)))
+        # A partition's first write is most of it, and need not be shuffled to leave out what came later.
+        upserts = self._scan(later)
+        standing = Lookup.measure(upserts.select(*self.key)).sift(self._scan(first), self.key, "anti")
+        return standing.select(*self.schema.names).union(self._last_written(upserts))
+
     def _last_written(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         return greatest_row(rows, self.key, [_VERSION, *values]).select(*self.schema.names)

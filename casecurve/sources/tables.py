@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from casecurve.functions.dates import Period, date_parts
 from casecurve.sinks.dated_table import read_dated_table
+from casecurve.sizing import size_session_for
 from casecurve.sources.schemas import SCHEMAS
 
 CATALOG_SCHEME = "catalog:"
@@ -29,11 +30,11 @@ class Tables:
         """A table by name.
 
         Files are read with the declared schema, which keeps partition values such as ``04`` as text and
-        widens counts to ``bigint``.
+        widens counts to ``bigint``. Reading the reports also sizes the session's tasks for them.
         """
         if self.in_catalog:
-            return self.spark.table(f"{self.location.removeprefix(CATALOG_SCHEME)}.{name}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            return _sized(name, self.spark.table(f"{self.location.removeprefix(CATALOG_SCHEME)}.{name}"))
+        return _sized(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it really has. Partition values still stay text."""
@@ -43,7 +44,7 @@ class Tables:
         for column in self.spark.read.parquet(self.path(name)).columns:
             if column not in schema.names:
                 schema.add(column, "string")
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return _sized(name, self.spark.read.schema(schema).parquet(self.path(name)))
 
     def sql(self, statement: str, **named: object) -> DataFrame:
         """Run Spark SQL in which ``{daily_reports}`` stands for that table.
@@ -118,5 +119,11 @@ class TablesWithStoredReports(Tables):
     def read(self, name: str) -> DataFrame:
         if name != "daily_reports":
             return super().read(name)
-        stored = read_dated_table(self.spark, self.stored_reports, self.period)
+        stored = _sized(name, read_dated_table(self.spark, self.stored_reports, self.period))
         return stored.withColumns(date_parts(F.col("report_date"))).to(StructType.fromDDL(SCHEMAS[name]))
+
+
+def _sized(name: str, rows: DataFrame) -> DataFrame:
+    if name == "daily_reports":
+        size_session_for(rows)
+    return rows
