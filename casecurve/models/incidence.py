@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
+from casecurve.operators.day_blocks import daily_series
 from casecurve.plans.counts import not_null, site_totals
 from casecurve.plans.metrics import SITE_SERIES
 
@@ -22,7 +23,7 @@ def cleaned_new_cases(reports: DataFrame) -> DataFrame:
     """
     around = F.array(*(F.lag("confirmed", rows).over(SITE_SERIES.window) for rows in (-2, -1, 1, 2)), "confirmed")
     known = F.count("*").over(SITE_SERIES.window.rowsBetween(-2, 2))
-    return (
+    site_days = (
         site_totals(not_null(reports, "confirmed"))
         # Near the ends of a series some of the five are null, and sort last.
         .withColumn("total", F.get(F.sort_array(around, asc=False), F.shiftright(known - 1, 1).cast("int")))
@@ -30,10 +31,11 @@ def cleaned_new_cases(reports: DataFrame) -> DataFrame:
         .transform(_with_rises)
         .select(*COUNTY_DAY, "span", (F.col("rise") / F.col("span")).alias("cases"))
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .groupBy(*COUNTY, F.date_sub("report_date", "back").alias("report_date"))
+        .withColumn("report_date", F.date_sub("report_date", "back"))
         # Summed as whole ten-thousandths, the result is the same in whatever order the sites are added.
-        .agg((F.sum(F.rint(F.col("cases") * 10_000)) / 10_000).alias("cases"))
+        .withColumn("cases", F.rint(F.col("cases") * 10_000))
     )
+    return daily_series(site_days, COUNTY, ["cases"]).withColumn("cases", F.col("cases") / 10_000)
 
 
 def _with_rises(totals: DataFrame) -> DataFrame:

@@ -78,3 +78,7 @@ def test_sifting_is_exact_even_if_the_filter_is_overfull(spark, monkeypatch, max
 def test_refresh_does_not_shuffle_its_history(year, enlarge, tmp_path):
     enlarge()
     assert_shuffles_little("metrics_incremental_refresh", year, tmp_path, per_report=1)
+
+
+def test_reproduction_numbers_get_more_tasks(year, enlarge):
+    assert_series_are_spread("reproduction_number", year, enlarge)
