@@ -82,3 +82,7 @@ def test_refresh_does_not_shuffle_its_history(year, enlarge, tmp_path):
 
 def test_reproduction_numbers_get_more_tasks(year, enlarge):
     assert_series_are_spread("reproduction_number", year, enlarge)
+
+
+def test_waves_get_more_tasks(year, enlarge):
+    assert_series_are_spread("wave_segmentation", year, enlarge)
