@@ -86,3 +86,7 @@ def test_reproduction_numbers_get_more_tasks(year, enlarge):
 
 def test_waves_get_more_tasks(year, enlarge):
     assert_series_are_spread("wave_segmentation", year, enlarge)
+
+
+def test_stale_streaks_get_more_tasks(year, enlarge):
+    assert_series_are_spread("stale_count_streaks", year, enlarge)
