@@ -9,12 +9,14 @@ again. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +36,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A partition that has taken this many upserts is rewritten as one, which bounds the work of its readers.
 MAX_UPSERTS = 32
 
+_CONCURRENT_MERGES = 16
 _UNDATED = "none"
 _VERSION = "_version"
 
@@ -222,8 +225,7 @@ class DatedTable:
             for partition, sizes in self.file_sizes().items()
             if len(sizes) > ceil(2 * sum(sizes) / target_bytes)
         }:
-            merged = (self.read([partition]).coalesce(n_files) for partition, n_files in wasteful.items())
-            self.replace(wasteful, reduce(DataFrame.union, merged), regroup=False)
+            self._change(wasteful, partial(self._write_merged, wasteful))
 
     def release(self) -> None:
         """Remove the unused folders that this very object wrote. Call it when nobody reads an older version.
@@ -273,17 +275,46 @@ class DatedTable:
         """Rows ready to write, arranged so that a small partition gets one file and a large one many tasks."""
         return self._with_partition_columns(rows).hint("rebalance", *self._parts)
 
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.withColumn(_VERSION, F.lit(version).cast("bigint")) if self.key else rows
+
+    def _write_merged(self, n_files: Mapping[str, int], path: str, version: int) -> None:
+        """Copy partitions into so many files each, without a shuffle or a sort.
+
+        Each is a job of its own, since Spark runs a union of frames that have one task each as a single task.
+        """
+
+        def merge(partition: str) -> None:
+            rows = self.read([partition]).coalesce(n_files[partition])
+            self._stamped(rows, version).write.parquet(f"{path}/{partition}")
+
+        with ThreadPoolExecutor(_CONCURRENT_MERGES) as pool:
+            for job in [pool.submit(inheritable_thread_target(self.spark)(merge), name) for name in n_files]:
+                job.result()
+
     def _commit(
         self, dropped: Collection[str], rows: DataFrame, change_id: str | None, marks: Mapping[str, str] | None = None
     ) -> None:
+        def write(path: str, version: int) -> None:
+            self._stamped(rows, version).write.mode("append").partitionBy(*self._parts).parquet(path)
+
+        self._change(dropped, write, change_id, marks)
+
+    def _change(
+        self,
+        dropped: Collection[str],
+        write: Callable[[str, int], None],
+        change_id: str | None = None,
+        marks: Mapping[str, str] | None = None,
+    ) -> None:
+        """Let ``write`` fill a new folder for the next version, and only then put that version in force."""
         before = _current_snapshot(self._folder)
         if before.has_applied(change_id):
             log.info("%s already has change %s", self._folder.path, change_id)
             return
         version, target = before.version + 1, NewFolder(self.spark, f"{self._folder.path}/data", "write")
         self._own_writes.append(target)
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint")) if self.key else rows
-        stamped.write.mode("append").partitionBy(*self._parts).parquet(target.path)
+        write(target.path, version)
         writes = {partition: held for partition, held in before.writes.items() if partition not in dropped}
         for partition in target.find(self._any_partition):
             writes[partition] = [*writes.get(partition, []), target.path.removeprefix(f"{self._folder.path}/")]

@@ -102,7 +102,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, tables: Tables) -> Non
 
 @contextmanager
 def measured_work(folder: Path) -> Iterator[Counter]:
-    """Count the ``shuffled_rows`` of the Spark jobs in a ``with`` block, from an event log written to ``folder``."""
+    """Count the ``shuffled_rows`` of the Spark jobs in a ``with`` block, from an event log written to ``folder``.
+
+    ``task_rows`` and ``task_memory`` are the most rows that one task wrote, and the most bytes that one held.
+    """
     spark, work = SparkSession.active(), Counter()
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -121,6 +124,8 @@ def measured_work(folder: Path) -> Iterator[Counter]:
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
             work["shuffled_rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["task_rows"] = max(work["task_rows"], metrics["Output Metrics"]["Records Written"])
+            work["task_memory"] = max(work["task_memory"], metrics["Peak Execution Memory"])
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from casecurve import sizing
+from casecurve.jobs.upkeep import ReportArchive
 from casecurve.operators import joins, key_filter
 from casecurve.query_index import QUERIES
 from casecurve.specs import spec_sql
@@ -90,3 +91,14 @@ def test_waves_get_more_tasks(year, enlarge):
 
 def test_stale_streaks_get_more_tasks(year, enlarge):
     assert_series_are_spread("stale_count_streaks", year, enlarge)
+
+
+def test_no_task_compacts_more_than_one_month(spark, year, tmp_path):
+    archive = ReportArchive(spark, str(tmp_path / "archive"))
+    for _ in range(2):
+        archive.load(year.reports)
+    with measured_work(tmp_path) as work:
+        archive.table.compact()
+    assert 0 < work["task_rows"] < 2 * N_REPORTS / 10
+    assert work["shuffled_rows"] == 0
+    assert_rows(archive.read(), year.reports.union(year.reports).select(*archive.read().columns))
