@@ -13,6 +13,7 @@ from casecurve.operators.day_blocks import daily_series, pack_days, unpack_days
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, dated_reports, home_reports, known_county_totals, not_null
 from casecurve.plans.metrics import COUNTY_SERIES, county_changes
+from casecurve.sizing import repartition_by_size
 from casecurve.sources.tables import Tables
 
 MONTHLY_CUTOFFS = tuple(Period(date(2020, 4, 1), date(2021, 4, 1)).months)
@@ -111,7 +112,7 @@ def reconstruct_as_of(reports: DataFrame, cutoffs: Sequence[date] = MONTHLY_CUTO
     tagged = county_reports(not_null(reports, "confirmed")).withColumn("arrival", arrival)
     keys = [*COUNTY, "known_from"]
     # One shuffle by county serves the window and both groupings below.
-    blocks = pack_days(tagged.withColumn("known_from", first_cutoff), keys, ["confirmed"]).repartition(*COUNTY)
+    blocks = repartition_by_size(pack_days(tagged.withColumn("known_from", first_cutoff), keys, ["confirmed"]), COUNTY)
     by_then = Window.partitionBy(*COUNTY_DAY).orderBy(F.asc_nulls_last("known_from"))
     ever = by_then.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     figures = unpack_days(blocks, keys, ["confirmed"]).withColumns(

@@ -102,3 +102,7 @@ def test_no_task_compacts_more_than_one_month(spark, year, tmp_path):
     assert 0 < work["task_rows"] < 2 * N_REPORTS / 10
     assert work["shuffled_rows"] == 0
     assert_rows(archive.read(), year.reports.union(year.reports).select(*archive.read().columns))
+
+
+def test_counts_as_of_cutoffs_get_more_tasks(year, enlarge):
+    assert_series_are_spread("counts_as_of", year, enlarge)
