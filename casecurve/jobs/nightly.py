@@ -11,6 +11,7 @@ from casecurve.jobs.corrections import corrected_reports, revisions_in_force, re
 from casecurve.jobs.ingest import DeliveryStore
 from casecurve.jobs.publish import Publisher
 from casecurve.operators.day_blocks import daily_series
+from casecurve.operators.key_filter import KeyFilter, key_digest
 from casecurve.operators.ranking import greatest_row
 from casecurve.plans.counts import dated_reports, home_reports, not_null
 from casecurve.plans.metrics import published_metrics
@@ -40,14 +41,18 @@ class ReportStore:
 
     def load(self, inputs: Tables) -> None:
         """Take in the reports, delivered files and revisions of ``inputs``, which need hold only what is new."""
-        self.reports.fold(dated_reports(inputs.reports), _newest)
+        self.reports.fold(dated_reports(inputs.reports), _newest, only_repeats=True)
         self.deliveries.load(inputs.deliveries)
         self.revisions.fold(inputs.revisions, revisions_in_force)
 
     def corrected(self, period: Period) -> DataFrame:
         """The one row that counts for each source and date of a period. No folder of another period is opened."""
         delivered = self.deliveries.reports.read_period(period).select(*self.reports.schema.names)
-        return corrected_reports(self.reports.read_period(period).union(delivered), self.revisions.read_period(period))
+        revisions = self.revisions.read_period(period)
+        rivals = delivered.select(key_digest(REPORT_KEY)).union(revisions.select(key_digest(REPORT_KEY)))
+        # A stored report is already the newest of its key, and so counts unless a delivery or a revision has that key.
+        contested, settled = KeyFilter.of(rivals, rivals.count()).split(self.reports.read_period(period), REPORT_KEY)
+        return settled.select(*REPORT_KEY, *COUNTS).union(corrected_reports(contested.union(delivered), revisions))
 
 
 def _newest(reports: DataFrame) -> DataFrame:

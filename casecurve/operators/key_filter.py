@@ -4,7 +4,8 @@ Corrections and resends concern a small share of a table, yet too many keys to b
 keys can be broadcast. It never misses one, so an exact join or grouping of the rows that pass it loses nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -12,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.scratch import materialize
+from casecurve.scratch import materialize, staged
 
 # 32 MB of bits. Beyond 16 million keys the filter stays that size, and lets more strangers pass.
 MAX_BLOCKS = 2**18
@@ -52,6 +53,20 @@ class KeyFilter:
         return joined.where(passes).select(*rows.columns), joined.where(~passes).select(*rows.columns)
 
 
+@contextmanager
+def repeats_combined(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """``combine(rows)`` for the length of a ``with`` block, where a row that is alone with its keys stays as it is.
+
+    Of such rows only a digest is shuffled, so they stay in the order of their files. The rows are read three times.
+    """
+    with staged(rows.groupBy(key_digest(keys)).count().where("count > 1").drop("count")) as repeated:
+        likely, alone = KeyFilter.of(repeated, repeated.count()).split(rows, keys)
+        combined = combine(likely)
+        yield alone.select(*combined.columns).union(combined)
+
+
 def _placed(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Add the ``_block``, the ``_word`` within it and the ``_bits`` within that, which stand for each digest."""
     bits = (F.expr(f"shiftleft(1L, int(shiftright(_mixed, {6 * bit}) & 63))") for bit in range(_KEY_BITS))

@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial, reduce
@@ -25,8 +26,10 @@ from casecurve.columns import DATE_PARTS
 from casecurve.folders import Folder, NewFolder
 from casecurve.functions.dates import Period, date_parts, month_start
 from casecurve.operators.joins import Lookup, unseen_rows, without_keys
+from casecurve.operators.key_filter import repeats_combined
 from casecurve.operators.ranking import greatest_row
 from casecurve.scratch import staged
+from casecurve.sizing import tasks_for
 from casecurve.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
@@ -188,25 +191,36 @@ class DatedTable:
         arranged = self._regrouped(rows) if regroup else self._with_partition_columns(rows)
         self._commit(partitions, arranged, change_id, marks)
 
-    def upsert(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:
         """Put ``rows``, one per key, in the place of those with the same key. Only these rows are written."""
         if not self.key:
             raise ValueError(f"{self._folder.path} has no key to upsert by")
-        self.append(rows, change_id)
+        self.append(rows, change_id, regroup=regroup)
         if crowded := [name for name, folders in self._folders_of(None).items() if len(folders) > MAX_UPSERTS]:
             self.replace(crowded, self.read(crowded))
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
+    def fold(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+        *,
+        only_repeats: bool = False,
+    ) -> None:
         """Aggregate ``rows`` into the table, and upsert the keys whose result changes.
 
         ``combine`` leaves one row per key. It is applied to the new rows, and then to its result together with the
-        stored rows of those keys.
+        stored rows of those keys. With ``only_repeats`` a row that is alone with its key is stored as it is, without
+        a shuffle. That suits rows that come straight from files.
         """
-        if not self.partitions():
-            self.upsert(combine(rows), change_id)
-            return
-        with staged(combine(rows)) as arrived, staged(self.read_matching(arrived, self.key)) as stored:
-            self.upsert(unseen_rows(combine(stored.unionByName(arrived)), stored), change_id)
+        with repeats_combined(rows, self.key, combine) if only_repeats else nullcontext(combine(rows)) as combined:
+            if not self.partitions():
+                self.upsert(combined, change_id, regroup=not only_repeats)
+                return
+            with staged(combined) as arrived, staged(self.read_matching(arrived, self.key)) as stored:
+                known, fresh = Lookup.measure(stored.select(*self.key)).split(arrived, self.key)
+                changed = unseen_rows(combine(stored.unionByName(known)), stored)
+                self.upsert(fresh.unionByName(changed), change_id, regroup=tasks_for(arrived) == 1)
 
     def exchange(self, removed: DataFrame, keys: Sequence[str], added: DataFrame, change_id: str | None = None) -> None:
         """Delete the rows whose keys occur in ``removed``, which also has the date column, and add others."""

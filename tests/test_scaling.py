@@ -106,3 +106,13 @@ def test_no_task_compacts_more_than_one_month(spark, year, tmp_path):
 
 def test_counts_as_of_cutoffs_get_more_tasks(year, enlarge):
     assert_series_are_spread("counts_as_of", year, enlarge)
+
+
+def test_nightly_job_shuffles_only_contested_reports_whole(spark, year, enlarge, tmp_path):
+    enlarge()
+    with measured_work(tmp_path) as work:
+        published = QUERIES["delivered_reports_publish"](spark, year.location)
+    assert work["shuffled_rows"] < 2 * N_REPORTS
+    totals = {(f"C{county}", f"{day(n)} 00:00:00"): (n // 30) * (40 + county) for n in DAYS for county in COUNTIES}
+    totals["C0", f"{day(0)} 00:00:00"] = 7
+    assert_rows(published.select("admin2", "date", "numConfirmed"), [(*key, total) for key, total in totals.items()])
