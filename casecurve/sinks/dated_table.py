@@ -168,8 +168,15 @@ class DatedTable:
 
     def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that agree with any stored ``wanted`` row in the ``columns``, of which the date must be one."""
-        lookup = Lookup.measure(wanted.select(*columns))
-        return self.read(self.partitions_of(wanted), lambda rows: lookup.sift(rows, columns, "semi"))
+        if not self.partitions():
+            return self.read()
+        partitions, lookup = self.partitions_of(wanted), Lookup.measure(wanted.select(*columns))
+        if not lookup.is_small:
+            # Only rows of a stored day can match. The calendar bounds the number of those days.
+            days = self._scan(self.folders(partitions)).select(self._day.cast("string")).distinct().collect()
+            may_match = self._day.isNull() | self._day.cast("string").isin([day for (day,) in days if day])
+            lookup = Lookup.measure(lookup.rows.where(may_match))
+        return self.read(partitions, lambda rows: lookup.sift(rows, columns, "semi"))
 
     def append(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:
         """Add ``rows``."""

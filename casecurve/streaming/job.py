@@ -16,6 +16,7 @@ from casecurve.folders import Folder
 from casecurve.functions.dates import arrived_between
 from casecurve.scratch import scratch_path
 from casecurve.sinks.dated_table import DatedTable
+from casecurve.sizing import prefer_small_tasks
 from casecurve.sources.schemas import SCHEMAS
 
 REPLAY_DELIVERIES = 3
@@ -63,6 +64,7 @@ class StreamJob(ABC):
         refuses to go on, since it would skip or recount files; start it in a new folder to rebuild its tables.
         """
         self._require_own_checkpoint()
+        prefer_small_tasks(self.spark)
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).option("maxFileAge", _ANY_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from casecurve.columns import DATE_PARTS
 from casecurve.functions.dates import valid_date
 from casecurve.jobs.corrections import revisions_in_force, revisions_table
-from casecurve.operators.joins import unseen_rows
+from casecurve.operators.joins import sift_raw_rows
+from casecurve.operators.key_filter import repeats_combined
 from casecurve.scratch import scratch_path, staged
 from casecurve.sinks.dated_table import DatedTable
+from casecurve.sizing import tasks_for
 from casecurve.sources.schemas import COUNT_FIELDS, SOURCE_FIELDS
 from casecurve.sources.tables import Tables
 from casecurve.streaming.job import StreamJob
@@ -37,8 +39,14 @@ class ReportDedup(StreamJob):
     def apply(self, batch: DataFrame, change_id: str) -> None:
         dated = F.col("report_date").isNotNull()
         self.quarantine.append(batch.where(~dated).withColumn("rejected_on", F.current_date()), change_id)
-        with staged(batch.where(dated).select(*self.table.schema.names).distinct()) as reports:
-            self.table.append(unseen_rows(reports, self.table.read_matching(reports, reports.columns)), change_id)
+        columns = self.table.schema.names
+        with (
+            repeats_combined(batch.where(dated).select(*columns), columns, lambda rows: rows.distinct()) as distinct,
+            staged(distinct) as reports,
+            staged(self.table.read_matching(reports, columns)) as landed,
+        ):
+            unseen = sift_raw_rows(reports, landed, columns, "anti")
+            self.table.append(unseen, change_id, regroup=tasks_for(reports) == 1)
 
 
 class CurrentRevisions(StreamJob):

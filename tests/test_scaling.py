@@ -116,3 +116,8 @@ def test_nightly_job_shuffles_only_contested_reports_whole(spark, year, enlarge,
     totals = {(f"C{county}", f"{day(n)} 00:00:00"): (n // 30) * (40 + county) for n in DAYS for county in COUNTIES}
     totals["C0", f"{day(0)} 00:00:00"] = 7
     assert_rows(published.select("admin2", "date", "numConfirmed"), [(*key, total) for key, total in totals.items()])
+
+
+def test_landing_shuffles_only_resent_reports_whole(year, enlarge, tmp_path):
+    enlarge()
+    assert_shuffles_little("stream_report_dedup", year, tmp_path, per_report=2)
