@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTS, COUNTY, REPORT_KEY
 from casecurve.functions.dates import month_start
 from casecurve.operators.day_blocks import daily_series
-from casecurve.operators.joins import Lookup
+from casecurve.operators.joins import sift_raw_rows
 from casecurve.operators.ranking import greatest_row
 from casecurve.plans.counts import dated_reports, home_reports, not_null
 from casecurve.plans.metrics import rate_trend
@@ -48,12 +48,11 @@ def merge_revisions(table: DatedTable, revisions: DataFrame) -> None:
     """
     with staged(revisions_in_force(revisions)) as current:
         touched = table.partitions_of(current)
-        revised_keys = Lookup.measure(current.select(*REPORT_KEY))
-        kept = revised_keys.join(table.read(touched), REPORT_KEY, "anti")
+        kept = sift_raw_rows(table.read(touched), current, REPORT_KEY, "anti")
         revised = current.where(~F.col("withdrawn")).withColumns({"revised": F.lit(True), "month": month_start()})
         merged = kept.union(revised.hint("rebalance", "month").select(*kept.columns))
         # Rows that were not shuffled for the join are still grouped by month, as their files were.
-        table.replace(touched, merged, regroup=not revised_keys.is_small)
+        table.replace(touched, merged, regroup=False)
 
 
 def load_changed_dates(table: DatedTable, reports: DataFrame) -> None:

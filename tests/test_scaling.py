@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from casecurve import sizing
+from casecurve.jobs.corrections import REVISED_REPORT_FIELDS, load_changed_dates, merge_revisions
 from casecurve.jobs.upkeep import ReportArchive
 from casecurve.operators import joins, key_filter
 from casecurve.query_index import QUERIES
+from casecurve.sinks.dated_table import DatedTable
 from casecurve.specs import spec_sql
 from tests.support import assert_matches_sql, assert_rows, day, measured_work, plan_of, report, settings, write_tables
 
@@ -121,3 +123,13 @@ def test_nightly_job_shuffles_only_contested_reports_whole(spark, year, enlarge,
 def test_landing_shuffles_only_resent_reports_whole(year, enlarge, tmp_path):
     enlarge()
     assert_shuffles_little("stream_report_dedup", year, tmp_path, per_report=2)
+
+
+def test_merge_does_not_shuffle_unrevised_reports(spark, year, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = DatedTable(spark, str(tmp_path / "reports"), REVISED_REPORT_FIELDS)
+    load_changed_dates(table, year.reports)
+    with measured_work(tmp_path) as work:
+        merge_revisions(table, year.revisions)
+    assert work["shuffled_rows"] < N_REPORTS / 24
+    assert_matches_sql(table.read(), spec_sql("report_revisions_merge"), year)
