@@ -16,10 +16,10 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 
 
-def add_to_table(table: DatedTable, rows: DataFrame, change_id: str) -> None:
+def add_to_table(table: DatedTable, rows: DataFrame, change_id: str, *, only_repeats: bool = False) -> None:
     """Add ``rows`` to the sums that ``table`` holds in all its columns but its key."""
     sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
-    table.fold(rows, lambda both: both.groupBy(*table.key).agg(*sums), change_id)
+    table.fold(rows, lambda both: both.groupBy(*table.key).agg(*sums), change_id, only_repeats=only_repeats)
 
 
 class DailyCounts(StreamJob):
@@ -34,7 +34,7 @@ class DailyCounts(StreamJob):
         return county_reports(rows).select(*COUNTY_DAY, *COUNTS, F.lit(1).alias("report_rows"))
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        add_to_table(self.table, batch, change_id)
+        add_to_table(self.table, batch, change_id, only_repeats=True)
 
 
 class ArrivalWindows(StreamJob):

@@ -133,3 +133,8 @@ def test_merge_does_not_shuffle_unrevised_reports(spark, year, tmp_path, monkeyp
         merge_revisions(table, year.revisions)
     assert work["shuffled_rows"] < N_REPORTS / 24
     assert_matches_sql(table.read(), spec_sql("report_revisions_merge"), year)
+
+
+def test_daily_sums_are_added_only_where_keys_meet(year, enlarge, tmp_path):
+    enlarge()
+    assert_shuffles_little("stream_daily_counts", year, tmp_path, per_report=2.5)
