@@ -138,3 +138,7 @@ def test_merge_does_not_shuffle_unrevised_reports(spark, year, tmp_path, monkeyp
 def test_daily_sums_are_added_only_where_keys_meet(year, enlarge, tmp_path):
     enlarge()
     assert_shuffles_little("stream_daily_counts", year, tmp_path, per_report=2.5)
+
+
+def test_aligned_curves_get_more_tasks(year, enlarge):
+    assert_series_are_spread("outbreak_aligned_curves", year, enlarge)
