@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.dates import Period, arrived_between, is_late, month_start
-from casecurve.operators.joins import Lookup, sift_raw_rows, unseen_rows
+from casecurve.operators.joins import Lookup, join_dimension, sift_raw_rows, unseen_rows
 from casecurve.operators.series import AVERAGE_ROWS
 from casecurve.plans.counts import county_reports, county_totals, daily_sums, dated_reports
 from casecurve.plans.metrics import COUNTY_SERIES, case_trend, rate_trend
@@ -88,6 +88,9 @@ def county_rows_from(table: DatedTable, firsts: DataFrame, days_before: int = 0)
 
 def _county_rows(table: DatedTable, months: Sequence[str], firsts: DataFrame, condition: Column) -> DataFrame:
     counties = Lookup.measure(firsts)
+    if not counties.is_small:
+        # The rows stay partitioned by county, so that later joins and groupings need no shuffle of their own.
+        return join_dimension(table.read(months), firsts, COUNTY).where(condition).select(*table.schema.names)
     wanted = months if counties.count else []
     return table.read(wanted, lambda rows: counties.join(rows, COUNTY, "inner").where(condition))
 

@@ -68,7 +68,7 @@ class ThresholdAlerts(StreamJob):
         return county_reports(not_null(rows, "confirmed")).select(*COUNTY_DAY, F.col("confirmed").alias("total"))
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        add_to_table(self.totals, batch, change_id)
+        add_to_table(self.totals, batch, change_id, only_repeats=True)
         with staged(first_dates(batch)) as firsts:
             alerts = sift_raw_rows(self.table.read(), firsts, COUNTY, "semi")
             # No total of a county before its first date in the batch has changed, so its alerts up to then stand.

@@ -142,3 +142,8 @@ def test_daily_sums_are_added_only_where_keys_meet(year, enlarge, tmp_path):
 
 def test_aligned_curves_get_more_tasks(year, enlarge):
     assert_series_are_spread("outbreak_aligned_curves", year, enlarge)
+
+
+def test_alerts_shuffle_the_stored_totals_once(year, enlarge, tmp_path):
+    enlarge()
+    assert_shuffles_little("stream_threshold_alerts", year, tmp_path, per_report=4.5)
