@@ -147,3 +147,7 @@ def test_aligned_curves_get_more_tasks(year, enlarge):
 def test_alerts_shuffle_the_stored_totals_once(year, enlarge, tmp_path):
     enlarge()
     assert_shuffles_little("stream_threshold_alerts", year, tmp_path, per_report=4.5)
+
+
+def test_fatality_ratios_get_more_tasks(year, enlarge):
+    assert_series_are_spread("lagged_fatality_ratio", year, enlarge)
