@@ -1,14 +1,17 @@
 """Keep stored metrics right when reports come late, without rebuilding their history."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
 from casecurve.functions.dates import Period, arrived_between, is_late, month_start
 from casecurve.operators.joins import Lookup, join_dimension, sift_raw_rows, unseen_rows
+from casecurve.operators.key_filter import KeyFilter, key_digest
 from casecurve.operators.series import AVERAGE_ROWS
 from casecurve.plans.counts import county_reports, county_totals, daily_sums, dated_reports
 from casecurve.plans.metrics import COUNTY_SERIES, case_trend, rate_trend
@@ -30,6 +33,9 @@ BACKFILL_MONTH = date(2020, 7, 1)
 # For all but new and long silent counties, the rows that an average reaches back to lie within this many days.
 LEAD_IN_DAYS = 12
 
+# The same for counties that report once a week.
+WEEKLY_LEAD_IN_DAYS = 7 * (AVERAGE_ROWS + 1)
+
 
 def rate_trend_table(spark: SparkSession, path: str) -> DatedTable:
     """The stored ``rate_trend`` in ``path``, which need not exist yet."""
@@ -44,11 +50,14 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
     if table.has_applied(load_id):
         return
     if not table.partitions():
-        table.append(rate_trend(county_totals(reports), populations), load_id)
+        table.append(rate_trend(county_totals(reports), populations), load_id, regroup=False)
         return
-    with staged(county_totals(reports).join(populations, list(COUNTY), "semi")) as arrived:
-        stored = table.read_matching(arrived, COUNTY_DAY).select(*arrived.columns)
-        _restate(table, daily_sums(stored.union(arrived), ["total"]), populations, load_id)
+    with (
+        staged(county_totals(reports).join(populations, list(COUNTY), "semi")) as arrived,
+        staged(table.read_matching(arrived, COUNTY_DAY).select(*arrived.columns)) as stored,
+    ):
+        known, fresh = Lookup.measure(stored.select(*COUNTY_DAY)).split(arrived, COUNTY_DAY)
+        _restate(table, fresh.unionByName(daily_sums(stored.union(known), ["total"])), populations, load_id)
 
 
 def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
@@ -78,19 +87,33 @@ def first_dates(changed: DataFrame) -> DataFrame:
     return changed.groupBy(*COUNTY).agg(F.min("report_date").alias("first_date"))
 
 
-def county_rows_from(table: DatedTable, firsts: DataFrame, days_before: int = 0) -> DataFrame:
-    """Of each county in the stored ``first_dates``, the rows from ``days_before`` its own first date on."""
+def county_rows_from(table: DatedTable, firsts: DataFrame, days_before: int = 0, *, or_more: bool = False) -> DataFrame:
+    """Of each county in the stored ``first_dates``, the rows from ``days_before`` its own first date on.
+
+    ``or_more`` spares very many counties a shuffle. They then get the whole months of those rows, and a few others.
+    """
     (earliest,) = firsts.agg(F.min("first_date")).first()
     start = date.fromordinal(max((earliest or date.max).toordinal() - days_before, 1))
     months = table.partitions_in(Period(start, date.max))
-    return _county_rows(table, months, firsts, F.datediff("first_date", "report_date") <= days_before)
+    counties, in_reach = Lookup.measure(firsts), F.datediff("first_date", "report_date") <= days_before
+    if counties.is_small or not months:
+        return _county_rows(table, months, counties, in_reach)
+    keys = [*COUNTY, "_month"]
+    county_months = firsts.withColumn("_month", F.explode(F.lit(sorted(set(map(table.month_of, months))))))
+    wanted = county_months.where(F.col("_month") >= _first_month(days_before)).select(key_digest(keys))
+    likely, _ = KeyFilter.of(wanted, wanted.count()).split(table.read(months).withColumn("_month", month_start()), keys)
+    rows = likely if or_more else join_dimension(likely, firsts, COUNTY).where(in_reach)
+    return rows.select(*table.schema.names)
+
+
+def _first_month(days_before: int) -> Column:
+    return month_start(F.date_sub("first_date", days_before))
 
 
-def _county_rows(table: DatedTable, months: Sequence[str], firsts: DataFrame, condition: Column) -> DataFrame:
-    counties = Lookup.measure(firsts)
+def _county_rows(table: DatedTable, months: Sequence[str], counties: Lookup, condition: Column) -> DataFrame:
     if not counties.is_small:
         # The rows stay partitioned by county, so that later joins and groupings need no shuffle of their own.
-        return join_dimension(table.read(months), firsts, COUNTY).where(condition).select(*table.schema.names)
+        return join_dimension(table.read(months), counties.rows, COUNTY).where(condition).select(*table.schema.names)
     wanted = months if counties.count else []
     return table.read(wanted, lambda rows: counties.join(rows, COUNTY, "inner").where(condition))
 
@@ -101,19 +124,39 @@ def _restate(table: DatedTable, totals: DataFrame, populations: DataFrame, load_
     A row's average depends on its own total and the eight before it. A new total therefore changes its own row and
     the next eight, and only those are upserted. Each county is read only as far back as its own changes require.
     """
-    with staged(totals) as changed, staged(first_dates(changed)) as firsts:
-        with staged(county_rows_from(table, firsts, LEAD_IN_DAYS).select(*changed.columns)) as recent:
-            lead_in = recent.join(firsts, list(COUNTY)).where("report_date < first_date").groupBy(*COUNTY).count()
-            with staged(firsts.join(lead_in.where(F.col("count") >= AVERAGE_ROWS), list(COUNTY), "anti")) as sparse:
-                further_back = F.datediff("first_date", "report_date") > LEAD_IN_DAYS
-                older = _county_rows(table, table.partitions(), sparse, further_back).select(*changed.columns)
-                table.upsert(_affected_rows(recent.union(older), changed, populations), load_id)
+    with ExitStack() as stack:
+        changed = stack.enter_context(staged(totals))
+        firsts, parts = stack.enter_context(staged(first_dates(changed))), []
+        for days in (LEAD_IN_DAYS, WEEKLY_LEAD_IN_DAYS):
+            recent = county_rows_from(table, firsts, days, or_more=True).select(*changed.columns)
+            parts.append(stack.enter_context(staged(recent)))
+            firsts = stack.enter_context(staged(_without_lead_in(firsts, parts[-1], days)))
+            # A few counties can be looked up in the whole history without shuffling it.
+            if (sparse := Lookup.measure(firsts)).is_small:
+                break
+        older = _county_rows(table, table.partitions(), sparse, F.datediff("first_date", "report_date") > days)
+        stored = reduce(DataFrame.union, parts, _last_rows(older.select(*changed.columns)))
+        table.upsert(_affected_rows(stored, changed, populations), load_id, regroup=False)
+
+
+def _without_lead_in(firsts: DataFrame, recent: DataFrame, days: int) -> DataFrame:
+    """The ``firsts`` whose ``recent`` rows, read from so many ``days`` before, are too few for their first average."""
+    # Rows of yet earlier months may be strays with a gap after them, and so do not count.
+    leads_in = F.col("report_date").between(_first_month(days), F.date_sub("first_date", 1))
+    lead_in = recent.join(firsts, list(COUNTY)).where(leads_in).groupBy(*COUNTY).count()
+    return firsts.join(lead_in.where(F.col("count") >= AVERAGE_ROWS), list(COUNTY), "anti")
+
+
+def _last_rows(rows: DataFrame) -> DataFrame:
+    """Each county's newest ``rows``, as many as a later average can reach back to."""
+    age = F.row_number().over(Window.partitionBy(*COUNTY).orderBy(F.desc("report_date")))
+    return rows.withColumn("_age", age).where(F.col("_age") <= AVERAGE_ROWS).drop("_age")
 
 
 def _affected_rows(stored: DataFrame, changed: DataFrame, populations: DataFrame) -> DataFrame:
     """The rows of a ``rate_trend`` that are new, or may differ, once the ``changed`` totals replace stored ones."""
     both = stored.withColumn("changed", F.lit(False)).unionByName(changed.withColumn("changed", F.lit(True)))
-    # Both sides have one row per county and day, so one shuffle by county serves the choice and the windows.
+    # A county has only a few rows per day, so one shuffle by county serves the choice and the windows.
     totals = (
         repartition_by_size(both, COUNTY)
         .groupBy(*COUNTY_DAY)

@@ -118,6 +118,11 @@ class DatedTable:
         texts = day.isoformat().split("-") if day else [_UNDATED] * len(self._parts)
         return "/".join(f"{part}={text}" for part, text in zip(self._parts, texts, strict=False))
 
+    def month_of(self, partition: str) -> date:
+        """The first day of the month in which a dated partition lies."""
+        year, month, *_ = (int(part.partition("=")[2]) for part in partition.split("/"))
+        return date(year, month, 1)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong, earliest first. The calendar bounds their number."""
         return sorted(self.partition_of(day) for (day,) in rows.select(self._partition_start).distinct().collect())

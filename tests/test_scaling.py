@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 
 from casecurve import sizing
+from casecurve.columns import COUNTY
 from casecurve.jobs.corrections import REVISED_REPORT_FIELDS, load_changed_dates, merge_revisions
+from casecurve.jobs.refresh import rate_trend_table, refresh_rate_trend
 from casecurve.jobs.upkeep import ReportArchive
 from casecurve.operators import joins, key_filter
+from casecurve.plans.counts import county_totals
+from casecurve.plans.metrics import rate_trend
 from casecurve.query_index import QUERIES
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.specs import spec_sql
@@ -151,3 +155,21 @@ def test_alerts_shuffle_the_stored_totals_once(year, enlarge, tmp_path):
 
 def test_fatality_ratios_get_more_tasks(year, enlarge):
     assert_series_are_spread("lagged_fatality_ratio", year, enlarge)
+
+
+def test_streamed_metrics_sum_only_the_days_that_are_stored(year, enlarge, tmp_path):
+    enlarge()
+    assert_shuffles_little("stream_county_metrics", year, tmp_path, per_report=2.5)
+
+
+def test_late_reports_reach_across_long_silences_without_any_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    days = {"Daily": range(200, 300), "Weekly": range(0, 300, 7), "Silent": [*range(20), 299]}
+    reports = [report(day(n), n * n, county) for county in days for n in days[county]]
+    late = [report(day(280), 5, county) for county in days]
+    populations = spark.createDataFrame([("Virginia", county, 900) for county in days], [*COUNTY, "population"])
+    table = rate_trend_table(spark, str(tmp_path / "trend"))
+    for name, load in (("1", reports), ("2", late)):
+        refresh_rate_trend(table, write_tables(tmp_path / name, daily_reports=load).reports, populations, name)
+    whole = write_tables(tmp_path / "whole", daily_reports=reports + late)
+    assert_rows(table.read(), rate_trend(county_totals(whole.reports), populations))
