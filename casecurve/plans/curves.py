@@ -10,6 +10,7 @@ from casecurve.operators.ranking import value_positions
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, county_totals, known_county_totals, not_null, site_totals
 from casecurve.plans.metrics import COUNTY_SERIES, SITE_SERIES
+from casecurve.sizing import repartition_by_size
 from casecurve.sources.tables import Tables
 
 # Ordered by a day number, a frame can be measured in days.
@@ -125,7 +126,7 @@ def complete_site_totals(sites: DataFrame) -> DataFrame:
         F.count_if("first").alias("new_sites"),
         F.sum("rise").alias("rise"),
     )
-    return county_days.select(
+    return repartition_by_size(county_days, COUNTY).select(
         *COUNTY_DAY,
         "reporting_sites",
         F.sum("new_sites").over(COUNTY_SERIES.so_far).alias("known_sites"),

@@ -173,3 +173,7 @@ def test_late_reports_reach_across_long_silences_without_any_broadcast(spark, tm
         refresh_rate_trend(table, write_tables(tmp_path / name, daily_reports=load).reports, populations, name)
     whole = write_tables(tmp_path / "whole", daily_reports=reports + late)
     assert_rows(table.read(), rate_trend(county_totals(whole.reports), populations))
+
+
+def test_completed_site_totals_get_more_tasks(year, enlarge):
+    assert_series_are_spread("site_completed_totals", year, enlarge)
