@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from casecurve.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Only a task that comes to this many open files has to sort the rest of its rows by partition.
+OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without."""
@@ -38,9 +41,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{TemporaryFolder(spark, shared_folder(spark), purpose).path}/{purpose}"
 
 
+def write_unsorted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as Parquet to a new path. A few partitions are filled side by side, so no task holds its rows."""
+    conf = rows.sparkSession.conf
+    with ExitStack() as restore:
+        if partition_by and conf.get(OPEN_FILES_SETTING, None) is None:
+            conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            restore.callback(conf.unset, OPEN_FILES_SETTING)
+        rows.write.parquet(path, partitionBy=list(partition_by))
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return them as stored."""
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    write_unsorted(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -177,3 +177,9 @@ def test_late_reports_reach_across_long_silences_without_any_broadcast(spark, tm
 
 def test_completed_site_totals_get_more_tasks(year, enlarge):
     assert_series_are_spread("site_completed_totals", year, enlarge)
+
+
+def test_validation_holds_no_rows_in_memory(spark, year, tmp_path):
+    with measured_work(tmp_path) as work:
+        QUERIES["report_validation"](spark, year.location)
+    assert (work["task_rows"], work["task_memory"]) == (N_REPORTS + 2, 0)
