@@ -183,3 +183,7 @@ def test_validation_holds_no_rows_in_memory(spark, year, tmp_path):
     with measured_work(tmp_path) as work:
         QUERIES["report_validation"](spark, year.location)
     assert (work["task_rows"], work["task_memory"]) == (N_REPORTS + 2, 0)
+
+
+def test_state_metrics_get_more_tasks(year, enlarge):
+    assert_series_are_spread("state_daily_metrics", year, enlarge)
