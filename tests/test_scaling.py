@@ -187,3 +187,7 @@ def test_validation_holds_no_rows_in_memory(spark, year, tmp_path):
 
 def test_state_metrics_get_more_tasks(year, enlarge):
     assert_series_are_spread("state_daily_metrics", year, enlarge)
+
+
+def test_calendar_averages_get_more_tasks(year, enlarge):
+    assert_series_are_spread("calendar_moving_average", year, enlarge)
