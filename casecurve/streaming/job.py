@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casecurve.folders import Folder
 from casecurve.functions.dates import arrived_between
-from casecurve.scratch import scratch_path
+from casecurve.scratch import scratch_path, write_unsorted
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.sizing import prefer_small_tasks
 from casecurve.sources.schemas import SCHEMAS
@@ -89,7 +89,7 @@ class StreamJob(ABC):
         (cuts,) = history.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()
         number = sum((F.when(arrived_between(cut, None, arrival), 1).otherwise(0) for cut in cuts or []), F.lit(0))
         folder = Folder(self.spark, scratch_path(self.spark, "deliveries"))
-        history.withColumn("held", number).write.parquet(folder.path, partitionBy="held")
+        write_unsorted(history.withColumn("held", number), folder.path, ["held"])
         for held in sorted(int(name.removeprefix("held=")) for name in folder.find("held=*")):
             folder.move(f"held={held}", f"landed-{held}")
             self.start(f"{folder.path}/landed-*").awaitTermination()

@@ -16,7 +16,19 @@ from casecurve.plans.metrics import rate_trend
 from casecurve.query_index import QUERIES
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.specs import spec_sql
-from tests.support import assert_matches_sql, assert_rows, day, measured_work, plan_of, report, settings, write_tables
+from casecurve.streaming.job import StreamJob
+from tests.support import (
+    Outage,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    fail,
+    measured_work,
+    plan_of,
+    report,
+    settings,
+    write_tables,
+)
 
 COUNTIES, DAYS, TASKS = range(20), range(0, 360, 3), 6
 N_REPORTS = len(COUNTIES) * len(DAYS)
@@ -191,3 +203,10 @@ def test_state_metrics_get_more_tasks(year, enlarge):
 
 def test_calendar_averages_get_more_tasks(year, enlarge):
     assert_series_are_spread("calendar_moving_average", year, enlarge)
+
+
+def test_replay_divides_the_reports_without_sorting_them(spark, year, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamJob, "start", fail)
+    with measured_work(tmp_path) as work, pytest.raises(Outage):
+        QUERIES["stream_arrival_windows"](spark, year.location)
+    assert (work["task_rows"], work["task_memory"]) == (N_REPORTS + 2, 0)
