@@ -210,3 +210,7 @@ def test_replay_divides_the_reports_without_sorting_them(spark, year, tmp_path,
     with measured_work(tmp_path) as work, pytest.raises(Outage):
         QUERIES["stream_arrival_windows"](spark, year.location)
     assert (work["task_rows"], work["task_memory"]) == (N_REPORTS + 2, 0)
+
+
+def test_weekly_rates_get_more_tasks(year, enlarge):
+    assert_series_are_spread("weekly_incidence", year, enlarge)
