@@ -97,6 +97,16 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The rows in a Parquet file, named as ``DataFrame.inputFiles`` names it. Only its footer is read."""
+    parquet, options = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = parquet.hadoop.util.HadoopInputFile.fromPath(path, options)
+    reader = parquet.hadoop.ParquetFileReader.open(file, parquet.HadoopReadOptions.builder(options).build())
+    with closing(reader):
+        return reader.getRecordCount()
+
+
 def _relative(match: JavaObject, pattern: str) -> str:
     depth = pattern.count("/") + 1
     return "/".join(match.getPath().toString().split("/")[-depth:])

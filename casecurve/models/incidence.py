@@ -1,6 +1,6 @@
 """New cases as they probably happened, as opposed to how they were reported."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecurve.columns import COUNTY, COUNTY_DAY
@@ -49,10 +49,9 @@ def _without_frozen_days(totals: DataFrame) -> DataFrame:
     daily = F.col("rise") / F.col("span")
     pace = F.greatest(F.avg(daily).over(SITE_SERIES.window.rowsBetween(1, PACE_ROWS)), F.lit(0))
     catches_up = F.when(F.col("rise") != 0, daily > CATCH_UP_FACTOR * pace + CATCH_UP_MARGIN)
-    backwards = Window.partitionBy(*SITE_SERIES.keys).orderBy(F.desc("report_date"))
     return (
         _with_rises(totals)
         .withColumns({"standing": F.col("total") == SITE_SERIES.previous("total"), "catches_up": catches_up})
-        .withColumn("frozen", F.col("standing") & F.last("catches_up", ignorenulls=True).over(backwards))
+        .withColumn("frozen", F.col("standing") & SITE_SERIES.next_known("catches_up"))
         .where("frozen IS NOT TRUE")
     )

@@ -51,6 +51,10 @@ class Series:
         """The value on the row after; null on the last."""
         return F.expr(f"lead({quoted(column)}) {self._over()}")
 
+    def next_known(self, column: str) -> Column:
+        """The first value that is not null, from this row on. It takes one pass, and no sort in reverse."""
+        return F.coalesce(quoted(column), F.expr(f"lead({quoted(column)}) IGNORE NULLS {self._over()}"))
+
     def change(self, column: str) -> Column:
         """The value minus the previous one. It may be negative, and is 0 if either is missing."""
         return F.expr(f"coalesce({quoted(column)} - lag({quoted(column)}) {self._over()}, 0)")

@@ -4,18 +4,21 @@ A report takes some 7 bytes in Parquet and over 100 in a sort or a hash table. S
 and so would give each over ten million rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecurve.folders import file_size
+from casecurve.folders import file_size, parquet_rows
 from casecurve.session import shuffle_partitions
 
 # About a million reports, as Parquet.
 TASK_BYTES = 8 * 2**20
 
+# Sorted or quiet reports take far fewer bytes in a file but no fewer in a sort, so sorts are bounded in rows as well.
+TASK_ROWS = 500_000
+
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -24,14 +27,13 @@ _PROBED_FILES = 100
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks the files behind ``rows`` call for. The size of very many files is estimated from some."""
-    files = sorted(rows.inputFiles())
-    sizes = [file_size(rows.sparkSession, file) for file in files[:: len(files) // _PROBED_FILES + 1]]
-    return ceil(fmean(sizes) * len(files) / TASK_BYTES) if any(sizes) else 1
+    return _shares(rows.sparkSession, rows.inputFiles(), file_size, TASK_BYTES)
 
 
 def repartition_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, in tasks that grow in number with the input, and not in size."""
-    spark, tasks = rows.sparkSession, tasks_for(rows)
+    spark, parquet_files = rows.sparkSession, [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    tasks = max(tasks_for(rows), _shares(spark, parquet_files, parquet_rows, TASK_ROWS))
     if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)
@@ -50,3 +52,9 @@ def size_session_for(rows: DataFrame) -> None:
     prefer_small_tasks(spark)
     if tasks > int(spark.conf.get(INITIAL_TASKS_SETTING, None) or shuffle_partitions(spark)):
         spark.conf.set(INITIAL_TASKS_SETTING, tasks)
+
+
+def _shares(spark: SparkSession, files: Sequence[str], measure: Callable[[SparkSession, str], int], share: int) -> int:
+    """How many times the ``measure`` of all ``files`` fills one ``share``, and at least 1."""
+    probed = [measure(spark, file) for file in sorted(files)[:: len(files) // _PROBED_FILES + 1]]
+    return ceil(fmean(probed) * len(files) / share) if any(probed) else 1

@@ -214,3 +214,31 @@ def test_replay_divides_the_reports_without_sorting_them(spark, year, tmp_path,
 
 def test_weekly_rates_get_more_tasks(year, enlarge):
     assert_series_are_spread("weekly_incidence", year, enlarge)
+
+
+@pytest.fixture
+def condense(monkeypatch):
+    """A function after which the ``year`` calls for several tasks by its rows, though its bytes would fit in one."""
+    return lambda: monkeypatch.setattr(sizing, "TASK_ROWS", N_REPORTS // TASKS + 1)
+
+
+def test_millions_of_rows_in_a_small_file_get_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "quiet days")
+    spark.range(3_000_000, numPartitions=1).selectExpr("id div 400 AS county").write.parquet(path)
+    rows = spark.read.parquet(path)
+    assert sizing.tasks_for(rows) == 1
+    assert ", 6), REPARTITION_BY_NUM" in plan_of(sizing.repartition_by_size(rows, ["county"]))
+
+
+def test_files_of_other_formats_are_sized_by_their_bytes(spark, tmp_path):
+    spark.range(10).write.orc(str(tmp_path / "rows"))
+    assert_rows(sizing.repartition_by_size(spark.read.orc(str(tmp_path / "rows")), ["id"]), spark.range(10))
+
+
+def test_tasks_of_waves_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("wave_segmentation", year, condense)
+
+
+def test_frozen_days_are_found_without_sorting_the_sites_again(spark, year):
+    plan = plan_of(QUERIES["wave_segmentation"](spark, year.location))
+    assert re.findall(r"Sort \[.*site#.*, report_date#\d+ (\w+)", plan) == ["ASC"]
