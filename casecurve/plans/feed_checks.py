@@ -40,20 +40,25 @@ def find_gaps(reports: DataFrame) -> DataFrame:
 
 
 def find_stale_streaks(totals: DataFrame, min_days: int = 7) -> DataFrame:
-    """The runs of at least ``min_days`` equal positive totals, with the change that ended each."""
+    """The runs of at least ``min_days`` equal positive totals, with the change that ended each.
+
+    Most runs are a day long. Only the rows from a run's ``min_days``-th on are grouped, so short runs take no memory.
+    """
+    lead_in = max(min_days - 1, 0)
+    earlier = {f"earlier_{name}": F.lag(name, lead_in).over(COUNTY_SERIES.window) for name in ("run", "report_date")}
     stepped = totals.withColumn("next_change", COUNTY_SERIES.following("total") - F.col("total"))
     return (
         COUNTY_SERIES.number_runs(stepped, "total")
-        .where(F.col("total") > 0)
+        .withColumns(earlier)
+        .where((F.col("total") > 0) & (F.col("earlier_run") == F.col("run")))
         .groupBy(*COUNTY, "run")
         .agg(
-            F.min("report_date").alias("start_date"),
+            F.min("earlier_report_date").alias("start_date"),
             F.max("report_date").alias("end_date"),
-            F.count("*").alias("reported_days"),
+            (F.count("*") + lead_in).alias("reported_days"),
             F.max("total").alias("total"),
             F.max_by("next_change", "report_date").alias("next_change"),
         )
-        .where(F.col("reported_days") >= min_days)
         .drop("run")
     )
 

@@ -12,6 +12,7 @@ from casecurve.jobs.refresh import rate_trend_table, refresh_rate_trend
 from casecurve.jobs.upkeep import ReportArchive
 from casecurve.operators import joins, key_filter
 from casecurve.plans.counts import county_totals
+from casecurve.plans.feed_checks import find_stale_streaks
 from casecurve.plans.metrics import rate_trend
 from casecurve.query_index import QUERIES
 from casecurve.sinks.dated_table import DatedTable
@@ -242,3 +243,18 @@ def test_tasks_of_waves_are_bounded_in_rows(year, condense):
 def test_frozen_days_are_found_without_sorting_the_sites_again(spark, year):
     plan = plan_of(QUERIES["wave_segmentation"](spark, year.location))
     assert re.findall(r"Sort \[.*site#.*, report_date#\d+ (\w+)", plan) == ["ASC"]
+
+
+def test_tasks_of_stale_streaks_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("stale_count_streaks", year, condense)
+
+
+@pytest.mark.parametrize("min_days", range(5))
+def test_streaks_keep_the_first_days_that_are_not_grouped(tmp_path, min_days):
+    totals = [0, 0, 0, 4, 5, 5, 5, None, 5, 5, 9, 9, 9]
+    tables = write_tables(tmp_path, daily_reports=[report(day(2 * n), total) for n, total in enumerate(totals)])
+    runs = [(6, 6, 1, 4, 1), (8, 12, 3, 5, None), (16, 18, 2, 5, 4), (20, 24, 3, 9, None)]
+    assert_rows(
+        find_stale_streaks(county_totals(tables.reports), min_days).drop(*COUNTY),
+        [(day(start), day(end), days, *rest) for start, end, days, *rest in runs if days >= min_days],
+    )
