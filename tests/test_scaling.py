@@ -258,3 +258,7 @@ def test_streaks_keep_the_first_days_that_are_not_grouped(tmp_path, min_days):
         find_stale_streaks(county_totals(tables.reports), min_days).drop(*COUNTY),
         [(day(start), day(end), days, *rest) for start, end, days, *rest in runs if days >= min_days],
     )
+
+
+def test_tasks_of_aligned_curves_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("outbreak_aligned_curves", year, condense)
