@@ -262,3 +262,7 @@ def test_streaks_keep_the_first_days_that_are_not_grouped(tmp_path, min_days):
 
 def test_tasks_of_aligned_curves_are_bounded_in_rows(year, condense):
     assert_series_are_spread("outbreak_aligned_curves", year, condense)
+
+
+def test_tasks_of_fatality_ratios_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("lagged_fatality_ratio", year, condense)
