@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casecurve.columns import COUNTY, PLACE
 from casecurve.functions.dates import month_start, week_start
 from casecurve.functions.rates import per_million, ratio
-from casecurve.operators.day_blocks import BLOCK_DAYS, pack_days
+from casecurve.operators.day_blocks import BLOCK_DAYS, daily_series, pack_days
 from casecurve.operators.joins import join_dimension, join_fanning_out
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, known_county_totals
@@ -25,9 +25,9 @@ QUANTILE_ACCURACY = 1_000
 
 def roll_up_states(changes: DataFrame, populations: DataFrame) -> DataFrame:
     """Per state and date, the new cases of its counties, also per million and as a moving average."""
-    state_days = changes.groupBy("province_state", "report_date").agg(
-        F.count("*").alias("counties"), F.sum("change").alias("new_confirmed")
-    )
+    # Among many states, few counties of a task share one, so plain daily sums would keep a group for nearly every row.
+    shares = changes.withColumns({"counties": F.lit(1), "new_confirmed": F.col("change")})
+    state_days = daily_series(shares, ["province_state"], ["counties", "new_confirmed"])
     return (
         join_dimension(state_days, populations, ["province_state"], "left")
         .withColumn("average", F.avg("new_confirmed").over(Series(("province_state",)).trailing()))

@@ -266,3 +266,16 @@ def test_tasks_of_aligned_curves_are_bounded_in_rows(year, condense):
 
 def test_tasks_of_fatality_ratios_are_bounded_in_rows(year, condense):
     assert_series_are_spread("lagged_fatality_ratio", year, condense)
+
+
+def test_tasks_of_state_metrics_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("state_daily_metrics", year, condense)
+
+
+def test_sums_of_many_states_keep_fewer_groups_than_there_are_reports(spark, tmp_path):
+    reports = [report(day(n), n * state, province_state=f"S{state}") for n in range(96) for state in range(20)]
+    tables = write_tables(tmp_path / "tables", daily_reports=reports, county_population=[], county_labels=[])
+    with measured_work(tmp_path) as work:
+        result = QUERIES["state_daily_metrics"](spark, tables.location)
+        assert_matches_sql(result, spec_sql("state_daily_metrics"), tables)
+    assert work["shuffled_rows"] < len(reports)
