@@ -279,3 +279,7 @@ def test_sums_of_many_states_keep_fewer_groups_than_there_are_reports(spark, tmp
         result = QUERIES["state_daily_metrics"](spark, tables.location)
         assert_matches_sql(result, spec_sql("state_daily_metrics"), tables)
     assert work["shuffled_rows"] < len(reports)
+
+
+def test_tasks_of_calendar_averages_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("calendar_moving_average", year, condense)
