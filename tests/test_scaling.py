@@ -283,3 +283,7 @@ def test_sums_of_many_states_keep_fewer_groups_than_there_are_reports(spark, tmp
 
 def test_tasks_of_calendar_averages_are_bounded_in_rows(year, condense):
     assert_series_are_spread("calendar_moving_average", year, condense)
+
+
+def test_tasks_of_weekly_rates_are_bounded_in_rows(year, condense):
+    assert_series_are_spread("weekly_incidence", year, condense)
