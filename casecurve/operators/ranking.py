@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casecurve.operators.joins import join_dimension
 from casecurve.scratch import materialize
+from casecurve.sizing import repartition_by_size
 
 # A band holds 2 ** BAND_BITS successive integers.
 BAND_BITS = 14
@@ -26,16 +27,25 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *
     return grouped.select(*("_greatest.*" if name == "_greatest" else name for name in grouped.columns))
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_positions(rows: DataFrame, group: Sequence[str], value: str, *, many_groups: bool = False) -> DataFrame:
     """Where each distinct non-null whole number ``value`` stands in its group. Group keys must not be null.
 
     Returns the group, the value, and how many of the group's rows are ``below`` it, ``equal`` to it and
     ``above`` it. Exact ranks and quantiles follow from these.
+
+    Equal values are counted before the shuffle, which thins out a hot group. Among ``many_groups``, none with a large
+    share of the rows, that would hold a count for nearly every row. Their bands are sorted in bounded tasks instead.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("equal"))
+    known = F.col(value).isNotNull()
     # A nullable piece would get an inferred filter in one of its two uses, which then could not share a shuffle.
-    banded = counts.withColumn("_piece", F.zeroifnull(F.shiftright(F.col(value).cast("bigint"), BAND_BITS)))
-    placed = _count_preceding(banded, group, [value], F.col("equal"))
+    band = F.zeroifnull(F.shiftright(F.col(value).cast("bigint"), BAND_BITS)).alias("_piece")
+    if many_groups:
+        bands = repartition_by_size(rows.where(known).select(*group, value, band), [*group, "_piece"])
+        # Unlike a constant 1, this weight makes both uses of the bands read the same columns from one shuffle.
+        placed = _merge_ties(_count_preceding(bands, group, [value], known.cast("int")), group, value)
+    else:
+        counts = rows.where(known).groupBy(*group, value).agg(F.count("*").alias("equal"))
+        placed = _count_preceding(counts.select("*", band), group, [value], F.col("equal"))
     above = F.col("_group_size") - F.col("_preceding") - F.col("equal")
     return placed.select(*group, value, F.col("_preceding").alias("below"), "equal", above.alias("above"))
 
@@ -68,6 +78,18 @@ def _count_preceding(pieces: DataFrame, group: Sequence[str], order: Sequence[st
         )
     )
     within_piece = Window.partitionBy(*group, "_piece").orderBy(*order).rowsBetween(*earlier)
-    return join_dimension(pieces, offsets, [*group, "_piece"]).withColumn(
-        "_preceding", F.col("_offset") + F.zeroifnull(F.sum(weight).over(within_piece))
+    # With the window first, the join takes the pieces in the tasks where they are, and moves only the offsets.
+    placed = pieces.withColumn("_preceding", F.zeroifnull(F.sum(weight).over(within_piece)))
+    return join_dimension(placed, offsets, [*group, "_piece"]).withColumn(
+        "_preceding", F.col("_offset") + F.col("_preceding")
     )
+
+
+def _merge_ties(placed: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Of rows that were counted one by one, keep one per value, with the number ``equal`` to it and those before."""
+    in_order = Window.partitionBy(*group, "_piece").orderBy(value)
+    ties = (F.row_number().over(in_order) - F.rank().over(in_order)).cast("bigint")
+    is_last = ~F.lead(value).over(in_order).eqNullSafe(F.col(value))
+    first_place = F.min("_preceding").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    preceding = first_place + F.rank().over(in_order) - 1
+    return placed.withColumns({"equal": ties + 1, "_preceding": preceding, "_last": is_last}).where("_last")

@@ -59,8 +59,9 @@ def align_outbreaks(totals: DataFrame, threshold: int = 100) -> DataFrame:
     group = ["province_state", "days_since"]
     # At most half of the counties lie on either side of a middle value. There are one or two such values.
     middle = F.when(F.abs(F.col("below") - F.col("above")) <= F.col("equal"), F.col("total"))
+    # However large a state is, its rows fall into as many groups as there are days.
     return (
-        value_positions(aligned, group, "total")
+        value_positions(aligned, group, "total", many_groups=True)
         .groupBy(*group)
         .agg(
             F.sum("equal").alias("counties"),

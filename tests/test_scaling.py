@@ -11,7 +11,9 @@ from casecurve.jobs.corrections import REVISED_REPORT_FIELDS, load_changed_dates
 from casecurve.jobs.refresh import rate_trend_table, refresh_rate_trend
 from casecurve.jobs.upkeep import ReportArchive
 from casecurve.operators import joins, key_filter
+from casecurve.operators.ranking import value_positions
 from casecurve.plans.counts import county_totals
+from casecurve.plans.curves import align_outbreaks
 from casecurve.plans.feed_checks import find_stale_streaks
 from casecurve.plans.metrics import rate_trend
 from casecurve.query_index import QUERIES
@@ -24,6 +26,7 @@ from tests.support import (
     assert_rows,
     day,
     fail,
+    frame,
     measured_work,
     plan_of,
     report,
@@ -287,3 +290,25 @@ def test_tasks_of_calendar_averages_are_bounded_in_rows(year, condense):
 
 def test_tasks_of_weekly_rates_are_bounded_in_rows(year, condense):
     assert_series_are_spread("weekly_incidence", year, condense)
+
+
+def test_totals_are_shuffled_once_by_county_and_once_for_their_medians(tmp_path):
+    totals = [("Virginia", f"C{county}", day(n), 100 + county + n) for county in range(200) for n in range(5)]
+    curves = align_outbreaks(frame("province_state string, admin2 string, report_date date, total bigint", totals))
+    with measured_work(tmp_path) as work:
+        assert_rows(curves, [("Virginia", n, 200, 100 + n, 199.5 + n, 299 + n) for n in range(5)])
+    assert work["shuffled_rows"] // len(totals) == 2
+
+
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_positions_are_exact_across_ties_and_bands(many_groups):
+    values = {"a": [-40_000, -1, -1, 0, 5, 5, 5, 16_383, 16_384, 16_384, 16_385, 2**62], "b": [5], "c": [7, 7]}
+    rows = frame("name string, total bigint", [(name, n) for name in values for n in [None, *reversed(values[name])]])
+    assert_rows(
+        value_positions(rows, ["name"], "total", many_groups=many_groups),
+        [
+            (name, n, sum(other < n for other in totals), totals.count(n), sum(other > n for other in totals))
+            for name, totals in values.items()
+            for n in set(totals)
+        ],
+    )
