@@ -19,8 +19,12 @@ TASK_BYTES = 8 * 2**20
 # Sorted or quiet reports take far fewer bytes in a file but no fewer in a sort, so sorts are bounded in rows as well.
 TASK_ROWS = 500_000
 
+# A sum by place and day may hold a group for every report that its task reads, however few bytes those took.
+SUMMED_ROWS = 1_000_000
+
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 _PROBED_FILES = 100
 
@@ -32,8 +36,7 @@ def tasks_for(rows: DataFrame) -> int:
 
 def repartition_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, in tasks that grow in number with the input, and not in size."""
-    spark, parquet_files = rows.sparkSession, [file for file in rows.inputFiles() if file.endswith(".parquet")]
-    tasks = max(tasks_for(rows), _shares(spark, parquet_files, parquet_rows, TASK_ROWS))
+    spark, tasks = rows.sparkSession, max(tasks_for(rows), _row_shares(rows, TASK_ROWS))
     if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)
@@ -47,11 +50,21 @@ def prefer_small_tasks(spark: SparkSession) -> None:
 
 
 def size_session_for(rows: DataFrame) -> None:
-    """``prefer_small_tasks``, and start shuffles with enough parts for ``rows``. Spark merges those that are small."""
-    spark, tasks = rows.sparkSession, tasks_for(rows)
+    """``prefer_small_tasks``, and start scans and shuffles with enough parts for ``rows``. Spark merges small ones."""
+    spark, tasks = rows.sparkSession, _row_shares(rows, SUMMED_ROWS)
     prefer_small_tasks(spark)
-    if tasks > int(spark.conf.get(INITIAL_TASKS_SETTING, None) or shuffle_partitions(spark)):
-        spark.conf.set(INITIAL_TASKS_SETTING, tasks)
+    _raise_setting(spark, SCAN_TASKS_SETTING, tasks, spark.sparkContext.defaultParallelism)
+    _raise_setting(spark, INITIAL_TASKS_SETTING, tasks_for(rows), shuffle_partitions(spark))
+
+
+def _raise_setting(spark: SparkSession, key: str, least: int, default: int) -> None:
+    if least > int(spark.conf.get(key, None) or default):
+        spark.conf.set(key, least)
+
+
+def _row_shares(rows: DataFrame, share: int) -> int:
+    parquet_files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    return _shares(rows.sparkSession, parquet_files, parquet_rows, share)
 
 
 def _shares(spark: SparkSession, files: Sequence[str], measure: Callable[[SparkSession, str], int], share: int) -> int:

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from casecurve import sizing
@@ -18,6 +19,7 @@ from casecurve.plans.feed_checks import find_stale_streaks
 from casecurve.plans.metrics import rate_trend
 from casecurve.query_index import QUERIES
 from casecurve.sinks.dated_table import DatedTable
+from casecurve.sources.tables import Tables
 from casecurve.specs import spec_sql
 from casecurve.streaming.job import StreamJob
 from tests.support import (
@@ -312,3 +314,37 @@ def test_positions_are_exact_across_ties_and_bands(many_groups):
             for n in set(totals)
         ],
     )
+
+
+@pytest.fixture
+def roomy(spark, monkeypatch):
+    """A session of its own that allows large tasks, and for which the rows of the ``year`` call for twelve sums."""
+    monkeypatch.setattr(sizing, "SUMMED_ROWS", N_REPORTS // 12 + 1)
+    session = spark.newSession()
+    for key in sizing.SMALL_TASKS:
+        session.conf.set(key, "1g")
+    return session
+
+
+def divide_reports(year, folder, suffix=".parquet", parts=24):
+    reports, table = pq.read_table(year.path("daily_reports")), folder / "daily_reports.parquet"
+    table.mkdir()
+    for part in range(parts):
+        pq.write_table(reports[part::parts], table / f"{part:06d}_0{suffix}")
+    return table
+
+
+def test_scans_for_fatality_ratios_are_bounded_in_rows(year, roomy, tmp_path):
+    divide_reports(year, tmp_path)
+    assert_matches_sql(QUERIES["lagged_fatality_ratio"](roomy, str(tmp_path)), spec_sql("lagged_fatality_ratio"), year)
+    tasks = Tables(roomy, str(tmp_path)).reports.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) < 2 * sizing.SUMMED_ROWS
+
+
+def test_counting_rows_leaves_broken_files_to_the_scan(year, roomy, tmp_path):
+    table = divide_reports(year, tmp_path)
+    # These broken files are made up for the test.
+    (table / "empty.parquet").touch()
+    (table / "cut.parquet").write_bytes((table / "000000_0.parquet").read_bytes()[:100])
+    roomy.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    assert Tables(roomy, str(tmp_path)).reports.count() == N_REPORTS + 2
