@@ -54,7 +54,7 @@ def size_session_for(rows: DataFrame) -> None:
     spark, tasks = rows.sparkSession, _row_shares(rows, SUMMED_ROWS)
     prefer_small_tasks(spark)
     _raise_setting(spark, SCAN_TASKS_SETTING, tasks, spark.sparkContext.defaultParallelism)
-    _raise_setting(spark, INITIAL_TASKS_SETTING, tasks_for(rows), shuffle_partitions(spark))
+    _raise_setting(spark, INITIAL_TASKS_SETTING, max(tasks, tasks_for(rows)), shuffle_partitions(spark))
 
 
 def _raise_setting(spark: SparkSession, key: str, least: int, default: int) -> None:
@@ -63,8 +63,8 @@ def _raise_setting(spark: SparkSession, key: str, least: int, default: int) -> N
 
 
 def _row_shares(rows: DataFrame, share: int) -> int:
-    parquet_files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
-    return _shares(rows.sparkSession, parquet_files, parquet_rows, share)
+    # Hive and its kin give Parquet files no suffix, so a name says nothing about the format.
+    return _shares(rows.sparkSession, rows.inputFiles(), parquet_rows, share)
 
 
 def _shares(spark: SparkSession, files: Sequence[str], measure: Callable[[SparkSession, str], int], share: int) -> int:

@@ -348,3 +348,12 @@ def test_counting_rows_leaves_broken_files_to_the_scan(year, roomy, tmp_path):
     (table / "cut.parquet").write_bytes((table / "000000_0.parquet").read_bytes()[:100])
     roomy.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
     assert Tables(roomy, str(tmp_path)).reports.count() == N_REPORTS + 2
+
+
+@pytest.mark.parametrize("suffix", [".parquet", ""])
+def test_both_shuffles_of_calendar_averages_follow_the_rows(year, roomy, condense, tmp_path, suffix):
+    divide_reports(year, tmp_path, suffix)
+    condense()
+    result = QUERIES["calendar_moving_average"](roomy, str(tmp_path))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(result)) == [str(TASKS), "12"]
+    assert_matches_sql(result, spec_sql("calendar_moving_average"), year)
