@@ -13,7 +13,7 @@ from casecurve.operators.day_blocks import BLOCK_DAYS, daily_series, pack_days
 from casecurve.operators.joins import join_dimension, join_fanning_out
 from casecurve.operators.series import Series
 from casecurve.plans.counts import county_reports, known_county_totals
-from casecurve.plans.metrics import county_changes, place_changes
+from casecurve.plans.metrics import COUNTY_SERIES, county_changes, place_changes
 from casecurve.plans.population import area_populations, county_populations, inhabited, state_populations
 from casecurve.sources.tables import Tables
 
@@ -88,10 +88,17 @@ def roll_up_geography(reports: DataFrame) -> DataFrame:
 
 
 def weekly_cases(changes: DataFrame) -> DataFrame:
-    """Per county and Monday-to-Sunday week, the number of reported ``days`` and their new cases."""
-    return changes.groupBy(*COUNTY, week_start().alias("week_start")).agg(
-        F.count("*").alias("days"), F.sum("change").alias("new_confirmed")
-    )
+    """Per county and Monday-to-Sunday week, the number of reported ``days`` and their new cases.
+
+    ``county_changes`` come in order of date, so a week's figures are the rise of two running sums from the end of one
+    week to the end of the next. Unlike a grouping, that keeps no table of a task's weeks in memory.
+    """
+    sums = {"days": F.count("*"), "new_confirmed": F.sum("change")}
+    running = {name: total.over(COUNTY_SERIES.so_far) for name, total in sums.items()}
+    ends_week = ~week_start(COUNTY_SERIES.following("report_date")).eqNullSafe(week_start())
+    rises = ((F.col(name) - F.zeroifnull(COUNTY_SERIES.previous(name))).alias(name) for name in sums)
+    week_ends = changes.withColumns({**running, "ends_week": ends_week}).where("ends_week")
+    return week_ends.select(*COUNTY, week_start().alias("week_start"), *rises)
 
 
 def monthly_cases(changes: DataFrame) -> DataFrame:
@@ -103,9 +110,10 @@ def weekly_rates(changes: DataFrame, populations: DataFrame) -> DataFrame:
     """``weekly_cases`` per million, and as a multiple of those of the week directly before."""
     weeks = Series(COUNTY, "week_start")
     week_before = F.when(F.datediff("week_start", weeks.previous("week_start")) == 7, weeks.previous("new_confirmed"))
+    # The weeks are sorted in the bounded tasks of their series. The join may deal them anew, but holds none of them.
     return (
-        join_dimension(weekly_cases(changes), inhabited(populations), COUNTY)
-        .withColumns({"per_million": per_million("new_confirmed"), "week_before": week_before})
+        join_dimension(weekly_cases(changes).withColumn("week_before", week_before), inhabited(populations), COUNTY)
+        .withColumn("per_million", per_million("new_confirmed"))
         .withColumn("growth_ratio", ratio("new_confirmed", "week_before"))
         .drop("population", "week_before")
     )

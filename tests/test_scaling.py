@@ -357,3 +357,12 @@ def test_both_shuffles_of_calendar_averages_follow_the_rows(year, roomy, condens
     result = QUERIES["calendar_moving_average"](roomy, str(tmp_path))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(result)) == [str(TASKS), "12"]
     assert_matches_sql(result, spec_sql("calendar_moving_average"), year)
+
+
+def test_weeks_are_held_neither_in_a_grouping_nor_after_their_join(spark, year, condense):
+    condense()
+    result = QUERIES["weekly_incidence"](spark, year.location)
+    after_join, before_join = plan_of(result).split("ShuffledHashJoin", 1)
+    assert "Sort" not in after_join
+    assert "Aggregate" not in before_join.partition("REPARTITION_BY_NUM")[0]
+    assert_matches_sql(result, spec_sql("weekly_incidence"), year)
