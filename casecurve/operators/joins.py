Keep a month's largest write out of the shuffle on read

Symptom: Reading the table of stream_county_metrics scanned two thirds of its rows four times and shuffled them.
Evidence: The reader took a month's first write for its bulk, even if that held a few early rows. On 9.9 million reports the read took 25.6 million rows, 14 stages and 314 MB of shuffle.
Fix: Choose the bulk by file size, and shuffle only the other writes and the bulk's rows that may share a key with them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2727 -> 2341 s, shuffle 8.19 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 14069 -> 11525 s, shuffle 72.85 -> 29.14 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 26.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1994 -> 1846 s, shuffle 5.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -3,7 +3,7 @@
 Every input table grows with the number of places, so none of these joins broadcasts a side of unknown size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -62,11 +62,15 @@ class Lookup:
         """A semi or anti ``join`` of ``rows`` from files, which shuffles only those that are likely to match."""
         if self.is_small:
             return self.join(rows, keys, how)
-        digests = self.rows.select(key_digest([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]))
-        likely, unmatched = KeyFilter.of(digests, self.count).stored().split(rows, keys)
+        likely, unmatched = self.screen(rows, keys)
         checked = self.join(likely, keys, how)
         return unmatched.union(checked) if how == "anti" else checked
 
+    def screen(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose keys may be in this table, and those whose keys are not. Neither part is shuffled."""
+        digests = self.rows.select(key_digest([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]))
+        return KeyFilter.of(digests, self.count).stored().split(rows, keys)
+
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """``sift`` both ways: the ``rows`` whose keys are in this table, and the others."""
         return self.sift(rows, keys, "semi"), self.sift(rows, keys, "anti")

@@ -283,10 +283,23 @@ class DatedTable:
         first, later = [held[0] for held in folders], [folder for held in folders for folder in held[1:]]
         if narrow:
             return self._last_written(narrow(self._scan(first + later)))
-        # A partition's first write is most of it, and need not be shuffled to leave out what came later.
-        upserts = self._scan(later)
-        standing = Lookup.measure(upserts.select(*self.key)).sift(self._scan(first), self.key, "anti")
-        return standing.select(*self.schema.names).union(self._last_written(upserts))
+        # Of a partition's main write, only the rows that may share a key with another write are shuffled.
+        main = [self._main_write(held) for held in folders]
+        others = self._scan([folder for folder in first + later if folder not in main])
+        rivals = Lookup.measure(others.select(*self.key))
+        if rivals.is_small:
+            standing = rivals.sift(self._scan(main), self.key, "anti")
+            # A row of a first write loses to any rival, and so need not be fetched.
+            contested = rivals.sift(self._scan([folder for folder in main if folder not in first]), self.key, "semi")
+        else:
+            contested, standing = rivals.screen(self._scan(main), self.key)
+        return standing.select(*self.schema.names).union(self._last_written(others.union(contested)))
+
+    def _main_write(self, folders: Sequence[str]) -> str:
+        """The largest of a partition's ``folders``. The first counts double, since it can be read in half the scans."""
+        sizes = {folder: sum(Folder(self.spark, folder).sizes("*.parquet")) for folder in folders}
+        sizes[folders[0]] *= 2
+        return max(sizes, key=sizes.get)
 
     def _last_written(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]

@@ -102,7 +102,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, tables: Tables) -> Non
 
 @contextmanager
 def measured_work(folder: Path) -> Iterator[Counter]:
-    """Count the ``shuffled_rows`` of the Spark jobs in a ``with`` block, from an event log written to ``folder``.
+    """Count the ``read_rows`` and ``shuffled_rows`` of the Spark jobs in a ``with`` block, from a log in ``folder``.
 
     ``task_rows`` and ``task_memory`` are the most rows that one task wrote, and the most bytes that one held.
     """
@@ -123,6 +123,7 @@ def measured_work(folder: Path) -> Iterator[Counter]:
         log.stop()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
+            work["read_rows"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled_rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["task_rows"] = max(work["task_rows"], metrics["Output Metrics"]["Records Written"])
             work["task_memory"] = max(work["task_memory"], metrics["Peak Execution Memory"])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from casecurve.folders import Folder
 from casecurve.functions.dates import Period
+from casecurve.operators import joins
 from casecurve.sinks import dated_table
 from casecurve.sinks.dated_table import DatedTable, read_dated_table
-from tests.support import Outage, assert_rows, day, fail, frame
+from tests.support import Outage, assert_rows, day, fail, frame, measured_work
 
 FIELDS = "report_date date, name string, n bigint"
 KEY = ["report_date", "name"]
@@ -51,6 +52,19 @@ def test_upsert_writes_only_its_rows_and_spares_earlier_readers(spark, keyed, tm
     assert_rows(earlier_reader, STORED)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_largest_write_of_a_month_is_read_without_a_shuffle(keyed, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    untouched = [(day(1), str(n), n) for n in range(2_000)]
+    keyed.upsert(frame(FIELDS, [*untouched, (day(0), None, None), (day(0), "a", 10), (day(2), None, 20)]))
+    newest = [(day(0), "a", 0), (day(2), None, None)]
+    keyed.upsert(frame(FIELDS, newest))
+    with measured_work(tmp_path) as work:
+        assert_rows(keyed.read(), [*untouched, (day(0), None, None), *newest, STORED[2]])
+    assert work["shuffled_rows"] < len(untouched) / 10
+    assert work["read_rows"] < 2.1 * len(untouched)
+
+
 def test_a_month_is_rewritten_once_it_has_taken_many_upserts(keyed, monkeypatch):
     monkeypatch.setattr(dated_table, "MAX_UPSERTS", 3)
     for n, n_folders in ((9, 2), (None, 3), (7, 1), (6, 2)):
