Store a load only once while refreshing the rate trend

Symptom: stream_county_metrics wrote each later batch to the shared folder twice before it reached the table.
Evidence: On 9.9 million reports the second copies held 5.1 million rows. Making and using them read 28.5 million rows in 21 stages.
Fix: Take the first dates from the stored load, which has the same keys, and pass the new totals straight to their one remaining use.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2727 -> 2341 s, shuffle 8.19 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 14069 -> 11525 s, shuffle 72.85 -> 29.14 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 26.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1994 -> 1846 s, shuffle 5.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -57,7 +57,8 @@ def refresh_rate_trend(table: DatedTable, reports: DataFrame, populations: DataF
         staged(table.read_matching(arrived, COUNTY_DAY).select(*arrived.columns)) as stored,
     ):
         known, fresh = Lookup.measure(stored.select(*COUNTY_DAY)).split(arrived, COUNTY_DAY)
-        _restate(table, fresh.unionByName(daily_sums(stored.union(known), ["total"])), populations, load_id)
+        totals = fresh.unionByName(daily_sums(stored.union(known), ["total"]))
+        _restate(table, totals, first_dates(arrived), populations, load_id)
 
 
 def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, until: datetime) -> None:
@@ -79,7 +80,8 @@ def catch_up(table: DatedTable, reports: DataFrame, populations: DataFrame, unti
     with staged(maybe_new.join(populations, list(COUNTY), "semi")) as days:
         totals = daily_sums(sift_raw_rows(known, days, COUNTY_DAY, "semi"), ["total"])
         stored = table.read_matching(days, COUNTY_DAY).select(*totals.columns)
-        _restate(table, unseen_rows(totals, stored), populations, load_id)
+        with staged(unseen_rows(totals, stored)) as changed:
+            _restate(table, changed, first_dates(changed), populations, load_id)
 
 
 def first_dates(changed: DataFrame) -> DataFrame:
@@ -118,15 +120,16 @@ def _county_rows(table: DatedTable, months: Sequence[str], counties: Lookup, con
     return table.read(wanted, lambda rows: counties.join(rows, COUNTY, "inner").where(condition))
 
 
-def _restate(table: DatedTable, totals: DataFrame, populations: DataFrame, load_id: str | None) -> None:
-    """Store new ``totals`` of some county-days, with all that depends on them.
+def _restate(
+    table: DatedTable, changed: DataFrame, firsts: DataFrame, populations: DataFrame, load_id: str | None
+) -> None:
+    """Store the ``changed`` totals, whose ``first_dates`` are ``firsts``, with all that depends on them.
 
     A row's average depends on its own total and the eight before it. A new total therefore changes its own row and
     the next eight, and only those are upserted. Each county is read only as far back as its own changes require.
     """
     with ExitStack() as stack:
-        changed = stack.enter_context(staged(totals))
-        firsts, parts = stack.enter_context(staged(first_dates(changed))), []
+        firsts, parts = stack.enter_context(staged(firsts)), []
         for days in (LEAD_IN_DAYS, WEEKLY_LEAD_IN_DAYS):
             recent = county_rows_from(table, firsts, days, or_more=True).select(*changed.columns)
             parts.append(stack.enter_context(staged(recent)))

@@ -13,7 +13,7 @@ from casecurve.plans.counts import county_totals, dated_reports
 from casecurve.plans.metrics import case_trend, rate_trend
 from casecurve.sinks.dated_table import DatedTable
 from casecurve.specs import spec_sql
-from tests.support import Outage, assert_matches_sql, assert_rows, day, fail, frame, report, write_tables
+from tests.support import Outage, assert_matches_sql, assert_rows, day, fail, frame, measured_work, report, write_tables
 
 
 @pytest.fixture
@@ -64,6 +64,17 @@ def test_loads_may_come_in_any_order_of_dates(table, populations):
     assert_current(table, [row for load in loads for row in load], populations)
 
 
+def test_a_load_is_stored_only_once_on_its_way_into_the_table(table, populations, tmp_path):
+    history = [report(day(0), None), report(day(1), None), report(day(2), 5)]
+    load = [report(day(number), number if number % 2 else None) for number in range(900)]
+    load += [load[1], report(day(3), 7, None)]
+    refresh_rate_trend(table, frame("daily_reports", history), populations, "1")
+    with measured_work(tmp_path) as work:
+        refresh_rate_trend(table, write_tables(tmp_path / "load", daily_reports=load).reports, populations, "2")
+    assert work["read_rows"] < 6.5 * len(load)
+    assert_current(table, history + load, populations)
+
+
 def test_catching_up_resumes_where_the_last_finished_load_ended(table, populations, monkeypatch):
     rows = [report(day(0), 1, last_update=None), *(report(day(number), number * 7) for number in range(1, 20))]
     reports = frame("daily_reports", rows)
