Find a batch's months and size in one scan

Symptom: stream_county_metrics scanned each large batch three times only to plan the lookup of its stored rows.
Evidence: One scan found the months, one the size and one the size on stored days. On 9.9 million reports they read 15.2 million rows in 12 stages.
Fix: Measure the batch per day in the scan that finds its months, and add up the days that are needed. The calendar bounds that summary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2727 -> 2341 s, shuffle 8.19 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 14069 -> 11525 s, shuffle 72.85 -> 29.14 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 26.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1994 -> 1846 s, shuffle 5.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -37,12 +37,22 @@ class Lookup:
         """For ``rows`` that are cheap to compute again, such as stored ones."""
         return cls(rows, *rows.agg(*_size_of(rows)).first())
 
+    @classmethod
+    def of_parts(cls, rows: DataFrame, sizes: Collection[Sequence[int]]) -> Self:
+        """For ``rows`` whose parts were already measured with ``size_columns``."""
+        return cls(rows, sum(count for count, _ in sizes), sum(n_bytes for _, n_bytes in sizes))
+
     @classmethod
     def store(cls, rows: DataFrame) -> Self:
         """Compute ``rows`` once, and measure them on the way to the shared folder."""
         stored, size = materialize_measuring(rows, *_size_of(rows))
         return cls(stored, *size)
 
+    @staticmethod
+    def size_columns(rows: DataFrame) -> tuple[Column, Column]:
+        """The aggregates that measure ``rows``, for a job that groups them anyway."""
+        return _size_of(rows)
+
     def renamed(self, *names: str) -> "Lookup":
         """The same table with other column names."""
         return Lookup(self.rows.toDF(*names), self.count, self.n_bytes)

@@ -18,7 +18,7 @@ from math import ceil
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,9 +123,15 @@ class DatedTable:
         year, month, *_ = (int(part.partition("=")[2]) for part in partition.split("/"))
         return date(year, month, 1)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which ``rows`` belong, earliest first. The calendar bounds their number."""
-        return sorted(self.partition_of(day) for (day,) in rows.select(self._partition_start).distinct().collect())
+    def partitions_of(self, rows: DataFrame, *aggregates: Column) -> dict[str, dict[date | None, list]]:
+        """The partitions to which ``rows`` belong, each with its days and their ``aggregates``, or else their counts.
+
+        The calendar bounds the number of those days.
+        """
+        partitions = {}
+        for day, *values in rows.groupBy(self._day).agg(*(aggregates or [F.count("*")])).collect():
+            partitions.setdefault(self.partition_of(day), {})[day] = values
+        return partitions
 
     def partitions_in(self, period: Period) -> list[str]:
         """The stored partitions that overlap a period."""
@@ -175,12 +181,16 @@ class DatedTable:
         """The rows that agree with any stored ``wanted`` row in the ``columns``, of which the date must be one."""
         if not self.partitions():
             return self.read()
-        partitions, lookup = self.partitions_of(wanted), Lookup.measure(wanted.select(*columns))
+        keys = wanted.select(*columns)
+        partitions = self.partitions_of(keys, *Lookup.size_columns(keys))
+        sizes = {day: size for days in partitions.values() for day, size in days.items()}
+        lookup = Lookup.of_parts(keys, sizes.values())
         if not lookup.is_small:
             # Only rows of a stored day can match. The calendar bounds the number of those days.
-            days = self._scan(self.folders(partitions)).select(self._day.cast("string")).distinct().collect()
-            may_match = self._day.isNull() | self._day.cast("string").isin([day for (day,) in days if day])
-            lookup = Lookup.measure(lookup.rows.where(may_match))
+            stored = {day for (day,) in self._scan(self.folders(partitions)).select(self._day).distinct().collect()}
+            may_match = self._day.isNull() | self._day.cast("string").isin([day.isoformat() for day in stored if day])
+            kept = [size for day, size in sizes.items() if day is None or day in stored]
+            lookup = Lookup.of_parts(keys.where(may_match), kept)
         return self.read(partitions, lambda rows: lookup.sift(rows, columns, "semi"))
 
     def append(self, rows: DataFrame, change_id: str | None = None, *, regroup: bool = True) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casecurve.folders import Folder
 from casecurve.functions.dates import Period
 from casecurve.operators import joins
+from casecurve.scratch import materialize
 from casecurve.sinks import dated_table
 from casecurve.sinks.dated_table import DatedTable, read_dated_table
 from tests.support import Outage, assert_rows, day, fail, frame, measured_work
@@ -65,6 +66,19 @@ def test_largest_write_of_a_month_is_read_without_a_shuffle(keyed, tmp_path, mon
     assert work["read_rows"] < 2.1 * len(untouched)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "scans"), [(0, 3), (joins.BROADCAST_BYTES, 2)])
+def test_matching_finds_months_and_sizes_in_one_scan(keyed, tmp_path, monkeypatch, broadcast_bytes, scans):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    undated = (None, "a", 4)
+    keyed.upsert(frame(FIELDS, [undated]))
+    rows = [*((day(n % 3), str(n), n) for n in range(2_000)), STORED[1], STORED[1], undated]
+    wanted = materialize(frame(FIELDS, rows))
+    with measured_work(tmp_path) as work:
+        assert_rows(keyed.read_matching(wanted, KEY), [STORED[1], undated])
+    assert work["read_rows"] < (scans + 0.1) * len(rows)
+    assert keyed.read_matching(frame(FIELDS, []), KEY).isEmpty()
+
+
 def test_a_month_is_rewritten_once_it_has_taken_many_upserts(keyed, monkeypatch):
     monkeypatch.setattr(dated_table, "MAX_UPSERTS", 3)
     for n, n_folders in ((9, 2), (None, 3), (7, 1), (6, 2)):
