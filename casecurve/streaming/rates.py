Stop recomputing which alerts a batch can change

Symptom: stream_threshold_alerts scanned its first batch a fourth time, and selected the stored alerts five times for each later batch.
Evidence: On 9.9 million reports the first alerts read 6.0 million rows to assess 2.7 million totals, although no alert stood yet. The query ran 115 scans in 164 stages.
Fix: Work out the affected alerts once per batch and compare only those in doubt. The first batch has none, so its alerts come straight from the stored totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2725 -> 2504 s, shuffle 6.93 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 15078 -> 11670 s, shuffle 68.44 -> 35.22 GB, spill 0.00 -> 0.00 GB, read 29.35 -> 26.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 2482 -> 2353 s, shuffle 5.48 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 244 MB.

@@ -69,13 +69,20 @@ class ThresholdAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
         add_to_table(self.totals, batch, change_id, only_repeats=True)
-        with staged(first_dates(batch)) as firsts:
-            alerts = sift_raw_rows(self.table.read(), firsts, COUNTY, "semi")
+        if not self.table.last_change_id():
+            # Every total is new and no alert stands, so the batch need not be read again to see what has changed.
+            self.table.append(first_crossings(self.totals.read(), self.populations, self.levels), change_id)
+            return
+        with (
+            staged(first_dates(batch)) as firsts,
+            staged(sift_raw_rows(self.table.read(), firsts, COUNTY, "semi").join(firsts, list(COUNTY))) as alerts,
+        ):
             # No total of a county before its first date in the batch has changed, so its alerts up to then stand.
-            standing = alerts.join(firsts, list(COUNTY)).where("report_date < first_date").select(*alerts.columns)
+            standing = alerts.where("report_date < first_date")
+            in_doubt = alerts.where("report_date >= first_date").drop("first_date")
             crossings = first_crossings(county_rows_from(self.totals, firsts), self.populations, self.levels)
-            with staged(standing.union(crossings.join(standing, _ALERT, "anti"))) as current:
-                self.table.exchange(unseen_rows(alerts, current), _ALERT, unseen_rows(current, alerts), change_id)
+            with staged(crossings.join(standing, _ALERT, "anti")) as found:
+                self.table.exchange(unseen_rows(in_doubt, found), _ALERT, unseen_rows(found, in_doubt), change_id)
 
 
 def stream_county_metrics(spark: SparkSession, location: str) -> DataFrame:

@@ -138,6 +138,34 @@ def test_late_reports_move_and_withdraw_alerts(spark, tmp_path, monkeypatch):
     assert_rows(alerts(), [(1_000, day(0), 1), (10_000, day(35), 10)])
 
 
+def test_first_alerts_come_from_the_totals_without_another_scan_of_the_batch(spark, tmp_path):
+    residents = [("Virginia", "Fairfax", 1_000), ("Virginia", "Empty", 0), ("Virginia", "Unknown", None)]
+    populations = frame("province_state string, admin2 string, population bigint", residents)
+    job = ThresholdAlerts(spark, str(tmp_path), populations)
+    batch = [report(day(n), n, county) for n in range(200) for _, county, _ in residents]
+    batch += [report(day(5), 5), report(day(0), None), report(day(0), 99, None)]
+    with measured_work(tmp_path) as work:
+        deliver(job, batch)
+    assert work["read_rows"] < 4.2 * len(batch)
+    alerts = [("Fairfax", 1_000, day(1), 1), ("Fairfax", 10_000, day(5), 10), ("Fairfax", 50_000, day(50), 50)]
+    assert_rows(job.result().drop("province_state"), alerts)
+
+    deliver(job, [report(day(5), -1), report(day(5), -1), report(day(0), 99, None)])
+    assert_rows(job.result().drop("province_state"), [alerts[0], ("Fairfax", 10_000, day(10), 10), alerts[2]])
+
+
+def test_a_batch_scans_the_stored_alerts_once(spark, tmp_path):
+    residents = [("Virginia", f"County {number}", 1_000) for number in range(200)]
+    populations = frame("province_state string, admin2 string, population bigint", residents)
+    job = ThresholdAlerts(spark, str(tmp_path), populations)
+    deliver(job, [report(day(0), 50, county) for _, county, _ in residents])
+    alerts = job.result().collect()
+    with measured_work(tmp_path) as work:
+        deliver(job, [report(day(40), 60, "County 0")])
+    assert work["read_rows"] < 1.2 * len(alerts) + len(residents)
+    assert_rows(job.result(), alerts)
+
+
 def test_withdrawal_outlasts_older_revisions_but_not_newer_ones(spark, tmp_path):
     job = CurrentRevisions(spark, str(tmp_path))
     for number, withdrawn, in_force in ((2, True, []), (1, False, []), (3, False, [(3,)])):
